@@ -38,8 +38,8 @@ def percent(part: ColumnLike, whole: ColumnLike) -> Column:
 def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """The exact quotient of counts or amounts, rounded half up to two decimals.
 
-    Decimal division itself rounds, which could lift 0.1249999 to 0.13. So the quotient is first cut
-    off after its third decimal, by dividing without a remainder.
+    A decimal quotient is already rounded, which could lift 0.1249999 to 0.13. So it is first cut off
+    after its third decimal, by dividing without a remainder.
     """
     scaled = as_column(numerator).cast(MONEY) * 1000
     divisor = as_column(denominator).cast(MONEY)

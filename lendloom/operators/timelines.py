@@ -1,14 +1,16 @@
 """Point-in-time (as-of) joins.
 
 A range join would pair every row of a key with its whole history and rank the pairs afterwards. Here
-the history is first reduced to one row per key and day or month, and attached as a sorted array.
-Its length is bounded by the calendar, not by the key's number of rows; the join is many-to-one; and
-choosing an entry needs no further shuffle.
+the history is first reduced to one row per key and day or month, so what a task holds for a key is
+bounded by the calendar and not by the key's number of rows, and the final join is many-to-one.
+
+``as_of_join`` serves daily histories of any length. The other joins attach a short history, such as one
+entry per month, as a sorted array; any rule can then choose from it without a further shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions import ColumnLike
@@ -18,23 +20,39 @@ from lendloom.operators.ranking import first_per_key
 TIMELINE = "_timeline"
 
 
+def as_of_join(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add each of ``values`` as it last stood on or before the row's ``day``, a column of both sides.
+
+    A value is an aggregate over the history rows of one key and day. Days on which it is null are skipped.
+    """
+    asked = rows.select(*keys, day, F.lit(True).alias("_asked"))
+    so_far = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        history.unionByName(asked, allowMissingColumns=True)
+        .dropna(subset=[*keys, day])
+        .groupBy(*keys, day)
+        .agg(F.max("_asked").alias("_asked"), *[value.alias(name) for name, value in values.items()])
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
+        .where("_asked")
+    )
+    return lookup(rows, answers.drop("_asked"), [*keys, day])
+
+
 def with_timeline(
-    rows: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    slot: Sequence[str],
-    prefer: Sequence[ColumnLike],
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], slot: str, prefer: Sequence[ColumnLike]
 ) -> DataFrame:
-    """Add the column ``TIMELINE``: the key's history in ``slot`` order, or null without any.
+    """Add the column ``TIMELINE``: the key's history in the order of ``slot``, or null without any.
 
-    ``slot`` names a day or month column, optionally followed by a label with a fixed set of values.
-    Of several history rows in one slot, the first in ``prefer`` order stays.
+    ``slot`` is a date column with few values per key. Of several history rows in one slot, the first in
+    ``prefer`` order stays.
     """
-    values = [column for column in history.columns if column not in (*keys, *slot)]
+    values = [column for column in history.columns if column not in (*keys, slot)]
     timelines = (
-        first_per_key(history, [*keys, *slot], prefer)
+        first_per_key(history, [*keys, slot], prefer)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*slot, *values))).alias(TIMELINE))
+        .agg(F.sort_array(F.collect_list(F.struct(slot, *values))).alias(TIMELINE))
     )
     return lookup(rows, timelines, keys)
 
@@ -64,7 +82,7 @@ def join_earlier_or_same_month(
     values = [f"_match.{column}" for column in history.columns if column not in (*keys, "month")]
     tier = F.when(F.col("_match.month") < month, 1).otherwise(2)
     return (
-        with_timeline(rows, history, keys, ["month"], prefer)
+        with_timeline(rows, history, keys, "month", prefer)
         .withColumn("_match", match)
         .where(F.col("_match").isNotNull())
         .select(*rows.columns, *values, tier.alias("match_tier"))
@@ -96,7 +114,7 @@ def join_nearby_months(
     ]
     matched = F.coalesce(*[F.when(entry.isNotNull(), offset) for offset, entry in entries.items()])
     return (
-        with_timeline(rows, history, keys, ["month"], prefer)
+        with_timeline(rows, history, keys, "month", prefer)
         .withColumns({f"_month_{offset}": F.add_months("month", offset) for offset in offsets})
         .withColumns({f"_entry_{offset}": entry_at(offset) for offset in offsets})
         .select(*rows.columns, *values, matched.alias("matched_offset"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions.labels import band, first_match
-from lendloom.functions.measures import percent, ratio
+from lendloom.functions.measures import percent, ratio, total
 from lendloom.operators.joins import lookup
 from lendloom.operators.ranking import top_per_key
-from lendloom.plans.collection.mart import LOAN, dated_calls
+from lendloom.plans.collection.mart import LOAN, call_days
 from lendloom.plans.contacts import statuses
 
 CONTACT_WINDOW_DAYS = 60
@@ -24,9 +24,9 @@ TIMING_BUCKETS = (
 )
 
 
-def contacts(population: DataFrame, calls: DataFrame) -> DataFrame:
-    """The calls reported within each loan's contact window, each with the loan's columns."""
-    reported = calls.select(
+def reported_calls(calls: DataFrame) -> DataFrame:
+    """The calls dated by the day that the vendor reported them, which is always readable."""
+    return calls.select(
         F.col("card_no").alias(LOAN),
         F.col("business_date").alias("contact_date"),
         "status",
@@ -34,52 +34,61 @@ def contacts(population: DataFrame, calls: DataFrame) -> DataFrame:
         "person_contacted",
         "collector",
     )
-    window_end = F.date_add("due_date", CONTACT_WINDOW_DAYS)
+
+
+def _within_window(calls_with_loans: DataFrame) -> DataFrame:
+    window = F.col("facility_start_date"), F.date_add("due_date", CONTACT_WINDOW_DAYS)
+    last_days = {label: last_day for label, last_day, _ in TIMING_BUCKETS}
     return (
-        lookup(reported, population, [LOAN], "inner")
-        .where(F.col("contact_date").between(F.col("facility_start_date"), window_end))
+        calls_with_loans.where(F.col("contact_date").between(*window))
         .withColumn("days_from_due", F.datediff("contact_date", "due_date"))
+        .withColumn("timing_bucket", band("days_from_due", last_days, above=None))
+    )
+
+
+def contact_days(population: DataFrame, reported: DataFrame) -> DataFrame:
+    """One row per loan and day of its contact window that had calls. Also reads the call detail table."""
+    status = F.col("status")
+    daily = reported.groupBy(LOAN, "contact_date").agg(
+        F.count("*").alias("calls"),
+        F.count_if(status == statuses.NO_ANSWER).alias("unanswered"),
+        F.count_if(status.isin(*statuses.SUCCESSFUL_CONTACT)).alias("successful"),
+        F.max("dpd").alias("dpd"),
     )
+    return _within_window(daily.join(population, LOAN))
 
 
-def call_detail(population: DataFrame, calls: DataFrame) -> DataFrame:
-    """One row per contact with its timing bucket, and one 'Unknown' row for each loan without any.
+def call_detail(population: DataFrame, reported: DataFrame) -> DataFrame:
+    """One row per call in a loan's contact window, and one 'Unknown' row for each loan without any.
 
     An outer join from the loans could not split a loan with very many calls, so the two parts are united.
     """
-    called = contacts(population, calls)
-    never_called = population.join(called.select(LOAN).distinct(), LOAN, "left_anti")
-    last_days = {label: last_day for label, last_day, _ in TIMING_BUCKETS}
-    return called.unionByName(never_called, allowMissingColumns=True).select(
-        LOAN,
-        "customer_id",
-        "due_date",
-        "contact_date",
-        "status",
-        "dpd",
-        "person_contacted",
-        "collector",
-        "days_from_due",
-        band("days_from_due", last_days, above=None, missing="Unknown").alias("timing_bucket"),
+    called = _within_window(lookup(reported, population, [LOAN], "inner"))
+    never_called = population.join(contact_days(population, reported), LOAN, "left_anti")
+    call_columns = [name for name in reported.columns if name != LOAN]
+    return (
+        called.unionByName(never_called, allowMissingColumns=True)
+        .select(LOAN, "customer_id", "due_date", *call_columns, "days_from_due", "timing_bucket")
+        .fillna("Unknown", "timing_bucket")
     )
 
 
-def contact_summary(population: DataFrame, detail: DataFrame) -> DataFrame:
+def contact_summary(population: DataFrame, reported: DataFrame) -> DataFrame:
     """One row per loan: its contacts counted by timing and result, their span and their intensity."""
     counters = {
-        "count_contact": F.lit(True),
-        "count_no_answer": F.col("status") == statuses.NO_ANSWER,
-        **{counter: F.col("timing_bucket") == label for label, _, counter in TIMING_BUCKETS},
+        "count_contact": F.sum("calls"),
+        "count_no_answer": F.sum("unanswered"),
+        **{counter: total("calls", F.col("timing_bucket") == label) for label, _, counter in TIMING_BUCKETS},
     }
     per_loan = (
-        detail.where(F.col("contact_date").isNotNull())
+        contact_days(population, reported)
         .groupBy(LOAN)
         .agg(
-            *[F.count_if(test).alias(name) for name, test in counters.items()],
+            *[count.alias(name) for name, count in counters.items()],
             F.min("contact_date").alias("first_contact"),
             F.max("contact_date").alias("last_contact"),
-            F.count_distinct("contact_date").alias("distinct_days_contacted"),
-            F.avg("days_from_due").alias("avg_days_from_due"),
+            F.count("*").alias("distinct_days_contacted"),
+            ratio(F.sum(F.col("calls") * F.col("days_from_due")), F.sum("calls")).alias("avg_days_from_due"),
             F.max("dpd").alias("max_dpd"),
         )
         .withColumn("avg_calls_per_day", ratio("count_contact", "distinct_days_contacted"))
@@ -133,17 +142,14 @@ def treatment_consistency(population: DataFrame, summary: DataFrame) -> DataFram
     )
 
 
-def effectiveness(contacted: DataFrame) -> DataFrame:
+def effectiveness(population: DataFrame, reported: DataFrame) -> DataFrame:
     """Calls per customer and their results, for the good and the bad loans of each cohort."""
-    status = F.col("status")
     return (
-        contacted.where(F.col("customer_id").isNotNull())
+        contact_days(population.where(F.col("customer_id").isNotNull()), reported)
         .groupBy("cohort_month", "flag_bad_customer", "customer_id")
         .agg(
-            F.count("*").alias("calls"),
             F.count_distinct("contact_date").alias("call_days"),
-            F.count_if(status.isin(*statuses.SUCCESSFUL_CONTACT)).alias("successful"),
-            F.count_if(status == statuses.NO_ANSWER).alias("unanswered"),
+            *[F.sum(name).alias(name) for name in ("calls", "successful", "unanswered")],
         )
         .groupBy("cohort_month", "flag_bad_customer")
         .agg(
@@ -167,14 +173,12 @@ def cap_breaches(population: DataFrame, calls: DataFrame, cap: int = CALL_CAP) -
     is_first_call_day = F.col("call_day") == F.min("call_day").over(Window.partitionBy(LOAN))
     attempts_so_far = F.sum("attempts").over(Window.partitionBy("customer_id").orderBy("call_day"))
     return (
-        dated_calls(calls)
-        .groupBy(LOAN, "call_day")
-        .agg(F.count("*").alias("attempts"))
+        call_days(calls)
         .join(loans, LOAN)
         .where(F.col("call_day").between(opened, F.date_add(opened, CONTACT_WINDOW_DAYS)))
         .withColumn("is_first_call_day", is_first_call_day)
         .groupBy("customer_id", "call_day")
-        .agg(F.sum("attempts").alias("attempts"), F.count_if("is_first_call_day").alias("new_loans"))
+        .agg(F.sum("calls").alias("attempts"), F.count_if("is_first_call_day").alias("new_loans"))
         .withColumn("over_cap", attempts_so_far > cap)
         .groupBy("customer_id")
         .agg(

@@ -24,12 +24,12 @@ MAIN_FEATURES = [
 
 
 def _store_detail(study: Study, store: TableStore) -> DataFrame:
-    detail = effort.call_detail(study.population, study.warehouse.calls)
+    detail = effort.call_detail(study.population, effort.reported_calls(study.warehouse.calls))
     return store.publish("collection_call_detail", sort_with_repeats(detail, [LOAN, "contact_date"]))
 
 
 def _summary(loans: DataFrame, calls: DataFrame) -> DataFrame:
-    return effort.contact_summary(loans, effort.call_detail(loans, calls))
+    return effort.contact_summary(loans, effort.reported_calls(calls))
 
 
 def collection_population(
@@ -43,10 +43,9 @@ def collection_population(
 
 def loan_origination_scores(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Each studied loan's three risk scores as they stood when its facility opened."""
-    warehouse = Warehouse(spark, data_dir)
-    loans = population.studied_loans(warehouse.loans, period)
-    scored = population.with_origination_scores(loans, warehouse.risk_scores)
-    return scored.select(LOAN, "ews_score", "device_score", "risk_group")
+    study = Study(spark, data_dir, period)
+    scored = population.with_origination_scores(study.population, study.warehouse.risk_scores)
+    return scored.select(LOAN, *population.ORIGINATION_SCORES)
 
 
 def loan_call_segment_counters(
@@ -111,7 +110,7 @@ def collection_recovery_by_intensity(
 ) -> DataFrame:
     """How many loans that went late in their first month recovered, by cohort and number of calls."""
     study = Study(spark, data_dir, period)
-    features = mart.with_call_features(strategy.bad_loans(study.population), study.warehouse.calls)
+    features = mart.with_call_features(study.bad_loans, study.warehouse.calls)
     return outcomes.recovery_by_intensity(features)
 
 
@@ -156,8 +155,7 @@ def collection_contact_summary(
 def contact_effort_outliers(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Late-paying loans that got far more or far fewer calls than their peers."""
     study = Study(spark, data_dir, period)
-    summary = _summary(strategy.bad_loans(study.population), study.warehouse.calls)
-    return effort.effort_outliers(summary)
+    return effort.effort_outliers(_summary(study.bad_loans, study.warehouse.calls))
 
 
 def contact_treatment_consistency(
@@ -170,8 +168,9 @@ def contact_treatment_consistency(
 
 def contact_effectiveness(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Call volume, its spread and the answered share, per customer rather than per loan."""
-    study = Study(spark, data_dir, period)
-    return effort.effectiveness(effort.contacts(study.population, study.warehouse.calls))
+    warehouse = Warehouse(spark, data_dir)
+    loans = population.studied_loans(warehouse.loans, period)
+    return effort.effectiveness(loans, effort.reported_calls(warehouse.calls))
 
 
 def call_cap_breaches(
@@ -211,8 +210,8 @@ def collection_cost_benefit(
 ) -> DataFrame:
     """The cost of calling late-paying loans against the expected recovery."""
     study = Study(spark, data_dir, period)
-    chased = strategy.with_calls_after_due(strategy.bad_loans(study.population), study.warehouse.calls)
-    return strategy.cost_benefit(chased, cost_per_call, recovery_rate)
+    chased = strategy.calls_after_due(study.bad_loans, study.warehouse.calls)
+    return strategy.cost_benefit(study.bad_loans, chased, cost_per_call, recovery_rate)
 
 
 def collection_follow_up_profile(
@@ -221,9 +220,9 @@ def collection_follow_up_profile(
     """Whether loan size, risk or partner decides which late-paying loans get chased at all."""
     study = Study(spark, data_dir, period)
     warehouse = study.warehouse
-    loans = strategy.with_calls_after_due(strategy.bad_loans(study.population), warehouse.calls)
-    scored = population.with_origination_scores(loans, warehouse.risk_scores)
-    return strategy.follow_up_profile(population.with_partner(scored, warehouse.customers))
+    scored = population.with_origination_scores(study.bad_loans, warehouse.risk_scores)
+    chased = strategy.calls_after_due(study.bad_loans, warehouse.calls)
+    return strategy.follow_up_profile(population.with_partner(scored, warehouse.customers), chased)
 
 
 def collection_call_persistence(
@@ -231,7 +230,7 @@ def collection_call_persistence(
 ) -> DataFrame:
     """How long after the due date calling goes on, which shows the vendor's escalation and cut-off days."""
     study = Study(spark, data_dir, period)
-    return strategy.persistence(strategy.with_calls_after_due(study.population, study.warehouse.calls))
+    return strategy.persistence(strategy.calls_after_due(study.population, study.warehouse.calls))
 
 
 def calls_around_closing(spark: SparkSession, data_dir: str) -> DataFrame:

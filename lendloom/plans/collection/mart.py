@@ -46,6 +46,17 @@ def dated_calls(calls: DataFrame) -> DataFrame:
     return typed.dropna(subset=[LOAN, "call_day"])
 
 
+def call_days(calls: DataFrame, **counters: Column) -> DataFrame:
+    """One row per loan and readable ``call_day``, with the number of ``calls`` and further ``counters``.
+
+    However often a loan is dialled, it leaves at most one row per day to join.
+    """
+    counted = calls.groupBy("card_no", "call_date").agg(
+        F.count("*").alias("calls"), *[F.count_if(test).alias(name) for name, test in counters.items()]
+    )
+    return dated_calls(counted)
+
+
 def calls_on_loans(population: DataFrame, calls: DataFrame) -> DataFrame:
     """The dated calls of the studied loans that have a due date, each with that ``due_date``."""
     return lookup(dated_calls(calls), population.select(LOAN, "due_date").dropna(), [LOAN], "inner")
@@ -57,11 +68,12 @@ def with_call_features(population: DataFrame, calls: DataFrame) -> DataFrame:
     before, after = F.when(day < due, day), F.when(day >= due, day)
     extremes = [F.min(before), F.max(before), F.min(after), F.max(after)]
     features = (
-        calls_on_loans(population, calls)
+        call_days(calls, **_segment_tests())
+        .join(population.select(LOAN, due), LOAN)
         .where(_in_first_month("call_day"))
         .groupBy(LOAN)
         .agg(
-            *[F.count_if(test).alias(f"{segment}_total_calls") for segment, test in _segment_tests().items()],
+            *[F.sum(segment).alias(name) for segment, name in zip(SEGMENTS, SEGMENT_TOTALS)],
             *[extreme.alias(name) for extreme, name in zip(extremes, TIMING_DATES)],
         )
     )

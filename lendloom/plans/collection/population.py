@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, month_label, previous_month_end, same_month
 from lendloom.functions.labels import first_match
 from lendloom.functions.measures import any_row, flag
-from lendloom.operators.timelines import TIMELINE, latest_entry, with_timeline
-from lendloom.plans.scores.risk import BUREAU, DEVICE, EARLY_WARNING, RISK_MODELS
+from lendloom.functions.ordering import nulls_last, reversed_time
+from lendloom.operators.timelines import as_of_join
+from lendloom.plans.scores.risk import BUREAU, DEVICE, EARLY_WARNING
 
 STUDIED_PRODUCTS = ("DL06", "DL08")
 
@@ -18,6 +19,13 @@ STUDY_PERIOD = (date(2024, 10, 2), date(2025, 10, 31))
 
 Period = tuple[date, date]
 
+# Each origination score, with the model and the column of its verdict that it comes from.
+ORIGINATION_SCORES = {
+    "ews_score": (EARLY_WARNING, "calibrated_score"),
+    "device_score": (DEVICE, "calibrated_score"),
+    "risk_group": (BUREAU, "calibrated_score_bin"),
+}
+
 
 def studied_loans(loans: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """One row per loan drawn in its facility's first month.
@@ -77,25 +85,14 @@ def with_partner(population: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_origination_scores(population: DataFrame, risk_scores: DataFrame) -> DataFrame:
-    """Add each risk model's latest verdict on or before the day the facility opened."""
-    history = risk_scores.where(F.col("model_name").isin(*RISK_MODELS)).select(
-        "customer_id",
-        day_of("scored_at").alias("day"),
-        "model_name",
-        "scored_at",
-        "calibrated_score",
-        "calibrated_score_bin",
-    )
-    prefer = [F.desc("scored_at"), F.desc("calibrated_score"), F.asc_nulls_last("calibrated_score_bin")]
-
-    def at_origination(model: str) -> Column:
-        opened = F.col("facility_start_date")
-        return latest_entry(lambda entry: (entry["day"] <= opened) & (entry["model_name"] == model))
-
-    scores = {
-        "ews_score": at_origination(EARLY_WARNING)["calibrated_score"],
-        "device_score": at_origination(DEVICE)["calibrated_score"],
-        "risk_group": at_origination(BUREAU)["calibrated_score_bin"],
+    """Add ``ORIGINATION_SCORES``: each model's latest verdict up to the day the facility opened."""
+    score = F.col("calibrated_score")
+    preference = nulls_last(reversed_time("scored_at"), -score.cast("bigint"), "calibrated_score_bin")
+    # Wrapped in a struct, a verdict whose value is null still replaces the ones before it.
+    verdicts = {
+        name: F.min_by(F.struct(column), F.when(F.col("model_name") == model, preference))
+        for name, (model, column) in ORIGINATION_SCORES.items()
     }
-    loans = with_timeline(population, history, ["customer_id"], ["day", "model_name"], prefer)
-    return loans.withColumns(scores).drop(TIMELINE)
+    history = risk_scores.withColumn("facility_start_date", day_of("scored_at"))
+    loans = as_of_join(population, history, ["customer_id"], "facility_start_date", verdicts)
+    return loans.withColumns({name: F.col(name)[column] for name, (_, column) in ORIGINATION_SCORES.items()})

@@ -1,13 +1,13 @@
 """Calls on either side of the due date and of closing: who makes them, and whether they pay off."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.labels import band, classify, first_match
 from lendloom.functions.measures import mean, ratio, rounded_percent
 from lendloom.operators.checks import require_each
 from lendloom.operators.ranking import latest_snapshot
-from lendloom.plans.collection.mart import LOAN, calls_on_loans, dated_calls
+from lendloom.plans.collection.mart import LOAN, call_days, calls_on_loans
 from lendloom.plans.contacts import statuses
 
 BEFORE_DUE, AFTER_DUE = "before_due", "after_due"
@@ -44,13 +44,8 @@ def due_date_counters(population: DataFrame, calls: DataFrame) -> DataFrame:
     return require_each(counters, adds_up, "Calls by result do not add up to total_calls")
 
 
-def with_calls_after_due(population: DataFrame, calls: DataFrame) -> DataFrame:
-    after_due = due_date_counters(population, calls).where(F.col("call_timing") == AFTER_DUE)
-    return population.join(after_due, LOAN)
-
-
-def bad_loans(population: DataFrame) -> DataFrame:
-    return population.where(F.col("flag_bad_customer") == 1)
+def calls_after_due(population: DataFrame, calls: DataFrame) -> DataFrame:
+    return due_date_counters(population, calls).where(F.col("call_timing") == AFTER_DUE)
 
 
 def collector_results(
@@ -71,13 +66,16 @@ def collector_results(
 
 
 def cost_benefit(
-    after_due: DataFrame, cost_per_call: float = COST_PER_CALL, recovery_rate: float = RECOVERY_RATE
+    population: DataFrame,
+    after_due: DataFrame,
+    cost_per_call: float = COST_PER_CALL,
+    recovery_rate: float = RECOVERY_RATE,
 ) -> DataFrame:
     """The cost of chasing a loan against its expected recovery, by loan size and contact strategy."""
     size = band("plafond", {"Small": 500_000, "Medium": 1_000_000}, "Large", missing="Large")
     strategy = first_match({"Messenger Used": F.col("messenger") > 0}, "Phone Only")
     return (
-        after_due.where(F.col("total_calls") > 0)
+        population.join(after_due.where(F.col("total_calls") > 0), LOAN)
         .groupBy(size.alias("loan_size"), strategy.alias("contact_strategy"))
         .agg(
             F.count("*").alias("loans"),
@@ -90,20 +88,19 @@ def cost_benefit(
     )
 
 
-def follow_up_profile(scored_after_due: DataFrame) -> DataFrame:
+def follow_up_profile(scored_loans: DataFrame, after_due: DataFrame) -> DataFrame:
     """Size and risk of the loans that were chased after their due date, and of those that were not."""
-
-    def in_risk_group(group: str) -> Column:
-        return F.count_if(F.col("risk_group") == group)
-
-    return scored_after_due.groupBy((F.col("total_calls") > 0).alias("followed_up"), "partner_name").agg(
-        F.count("*").alias("loans"),
-        mean("plafond").alias("avg_plafond"),
-        F.avg("ews_score").alias("avg_ews_score"),
-        in_risk_group("H").alias("high_risk"),
-        in_risk_group("M").alias("medium_risk"),
-        in_risk_group("L").alias("low_risk"),
-        F.avg(ratio("pickups", "total_calls")).alias("avg_pickup_rate"),
+    risk_groups = {"high_risk": "H", "medium_risk": "M", "low_risk": "L"}
+    return (
+        scored_loans.join(after_due, LOAN)
+        .groupBy((F.col("total_calls") > 0).alias("followed_up"), "partner_name")
+        .agg(
+            F.count("*").alias("loans"),
+            mean("plafond").alias("avg_plafond"),
+            F.avg("ews_score").alias("avg_ews_score"),
+            *[F.count_if(F.col("risk_group") == group).alias(name) for name, group in risk_groups.items()],
+            F.avg(ratio("pickups", "total_calls")).alias("avg_pickup_rate"),
+        )
     )
 
 
@@ -124,7 +121,7 @@ def call_days_around_closing(loans: DataFrame, calls: DataFrame) -> DataFrame:
     day, closed_on = F.col("call_day"), F.col("closed_date")
     closed = latest_snapshot(loans).where((F.col("status") == "CLOSED") & closed_on.isNotNull())
     return (
-        closed.join(dated_calls(calls).select(LOAN, day).distinct(), LOAN, "left")
+        closed.join(call_days(calls), LOAN, "left")
         .groupBy(LOAN, "closed_date", "close_reason")
         .agg(
             F.count(day).alias("call_days"),

@@ -3,11 +3,13 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendloom.operators.lineage import materialise
 from lendloom.plans.collection import mart
 from lendloom.plans.collection.mart import LOAN
 from lendloom.plans.collection.population import (
+    ORIGINATION_SCORES,
     STUDY_PERIOD,
     Period,
     studied_loans,
@@ -29,6 +31,11 @@ class Study:
         """Checkpointed, because it both selects the rows of each log and receives their totals."""
         return materialise(studied_loans(self.warehouse.loans, self.period))
 
+    @property
+    def bad_loans(self) -> DataFrame:
+        """The loans that were more than three days late at some point in their first month."""
+        return self.population.where(F.col("flag_bad_customer") == 1)
+
     def call_features(self) -> DataFrame:
         return mart.with_call_features(self.population, self.warehouse.calls)
 
@@ -38,7 +45,7 @@ class Study:
 
     def model_features(self) -> DataFrame:
         scored = with_origination_scores(self.population, self.warehouse.risk_scores)
-        return self.contact_features().join(scored.select(LOAN, "ews_score", "device_score", "risk_group"), LOAN)
+        return self.contact_features().join(scored.select(LOAN, *ORIGINATION_SCORES), LOAN)
 
     def feature_mart(self) -> DataFrame:
         counters = mart.segment_columns(mart.segment_counters(self.population, self.warehouse.calls))

@@ -14,9 +14,10 @@ def call_status_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_log_cleaning(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The vendor's text call log as typed rows. The number of rows with each defect is stored as a report."""
-    cleaned = logs.clean_calls(Warehouse(spark, data_dir).calls)
-    TableStore(spark, output).publish("call_log_defects", logs.defect_counts(cleaned))
+    """The vendor's text call log stored as typed rows, beside a report of the rows with each defect."""
+    store = TableStore(spark, output)
+    cleaned = store.publish("cleaned_calls", logs.clean_calls(Warehouse(spark, data_dir).calls))
+    store.publish("call_log_defects", logs.defect_counts(cleaned))
     return cleaned
 
 

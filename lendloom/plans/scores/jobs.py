@@ -55,9 +55,10 @@ def propensity_score_consolidation(
 def propensity_validation_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """A verdict on each month and source of the score table. The duplicated keys are stored for follow-up."""
-    TableStore(spark, output).publish("propensity_duplicate_keys", score_duplicate_keys(spark, data_dir))
-    return validation.validation_report(_scores(spark, data_dir), REPORTING_START, as_of)
+    """A verdict on each month and source of the score table, stored beside the list of duplicated keys."""
+    scores, store = _scores(spark, data_dir), TableStore(spark, output)
+    store.publish("propensity_duplicate_keys", duplicate_keys(scores, validation.SCORE_KEY))
+    return store.publish("propensity_validation", validation.validation_report(scores, REPORTING_START, as_of))
 
 
 def score_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lendloom.operators.joins import lookup
 from lendloom.operators.ranking import first_per_key
 from lendloom.operators.timelines import join_earlier_or_same_month
 
-EARLY_WARNING, DEVICE, BUREAU = RISK_MODELS = ("ews", "device", "bureau")
+EARLY_WARNING, DEVICE, BUREAU = "ews", "device", "bureau"
 
 # Limits, in percent of a bin's customers, within which the business accepts a propensity model.
 TOP_BIN_HIGH_RISK_BELOW = 20

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.measures import millions, percent, ratio, total
+from lendloom.operators.reshape import literal_rows
 
 LOWEST_HIGH_PROPENSITY_BIN = 7
 
@@ -52,4 +53,6 @@ def roll_up(
 ) -> DataFrame:
     """Measures by each leading part of ``dimensions``; ``grain`` is how many of them a row uses."""
     grain = (len(dimensions) - F.bit_count(F.grouping_id())).alias("grain")
-    return cube.rollup(*dimensions).agg(grain, *measures(names)).select("grain", *dimensions, *names)
+    rolled = cube.rollup(*dimensions).agg(grain, *measures(names))
+    # Spark leaves out the overall row when the cube is empty.
+    return rolled.join(literal_rows(cube.sparkSession, [{"grain": 0}]), "grain", "full")

@@ -4,7 +4,6 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
 
 from lendloom.plans.statements import statement
 from lendloom.sources.schemas import SCHEMAS
@@ -50,11 +49,7 @@ def assert_same_rows(found, wanted) -> None:
         assert same, f"\n found {found_row}\nwanted {wanted_row}"
 
 
-def assert_matches_statement(result: DataFrame, name: str, database) -> int:
-    """Check columns and rows, and return the number of rows."""
+def assert_matches_statement(columns: list[str], rows: list, name: str, database) -> None:
     cursor = database.execute(statement(name))
-    wanted_columns = [column[0] for column in cursor.description]
-    assert result.columns == wanted_columns, f"\n found {result.columns}\nwanted {wanted_columns}"
-    wanted = cursor.fetchall()
-    assert_same_rows(result.collect(), wanted)
-    return len(wanted)
+    assert columns == [column[0] for column in cursor.description]
+    assert_same_rows(rows, cursor.fetchall())
