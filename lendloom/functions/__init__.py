@@ -8,3 +8,12 @@ ColumnLike = Column | str
 
 def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same value, for ``withColumn``, computed once per row.
+
+    Spark copies a column's expression into every filter that mentions it, so a filtered parse would run
+    several times. It does not look behind ``explode``. Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(costly))

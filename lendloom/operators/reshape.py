@@ -31,15 +31,18 @@ def with_cuts(rows: DataFrame, cuts: Mapping[str, Column], value: str) -> DataFr
     return rows.select("*", stack({"cut": name, value: label} for name, label in cuts.items()))
 
 
-def fill_calendar(days: DataFrame, day: str) -> DataFrame:
-    """Add a row of nulls for each day missing between the first and the last. ``days`` has one row per day."""
-    last_covered = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), F.col(day))
+def fill_calendar(days: DataFrame, day: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add a row of nulls for each day missing between the first and the last.
+
+    ``days`` has at most one row per day, or per day and combination of the ``within`` columns.
+    """
+    next_day = F.lead(day).over(Window.partitionBy(*within).orderBy(day))
     is_own_day = F.col("_day") == F.col(day)
-    values = [F.when(is_own_day, F.col(name)).alias(name) for name in days.columns if name != day]
+    values = [F.when(is_own_day, F.col(name)).alias(name) for name in days.columns if name not in (day, *within)]
     return (
-        days.withColumn("_last", last_covered)
+        days.withColumn("_last", F.coalesce(F.date_sub(next_day, 1), F.col(day)))
         .withColumn("_day", F.explode(F.sequence(day, "_last")))
-        .select(F.col("_day").alias(day), *values)
+        .select(*within, F.col("_day").alias(day), *values)
     )
 
 

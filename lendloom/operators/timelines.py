@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.functions import ColumnLike
+from lendloom.functions import ColumnLike, evaluated_once
 from lendloom.operators.joins import lookup
 from lendloom.operators.ranking import first_per_key
 
@@ -83,7 +83,7 @@ def join_earlier_or_same_month(
     tier = F.when(F.col("_match.month") < month, 1).otherwise(2)
     return (
         with_timeline(rows, history, keys, "month", prefer)
-        .withColumn("_match", match)
+        .withColumn("_match", evaluated_once(match))
         .where(F.col("_match").isNotNull())
         .select(*rows.columns, *values, tier.alias("match_tier"))
     )

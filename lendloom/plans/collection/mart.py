@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import evaluated_once
 from lendloom.functions.dates import day_of
 from lendloom.functions.measures import holds
 from lendloom.functions.text import parse_date
 from lendloom.operators.joins import lookup
-from lendloom.plans.contacts.logs import is_overdue_notice, linked_loan, loan_pushes
+from lendloom.plans.contacts.logs import is_overdue_notice, linked_pushes
 from lendloom.plans.contacts.statuses import STATUS_CLASSES, status_class
 
 LOAN = "deal_reference"
@@ -42,7 +43,7 @@ def _in_first_month(day: str) -> Column:
 
 def dated_calls(calls: DataFrame) -> DataFrame:
     """The calls that name a loan and have a readable ``call_day``."""
-    typed = calls.withColumnRenamed("card_no", LOAN).withColumn("call_day", parse_date("call_date"))
+    typed = calls.withColumnRenamed("card_no", LOAN).withColumn("call_day", evaluated_once(parse_date("call_date")))
     return typed.dropna(subset=[LOAN, "call_day"])
 
 
@@ -115,7 +116,7 @@ def segment_columns(counters: DataFrame, names: Sequence[str] = (*STATUS_CLASSES
 
 def pushes_on_loans(population: DataFrame, notifications: DataFrame) -> DataFrame:
     """The reminders that link to a studied loan and went to its borrower, with due date and cohort."""
-    pushes = loan_pushes(notifications).withColumns({LOAN: linked_loan(), "sent_on": day_of("created_at")})
+    pushes = linked_pushes(notifications, LOAN).withColumn("sent_on", day_of("created_at"))
     loans = population.select(LOAN, "customer_id", "due_date", "cohort_month")
     return lookup(pushes, loans, [LOAN, "customer_id"], "inner").where(_in_first_month("sent_on"))
 

@@ -10,6 +10,7 @@ from lendloom.functions.labels import first_match
 from lendloom.functions.measures import any_row, flag
 from lendloom.functions.ordering import nulls_last, reversed_time
 from lendloom.operators.timelines import as_of_join
+from lendloom.plans.customers.systems import CUSTOMER_DATE
 from lendloom.plans.scores.risk import BUREAU, DEVICE, EARLY_WARNING
 
 STUDIED_PRODUCTS = ("DL06", "DL08")
@@ -74,12 +75,12 @@ def studied_loans(loans: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
 
 def with_partner(population: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the acquisition partner on the customer's record at the month-end before the facility opened."""
-    partners = customers.select("customer_id", "business_date", "partner_name")
+    partners = customers.select(*CUSTOMER_DATE, "partner_name")
     columns = population.columns
     columns.insert(columns.index("plafond") + 1, "partner_name")
     return (
         population.withColumn("business_date", previous_month_end("facility_start_date"))
-        .join(partners, ["customer_id", "business_date"], "left")
+        .join(partners, CUSTOMER_DATE, "left")
         .select(columns)
     )
 

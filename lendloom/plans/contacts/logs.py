@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import evaluated_once
 from lendloom.functions.dates import day_of
 from lendloom.functions.labels import first_match
 from lendloom.functions.measures import holds
@@ -28,8 +29,10 @@ def is_overdue_notice() -> Column:
     return F.col("notification_code") == OVERDUE_NOTICE
 
 
-def linked_loan() -> Column:
-    return extract("deep_link", LINKED_LOAN_PATTERN)
+def linked_pushes(notifications: DataFrame, loan: str) -> DataFrame:
+    """The loan pushes whose deep link names a loan, with its id in the column ``loan``."""
+    linked = evaluated_once(extract("deep_link", LINKED_LOAN_PATTERN))
+    return loan_pushes(notifications).withColumn(loan, linked).where(F.col(loan).isNotNull())
 
 
 def clean_calls(calls: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def contact_log(calls: DataFrame, notifications: DataFrame) -> DataFrame:
         MESSENGER: F.col("status").contains("WA -"),
         "Predictive Dialer Call": campaign.isNotNull(),
     }
-    call_rows = clean_calls(calls).select(
+    call_rows = clean_calls(calls.where(F.col("card_no").isNotNull())).select(
         F.lit(CALL).alias("activity_type"),
         F.col("card_no").alias("loan_reference"),
         F.col("call_day").alias("activity_date"),
@@ -83,9 +86,9 @@ def contact_log(calls: DataFrame, notifications: DataFrame) -> DataFrame:
         "collector",
         "person_contacted",
     )
-    push_rows = loan_pushes(notifications).select(
+    push_rows = linked_pushes(notifications, "loan_reference").select(
         F.lit(PUSH).alias("activity_type"),
-        linked_loan().alias("loan_reference"),
+        "loan_reference",
         day_of("created_at").alias("activity_date"),
         F.col("created_at").alias("activity_time"),
         F.col("notification_status").alias("status"),
@@ -93,5 +96,4 @@ def contact_log(calls: DataFrame, notifications: DataFrame) -> DataFrame:
         F.lit(PUSH).alias("channel"),
         is_overdue_notice().alias("is_dpd"),
     )
-    activities = call_rows.unionByName(push_rows, allowMissingColumns=True)
-    return activities.where(F.col("loan_reference").isNotNull())
+    return call_rows.unionByName(push_rows, allowMissingColumns=True)

@@ -67,7 +67,7 @@ def credit_status(facilities: DataFrame, as_of: date) -> DataFrame:
             _grade("dpd_principal", COLLECTABILITY_GRADES).alias("collect_max"),
             impairment().alias("impairment"),
         )
-        .dropDuplicates(FACILITY_DATE)
+        .distinct()
     )
 
 
@@ -83,7 +83,7 @@ def _loans_per_date(loans: DataFrame, as_of: date) -> DataFrame:
     return (
         loans.where((F.col("business_date") <= as_of) & F.col("facility_reference").isNotNull())
         .withColumn("written_off", written_off)
-        .groupBy(*FACILITY_DATE)
+        .groupBy("facility_reference", "business_date")
         .agg(
             F.count("*").alias("total_loans"),
             F.count_if(active).alias("active_loans"),
@@ -105,7 +105,7 @@ def with_loan_history(status: DataFrame, loans: DataFrame, as_of: date) -> DataF
     has_write_off = F.col("wo_loans") > 0
     return (
         status.withColumn("in_panel", F.lit(True))
-        .join(_loans_per_date(loans, as_of), FACILITY_DATE, "full")
+        .join(_loans_per_date(loans, as_of), ["facility_reference", "business_date"], "full")
         .withColumns(
             {
                 "is_wo": flag(has_write_off),

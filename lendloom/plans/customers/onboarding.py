@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.dates import is_month_end, same_month
 from lendloom.functions.measures import label_list, money_total, percent, ratio, share_pct, total
-from lendloom.plans.customers.systems import is_active
+from lendloom.plans.customers.systems import CUSTOMER_DATE, is_active
 from lendloom.plans.deposits.ledgers import core_accounts
 
-CUSTOMER_DATE = ["business_date", "customer_id"]
-
 
 def _newcomers(customers: DataFrame) -> DataFrame:
     """Each customer's record at the end of the month in which they joined."""

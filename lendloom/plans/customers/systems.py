@@ -10,6 +10,9 @@ LENDING = "LP"
 LEGACY = "LEGACY"
 SHARIA = "SHARIA"
 
+# The key of a customer record. The id comes first, because Spark sorts fastest on a selective first column.
+CUSTOMER_DATE = ["customer_id", "business_date"]
+
 # Entered when the national id is not known, so it is shared by unrelated persons.
 PLACEHOLDER_ID = "0000000000000000"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, previous_month_end, years_apart
 from lendloom.functions.measures import mean, ratio, total
+from lendloom.plans.customers.systems import CUSTOMER_DATE
 from lendloom.plans.deposits.ledgers import core_accounts, succeeded
 from lendloom.plans.eligibility.panel import PANEL_KEY
 
@@ -82,7 +83,7 @@ def training_set(
 
 def offer_history(panel: DataFrame, scores: DataFrame) -> DataFrame:
     """For each panel row: how often the customer was offered and declined before, and their score trend."""
-    monthly_bins = scores.groupBy(F.last_day("period").alias("business_date"), "customer_id").agg(
+    monthly_bins = scores.groupBy("customer_id", F.last_day("period").alias("business_date")).agg(
         F.max("propensity_score_bin").alias("scores_bin")
     )
     # The panel has one row per customer and month-end, which bounds each window partition.
@@ -90,7 +91,7 @@ def offer_history(panel: DataFrame, scores: DataFrame) -> DataFrame:
     offers_so_far = F.count("*").over(by_date)
     declined = F.count_if(F.col("flag_takeup") == 0).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
     previous_bin = F.lag("scores_bin").over(by_date)
-    return panel.join(monthly_bins, PANEL_KEY, "left").select(
+    return panel.join(monthly_bins, CUSTOMER_DATE, "left").select(
         *PANEL_KEY,
         offers_so_far.alias("offer_sequence_number"),
         declined.alias("rejection_count"),

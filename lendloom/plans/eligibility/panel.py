@@ -13,12 +13,12 @@ from lendloom.functions.measures import flag, holds, percent
 from lendloom.functions.ordering import nulls_last, reversed_time
 from lendloom.operators.joins import lookup
 from lendloom.operators.lineage import materialise
-from lendloom.plans.customers.systems import APP, LENDING, of_system
+from lendloom.plans.customers.systems import APP, CUSTOMER_DATE, LENDING, of_system
 from lendloom.plans.offers import rules
 from lendloom.plans.offers.rules import TakeupWindow
 
 PANEL_KEY = ["business_date", "customer_id"]
-PERSON_DATE = ["business_date", "id_number"]
+PERSON_DATE = ["id_number", "business_date"]
 
 DIRECT_FACILITY = "FDL"
 
@@ -44,10 +44,10 @@ def latest_facilities(facilities: DataFrame, customers: DataFrame) -> DataFrame:
         facilities.where(F.col("facility_type").contains(DIRECT_FACILITY))
         .select("business_date", *details)
         .distinct()
-        .join(persons.where(F.col("id_number").isNotNull()), ["business_date", "cif"])
+        .join(persons.where(F.col("id_number").isNotNull()), ["cif", "business_date"])
         .groupBy(*PERSON_DATE)
         .agg(F.min_by(F.struct(*details), newest_first).alias("latest"), F.count("*").alias("facilities"))
-        .select(*PERSON_DATE, "latest.*", "facilities")
+        .select("business_date", "id_number", "latest.*", "facilities")
     )
 
 
@@ -89,9 +89,9 @@ def eligible_offers(
     for repair in repairs:
         candidates = _repair_batch(candidates, repair)
     latest = (
-        candidates.groupBy(*PANEL_KEY)
+        candidates.groupBy(*CUSTOMER_DATE)
         .agg(F.max(F.struct("created_date", "expires_date")).alias("offer"))
-        .join(_app_customers(customers).where(F.col("id_number").isNotNull()), PANEL_KEY)
+        .join(_app_customers(customers).where(F.col("id_number").isNotNull()), CUSTOMER_DATE)
         .select(*PANEL_KEY, "id_number", "offer.*")
         .withColumn("is_carry_over_offer", flag(rules.is_carried_over("created_date")))
     )
@@ -105,11 +105,11 @@ def trace_agreed_offers(offers: DataFrame, customers: DataFrame, facilities: Dat
     """Each customer's agreed offer per date with the person's latest facility, under every take-up window."""
     agreed = (
         offers.where(F.col("agreement_agreed_at") >= F.col("created_at"))
-        .groupBy(*PANEL_KEY)
+        .groupBy(*CUSTOMER_DATE)
         .agg(F.max(F.struct("expires_at", "created_at")).alias("offer"))
-        .join(_app_customers(customers), PANEL_KEY)
+        .join(_app_customers(customers), CUSTOMER_DATE)
         .withColumns({"created_date": day_of("offer.created_at"), "expires_date": day_of("offer.expires_at")})
-        .drop("offer")
+        .select(*PANEL_KEY, "id_number", "created_date", "expires_date")
     )
     return _with_facility(agreed, facilities, customers).select(
         *agreed.columns,

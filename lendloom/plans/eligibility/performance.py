@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendloom.functions.dates import month_of, previous_month_end
 from lendloom.functions.measures import mean, percent
 from lendloom.operators.timelines import join_earlier_or_same_month
-from lendloom.plans.eligibility.panel import PANEL_KEY
+from lendloom.plans.customers.systems import CUSTOMER_DATE
 
 
 def cohort_performance(panel: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def takeup_by_balance(panel: DataFrame, customers: DataFrame) -> DataFrame:
     """Take-up by the balance tier and risk status that the customer had at the previous month-end."""
     return (
         panel.withColumn("business_date", previous_month_end("business_date"))
-        .join(customers, PANEL_KEY, "left")
+        .join(customers, CUSTOMER_DATE, "left")
         .groupBy("is_carry_over_offer", "balance_tier_description", "customer_risk_status")
         .agg(
             F.count("*").alias("offers"),

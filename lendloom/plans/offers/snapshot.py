@@ -11,10 +11,9 @@ from lendloom.functions.labels import band, first_match
 from lendloom.functions.measures import flag
 from lendloom.functions.ordering import reversed_time
 from lendloom.operators.ranking import best_per_key
+from lendloom.plans.customers.systems import CUSTOMER_DATE
 from lendloom.plans.offers import rules
 
-CUSTOMER_DATE = ["customer_id", "business_date"]
-
 # Age tiers with the highest age of each; anyone older is '>50'.
 AGE_TIERS = {"<21": 20, "21-25": 25, "26-30": 30, "31-35": 35, "36-40": 40, "41-45": 45, "46-50": 50}
 

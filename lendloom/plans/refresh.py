@@ -29,7 +29,7 @@ def refresh_changed_days(
     label = F.coalesce(F.col(day).cast("string"), F.lit(UNDATED))
     # Hashing skips nulls, so their positions are hashed as well. Summing keeps repeated rows visible.
     row_hash = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
-    checksum = F.sum(row_hash.cast("decimal(38,0)")).cast("string").alias("checksum")
+    checksum = F.sum(row_hash.cast("decimal(20,0)")).cast("string").alias("checksum")
     checksums = dict(rows.groupBy(day).agg(checksum).select(label, "checksum").collect())
 
     previous = None if rebuild else store.current(table)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import evaluated_once
 from lendloom.functions.labels import first_match
 from lendloom.functions.text import parse_date
 from lendloom.plans.offers.rules import CARRY_OVER, NEW
@@ -22,6 +23,15 @@ class ScoreFeed:
     model_iteration: str
     splits: tuple[str, ...] = ()
 
+    def tags(self) -> Column:
+        """The source, iteration and split of a delivered row that belongs to this feed; otherwise null."""
+        belongs, split = F.col("feed") == self.name, F.lit("production")
+        if self.splits:
+            split = F.col("split_tagging")
+            belongs &= split.isin(*self.splits)
+        tags = {"source": self.source, "model_iteration": self.model_iteration, "split_tagging": split}
+        return F.when(belongs, F.struct(*[F.lit(value).alias(name) for name, value in tags.items()]))
+
 
 FEEDS = (
     ScoreFeed("new_dev", NEW, "iter5", ("train", "test")),
@@ -44,41 +54,14 @@ def delivered_bin() -> Column:
 
 
 def _unpack(deliveries: DataFrame, feeds: Sequence[ScoreFeed]) -> DataFrame:
-    """The rows of the configured feeds and splits, with their key unpacked and its defect, if any."""
-    names = [feed.name for feed in feeds]
-    position = F.array_position(F.lit(names), F.col("feed")).cast("int")
-
-    def setting(values: list) -> Column:
-        return F.get(F.lit(values), F.col("position") - 1)
-
-    allowed_splits = setting([list(feed.splits) for feed in feeds]).cast("array<string>")
-    split = F.col("split_tagging")
-    pieces = F.split("primary_key", r"\|", 4)
-    reason = first_match(
-        {
-            "no key": F.col("primary_key").isNull(),
-            "too few pieces": F.size(pieces) < 3,
-            "no customer": F.col("customer_id") == "",
-            "unreadable period": F.col("period").isNull(),
-        }
-    )
+    """The rows of the configured feeds and splits, with their ``tags`` and the pieces of their key."""
     return (
-        deliveries.where(F.col("feed").isin(names))
-        .withColumn("position", position)
-        .withColumns(
-            {
-                "customer_id": F.get(pieces, 0),
-                "appid": F.get(pieces, 1),
-                "period": parse_date(F.get(pieces, 2)),
-                "source": setting([feed.source for feed in feeds]),
-                "model_iteration": setting([feed.model_iteration for feed in feeds]),
-                "split_tagging": F.when(F.size(allowed_splits) == 0, "production").when(
-                    F.array_contains(allowed_splits, split), split
-                ),
-            }
-        )
-        .where(split.isNotNull())
-        .withColumn("reason", reason)
+        deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
+        .withColumn("tags", evaluated_once(F.coalesce(*[feed.tags() for feed in feeds])))
+        .where(F.col("tags").isNotNull())
+        .withColumn("pieces", evaluated_once(F.split("primary_key", r"\|", 4)))
+        .withColumn("period", evaluated_once(parse_date(F.get("pieces", 2))))
+        .withColumns({"customer_id": F.get("pieces", 0), "appid": F.get("pieces", 1)})
     )
 
 
@@ -91,9 +74,7 @@ def unified_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) ->
             "customer_id",
             "appid",
             "period",
-            "source",
-            "model_iteration",
-            "split_tagging",
+            "tags.*",
             "flag_takeup",
             F.col("scores").alias("propensity_score"),
             delivered_bin().alias("propensity_score_bin"),
@@ -103,4 +84,11 @@ def unified_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) ->
 
 def rejected_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) -> DataFrame:
     """The delivered rows whose key is unusable, with the ``reason``."""
-    return _unpack(deliveries, feeds).where(F.col("reason").isNotNull()).select(*deliveries.columns, "reason")
+    reasons = {
+        "no key": F.col("primary_key").isNull(),
+        "too few pieces": F.size("pieces") < 3,
+        "no customer": F.col("customer_id") == "",
+        "unreadable period": F.col("period").isNull(),
+    }
+    checked = _unpack(deliveries, feeds).select(*deliveries.columns, first_match(reasons).alias("reason"))
+    return checked.where(F.col("reason").isNotNull())

@@ -8,6 +8,7 @@ from lendloom.functions.measures import percent
 from lendloom.operators.joins import lookup
 from lendloom.operators.ranking import first_per_key
 from lendloom.operators.timelines import join_earlier_or_same_month
+from lendloom.plans.customers.systems import CUSTOMER_DATE
 
 EARLY_WARNING, DEVICE, BUREAU = "ews", "device", "bureau"
 
@@ -70,7 +71,7 @@ def risk_concentration(scores: DataFrame, customers: DataFrame) -> DataFrame:
         .select("source", "customer_id", "period", "propensity_score_bin")
         .distinct()
         .withColumn("business_date", previous_month_end("period"))
-        .join(customers, ["customer_id", "business_date"], "left")
+        .join(customers, CUSTOMER_DATE, "left")
         .groupBy("source", "propensity_score_bin")
         .agg(F.count("*").alias("scored"), *shares)
         .withColumn("passes", passes)

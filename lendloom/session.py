@@ -5,7 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Split a skewed join partition even when the next step then needs a shuffle of its own.
-RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Snapshots compress so well that a few megabytes of Parquet can hold millions of rows. So a table is
+# broadcast on the estimate from its files only if that is tiny, and otherwise on its measured size.
+BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+}
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,11 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("lendloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_runtime_settings(spark)
+    return spark
 
 
 def apply_runtime_settings(spark: SparkSession) -> None:
-    """Give a session built elsewhere the runtime settings, leaving alone any that its owner chose."""
-    for name, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """Apply the skew and the broadcast settings to any session, unless its owner has chosen their own."""
+    for group in (SKEW_SETTINGS, BROADCAST_SETTINGS):
+        if all(spark.conf.get(name, None) is None for name in group):
+            for name, value in group.items():
+                spark.conf.set(name, value)

@@ -1,6 +1,7 @@
 """The raw tables of the lending warehouse, read against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendloom.session import apply_runtime_settings
 from lendloom.sources.files import Folder
@@ -35,6 +36,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
+    def dated_copies(self, name: str) -> DataFrame:
+        """All deliveries ``<table>_yyyyMMdd.parquet`` of a table in one scan, each with its ``base_date``."""
+        copies = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}_{'[0-9]' * 8}.parquet")
+        suffix = F.regexp_extract("_metadata.file_path", rf"/{name}_([0-9]{{8}})\.parquet", 1)
+        return copies.withColumn("base_date", F.to_date(suffix, "yyyyMMdd"))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -16,11 +16,12 @@ from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.ranking import best_per_key, top_per_key
 from lendloom.operators.reshape import fill_calendar, sort_with_repeats
 from lendloom.operators.statistics import correlation_matrix
+from lendloom.session import BROADCAST_SETTINGS
 from tests.compare import assert_same_rows
 from tests.tables import frame, values
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = dict.fromkeys(BROADCAST_SETTINGS, "-1")
 KEYS = ["hot"] * 5 + [*"abcdefghi", None]
 
 

@@ -1,6 +1,7 @@
 """Reading the warehouse, replacing tables, and the folder for intermediate results."""
 
 import csv
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -81,3 +82,19 @@ def test_a_table_may_be_partitioned_by_date(spark, sample_dir, raw):
     loans.write.partitionBy("business_date").parquet(f"{raw}/loan_snapshots.parquet")
     summary = [F.count("*"), F.max("business_date"), F.sum("plafond")]
     assert Warehouse(spark, raw).loans.agg(*summary).collect() == loans.agg(*summary).collect()
+
+
+def test_dated_copies_of_a_table_are_read_as_one(spark, raw):
+    for suffix, score in [("20250131", 1), ("20250228", 2), ("draft", 3)]:
+        frame(spark, "risk_scores", [{"calibrated_score": score}]).write.parquet(f"{raw}/risk_scores_{suffix}.parquet")
+    copies = Warehouse(spark, raw).dated_copies("risk_scores")
+    assert values(copies, "base_date", "calibrated_score") == [(date(2025, 1, 31), 1), (date(2025, 2, 28), 2)]
+
+
+def test_opening_a_warehouse_keeps_the_settings_that_the_user_chose(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    Warehouse(session, sample_dir)
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
