@@ -67,6 +67,10 @@ def latest_entry(condition: Callable[[Column], Column]) -> Column:
     return F.try_element_at(F.filter(TIMELINE, condition), F.lit(-1))
 
 
+def _entry_of_month(month: Column) -> Column:
+    return F.get(TIMELINE, F.array_position(f"{TIMELINE}.month", month) - 1)
+
+
 def join_earlier_or_same_month(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnLike]
 ) -> DataFrame:
@@ -75,10 +79,7 @@ def join_earlier_or_same_month(
     Both sides have a column ``month`` with the first day of a month. Rows without a match are dropped.
     """
     month = F.col("month")
-    match = F.coalesce(
-        latest_entry(lambda entry: entry["month"] < month),
-        latest_entry(lambda entry: entry["month"] == month),
-    )
+    match = F.coalesce(latest_entry(lambda entry: entry["month"] < month), _entry_of_month(month))
     values = [f"_match.{column}" for column in history.columns if column not in (*keys, "month")]
     tier = F.when(F.col("_match.month") < month, 1).otherwise(2)
     return (
@@ -102,10 +103,6 @@ def join_nearby_months(
     they may come from different months. ``matched_offset`` is the first offset with a history row.
     One join serves all offsets, and every row stays exactly once.
     """
-
-    def entry_at(offset: int) -> Column:
-        return latest_entry(lambda entry: entry["month"] == F.col(f"_month_{offset}"))
-
     entries = {offset: F.col(f"_entry_{offset}") for offset in offsets}
     values = [
         F.coalesce(*[entry[column] for entry in entries.values()]).alias(column)
@@ -115,7 +112,6 @@ def join_nearby_months(
     matched = F.coalesce(*[F.when(entry.isNotNull(), offset) for offset, entry in entries.items()])
     return (
         with_timeline(rows, history, keys, "month", prefer)
-        .withColumns({f"_month_{offset}": F.add_months("month", offset) for offset in offsets})
-        .withColumns({f"_entry_{offset}": entry_at(offset) for offset in offsets})
+        .withColumns({f"_entry_{offset}": _entry_of_month(F.add_months("month", offset)) for offset in offsets})
         .select(*rows.columns, *values, matched.alias("matched_offset"))
     )

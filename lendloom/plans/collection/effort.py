@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendloom.functions.labels import band, first_match
 from lendloom.functions.measures import percent, ratio, total
 from lendloom.operators.joins import lookup
+from lendloom.operators.lineage import materialise
 from lendloom.operators.ranking import top_per_key
 from lendloom.plans.collection.mart import LOAN, call_days
 from lendloom.plans.contacts import statuses
@@ -111,14 +112,15 @@ def most_contacted(summary: DataFrame, count: int = 5) -> DataFrame:
 
 def effort_outliers(summary: DataFrame) -> DataFrame:
     """Bad loans whose number of contacts is far from that of the other bad loans."""
-    bad = summary.where(F.col("flag_bad_customer") == 1)
+    columns = [LOAN, "customer_id", "cohort_month", "count_contact"]
+    bad = materialise(summary.where(F.col("flag_bad_customer") == 1).select(columns))
     calls, centre = F.col("count_contact"), F.col("mean_calls")
     margin = OUTLIER_DEVIATIONS * F.col("stddev_calls")
     peers = bad.agg(F.struct(F.avg(calls).alias("mean_calls"), F.stddev_samp(calls).alias("stddev_calls")))
     categories = {"Very High Contact": calls > centre + margin, "Very Low Contact": calls < centre - margin}
     return (
         bad.withColumn("peers", peers.scalar())
-        .select(LOAN, "customer_id", "cohort_month", "count_contact", "peers.*")
+        .select(*columns, "peers.*")
         .withColumn("contact_effort_category", first_match(categories))
         .where(F.col("contact_effort_category").isNotNull())
     )

@@ -77,6 +77,12 @@ def notification_timing_check(
     return mart.notification_timing(study.population, study.warehouse.notifications)
 
 
+def notification_link_funnel(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Where reminders drop out between being sent and counting for a studied loan."""
+    warehouse = Warehouse(spark, data_dir)
+    return mart.notification_funnel(population.studied_loans(warehouse.loans, period), warehouse.notifications)
+
+
 def collection_feature_mart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:

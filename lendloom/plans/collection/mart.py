@@ -10,7 +10,7 @@ from lendloom.functions.dates import day_of
 from lendloom.functions.measures import holds
 from lendloom.functions.text import parse_date
 from lendloom.operators.joins import lookup
-from lendloom.plans.contacts.logs import is_overdue_notice, linked_pushes
+from lendloom.plans.contacts.logs import is_overdue_notice, linked_loan, linked_pushes, loan_pushes
 from lendloom.plans.contacts.statuses import STATUS_CLASSES, status_class
 
 LOAN = "deal_reference"
@@ -20,7 +20,12 @@ SEGMENTS = ("pred", "manual", "rpc", "tpc", "main", "emerg", "office")
 SEGMENT_TOTALS = [f"{segment}_total_calls" for segment in SEGMENTS]
 
 TIMING_DATES = ["first_call_before_due", "last_call_before_due", "first_call_after_due", "last_call_after_due"]
-TIMING_OFFSETS = [f"diff_{name.replace('_call_', '_call_and_')}" for name in TIMING_DATES]
+TIMING_OFFSETS = [
+    "diff_first_call_and_before_due",
+    "diff_last_call_and_before_due",
+    "diff_first_call_and_after_due",
+    "diff_last_call_and_after_due",
+]
 
 
 def _segment_tests() -> dict[str, Column]:
@@ -157,3 +162,21 @@ def notification_timing(population: DataFrame, notifications: DataFrame) -> Data
             F.avg(offset).alias("avg_days_from_due"),
         )
     )
+
+
+def notification_funnel(population: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Per kind of push: how many pass each step from being sent to counting for a studied loan."""
+    loans = population.select(LOAN, "due_date", "cohort_month", F.col("customer_id").alias("borrower"))
+    pushes = loan_pushes(notifications).withColumn(LOAN, linked_loan()).withColumn("sent_on", day_of("created_at"))
+    to_borrower = F.col("customer_id") == F.col("borrower")
+    return (
+        lookup(pushes, loans, [LOAN])
+        .groupBy("notification_code")
+        .agg(
+            F.count("*").alias("sent"),
+            F.count(LOAN).alias("with_loan_id"),
+            F.count("cohort_month").alias("on_studied_loan"),
+            F.count_if(to_borrower).alias("to_its_borrower"),
+            F.count_if(to_borrower & _in_first_month("sent_on")).alias("counted"),
+        )
+    )

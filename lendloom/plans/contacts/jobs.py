@@ -44,6 +44,11 @@ def contact_daily_monitor(
     return table
 
 
+def contact_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and results of each contact channel by day of the week, which shows gaps in weekend cover."""
+    return monitor.weekday_profile(unified_contact_log(spark, data_dir))
+
+
 def multichannel_contact_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """One stored row per loan with its phone, messenger and push contacts."""
     table = monitor.contacts_per_loan(unified_contact_log(spark, data_dir))

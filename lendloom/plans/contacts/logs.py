@@ -29,10 +29,13 @@ def is_overdue_notice() -> Column:
     return F.col("notification_code") == OVERDUE_NOTICE
 
 
+def linked_loan() -> Column:
+    return evaluated_once(extract("deep_link", LINKED_LOAN_PATTERN))
+
+
 def linked_pushes(notifications: DataFrame, loan: str) -> DataFrame:
     """The loan pushes whose deep link names a loan, with its id in the column ``loan``."""
-    linked = evaluated_once(extract("deep_link", LINKED_LOAN_PATTERN))
-    return loan_pushes(notifications).withColumn(loan, linked).where(F.col(loan).isNotNull())
+    return loan_pushes(notifications).withColumn(loan, linked_loan()).where(F.col(loan).isNotNull())
 
 
 def clean_calls(calls: DataFrame) -> DataFrame:

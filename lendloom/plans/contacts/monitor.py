@@ -1,30 +1,35 @@
 """Reports over the unified contact log: per day for monitoring, and per loan across channels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import clock_time
-from lendloom.functions.measures import any_row, flag, rounded_percent
+from lendloom.functions.measures import any_row, flag, percent, ratio, rounded_percent
 from lendloom.functions.ordering import nulls_last, reversed_time
 from lendloom.plans.contacts import statuses
 from lendloom.plans.contacts.logs import MESSENGER, PUSH, loan_pushes
 
 
-def daily_activity(log: DataFrame) -> DataFrame:
-    """Per day, status and channel: volumes, how far the contacts got, and the hours worked."""
+def _progress_flags() -> dict[str, Column]:
+    """How far a contact got, from an active number to a promise to pay."""
     status, person = F.col("status"), F.col("person_contacted")
     is_push = F.col("activity_type") == PUSH
     active_number = is_push | ~F.lower(F.trim(status)).isin(*statuses.INACTIVE_NUMBER)
     answered = F.when(is_push, status == "READ").otherwise(status.isin(*statuses.ANSWERED))
-    flags = {
+    return {
         "active_number": active_number,
         "answered": answered,
         "rpc": answered & (person.isNull() | (person == "RPC")),
         "tpc": answered & (person == "TPC"),
         "ptp": ~is_push & status.isin(*statuses.PROMISE_TO_PAY),
     }
+
+
+def daily_activity(log: DataFrame) -> DataFrame:
+    """Per day, status and channel: volumes, how far the contacts got, and the hours worked."""
+    flags = _progress_flags()
     return (
-        log.withColumns({**flags, "status": F.upper(status)})
+        log.withColumns({**flags, "status": F.upper("status")})
         .groupBy("activity_date", "activity_type", "status", "is_dpd", "channel", "category")
         .agg(
             F.date_format("activity_date", "EEEE").alias("day_of_week"),
@@ -38,6 +43,21 @@ def daily_activity(log: DataFrame) -> DataFrame:
     )
 
 
+def weekday_profile(log: DataFrame) -> DataFrame:
+    """Per channel and day of the week: the days worked, their usual volume, and how far contacts got."""
+    count, days = F.count("*"), F.count_distinct("activity_date")
+    return (
+        log.where(F.col("activity_date").isNotNull())
+        .groupBy("channel", (F.weekday("activity_date") + 1).alias("iso_weekday"))
+        .agg(
+            days.alias("active_days"),
+            count.alias("activities"),
+            ratio(count, days).alias("activities_per_day"),
+            *[percent(F.count_if(test), count).alias(f"{name}_pct") for name, test in _progress_flags().items()],
+        )
+    )
+
+
 def latest_dates(activity: DataFrame) -> DataFrame:
     """How fresh each log is, from the daily table."""
     return activity.groupBy("activity_type").agg(F.max("activity_date").alias("latest_date"))

@@ -1,18 +1,4 @@
--- uses: unified_contact_log
-WITH flagged AS (
-    SELECT *, activity_type = 'Push_Notification' AS is_push,
-        NOT is_push AND status IN ('PAYMENT PLAN', 'PTP - Reminder') AS promised,
-        promised OR if(
-            is_push, status = 'READ',
-            status IN ('Left Message', 'Call Back', 'UNDER NEGOTIATION', 'Voice Mail', 'WPC')
-        ) AS was_answered,
-        -- Results that do not show the number to be active.
-        is_push OR lower(trim(status, ' ')) NOT IN (
-            'broken promise', 'claim', 'agent error', 'abort', 'pickup', 'reassign', 'skip trace', 'duplicate',
-            'scbr', 'invalid', 'auto busy', 'ec - busy call', 'ec - no answer'
-        ) AS is_active
-    FROM unified_contact_log
-)
+-- uses: flagged_contacts
 SELECT activity_date, activity_type, upper(status) AS status, is_dpd, channel, category,
     dayname(activity_date) AS day_of_week, count(*) AS activities, count(DISTINCT collector) AS collectors,
     count(DISTINCT loan_reference) AS loans, count(*) FILTER (is_active) AS active_number,
@@ -20,5 +6,5 @@ SELECT activity_date, activity_type, upper(status) AS status, is_dpd, channel, c
     count(*) FILTER (was_answered AND coalesce(person_contacted, 'RPC') = 'RPC') AS rpc,
     count(*) FILTER (was_answered AND person_contacted = 'TPC') AS tpc, count(*) FILTER (promised) AS ptp,
     strftime(min(activity_time), '%H:%M:%S') AS min_time, strftime(max(activity_time), '%H:%M:%S') AS max_time
-FROM flagged
+FROM flagged_contacts
 GROUP BY ALL

@@ -56,6 +56,14 @@ def channel_touch_counters(spark: SparkSession, data_dir: str, *, output: str |
     return TableStore(spark, output).publish("offer_touches", counters)
 
 
+def channel_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and click rate of each marketing channel, among offers that were and were not taken up."""
+    warehouse = Warehouse(spark, data_dir)
+    panel = _panel(warehouse)
+    counters = marketing.touch_counters(panel, warehouse.app_events, warehouse.notifications)
+    return marketing.channel_results(panel, counters)
+
+
 def offer_notification_timeline(
     spark: SparkSession, data_dir: str, *, day: date = REVIEW_DATE, since: date = TIMELINE_START
 ) -> DataFrame:

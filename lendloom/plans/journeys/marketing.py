@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, midnight, month_label
 from lendloom.functions.labels import classify, first_match
-from lendloom.functions.measures import total
+from lendloom.functions.measures import percent, total
 from lendloom.functions.text import contains_any
 from lendloom.operators.joins import lookup
+from lendloom.operators.reshape import stack
+from lendloom.plans.customers.systems import CUSTOMER_DATE
 from lendloom.plans.eligibility.panel import PANEL_KEY
 from lendloom.plans.journeys.stages import LOAN_MARK
 from lendloom.plans.offers import rules
@@ -79,6 +81,26 @@ def touch_counters(panel: DataFrame, events: DataFrame, notifications: DataFrame
     return panel.join(daily, while_open, "left").groupBy(*PANEL_KEY).agg(*columns)
 
 
+def channel_results(panel: DataFrame, counters: DataFrame) -> DataFrame:
+    """Per channel, for taken-up offers and the others: how many it reached, and how often they clicked."""
+    channels = stack(
+        {"channel": name, "sent": F.col(f"{name}_sent_count"), "clicks": F.col(f"{name}_click_count")}
+        for name in CHANNELS
+    )
+    return (
+        panel.join(counters, CUSTOMER_DATE)
+        .select("flag_takeup", channels)
+        .groupBy("channel", "flag_takeup")
+        .agg(
+            F.count("*").alias("offers"),
+            F.count_if(F.col("sent") > 0).alias("offers_reached"),
+            F.sum("sent").alias("sent"),
+            F.sum("clicks").alias("clicks"),
+        )
+        .withColumns({"reach_pct": percent("offers_reached", "offers"), "click_rate_pct": percent("clicks", "sent")})
+    )
+
+
 def notification_timeline(offers: DataFrame, events: DataFrame, day: date, since: date) -> DataFrame:
     """Every loan marketing event of the customers with an offer not yet agreed on ``day``, relative to it."""
     agreed = F.col("agreement_agreed_at")

@@ -49,16 +49,17 @@ def limit_tier() -> Column:
     return first_match(tiers, "Unknown")
 
 
-def offer_outcomes(
-    offers: DataFrame, loans: DataFrame, as_of: date, since: date = REPORTING_START
-) -> DataFrame:
-    """The offers of completed months, with ``offer_month``, ``limit_tier`` and their disbursement."""
-    key_date = F.col("key_date")
-    completed = offers.where((key_date >= since) & (key_date < as_of.replace(day=1)))
-    matched = with_disbursement(completed, disbursements(loans, since))
+def offer_outcomes(offers: DataFrame, loans: DataFrame, since: date = REPORTING_START) -> DataFrame:
+    """Each offer with its disbursement, ``offer_month`` and ``limit_tier``."""
+    matched = with_disbursement(offers, disbursements(loans, since))
     return matched.withColumns({"offer_month": month_label("key_date"), "limit_tier": limit_tier()})
 
 
+def completed_months(outcomes: DataFrame, as_of: date, since: date = REPORTING_START) -> DataFrame:
+    """Leave out the running month, whose offers can still be taken up."""
+    return outcomes.where((F.col("key_date") >= since) & (F.col("key_date") < as_of.replace(day=1)))
+
+
 def takeup_by(outcomes: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Offered and disbursed customers and limits, and their rates. Each cell counts a customer once.
 

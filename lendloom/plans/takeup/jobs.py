@@ -22,7 +22,7 @@ from lendloom.sources.warehouse import Warehouse
 
 def _outcomes(warehouse: Warehouse, as_of: date) -> DataFrame:
     offers = with_demographics(base_snapshot(warehouse.offers, as_of), warehouse.customers, as_of)
-    return cube.offer_outcomes(offers, warehouse.loans, as_of)
+    return cube.completed_months(cube.offer_outcomes(offers, warehouse.loans), as_of)
 
 
 def _attributed_outcomes(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -38,20 +38,20 @@ def takeup_dashboard_refresh(
 ) -> DataFrame:
     """Rebuild all of the dashboard's tables from the raw ones and return the take-up cube.
 
-    Writes ``offer_snapshot``, ``offer_demographics``, ``offer_campaigns``, ``offer_scores``,
-    ``offer_outcomes``, ``takeup_cube`` and ``takeup_monthly_summary``. A stopped refresh resumes after
-    its last finished table.
+    Writes ``offer_snapshot``, ``offer_demographics``, ``offer_campaigns``, ``offer_outcomes``,
+    ``takeup_cube`` and ``takeup_monthly_summary``. A stopped refresh resumes after its last finished table.
     """
     warehouse = Warehouse(spark, data_dir)
     store = TableStore(spark, output)
     with Run(store, "takeup_dashboard", resume=resume, data_dir=data_dir, as_of=as_of) as run:
         offers = stages.store_offer_stages(run, warehouse, as_of).campaign
-        scored = run.stage(
-            "offer_scores",
-            lambda: with_propensity(offers, unified_scores(warehouse.score_feeds)),
-            check=lambda table: require_same_count(table, offers, "Score attachment"),
+        scored = with_propensity(offers, unified_scores(warehouse.score_feeds))
+        matched = run.stage(
+            "offer_outcomes",
+            lambda: cube.offer_outcomes(scored, warehouse.loans),
+            check=lambda table: require_same_count(table, offers, "Score and disbursement attachment"),
         )
-        outcomes = run.stage("offer_outcomes", lambda: cube.offer_outcomes(scored, warehouse.loans, as_of))
+        outcomes = cube.completed_months(matched, as_of)
         cells = run.stage("takeup_cube", lambda: with_sort_labels(takeup_by(outcomes, CUBE_DIMENSIONS)))
         run.stage("takeup_monthly_summary", lambda: with_sort_labels(takeup_by(outcomes, SUMMARY_DIMENSIONS)))
     return cube.without_sort_labels(cells)

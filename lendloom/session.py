@@ -4,8 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Split a skewed join partition even when the next step then needs a shuffle of its own.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Split a skewed join partition even when the next step then needs a shuffle of its own, and do so
+# sooner than by default, because the rows of one key compress far better than others.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 # Snapshots compress so well that a few megabytes of Parquet can hold millions of rows. So a table is
 # broadcast on the estimate from its files only if that is tiny, and otherwise on its measured size.
@@ -44,8 +48,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_runtime_settings(spark: SparkSession) -> None:
-    """Apply the skew and the broadcast settings to any session, unless its owner has chosen their own."""
-    for group in (SKEW_SETTINGS, BROADCAST_SETTINGS):
-        if all(spark.conf.get(name, None) is None for name in group):
-            for name, value in group.items():
-                spark.conf.set(name, value)
+    """Apply the skew and the broadcast settings to any session, keeping what its owner has chosen."""
+    chosen = {name for name in SKEW_SETTINGS | BROADCAST_SETTINGS if spark.conf.get(name, None) is not None}
+    # The second broadcast limit follows the first unless it is set, so they only make sense as a pair.
+    settings = SKEW_SETTINGS | BROADCAST_SETTINGS if chosen.isdisjoint(BROADCAST_SETTINGS) else SKEW_SETTINGS
+    for name in settings.keys() - chosen:
+        spark.conf.set(name, settings[name])

@@ -113,8 +113,10 @@ class TableStore:
         return versions
 
     def superseded(self, name: str) -> list[str]:
-        """Folders of earlier writes that the table no longer needs."""
-        return [version.path for version in self.history(name)][len(self.in_use(name)) :]
+        """Folders and markers of the earlier writes, finished or failed, that the table no longer needs."""
+        oldest_needed = min((version.path for version in self.in_use(name)), default="")
+        paths = [f"{self.folder.path}/{name}/{entry}" for entry in self.folder.names_in(name) if entry[0].isdigit()]
+        return [path for path in paths if path < oldest_needed]
 
     def _next_path(self, name: str) -> str:
         numbers = [int(entry) for entry in self.folder.names_in(name) if entry.isdigit()]

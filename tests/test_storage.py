@@ -29,7 +29,7 @@ def test_publishing_replaces_the_table_and_deletes_nothing(spark, store, output)
     files = set(Path(output).rglob("*"))
     store.publish("numbers", store.read("numbers").where("id > 0"))
     assert values(store.read("numbers"), "id") == [1, 2]
-    assert store.superseded("numbers") == [first]
+    assert store.superseded("numbers") == [first, f"{first}.json"]
     assert files < set(Path(output).rglob("*"))
 
 

@@ -1,6 +1,7 @@
 """Streams reach the result of the whole table, however the rows are batched and wherever a run stops."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -66,4 +67,4 @@ def test_a_live_table_stores_changes_and_compacts_them(spark, store):
         assert dict(values(table.read())) == state
         parts.append(len(store.in_use("live")))
     assert parts == [1, 2, 3, 1, 2]
-    assert len(store.superseded("live")) == 3
+    assert sum(Path(path).is_dir() for path in store.superseded("live")) == 3
