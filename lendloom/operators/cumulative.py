@@ -17,7 +17,7 @@ def with_running_totals(
     ``rows`` has one row per group and ``order`` value, and measures are not null. A window over the
     group would sort it in one task. Instead the rows are cut into ranges of about equal size; each
     range sums on its own and starts from the total of the ranges before it. The ranges come from a
-    sample, so they are checkpointed: both readers, and any retried task, must see the same ones.
+    sample, so they are written out: both readers, and any retried task, must see the same ones.
     """
     ranged = materialise(rows.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()))
     keys = [*group, "_range"]

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from lendloom.sources.files import shared_folder
+from lendloom.sources.files import scratch_folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and continue from there."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Write the rows to the cluster's shared folder and continue from there.
+
+    Unlike ``checkpoint()``, a written table tells Spark its true size. A checkpoint inherits an estimate
+    that every join multiplies, and in a loop that number soon grows too long to plan with.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -27,12 +27,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLi
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], merit: Sequence[ColumnLike]) -> DataFrame:
-    """All rows that tie for their key's greatest ``merit``, compared in turn with null lowest.
+    """The distinct rows that tie for their key's greatest ``merit``, compared in turn with null lowest.
 
     A rank window would gather the ties, of which there can be any number, in one task. Here the best
     merit is aggregated, and looked up only for keys whose rows differ. Rows with a null key are dropped.
     """
-    ranked = rows.dropna(subset=list(keys)).withColumn("_merit", F.struct(*merit))
+    ranked = rows.dropna(subset=list(keys)).distinct().withColumn("_merit", F.struct(*merit))
     contested = (
         ranked.groupBy(*keys)
         .agg(F.max("_merit").alias("_best"), F.min("_merit").alias("_worst"))

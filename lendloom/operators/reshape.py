@@ -1,4 +1,4 @@
-"""Changing the shape of rows: literal tables, stacking, several cuts in one pass, sorting with repeats."""
+"""Changing the shape of rows: literal tables, stacking, several cuts in one pass, counted repeats."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+COPIES = "_copies"
 COPIES_PER_CHUNK = 100_000
 
 
@@ -46,21 +47,22 @@ def fill_calendar(days: DataFrame, day: str, within: Sequence[str] = ()) -> Data
     )
 
 
-def sort_with_repeats(
-    rows: DataFrame, order: Sequence[str], copies_per_chunk: int = COPIES_PER_CHUNK
+def count_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``COPIES``, so that repeats cost nothing in later joins."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+
+
+def sort_and_expand(
+    counted: DataFrame, order: Sequence[str], copies_per_chunk: int = COPIES_PER_CHUNK
 ) -> DataFrame:
-    """Sort across partitions, also when one sort key or one repeated row fills many of them.
+    """Undo ``count_repeats``, sorted across partitions. A row without a count stands for itself.
 
-    Equal sort keys always share a task. So the other columns break ties, and exact copies travel as
-    counted chunks that are expanded after the sort. Unlike a random salt, this is safe to retry.
+    Copies travel as numbered chunks, and the other columns break ties, so neither one repeated
+    row nor one sort key is left to a single task. Unlike a random salt, this is safe to retry.
     """
-    columns = rows.columns
-    copies, done = F.col("_copies"), F.col("_done")
-    return (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))))
-        .orderBy(*order, *[column for column in columns if column not in order], "_done")
-        .withColumn("_copy", F.explode(F.sequence(done + 1, F.least(copies, done + copies_per_chunk))))
-        .select(*columns)
-    )
+    columns = [column for column in counted.columns if column != COPIES]
+    tie_breaks = [column for column in columns if column not in order]
+    copies, done = F.coalesce(COPIES, F.lit(1)), F.col("_done")
+    chunks = counted.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_chunk))))
+    each_copy = F.explode(F.sequence(done + 1, F.least(copies, done + copies_per_chunk)))
+    return chunks.orderBy(*order, *tie_breaks, done).withColumn("_copy", each_copy).select(*columns)

@@ -8,6 +8,7 @@ from lendloom.functions.measures import percent, ratio, total
 from lendloom.operators.joins import lookup
 from lendloom.operators.lineage import materialise
 from lendloom.operators.ranking import top_per_key
+from lendloom.operators.reshape import COPIES, count_repeats, sort_and_expand
 from lendloom.plans.collection.mart import LOAN, call_days
 from lendloom.plans.contacts import statuses
 
@@ -60,18 +61,17 @@ def contact_days(population: DataFrame, reported: DataFrame) -> DataFrame:
 
 
 def call_detail(population: DataFrame, reported: DataFrame) -> DataFrame:
-    """One row per call in a loan's contact window, and one 'Unknown' row for each loan without any.
+    """Each loan's calls in its contact window in date order, or one 'Unknown' row for a loan without any.
 
     An outer join from the loans could not split a loan with very many calls, so the two parts are united.
     """
-    called = _within_window(lookup(reported, population, [LOAN], "inner"))
-    never_called = population.join(contact_days(population, reported), LOAN, "left_anti")
     call_columns = [name for name in reported.columns if name != LOAN]
-    return (
-        called.unionByName(never_called, allowMissingColumns=True)
-        .select(LOAN, "customer_id", "due_date", *call_columns, "days_from_due", "timing_bucket")
-        .fillna("Unknown", "timing_bucket")
-    )
+    loan_columns = [LOAN, "customer_id", "due_date"]
+    called = _within_window(lookup(count_repeats(reported), population, [LOAN], "inner"))
+    called = materialise(called.select(*loan_columns, *call_columns, "days_from_due", "timing_bucket", COPIES))
+    never_called = population.select(loan_columns).join(called.select(LOAN).distinct(), LOAN, "left_anti")
+    detail = called.unionByName(never_called, allowMissingColumns=True).fillna("Unknown", "timing_bucket")
+    return sort_and_expand(detail, [LOAN, "contact_date"])
 
 
 def contact_summary(population: DataFrame, reported: DataFrame) -> DataFrame:

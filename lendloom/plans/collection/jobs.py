@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.operators.lineage import materialise
-from lendloom.operators.reshape import sort_with_repeats
 from lendloom.operators.statistics import correlation_matrix, describe_columns
 from lendloom.plans.collection import effort, mart, outcomes, population, strategy
 from lendloom.plans.collection.mart import LOAN
@@ -25,7 +24,7 @@ MAIN_FEATURES = [
 
 def _store_detail(study: Study, store: TableStore) -> DataFrame:
     detail = effort.call_detail(study.population, effort.reported_calls(study.warehouse.calls))
-    return store.publish("collection_call_detail", sort_with_repeats(detail, [LOAN, "contact_date"]))
+    return store.publish("collection_call_detail", detail)
 
 
 def _summary(loans: DataFrame, calls: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions import evaluated_once
 from lendloom.functions.dates import day_of
-from lendloom.functions.measures import holds
+from lendloom.functions.measures import holds, total
 from lendloom.functions.text import parse_date
 from lendloom.operators.joins import lookup
 from lendloom.plans.contacts.logs import is_overdue_notice, linked_loan, linked_pushes, loan_pushes
@@ -52,20 +52,20 @@ def dated_calls(calls: DataFrame) -> DataFrame:
     return typed.dropna(subset=[LOAN, "call_day"])
 
 
-def call_days(calls: DataFrame, **counters: Column) -> DataFrame:
-    """One row per loan and readable ``call_day``, with the number of ``calls`` and further ``counters``.
+def call_days(calls: DataFrame, *by: str, **counters: Column) -> DataFrame:
+    """The number of ``calls``, and further ``counters``, per loan, readable ``call_day`` and ``by`` columns.
 
-    However often a loan is dialled, it leaves at most one row per day to join.
+    Counting comes before any join, so a loan that is dialled endlessly leaves few rows per day.
     """
-    counted = calls.groupBy("card_no", "call_date").agg(
+    counted = calls.groupBy("card_no", "call_date", *by).agg(
         F.count("*").alias("calls"), *[F.count_if(test).alias(name) for name, test in counters.items()]
     )
     return dated_calls(counted)
 
 
-def calls_on_loans(population: DataFrame, calls: DataFrame) -> DataFrame:
-    """The dated calls of the studied loans that have a due date, each with that ``due_date``."""
-    return lookup(dated_calls(calls), population.select(LOAN, "due_date").dropna(), [LOAN], "inner")
+def with_due_date(counted_calls: DataFrame, population: DataFrame) -> DataFrame:
+    """Keep the calls of the studied loans that have a ``due_date``, and add it."""
+    return lookup(counted_calls, population.select(LOAN, "due_date").dropna(), [LOAN], "inner")
 
 
 def with_call_features(population: DataFrame, calls: DataFrame) -> DataFrame:
@@ -74,8 +74,7 @@ def with_call_features(population: DataFrame, calls: DataFrame) -> DataFrame:
     before, after = F.when(day < due, day), F.when(day >= due, day)
     extremes = [F.min(before), F.max(before), F.min(after), F.max(after)]
     features = (
-        call_days(calls, **_segment_tests())
-        .join(population.select(LOAN, due), LOAN)
+        with_due_date(call_days(calls, **_segment_tests()), population)
         .where(_in_first_month("call_day"))
         .groupBy(LOAN)
         .agg(
@@ -88,21 +87,17 @@ def with_call_features(population: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def segment_counters(population: DataFrame, calls: DataFrame) -> DataFrame:
-    """Seven rows per loan: each segment's calls by outcome class, and the collectors who made them.
-
-    One scan and one aggregation serve all segments, since a call belongs to at most three.
-    """
-    memberships = F.array(*[F.when(test, segment) for segment, test in _segment_tests().items()])
+    """Seven rows per loan: each segment's calls by outcome class, and the collectors who made them."""
+    daily = call_days(calls.withColumn("outcome", status_class()), "collector", "outcome", **_segment_tests())
     counted = (
-        calls_on_loans(population, calls)
+        with_due_date(daily, population)
         .where(_in_first_month("call_day"))
-        .withColumn("outcome", status_class())
-        .select(LOAN, "collector", "outcome", F.explode(memberships).alias("segment"))
-        .where(F.col("segment").isNotNull())
+        .unpivot([LOAN, "collector", "outcome"], list(SEGMENTS), "segment", "calls")
+        .where(F.col("calls") > 0)
         .groupBy(LOAN, "segment")
         .agg(
-            F.count("*").alias("total_calls"),
-            *[F.count_if(F.col("outcome") == name).alias(name) for name in STATUS_CLASSES],
+            F.sum("calls").alias("total_calls"),
+            *[total("calls", F.col("outcome") == name).alias(name) for name in STATUS_CLASSES],
             F.count_distinct("collector").alias("collectors"),
         )
     )

@@ -7,7 +7,7 @@ from lendloom.functions.labels import band, classify, first_match
 from lendloom.functions.measures import mean, ratio, rounded_percent
 from lendloom.operators.checks import require_each
 from lendloom.operators.ranking import latest_snapshot
-from lendloom.plans.collection.mart import LOAN, call_days, calls_on_loans
+from lendloom.plans.collection.mart import LOAN, call_days, with_due_date
 from lendloom.plans.contacts import statuses
 
 BEFORE_DUE, AFTER_DUE = "before_due", "after_due"
@@ -24,13 +24,13 @@ def due_date_counters(population: DataFrame, calls: DataFrame) -> DataFrame:
     """Two rows per loan, before and from the due date: calls by result. Fails if the results don't add up."""
     results = [*RESULTS, "other_calls"]
     offset = F.datediff("call_day", "due_date")
+    result = classify("status", RESULTS, "other_calls")
     counted = (
-        calls_on_loans(population, calls)
-        .withColumn("result", classify("status", RESULTS, "other_calls"))
+        with_due_date(call_days(calls, "collector", **{name: result == name for name in results}), population)
         .groupBy(LOAN, F.when(offset < 0, BEFORE_DUE).otherwise(AFTER_DUE).alias("call_timing"))
         .agg(
-            F.count("*").alias("total_calls"),
-            *[F.count_if(F.col("result") == name).alias(name) for name in results],
+            F.sum("calls").alias("total_calls"),
+            *[F.sum(name).alias(name) for name in results],
             F.count_distinct("collector").alias("collectors"),
             F.max(offset).alias("last_call_offset"),
         )
@@ -52,13 +52,13 @@ def collector_results(
     population: DataFrame, calls: DataFrame, min_calls: int = MIN_COLLECTOR_CALLS
 ) -> DataFrame:
     return (
-        calls_on_loans(population, calls)
+        with_due_date(call_days(calls, "collector", pickups=F.col("status") == statuses.PICKUP), population)
         .where(F.col("collector").isNotNull() & (F.col("call_day") >= F.col("due_date")))
         .groupBy("collector")
         .agg(
-            F.count("*").alias("total_calls"),
+            F.sum("calls").alias("total_calls"),
             F.count_distinct(LOAN).alias("loans_handled"),
-            F.count_if(F.col("status") == statuses.PICKUP).alias("total_pickups"),
+            F.sum("pickups").alias("total_pickups"),
         )
         .where(F.col("total_calls") >= min_calls)
         .withColumn("pickup_rate_pct", rounded_percent("total_pickups", "total_calls"))

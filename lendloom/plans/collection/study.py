@@ -28,7 +28,7 @@ class Study:
 
     @cached_property
     def population(self) -> DataFrame:
-        """Checkpointed, because it both selects the rows of each log and receives their totals."""
+        """Computed once, because it both selects the rows of each log and receives their totals."""
         return materialise(studied_loans(self.warehouse.loans, self.period))
 
     @property

@@ -27,26 +27,28 @@ def _enabled_on_report_dates(offers: DataFrame, as_of: date, since: date) -> Dat
     )
 
 
-def _describe(offers: DataFrame) -> DataFrame:
-    return offers.select(
+def _latest(offers: DataFrame, keys: list[str]) -> DataFrame:
+    """The terms of each key's last created, then last updated, offers."""
+    described = offers.select(
         "business_date",
         "loan_offer_id",
         "customer_id",
         "product_code",
         "risk_bracket",
         "created_at",
+        "updated_at",
         rules.offered_limit().alias("limit_offer"),
         rules.key_date("created_at", "expires_at").alias("key_date"),
         "source",
-    ).distinct()
+    )
+    return best_per_key(described, keys, ["created_at", "updated_at"]).drop("updated_at")
 
 
 def base_snapshot(offers: DataFrame, as_of: date, since: date = REPORTING_START) -> DataFrame:
     """Each customer's latest open, enabled offer on every report date. Tied offers all stay."""
     candidates = _enabled_on_report_dates(offers, as_of, since).where(rules.is_open_in_month())
-    latest = best_per_key(candidates, CUSTOMER_DATE, ["created_at", "updated_at"])
     source = F.when(rules.is_carried_over("created_at"), rules.CARRY_OVER).otherwise(rules.NEW)
-    return _describe(latest.withColumn("source", source))
+    return _latest(candidates.withColumn("source", source), CUSTOMER_DATE)
 
 
 def with_demographics(snapshot: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
@@ -64,17 +66,19 @@ def created_or_renewed(offers: DataFrame, as_of: date, since: date = REPORTING_S
         .withColumn("source", first_match({rules.NEW: created_in_month, rules.CARRY_OVER: renewed_in_month}))
         .where(F.col("source").isNotNull())
     )
-    return _describe(best_per_key(touched, [*CUSTOMER_DATE, "source"], ["created_at", "updated_at"]))
+    return _latest(touched, [*CUSTOMER_DATE, "source"])
 
 
 def continuity_flags(offers: DataFrame, as_of: date, since: date = REPORTING_START) -> DataFrame:
     """Call a customer's oldest enabled offer new unless they had the same product a month earlier."""
     oldest_first = [F.col("created_at").isNull(), reversed_time("created_at"), "updated_at"]
-    oldest = best_per_key(_enabled_on_report_dates(offers, as_of, since), CUSTOMER_DATE, oldest_first)
+    enabled = _enabled_on_report_dates(offers, as_of, since)
+    dated = enabled.select(*CUSTOMER_DATE, "product_code", "created_at", "updated_at")
     # At most one row per report date in each window partition.
     by_date = Window.partitionBy("customer_id", "product_code").orderBy("business_date")
     return (
-        oldest.select("customer_id", "product_code", "business_date")
+        best_per_key(dated, CUSTOMER_DATE, oldest_first)
+        .select("customer_id", "product_code", "business_date")
         .distinct()
         .withColumn("previous_date", F.lag("business_date").over(by_date))
         .withColumn("is_new_offer", 1 - flag(months_apart("previous_date", "business_date") == 1))
@@ -84,11 +88,10 @@ def continuity_flags(offers: DataFrame, as_of: date, since: date = REPORTING_STA
 def cohort_sizes(offers: DataFrame) -> DataFrame:
     """Per month-end: the open offers, split into new, carried over, and renewed within that month."""
     candidates = offers.where(is_month_end("business_date") & rules.is_unblocked() & rules.is_open_in_month())
+    dated = candidates.select(*CUSTOMER_DATE, "loan_offer_id", "created_at", "updated_at", "expires_at")
     carried = rules.is_carried_over("created_at")
     return (
-        best_per_key(candidates, CUSTOMER_DATE, ["created_at", "expires_at"])
-        .select(*CUSTOMER_DATE, "loan_offer_id", "created_at", "updated_at")
-        .distinct()
+        best_per_key(dated, CUSTOMER_DATE, ["created_at", "expires_at"])
         .groupBy("business_date")
         .agg(
             F.count("*").alias("total_active_offers"),

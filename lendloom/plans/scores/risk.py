@@ -32,12 +32,13 @@ def crosstab_by_month(scores: DataFrame, risk_scores: DataFrame) -> DataFrame:
     history = early_warning_scores(risk_scores).select(
         "customer_id", month_of("scored_at").alias("month"), *worst_first
     )
-    scored = scores.withColumn("month", month_of("period"))
+    scored = scores.select("customer_id", "period", "source", "propensity_score_bin", "flag_takeup").distinct()
+    dated = scored.withColumn("month", month_of("period"))
     cell = ["period", "source", "match_tier", "propensity_score_bin", "calibrated_score_bin", "flag_takeup"]
     return (
-        join_earlier_or_same_month(scored, history, ["customer_id"], worst_first)
+        join_earlier_or_same_month(dated, history, ["customer_id"], worst_first)
         .groupBy(*cell)
-        .agg(F.count_distinct("customer_id").alias("customers"))
+        .agg(F.count("*").alias("customers"))
     )
 
 
@@ -46,10 +47,11 @@ def crosstab_by_application(scores: DataFrame, risk_scores: DataFrame) -> DataFr
     application = ["customer_id", "appid"]
     newest_first = [F.desc("scored_at"), F.asc_nulls_last("calibrated_score_bin")]
     latest = first_per_key(early_warning_scores(risk_scores), application, newest_first)
+    counted = scores.groupBy(*application, "period", "split_tagging", "propensity_score_bin", "flag_takeup").count()
     return (
-        lookup(scores, latest.select(*application, "calibrated_score_bin"), application)
+        lookup(counted, latest.select(*application, "calibrated_score_bin"), application)
         .groupBy("period", "split_tagging", "propensity_score_bin", "calibrated_score_bin", "flag_takeup")
-        .agg(F.count("*").alias("score_rows"))
+        .agg(F.sum("count").alias("score_rows"))
     )
 
 

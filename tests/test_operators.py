@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lendloom.operators import checks, components, evaluation, timelines
 from lendloom.operators.cumulative import with_running_totals
 from lendloom.operators.joins import broadcast_if_small, lookup
+from lendloom.operators.lineage import materialise
 from lendloom.operators.ranking import best_per_key, top_per_key
-from lendloom.operators.reshape import fill_calendar, sort_with_repeats
+from lendloom.operators.reshape import count_repeats, fill_calendar, sort_and_expand
 from lendloom.operators.statistics import correlation_matrix
 from lendloom.session import BROADCAST_SETTINGS
 from tests.compare import assert_same_rows
@@ -163,10 +164,17 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert len(passes) < 20
 
 
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = materialise(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_sorting_spreads_copies_of_one_row_over_tasks(spark, configure):
     configure(MANY_PARTITIONS)
     rows = [("b", None)] * 1005 + [("a", 2), ("c", 1), ("a", 1), (None, 9)]
-    ordered = sort_with_repeats(frame(spark, "key string, x int", rows), ["key", "x"], copies_per_chunk=10)
+    ordered = sort_and_expand(count_repeats(frame(spark, "key string, x int", rows)), ["key", "x"], copies_per_chunk=10)
     found = ordered.withColumn("task", F.spark_partition_id()).collect()
     assert [row[:2] for row in found] == [(None, 9), ("a", 1), ("a", 2), *[("b", None)] * 1005, ("c", 1)]
     assert max(Counter(row.task for row in found).values()) < 300
