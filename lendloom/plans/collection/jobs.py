@@ -52,12 +52,14 @@ def loan_call_segment_counters(
 ) -> DataFrame:
     """Each loan's calls by outcome class, within seven segments of dialer, person reached and phone."""
     study = Study(spark, data_dir, period)
-    return mart.segment_counters(study.population, study.warehouse.calls)
+    return mart.segment_counters(study.population, study.calls(detailed=True))
 
 
 def loan_call_timing(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """When each loan was first and last called before and after its first due date."""
-    return Study(spark, data_dir, period).call_features().select(LOAN, *mart.TIMING_DATES, *mart.TIMING_OFFSETS)
+    study = Study(spark, data_dir, period)
+    features = mart.with_call_features(study.population, study.calls())
+    return features.select(LOAN, *mart.TIMING_DATES, *mart.TIMING_OFFSETS)
 
 
 def loan_notification_counters(
@@ -115,8 +117,7 @@ def collection_recovery_by_intensity(
 ) -> DataFrame:
     """How many loans that went late in their first month recovered, by cohort and number of calls."""
     study = Study(spark, data_dir, period)
-    features = mart.with_call_features(study.bad_loans, study.warehouse.calls)
-    return outcomes.recovery_by_intensity(features)
+    return outcomes.recovery_by_intensity(mart.with_call_features(study.population, study.calls()))
 
 
 def collection_feature_correlation(

@@ -1,16 +1,12 @@
 """Per-loan features from the calls and push reminders up to a month after the first due date."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions import evaluated_once
 from lendloom.functions.dates import day_of
 from lendloom.functions.measures import holds, total
-from lendloom.functions.text import parse_date
 from lendloom.operators.joins import lookup
-from lendloom.plans.contacts.logs import is_overdue_notice, linked_loan, linked_pushes, loan_pushes
+from lendloom.plans.contacts.logs import dated_calls, is_overdue_notice, linked_loan, linked_pushes, loan_pushes
 from lendloom.plans.contacts.statuses import STATUS_CLASSES, status_class
 
 LOAN = "deal_reference"
@@ -46,12 +42,6 @@ def _in_first_month(day: str) -> Column:
     return F.col(day) <= F.add_months("due_date", 1)
 
 
-def dated_calls(calls: DataFrame) -> DataFrame:
-    """The calls that name a loan and have a readable ``call_day``."""
-    typed = calls.withColumnRenamed("card_no", LOAN).withColumn("call_day", evaluated_once(parse_date("call_date")))
-    return typed.dropna(subset=[LOAN, "call_day"])
-
-
 def call_days(calls: DataFrame, *by: str, **counters: Column) -> DataFrame:
     """The number of ``calls``, and further ``counters``, per loan, readable ``call_day`` and ``by`` columns.
 
@@ -60,7 +50,7 @@ def call_days(calls: DataFrame, *by: str, **counters: Column) -> DataFrame:
     counted = calls.groupBy("card_no", "call_date", *by).agg(
         F.count("*").alias("calls"), *[F.count_if(test).alias(name) for name, test in counters.items()]
     )
-    return dated_calls(counted)
+    return dated_calls(counted).withColumnRenamed("card_no", LOAN)
 
 
 def with_due_date(counted_calls: DataFrame, population: DataFrame) -> DataFrame:
@@ -68,31 +58,30 @@ def with_due_date(counted_calls: DataFrame, population: DataFrame) -> DataFrame:
     return lookup(counted_calls, population.select(LOAN, "due_date").dropna(), [LOAN], "inner")
 
 
-def with_call_features(population: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add ``SEGMENT_TOTALS``, and the first and last call on either side of the due date with its offset."""
+def first_month_calls(population: DataFrame, calls: DataFrame, *, detailed: bool = False) -> DataFrame:
+    """Each studied loan's calls per day, counted for every segment; if ``detailed``, per collector and outcome."""
+    by = ["collector", "outcome"] if detailed else []
+    daily = call_days(calls.withColumn("outcome", status_class()), *by, **_segment_tests())
+    return with_due_date(daily, population).where(_in_first_month("call_day"))
+
+
+def with_call_features(population: DataFrame, daily_calls: DataFrame) -> DataFrame:
+    """From ``first_month_calls``, add ``SEGMENT_TOTALS`` and the first and last call on each side of the due date."""
     day, due = F.col("call_day"), F.col("due_date")
     before, after = F.when(day < due, day), F.when(day >= due, day)
     extremes = [F.min(before), F.max(before), F.min(after), F.max(after)]
-    features = (
-        with_due_date(call_days(calls, **_segment_tests()), population)
-        .where(_in_first_month("call_day"))
-        .groupBy(LOAN)
-        .agg(
-            *[F.sum(segment).alias(name) for segment, name in zip(SEGMENTS, SEGMENT_TOTALS)],
-            *[extreme.alias(name) for extreme, name in zip(extremes, TIMING_DATES)],
-        )
+    features = daily_calls.groupBy(LOAN).agg(
+        *[F.sum(segment).alias(name) for segment, name in zip(SEGMENTS, SEGMENT_TOTALS)],
+        *[extreme.alias(name) for extreme, name in zip(extremes, TIMING_DATES)],
     )
     offsets = {offset: F.datediff(name, due) for offset, name in zip(TIMING_OFFSETS, TIMING_DATES)}
     return population.join(features, LOAN, "left").fillna(0, SEGMENT_TOTALS).withColumns(offsets)
 
 
-def segment_counters(population: DataFrame, calls: DataFrame) -> DataFrame:
+def segment_counters(population: DataFrame, detailed_calls: DataFrame) -> DataFrame:
     """Seven rows per loan: each segment's calls by outcome class, and the collectors who made them."""
-    daily = call_days(calls.withColumn("outcome", status_class()), "collector", "outcome", **_segment_tests())
     counted = (
-        with_due_date(daily, population)
-        .where(_in_first_month("call_day"))
-        .unpivot([LOAN, "collector", "outcome"], list(SEGMENTS), "segment", "calls")
+        detailed_calls.unpivot([LOAN, "collector", "outcome"], list(SEGMENTS), "segment", "calls")
         .where(F.col("calls") > 0)
         .groupBy(LOAN, "segment")
         .agg(
@@ -108,10 +97,10 @@ def segment_counters(population: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def segment_columns(counters: DataFrame, names: Sequence[str] = (*STATUS_CLASSES, "collectors")) -> DataFrame:
+def segment_columns(counters: DataFrame) -> DataFrame:
     """The segment counters as one row per loan, in columns such as ``rpc_commitment_payment``."""
     by_segment = counters.groupBy(LOAN).pivot("segment", list(SEGMENTS))
-    return by_segment.agg(*[F.max(name).alias(name) for name in names])
+    return by_segment.agg(*[F.max(name).alias(name) for name in (*STATUS_CLASSES, "collectors")])
 
 
 def pushes_on_loans(population: DataFrame, notifications: DataFrame) -> DataFrame:

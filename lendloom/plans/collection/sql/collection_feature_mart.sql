@@ -1,7 +1,6 @@
 -- uses: collection_features
 SELECT *
 FROM collection_features
-JOIN (SELECT deal_reference, partner_name FROM collection_population) USING (deal_reference)
 JOIN (
     PIVOT loan_call_segment_counters
     ON segment IN ('pred', 'manual', 'rpc', 'tpc', 'main', 'emerg', 'office')

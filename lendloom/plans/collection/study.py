@@ -9,7 +9,6 @@ from lendloom.operators.lineage import materialise
 from lendloom.plans.collection import mart
 from lendloom.plans.collection.mart import LOAN
 from lendloom.plans.collection.population import (
-    ORIGINATION_SCORES,
     STUDY_PERIOD,
     Period,
     studied_loans,
@@ -36,18 +35,26 @@ class Study:
         """The loans that were more than three days late at some point in their first month."""
         return self.population.where(F.col("flag_bad_customer") == 1)
 
-    def call_features(self) -> DataFrame:
-        return mart.with_call_features(self.population, self.warehouse.calls)
+    def calls(self, *, detailed: bool = False) -> DataFrame:
+        return mart.first_month_calls(self.population, self.warehouse.calls, detailed=detailed)
 
     def contact_features(self) -> DataFrame:
-        pushes = mart.notification_counters(self.population, self.warehouse.notifications)
-        return self.call_features().join(pushes, LOAN)
+        """The population with its call totals, call timing and reminders."""
+        return self._with_contacts(self.population, self.calls())
 
     def model_features(self) -> DataFrame:
-        scored = with_origination_scores(self.population, self.warehouse.risk_scores)
-        return self.contact_features().join(scored.select(LOAN, *ORIGINATION_SCORES), LOAN)
+        """The contact features and the risk scores."""
+        return self._with_contacts(self._scored(), self.calls())
 
     def feature_mart(self) -> DataFrame:
-        counters = mart.segment_columns(mart.segment_counters(self.population, self.warehouse.calls))
-        partners = with_partner(self.population, self.warehouse.customers).select(LOAN, "partner_name")
-        return self.model_features().join(partners, LOAN).join(counters, LOAN)
+        """The model features, the partner and every segment's counters, from one pass over the call log."""
+        calls = materialise(self.calls(detailed=True))
+        loans = self._with_contacts(with_partner(self._scored(), self.warehouse.customers), calls)
+        return loans.join(mart.segment_columns(mart.segment_counters(self.population, calls)), LOAN)
+
+    def _scored(self) -> DataFrame:
+        return with_origination_scores(self.population, self.warehouse.risk_scores)
+
+    def _with_contacts(self, loans: DataFrame, calls: DataFrame) -> DataFrame:
+        pushes = mart.notification_counters(self.population, self.warehouse.notifications)
+        return mart.with_call_features(loans, calls).join(pushes, LOAN)

@@ -38,6 +38,11 @@ def linked_pushes(notifications: DataFrame, loan: str) -> DataFrame:
     return loan_pushes(notifications).withColumn(loan, linked_loan()).where(F.col(loan).isNotNull())
 
 
+def dated_calls(calls: DataFrame) -> DataFrame:
+    """The calls that name a loan and have a readable ``call_day``."""
+    return calls.withColumn("call_day", evaluated_once(parse_date("call_date"))).dropna(subset=["card_no", "call_day"])
+
+
 def clean_calls(calls: DataFrame) -> DataFrame:
     """Every call row with typed dates and times. Unreadable rows stay, marked with their first ``defect``."""
     defects = {"no_loan": "card_no", "bad_date": "call_day", "bad_time": "called_at"}

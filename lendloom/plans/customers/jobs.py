@@ -14,19 +14,18 @@ from lendloom.sources.warehouse import Warehouse
 
 
 def customer_master_registry(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    as_of: date = AS_OF,
-    keep_placeholder: bool = True,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """One stored master record per person, listing their active records in all core systems."""
-    customers = Warehouse(spark, data_dir).customers
-    registry = persons.master_registry(customers, as_of, keep_placeholder=keep_placeholder)
+    registry = persons.master_registry(Warehouse(spark, data_dir).customers, as_of)
     return TableStore(spark, output).publish("customer_master_registry", registry)
 
 
+def customer_registry_records(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The master registry with one row per record, which holds however many records share a national id."""
+    return persons.registry_records(Warehouse(spark, data_dir).customers, as_of)
+
+
 def person_platform_paths(spark: SparkSession, data_dir: str, *, day: date = REVIEW_DATE) -> DataFrame:
     """The order in which persons joined the core systems, and what those on each path are worth."""
     return persons.platform_paths(Warehouse(spark, data_dir).customers, day)

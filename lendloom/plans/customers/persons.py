@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.labels import first_match
@@ -13,6 +13,7 @@ from lendloom.operators.joins import lookup
 from lendloom.operators.lineage import materialise
 from lendloom.plans.customers.systems import APP, LENDING, PLACEHOLDER_ID, is_active, of_system, on_date
 
+RECORD = ["customer_id", "customer_source", "customer_start_date"]
 PATH_SEPARATOR = " > "
 
 
@@ -20,22 +21,34 @@ def _identified(customers: DataFrame, day: date) -> DataFrame:
     return on_date(customers, day).where(is_active() & (F.col("id_number") != PLACEHOLDER_ID))
 
 
-def master_registry(customers: DataFrame, as_of: date, *, keep_placeholder: bool = True) -> DataFrame:
-    """One row per national id, listing its active records.
+def _registered(customers: DataFrame, as_of: date) -> DataFrame:
+    active = on_date(customers, as_of).where(is_active() & F.col("id_number").isNotNull())
+    return active.withColumnRenamed("id_number", "master_key")
 
-    A list is a single value, so it is as long as the id has records. Where the placeholder id is on
-    millions of them, leave it out with ``keep_placeholder=False``.
-    """
-    records = on_date(customers, as_of).where(is_active() & F.col("id_number").isNotNull())
-    if not keep_placeholder:
-        records = records.where(F.col("id_number") != PLACEHOLDER_ID)
-    listed = F.collect_list(F.struct("customer_id", "customer_source", "customer_start_date"))
-    return records.groupBy(F.col("id_number").alias("master_key")).agg(
-        F.sort_array(listed).alias("customer_records"),
+
+def _relationship() -> list[Column]:
+    return [
         F.min("customer_start_date").alias("first_relationship_date"),
         F.size(F.collect_set("customer_source")).cast("bigint").alias("platform_count"),
         money_total("total_balance").alias("total_relationship_balance"),
-    )
+    ]
+
+
+def master_registry(customers: DataFrame, as_of: date) -> DataFrame:
+    """One row per national id, listing its active records.
+
+    A list is a single value, as long as the id has records. Where one id, such as the placeholder, is on
+    millions of them, use ``registry_records``.
+    """
+    listed = F.sort_array(F.collect_list(F.struct(*RECORD))).alias("customer_records")
+    return _registered(customers, as_of).groupBy("master_key").agg(listed, *_relationship())
+
+
+def registry_records(customers: DataFrame, as_of: date) -> DataFrame:
+    """The registry with one row per record instead of a list, so that an id may have any number of them."""
+    records = _registered(customers, as_of)
+    totals = records.groupBy("master_key").agg(*_relationship())
+    return lookup(records.select("master_key", *RECORD), totals, ["master_key"], "inner")
 
 
 def platform_paths(customers: DataFrame, day: date) -> DataFrame:

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +41,18 @@ def examples(
 def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(labelCol="default_flag", family="binomial", tol=1e-9),
+            VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
+            # One absurd income would otherwise overflow the variance by which the solver standardises.
+            MaxAbsScaler(inputCol="unscaled", outputCol="features"),
+            LogisticRegression(labelCol="default_flag", family="binomial", tol=1e-14),
         ]
     )
 
 
 def _influence(model: PipelineModel, rows: DataFrame) -> dict[str, float]:
     """How far each feature typically moves the log odds."""
-    deviations = rows.agg(*[F.stddev_pop(name) for name in FEATURES]).first()
-    weights = model.stages[-1].coefficients.toArray().tolist()
-    return {name: abs(weight) * deviation for name, weight, deviation in zip(FEATURES, weights, deviations)}
+    deviations = model.transform(rows).agg(Summarizer.std(F.col("features"))).first()[0].toArray()
+    return dict(zip(FEATURES, abs(model.stages[-1].coefficients.toArray() * deviations).tolist()))
 
 
 CREDIT_SCORE = Classifier("credit_score", "default_flag", "p_default", _pipeline, _influence)

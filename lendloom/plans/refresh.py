@@ -49,7 +49,7 @@ def refresh_recent_days(
     as_of: date,
     days: int,
 ) -> DataFrame:
-    """Replace the last ``days`` days, or more if the previous run is older; the first run builds all.
+    """Replace the last ``days`` days, and those of any daily runs that were missed; the first run builds all.
 
     ``aggregate_from`` returns the table's rows from a date on, or all of them for ``None``.
     """
@@ -57,6 +57,7 @@ def refresh_recent_days(
     if previous is None:
         refreshed = aggregate_from(None)
     else:
-        start = min(as_of - timedelta(days=days - 1), date.fromisoformat(previous.notes["as_of"]))
+        first_run_due = date.fromisoformat(previous.notes["as_of"]) + timedelta(days=1)
+        start = min(as_of, first_run_due) - timedelta(days=days - 1)
         refreshed = store.read_version(previous).where(F.col(day) < start).unionByName(aggregate_from(start))
     return store.publish(table, refreshed, notes={"as_of": as_of.isoformat()})

@@ -82,9 +82,16 @@ def takeup_measure_rollup(spark: SparkSession, data_dir: str, *, as_of: date = A
 def takeup_stage_reconciliation(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Where offers are lost or multiplied between the stages of a refresh, counted from the stored stages."""
-    with Run(TableStore(spark, output), "takeup_stages", data_dir=data_dir, as_of=as_of) as run:
-        return stages.reconcile(stages.store_offer_stages(run, Warehouse(spark, data_dir), as_of))
+    """Where offers are lost or multiplied between the stages of a refresh, counted from the stored stages.
+
+    Given the ``output`` of a refresh, it checks that refresh's tables. Otherwise it builds them first.
+    """
+    store = TableStore(spark, output)
+    if not all(map(store.current, stages.TABLES)):
+        with Run(store, "takeup_stages", data_dir=data_dir, as_of=as_of) as run:
+            stages.store_offer_stages(run, Warehouse(spark, data_dir), as_of)
+    counts = stages.reconcile(stages.OfferStages(*map(store.read, stages.TABLES)))
+    return store.publish("takeup_stage_reconciliation", counts)
 
 
 def takeup_overcount_check(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -14,6 +14,8 @@ from lendloom.plans.offers.snapshot import base_snapshot, with_demographics
 from lendloom.plans.runs import Run
 from lendloom.sources.warehouse import Warehouse
 
+SNAPSHOT, DEMOGRAPHICS, CAMPAIGNS = TABLES = ("offer_snapshot", "offer_demographics", "offer_campaigns")
+
 
 class OfferStages(NamedTuple):
     snapshot: DataFrame
@@ -23,10 +25,10 @@ class OfferStages(NamedTuple):
 
 def store_offer_stages(run: Run, warehouse: Warehouse, as_of: date) -> OfferStages:
     """Write the three offer stages in order, each from the stored table before it."""
-    snapshot = run.stage("offer_snapshot", lambda: base_snapshot(warehouse.offers, as_of))
-    aged = run.stage("offer_demographics", lambda: with_demographics(snapshot, warehouse.customers, as_of))
+    snapshot = run.stage(SNAPSHOT, lambda: base_snapshot(warehouse.offers, as_of))
+    aged = run.stage(DEMOGRAPHICS, lambda: with_demographics(snapshot, warehouse.customers, as_of))
     attributed = run.stage(
-        "offer_campaigns",
+        CAMPAIGNS,
         lambda: with_campaign(aged, daily_segments(warehouse.whitelists)),
         check=lambda table: require_same_count(table, aged, "Campaign attribution"),
     )

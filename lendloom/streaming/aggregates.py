@@ -14,8 +14,7 @@ from lendloom.functions.dates import day_of, is_weekend, midnight
 from lendloom.functions.labels import first_match
 from lendloom.functions.measures import money, money_total
 from lendloom.functions.ordering import reversed_time
-from lendloom.plans.collection.mart import dated_calls
-from lendloom.plans.contacts.logs import is_overdue_notice, loan_pushes
+from lendloom.plans.contacts.logs import dated_calls, is_overdue_notice, loan_pushes
 from lendloom.plans.deposits.ledgers import core_accounts, succeeded
 from lendloom.plans.journeys.stages import loan_events
 

@@ -49,7 +49,9 @@ def deliver(folder: Path, **tables) -> str:
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
             part = len(list(table.iterdir()))
-            pq.write_table(_arrow(ddl, tables.get(name, [])), table / f"part-{part:03d}.parquet")
+            # Written under a hidden name first, so that a running stream never sees half a file.
+            pq.write_table(_arrow(ddl, tables.get(name, [])), table / ".landing")
+            (table / ".landing").rename(table / f"part-{part:03d}.parquet")
     return str(folder)
 
 

@@ -43,11 +43,14 @@ def test_groups_follow_chains_but_not_placeholders(spark, raw):
     assert found == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
 
 
-def test_the_registry_can_leave_out_the_placeholder(spark, raw):
-    deliver(raw, customer_snapshots=[record("a", id_number="1"), record("b", id_number=PLACEHOLDER_ID)])
-    for keep, wanted in [(True, [PLACEHOLDER_ID, "1"]), (False, ["1"])]:
-        registry = customers.customer_master_registry(spark, raw, as_of=date(2025, 8, 31), keep_placeholder=keep)
-        assert values(registry, "master_key") == wanted
+def test_both_forms_of_the_registry_hold_the_same_records(spark, raw):
+    ids = {"a": "1", "b": PLACEHOLDER_ID, "c": PLACEHOLDER_ID, "d": None}
+    deliver(raw, customer_snapshots=[record(name, id_number=number, total_balance=5) for name, number in ids.items()])
+    day = date(2025, 8, 31)
+    listed = customers.customer_master_registry(spark, raw, as_of=day).selectExpr("*", "inline(customer_records)")
+    flat = customers.customer_registry_records(spark, raw, as_of=day)
+    assert values(listed, *flat.columns) == values(flat)
+    assert values(flat, "customer_id", "total_relationship_balance") == [("a", 5), ("b", 10), ("c", 10)]
 
 
 def test_profile_columns(spark, raw):

@@ -65,6 +65,13 @@ def test_credit_score_reaches_the_best_logistic_fit(spark, large_dir, output, st
     assert_same_rows(CREDIT_SCORE.score(CREDIT_SCORE.load(store), scored.drop("p_default")).collect(), scored.collect())
 
 
+def test_credit_score_survives_an_absurd_income(spark):
+    rows = [(20 + n, 1e300 if n == 0 else 1e6 * n, n / 40, int(n % 3 == 1 or n > 30)) for n in range(40)]
+    borrowers = frame(spark, "age int, monthly_income double, debt_ratio double, default_flag int", rows)
+    scored = CREDIT_SCORE.score(CREDIT_SCORE.fit(borrowers.coalesce(1)), borrowers).toPandas()
+    assert scored.p_default.between(0, 1).all() and auc(scored.default_flag, scored.p_default) > 0.6
+
+
 def test_credit_score_examples_match_their_statement(spark, awkward_dir):
     scored = jobs.credit_default_logistic(spark, awkward_dir)
     assert all(0 <= chance <= 1 for chance in values(scored, "p_default"))

@@ -15,10 +15,10 @@ from lendloom.plans.offers import current
 from lendloom.plans.offers.jobs import offer_current_upsert
 from lendloom.plans.runs import Run
 from lendloom.plans.takeup import cube, stages
-from lendloom.plans.takeup.jobs import takeup_dashboard_refresh
+from lendloom.plans.takeup.jobs import takeup_dashboard_refresh, takeup_stage_reconciliation
 from lendloom.sources.warehouse import Warehouse
 from tests.compare import assert_matches_statement, assert_same_rows, connect
-from tests.tables import deliver, values
+from tests.tables import deliver, frame, values
 
 
 def stop(*_, **__):
@@ -77,6 +77,15 @@ def test_dashboard_refresh_stops_when_a_stage_multiplies_offers(spark, awkward_d
     assert store.current("offer_campaigns") is None
 
 
+def test_reconciliation_counts_the_stages_as_they_are_stored(spark, raw, output, store):
+    offers = frame(spark, "business_date date, customer_id string", [("2025-01-31", "01"), ("2025-01-31", "02")])
+    kept = offers.where("customer_id = '01'")
+    for table, rows in zip(stages.TABLES, [offers, kept, kept.union(kept).union(kept)]):
+        store.publish(table, rows)
+    found = takeup_stage_reconciliation(spark, deliver(raw), output=output)
+    assert values(found) == [(date(2025, 1, 31), 2, 1, 3, 2, 1, 1, 1, False)]
+
+
 def test_journey_mart_reuses_the_half_already_saved(spark, awkward_dir, output, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(marketing, "touch_counters", stop)
@@ -143,4 +152,5 @@ def test_rate_refresh_replaces_recent_days_and_covers_a_long_pause(spark, raw, o
 
     assert refresh(MARCH, "2025-03-01", "2025-03-02") == [("2025-03-01", 1), ("2025-03-02", 1)]
     assert refresh(MARCH, "2025-03-01", "2025-03-02") == [("2025-03-01", 1), ("2025-03-02", 2)]
-    assert refresh(date(2025, 9, 1), "2025-04-05")[1:] == [("2025-03-02", 2), ("2025-04-05", 1)]
+    after_a_pause = refresh(date(2025, 9, 1), "2025-03-20", "2025-04-05")
+    assert after_a_pause[1:] == [("2025-03-02", 2), ("2025-03-20", 1), ("2025-04-05", 1)]

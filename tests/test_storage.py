@@ -77,6 +77,15 @@ def test_a_cluster_needs_a_shared_folder(master):
     assert shared_folder(configured) == "hdfs:///shared"
 
 
+def test_a_local_session_without_a_shared_folder_makes_one():
+    chosen = {}
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen.get("dir"), setCheckpointDir=lambda to: chosen.update(dir=to)
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == shared_folder(session)
+
+
 def test_a_table_may_be_partitioned_by_date(spark, sample_dir, raw):
     loans = Warehouse(spark, sample_dir).loans
     loans.write.partitionBy("business_date").parquet(f"{raw}/loan_snapshots.parquet")

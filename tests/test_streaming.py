@@ -1,12 +1,16 @@
 """Streams reach the result of the whole table, however the rows are batched and wherever a run stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendloom.sources.warehouse import Warehouse
 from lendloom.streaming import jobs
+from lendloom.streaming.aggregates import journey_progress
 from lendloom.streaming.sink import LiveTable
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement, connect
@@ -68,3 +72,29 @@ def test_a_live_table_stores_changes_and_compacts_them(spark, store):
         parts.append(len(store.in_use("live")))
     assert parts == [1, 2, 3, 1, 2]
     assert sum(Path(path).is_dir() for path in store.superseded("live")) == 3
+
+
+def test_a_running_stream_picks_up_new_files_and_compacts_on_the_way(spark, raw, store):
+    event = {"customer_id": "01", "event_name": "CLICK_DL_entry_banner", "event_time": "2025-01-01"}
+    events = Warehouse(spark, deliver(raw, app_events=[event])).stream("app_events")
+    table = LiveTable(store, "progress", ["customer_id", "stage"], compact_after=1)
+
+    def wait_for(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (table.exists() and values(table.read(), "event_count") == [count]):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(table.follow, journey_progress(events), every="100 milliseconds")
+        try:
+            for count in (1, 2):
+                wait_for(count)
+                deliver(raw, app_events=[event])
+            wait_for(3)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "event_count") == [3]
+    assert len(store.in_use("progress")) == 1
