@@ -13,6 +13,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by name, grouped by subject."""
     jobs = {}
     for found in pkgutil.walk_packages(lendloom.__path__, f"{lendloom.__name__}."):
         if found.name.endswith(".jobs"):

@@ -54,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the chosen job. One that stores no tables itself has its result stored under its name."""
     job = arguments.job
     options = {name: getattr(arguments, name) for name in _options(job)}
     if "output" in inspect.signature(job).parameters:

@@ -12,6 +12,11 @@ class DataQualityError(ValueError):
     """A table breaks a rule that its readers rely on."""
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A fingerprint of the whole row. Spark's hashes skip nulls, so their positions are hashed as well."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more than one row, with their ``row_count``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)

@@ -60,6 +60,7 @@ def daily_segments(whitelists: DataFrame, since: date = REPORTING_START) -> Data
 
 
 def feed_profile(whitelists: DataFrame, since: date = REPORTING_START) -> DataFrame:
+    """Per feed and month: rows, customers, and how many rows passed underwriting and were uploaded."""
     return (
         whitelists.where(F.col("business_date") >= since)
         .groupBy("feed", month_label("business_date").alias("list_month"))

@@ -49,7 +49,7 @@ def _within_window(calls_with_loans: DataFrame) -> DataFrame:
 
 
 def contact_days(population: DataFrame, reported: DataFrame) -> DataFrame:
-    """One row per loan and day of its contact window that had calls. Also reads the call detail table."""
+    """One row per loan and day of its contact window that had calls. ``reported`` may be the call detail."""
     status = F.col("status")
     daily = reported.groupBy(LOAN, "contact_date").agg(
         F.count("*").alias("calls"),
@@ -100,6 +100,7 @@ def contact_summary(population: DataFrame, reported: DataFrame) -> DataFrame:
 
 
 def table_counts(detail: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row with the sizes of both tables and the number of loans never called."""
     return summary.agg(
         F.count("*").alias("summary_rows"), F.count_if(F.col("count_contact") == 0).alias("loans_never_called")
     ).withColumn("detail_rows", detail.agg(F.count("*")).scalar())

@@ -38,6 +38,7 @@ def _banded(features: DataFrame) -> DataFrame:
 
 
 def outcome_cuts(features: DataFrame) -> DataFrame:
+    """Loans and their average effort by outcome and cohort. Each loan falls into one band of every cut."""
     return (
         _banded(features)
         .groupBy("cut", "band", "payment_outcome", "flag_bad_customer", "cohort_month")

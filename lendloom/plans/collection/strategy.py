@@ -45,12 +45,14 @@ def due_date_counters(population: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def calls_after_due(population: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per loan: its calls by result from the due date on."""
     return due_date_counters(population, calls).where(F.col("call_timing") == AFTER_DUE)
 
 
 def collector_results(
     population: DataFrame, calls: DataFrame, min_calls: int = MIN_COLLECTOR_CALLS
 ) -> DataFrame:
+    """Calls, loans and pickups per collector from the due date on. Too few calls give no reliable rate."""
     return (
         with_due_date(call_days(calls, "collector", pickups=F.col("status") == statuses.PICKUP), population)
         .where(F.col("collector").isNotNull() & (F.col("call_day") >= F.col("due_date")))
@@ -118,6 +120,7 @@ def persistence(after_due: DataFrame) -> DataFrame:
 
 
 def call_days_around_closing(loans: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per loan that is closed in the latest snapshot: the days it was called before, and from, its closing."""
     day, closed_on = F.col("call_day"), F.col("closed_date")
     closed = latest_snapshot(loans).where((F.col("status") == "CLOSED") & closed_on.isNotNull())
     return (

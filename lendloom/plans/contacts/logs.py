@@ -22,6 +22,7 @@ MESSENGER = "Messenger"
 
 
 def loan_pushes(notifications: DataFrame) -> DataFrame:
+    """The repayment reminders and overdue notices among all notifications."""
     return notifications.where(F.col("notification_code").isin(REPAYMENT_REMINDER, OVERDUE_NOTICE))
 
 
@@ -67,10 +68,12 @@ def clean_calls(calls: DataFrame) -> DataFrame:
 
 
 def defect_counts(cleaned: DataFrame) -> DataFrame:
+    """Calls per defect; the row without one counts the sound calls."""
     return cleaned.groupBy("defect").agg(F.count("*").alias("calls"))
 
 
 def status_counts(calls: DataFrame) -> DataFrame:
+    """Calls per status as spelt by the vendor, so that new spellings show up in the class 'other'."""
     return calls.groupBy("status").agg(status_class().alias("status_category"), F.count("*").alias("calls"))
 
 

@@ -86,6 +86,7 @@ def contacts_per_loan(log: DataFrame) -> DataFrame:
 
 
 def read_rate_by_hour(notifications: DataFrame) -> DataFrame:
+    """Per kind of push and hour as stored: how many were sent and read, in any letter case of the status."""
     is_read = F.upper("notification_status") == "READ"
     return (
         loan_pushes(notifications)

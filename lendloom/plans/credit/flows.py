@@ -31,6 +31,7 @@ def _transitions(loans: DataFrame) -> DataFrame:
 
 
 def flow_rates(loans: DataFrame) -> DataFrame:
+    """Per month-end and pair of states: the open loans that made that move, and their share of its origin."""
     leaving = F.sum("loans").over(Window.partitionBy("business_date", "from_state"))
     moves = _transitions(loans).where(F.col("to_state").isNotNull())
     return moves.withColumn("flow_rate", ratio("loans", leaving))

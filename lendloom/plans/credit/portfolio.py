@@ -15,6 +15,7 @@ DAYS_PER_MONTH = 30
 
 
 def vintage_curves(loans: DataFrame) -> DataFrame:
+    """Per booking month and months on book, at month-ends: loans by status, and the share in default."""
     status, reason = F.col("status"), F.col("close_reason")
     return (
         loans.where(is_month_end("business_date") & F.col("start_date").isNotNull() & F.col("mob").isNotNull())
@@ -31,6 +32,7 @@ def vintage_curves(loans: DataFrame) -> DataFrame:
 
 
 def arrears_distribution(loans: DataFrame) -> DataFrame:
+    """Active loans per date and arrears band. Unknown or negative arrears count only in the total."""
     days = F.col("days_past_due")
     return (
         loans.where(F.col("status") == "ACTIVE")
@@ -46,6 +48,7 @@ def arrears_distribution(loans: DataFrame) -> DataFrame:
 
 
 def non_performing_share(facilities: DataFrame) -> DataFrame:
+    """Per date and product: the drawn balance, its non-performing part, and the impairment covering that."""
     owed = -F.col("outstanding")
     return (
         facilities.where(F.col("outstanding").isNotNull())
@@ -64,6 +67,7 @@ def non_performing_share(facilities: DataFrame) -> DataFrame:
 
 
 def product_profile(facilities: DataFrame) -> DataFrame:
+    """The facilities of the latest snapshot by type and product, with their average limit, use and tenor."""
     return (
         latest_snapshot(facilities)
         .dropDuplicates(["facility_reference"])

@@ -24,6 +24,7 @@ def _holdings(balances: DataFrame) -> DataFrame:
 
 
 def monthly_report(customers: DataFrame, balances: DataFrame) -> DataFrame:
+    """Active newcomers per month and system: the persons behind them, their units, partners and accounts."""
     unit = F.col("business_unit")
     return (
         _newcomers(customers)
@@ -74,6 +75,7 @@ def balance_coverage(customers: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def channel_value(customers: DataFrame, balances: DataFrame) -> DataFrame:
+    """Newcomers who have accounts, and their deposits at their first month-end, per partner and system."""
     return (
         _newcomers(customers)
         .join(_holdings(balances), CUSTOMER_DATE)

@@ -89,6 +89,7 @@ def overview(customers: DataFrame, balances: DataFrame, transactions: DataFrame,
 
 
 def balance_changes(customers: DataFrame) -> DataFrame:
+    """Each record's balance against the customer's previous record, however long ago that was."""
     # One row per snapshot date in each partition.
     by_date = Window.partitionBy("customer_id").orderBy("business_date")
     previous_balance = F.lag("total_balance").over(by_date)
@@ -104,6 +105,7 @@ def balance_changes(customers: DataFrame) -> DataFrame:
 
 
 def segment_cuts(customers: DataFrame) -> DataFrame:
+    """Active customers per date, risk status and balance tier. Each is in one segment of every cut."""
     cuts = {
         "source": F.col("customer_source"),
         "province": F.coalesce("province", F.lit("Missing Province")),

@@ -23,6 +23,7 @@ def _foreign_payments(transactions: DataFrame, since: date | None) -> DataFrame:
 
 
 def daily_rates(transactions: DataFrame, since: date | None = None) -> DataFrame:
+    """The plain mean and the extremes of the plausible rates per currency and day."""
     return (
         _foreign_payments(transactions, since)
         .where(F.col("exchange_rate").between(LOWEST_RATE, HIGHEST_RATE))

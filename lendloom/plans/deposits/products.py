@@ -133,6 +133,7 @@ def ledger_comparison(balances: DataFrame) -> DataFrame:
 
 
 def term_deposit_results(balances: DataFrame) -> DataFrame:
+    """Funded term deposits per date and product: size, mean terms, and how many roll over or end early."""
     accounts = F.count("*")
     return (
         funded(balances.where(F.col("source_table") == TERM_DEPOSITS))

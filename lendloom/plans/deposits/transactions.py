@@ -13,6 +13,7 @@ SIGNIFICANT_COUNT = 1_000
 
 
 def patterns(transactions: DataFrame) -> DataFrame:
+    """Successful transactions per category and service, with those in business hours and on weekends."""
     count, customers = F.count("*"), F.count_distinct("customer_id")
     return (
         transactions.where(succeeded())

@@ -120,6 +120,7 @@ def trace_agreed_offers(offers: DataFrame, customers: DataFrame, facilities: Dat
 
 
 def trace_totals(trace: DataFrame) -> DataFrame:
+    """The traced offers per date, with the number disbursed and taken up under each window."""
     return trace.groupBy("business_date").agg(
         F.count("*").alias("offers"),
         F.sum("flag_disburse").alias("disbursed"),

@@ -10,6 +10,7 @@ from lendloom.plans.customers.systems import CUSTOMER_DATE
 
 
 def cohort_performance(panel: DataFrame) -> DataFrame:
+    """Per month-end, for new and carried-over offers: the take-up rate and the days it took."""
     days_to_takeup = F.when(F.col("flag_takeup") == 1, F.datediff("start_date", "created_date"))
     return panel.groupBy("business_date", "is_carry_over_offer").agg(
         F.count("*").alias("total_offers"),

@@ -21,6 +21,7 @@ def application_events(events: DataFrame) -> DataFrame:
 
 
 def approval_report(events: DataFrame) -> DataFrame:
+    """Per partner and product: applications, each once however often it changed, and those ever approved."""
     return (
         application_events(events)
         .where(F.col("application_id").isNotNull())

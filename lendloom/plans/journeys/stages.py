@@ -40,6 +40,7 @@ def _in_stage(stage: str) -> Column:
 
 
 def stage_shares(events: DataFrame) -> DataFrame:
+    """Per customer: their loan events, and the percentage of them in each stage."""
     shares = [percent(F.count_if(_in_stage(stage)), F.count("*")) for stage in (*STAGES, OTHER)]
     return (
         loan_events(events)

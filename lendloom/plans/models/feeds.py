@@ -35,6 +35,7 @@ def _of_development_feed(value: str, where: Column | bool = True) -> Column:
 
 
 def labelled(rows: DataFrame) -> DataFrame:
+    """The rows whose take-up is already known."""
     return rows.where(F.col(LABEL).isin(0, 1))
 
 
@@ -65,15 +66,18 @@ def monthly_discrimination(scores: DataFrame) -> DataFrame:
 
 
 def deciles(deliveries: DataFrame) -> DataFrame:
+    """Each feed's scores cut into deciles afresh, regardless of the bins that were delivered."""
     lift = evaluation.decile_lift(_evaluable(deliveries, "scores"), ["feed"], "scores", LABEL)
     return lift.withColumnsRenamed({"positives": "takeups", "rate": "takeup_rate"})
 
 
 def feature_evidence(deliveries: DataFrame) -> DataFrame:
+    """The weight of evidence of every feature's bins per feed, where a take-up is a 'good'."""
     return evaluation.weight_of_evidence(labelled(deliveries), ["feed"], NUMERIC_FEATURES, [DEVICE_FEATURE], LABEL)
 
 
 def feature_ranking(evidence: DataFrame) -> DataFrame:
+    """One row per feed and feature: its information value, the reading of that, and its place."""
     iv = F.col("iv")
     power = first_match({name: iv < bound for name, bound in PREDICTIVE_POWER.items()}, "very strong")
     # Rounding keeps features of equal value tied, whatever the order in which their bins were summed.

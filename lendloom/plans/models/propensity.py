@@ -19,6 +19,7 @@ MAKE_SLOTS = 256
 
 
 def examples(deliveries: DataFrame) -> DataFrame:
+    """The labelled new offers with their features. Delivered scores are left out, so they cannot leak in."""
     return (
         labelled(deliveries)
         .where(F.col("feed").isin(*DEVELOPMENT_FEEDS) & F.col("split_tagging").isin(*SPLITS))

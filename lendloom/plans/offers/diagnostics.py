@@ -38,6 +38,7 @@ def agreement_gaps(offers: DataFrame) -> DataFrame:
 
 
 def audit_sample(offers: DataFrame, day: date, size: int, seed: int) -> DataFrame:
+    """Random enabled offers of one day. A repeated row does not raise its offer's chance."""
     population = offers.where((F.col("business_date") == day) & rules.is_enabled())
     return sample_exactly(population.select(AUDIT_COLUMNS).distinct(), "loan_offer_id", size, seed)
 

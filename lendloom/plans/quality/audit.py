@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendloom.functions.dates import is_month_end
 from lendloom.functions.labels import first_match
 from lendloom.functions.measures import percent, total
+from lendloom.operators.checks import row_hash
 from lendloom.operators.reshape import fill_calendar, union_all
 
 
@@ -49,13 +50,12 @@ LINKS = (
 def key_audit(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     """One row on a table's key. Exact repeats are harmless; null keys and differing rows for one key are not."""
     has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
     verdicts = {
         "failed": F.col("null_key_rows") + F.col("conflicting_keys") > 0,
         "repeats": F.col("total_rows") > F.col("distinct_keys"),
     }
     return (
-        rows.select(*key, content.alias("content"))
+        rows.select(*key, row_hash(rows).alias("content"))
         .groupBy(*key)
         .agg(F.count("*").alias("copies"), (F.min("content") != F.max("content")).alias("differ"))
         .agg(

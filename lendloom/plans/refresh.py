@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.operators.checks import row_hash
 from lendloom.sources.store import TableStore
 
 UNDATED = "undated"
@@ -27,9 +28,8 @@ def refresh_changed_days(
     ``rebuild`` ignores what is stored, for use after ``aggregate`` itself has changed.
     """
     label = F.coalesce(F.col(day).cast("string"), F.lit(UNDATED))
-    # Hashing skips nulls, so their positions are hashed as well. Summing keeps repeated rows visible.
-    row_hash = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
-    checksum = F.sum(row_hash.cast("decimal(20,0)")).cast("string").alias("checksum")
+    # A sum, unlike an exclusive or, also changes when a row arrives twice.
+    checksum = F.sum(row_hash(rows).cast("decimal(20,0)")).cast("string").alias("checksum")
     checksums = dict(rows.groupBy(day).agg(checksum).select(label, "checksum").collect())
 
     previous = None if rebuild else store.current(table)

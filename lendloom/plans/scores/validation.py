@@ -62,6 +62,7 @@ def validation_report(scores: DataFrame, since: date, as_of: date) -> DataFrame:
 
 
 def bin_distribution(scores: DataFrame) -> DataFrame:
+    """Each bin's share of the customers of a month, source and split, flagged if far from a tenth."""
     return (
         scores.groupBy(_score_month(), "source", "split_tagging", "propensity_score_bin")
         .agg(F.count_distinct("customer_id").alias("customers"))
@@ -71,6 +72,7 @@ def bin_distribution(scores: DataFrame) -> DataFrame:
 
 
 def iteration_distribution(scores: DataFrame) -> DataFrame:
+    """Each bin's share of the rows of a model iteration, with the periods that they span."""
     return (
         scores.groupBy("model_iteration", "propensity_score_bin")
         .agg(
@@ -83,6 +85,7 @@ def iteration_distribution(scores: DataFrame) -> DataFrame:
 
 
 def takeup_monotonicity(scores: DataFrame) -> DataFrame:
+    """Per source and bin: the share of customers who took up, against that of the next lower bin."""
     by_bin = Window.partitionBy("source").orderBy("propensity_score_bin")
     return (
         scores.where(F.col("propensity_score_bin").isNotNull())
@@ -97,6 +100,7 @@ def takeup_monotonicity(scores: DataFrame) -> DataFrame:
 
 
 def score_ranges(scores: DataFrame) -> DataFrame:
+    """Exact extremes and approximate quartiles per month and source. Out-of-range scores count too."""
     score = F.col("propensity_score")
     cuts = quartiles(score)
     return (

@@ -64,6 +64,7 @@ def journey_progress(events: DataFrame) -> DataFrame:
 
 
 def opening_balances(balances: DataFrame, closing_date: date) -> DataFrame:
+    """Each customer's total in the core ledger on the closing date."""
     return (
         core_accounts(balances)
         .where((F.col("full_date") == closing_date) & F.col("customer_id").isNotNull())

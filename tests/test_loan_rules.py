@@ -4,6 +4,7 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendloom.plans.collection import jobs as collection
@@ -81,6 +82,14 @@ def test_outliers_on_both_sides_and_the_summarys_reports(spark, raw, output, sto
     assert values(store.read("collection_most_contacted"), "deal_reference") == [*"abcd", "high"]
 
 
+def test_the_call_detail_is_stored_in_loan_and_date_order(spark, awkward_dir, output, store, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    collection.collection_call_detail(spark, awkward_dir, output=output)
+    files = sorted(Path(store.current("collection_call_detail").path).glob("part-*.parquet"))
+    stored = [(row["deal_reference"], row["contact_date"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and stored == sorted(stored)
+
+
 def test_cuts_are_exported_for_spreadsheets(spark, raw, output, store):
     deliver(raw, loan_snapshots=loan("1") + loan("2") + loan("3", "02", late=(1, 1)))
     collection.collection_outcome_cuts(spark, raw, output=output)
