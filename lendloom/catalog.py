@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import lendloom
+from lendloom import plans, streaming
 
 Job = Callable[..., DataFrame]
 
@@ -15,11 +15,12 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by subject."""
     jobs = {}
-    for found in pkgutil.walk_packages(lendloom.__path__, f"{lendloom.__name__}."):
-        if found.name.endswith(".jobs"):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and name[0] != "_":
-                    jobs[name] = member
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if found.name.endswith(".jobs"):
+                for name, member in vars(importlib.import_module(found.name)).items():
+                    if inspect.isfunction(member) and member.__module__ == found.name and name[0] != "_":
+                        jobs[name] = member
     return jobs
 
 
