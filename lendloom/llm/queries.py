@@ -5,11 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.llm import exact_dedup, line_dedup, mixing, secret_scan, spans
-from lendloom.llm.tables import read_table, table_path
+from lendloom.llm import (
+    embedding_dedup,
+    exact_dedup,
+    line_dedup,
+    lm_scoring,
+    minhash_dedup,
+    mixing,
+    packing,
+    pii,
+    secret_scan,
+    spans,
+    toxicity,
+)
+from lendloom.llm.pii_examples import starter_examples
+from lendloom.llm.tables import in_fold, read_table, table_path
 from lendloom.session import apply_runtime_settings
 
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
+TOXICITY_THRESHOLD = 0.7
+TOXICITY_TEST_FOLD = (3, 1)
+PACKING_SETTINGS = {"end_id": 1, "max_length": 2048}
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links at a cosine of 0.95 or more and the component that they form."""
+    return embedding_dedup.find_near_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +39,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, by the fixed patterns and the tagger of the starter table."""
+    tagger = pii.train_tagger(starter_examples(spark))
+    return _span_report(pii.find_personal_data(read_table(spark, data_dir, "documents"), tagger), pii.PATTERN_KINDS)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and the number of copies."""
     apply_runtime_settings(spark)
@@ -32,12 +59,46 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was kept out of training."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of two thirds of the labels. The others are left for measuring it."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of all documents as sequences of up to 2048 tokens, with a checksum in place of the ids."""
+    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"), **PACKING_SETTINGS)
+    sequences = packing.bucket_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return sequences.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "index_in_bucket"
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials and random tokens in every document."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     return _span_report(found, secret_scan.PATTERN_KINDS)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its component among those that share 85 percent of their five-word shingles."""
+    return minhash_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under models of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    scores = lm_scoring.score(docs, lm_scoring.train(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def _span_report(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns found, then all spans as text."""
     every = F.col("spans")

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendloom.llm.expressions import let, running_sums
 
 SPANS_TYPE = "array<struct<start: long, end: long, kind: string>>"
+SPANS_ARROW_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
 
 
 def regexp_spans(text: Column, pattern: str) -> Column:
