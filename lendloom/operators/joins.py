@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendloom.operators.lineage import materialise
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BLOOM_WORDS = 1 << 21
 
 
 def lookup(
@@ -49,3 +50,27 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     table = materialise(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(table) if size <= limit_bytes else table
+
+
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """Drop, without shuffling ``rows``, nearly all whose ``key`` is not in the single column of ``wanted``.
+
+    This is a blocked Bloom filter held as a table of at most ``words`` rows, so it can be broadcast however
+    many keys there are. It never drops a wanted row. Up to eight keys per word it passes under four percent of
+    the others, and beyond that gradually more, so an exact join must follow. Both keys must have the same type.
+    """
+
+    def word_and_bits(value: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bits = F.lit(0).cast("long")
+        for shift in (40, 48, 56):
+            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        return F.pmod(hashed, F.lit(words)), bits
+
+    (column,) = wanted.columns
+    word, bits = word_and_bits(column)
+    bloom = wanted.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    word, bits = word_and_bits(key)
+    may_be_wanted = [word == F.col("_bloom_word"), F.col("_bloom_bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")

@@ -1,6 +1,5 @@
 """Jobs on whitelists and campaign attribution."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +8,14 @@ from lendloom.defaults import AS_OF
 from lendloom.operators.checks import require_same_count
 from lendloom.operators.lineage import materialise
 from lendloom.plans.campaigns import attribution, whitelists
-from lendloom.plans.offers.snapshot import base_snapshot, with_demographics
+from lendloom.plans.marts import CAMPAIGNS, Marts
+from lendloom.plans.runs import request_notes
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
 ATTRIBUTION_COLUMNS = ["business_date", "loan_offer_id", "customer_id", *attribution.CAMPAIGN_COLUMNS]
 
 
-def _offers(warehouse: Warehouse, as_of: date) -> DataFrame:
-    return with_demographics(base_snapshot(warehouse.offers, as_of), warehouse.customers, as_of)
-
-
-def _attributed(
-    warehouse: Warehouse, as_of: date, offsets: Sequence[int] = tuple(attribution.LOOK_BACK)
-) -> DataFrame:
-    segments = whitelists.daily_segments(warehouse.whitelists)
-    return attribution.with_campaign(_offers(warehouse, as_of), segments, offsets)
-
-
 def whitelist_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular, credit-test and weekly whitelists united into one segment per customer and date."""
     return whitelists.daily_segments(Warehouse(spark, data_dir).whitelists)
@@ -46,26 +35,35 @@ def offer_campaign_attribution(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Each month-end offer's campaign, looked up in nearby months. Stored only if no offer is lost or added."""
-    warehouse = Warehouse(spark, data_dir)
-    offers = materialise(_offers(warehouse, as_of))
+    tables = Marts(spark, data_dir)
+    warehouse, offers = tables.warehouse, materialise(tables.aged_offers(as_of))
     stored = TableStore(spark, output).publish(
-        "offer_campaigns",
+        CAMPAIGNS,
         attribution.with_campaign(offers, whitelists.daily_segments(warehouse.whitelists)),
         check=lambda table: require_same_count(table, offers, "Campaign attribution"),
+        notes=request_notes(data_dir=warehouse.root, as_of=as_of),
     )
     return stored.select(ATTRIBUTION_COLUMNS)
 
 
-def offer_exact_month_attribution(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def offer_exact_month_attribution(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Each month-end offer's campaign from the whitelists of its own month only."""
-    return _attributed(Warehouse(spark, data_dir), as_of, offsets=[0]).select(ATTRIBUTION_COLUMNS)
+    tables = Marts(spark, data_dir, marts)
+    segments = whitelists.daily_segments(tables.warehouse.whitelists)
+    return attribution.with_campaign(tables.aged_offers(as_of), segments, offsets=[0]).select(ATTRIBUTION_COLUMNS)
 
 
-def campaign_mix_monitor(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def campaign_mix_monitor(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The campaign mix per date, what each look-back month adds, and an alert on many unknown offers."""
-    return attribution.campaign_mix(_attributed(Warehouse(spark, data_dir), as_of))
+    return attribution.campaign_mix(Marts(spark, data_dir, marts).attributed_offers(as_of))
 
 
-def campaign_category_mix(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def campaign_category_mix(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Customers per campaign category, which reveals credit tests delivered without one."""
-    return attribution.category_mix(_attributed(Warehouse(spark, data_dir), as_of))
+    return attribution.category_mix(Marts(spark, data_dir, marts).attributed_offers(as_of))

@@ -7,7 +7,8 @@ from lendloom.operators.statistics import correlation_matrix, describe_columns
 from lendloom.plans.collection import effort, mart, outcomes, population, strategy
 from lendloom.plans.collection.mart import LOAN
 from lendloom.plans.collection.population import STUDY_PERIOD, Period
-from lendloom.plans.collection.study import Study
+from lendloom.plans.collection.study import FEATURE_MART, Study
+from lendloom.plans.runs import request_notes
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -23,12 +24,12 @@ MAIN_FEATURES = [
 
 
 def _store_detail(study: Study, store: TableStore) -> DataFrame:
-    detail = effort.call_detail(study.population, effort.reported_calls(study.warehouse.calls))
+    detail = effort.call_detail(study.population, study.reported_calls(study.population))
     return store.publish("collection_call_detail", detail)
 
 
-def _summary(loans: DataFrame, calls: DataFrame) -> DataFrame:
-    return effort.contact_summary(loans, effort.reported_calls(calls))
+def _summary(study: Study, loans: DataFrame) -> DataFrame:
+    return effort.contact_summary(loans, study.reported_calls(loans))
 
 
 def collection_population(
@@ -55,10 +56,11 @@ def loan_call_segment_counters(
     return mart.segment_counters(study.population, study.calls(detailed=True))
 
 
-def loan_call_timing(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def loan_call_timing(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """When each loan was first and last called before and after its first due date."""
-    study = Study(spark, data_dir, period)
-    features = mart.with_call_features(study.population, study.calls())
+    features = Study(spark, data_dir, period, marts).call_features()
     return features.select(LOAN, *mart.TIMING_DATES, *mart.TIMING_OFFSETS)
 
 
@@ -71,32 +73,40 @@ def loan_notification_counters(
 
 
 def notification_timing_check(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Whether reminders go out before the first due date and overdue notices after it."""
-    study = Study(spark, data_dir, period)
+    study = Study(spark, data_dir, period, marts)
     return mart.notification_timing(study.population, study.warehouse.notifications)
 
 
-def notification_link_funnel(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def notification_link_funnel(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Where reminders drop out between being sent and counting for a studied loan."""
-    warehouse = Warehouse(spark, data_dir)
-    return mart.notification_funnel(population.studied_loans(warehouse.loans, period), warehouse.notifications)
+    study = Study(spark, data_dir, period, marts)
+    return mart.notification_funnel(study.population, study.warehouse.notifications)
 
 
 def collection_feature_mart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """One wide stored row per studied loan: outcome, risk scores, call timing, call and push counters."""
-    features = Study(spark, data_dir, period).feature_mart()
-    return TableStore(spark, output).publish("collection_feature_mart", features)
+    study = Study(spark, data_dir, period)
+    notes = request_notes(data_dir=study.warehouse.root, period=period)
+    return TableStore(spark, output).publish(FEATURE_MART, study.feature_mart(), notes=notes)
 
 
 def collection_outcome_cuts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Payment outcome in eight cuts of effort, also exported as CSV with matrices and headline figures."""
-    features = materialise(Study(spark, data_dir, period).contact_features())
+    features = materialise(Study(spark, data_dir, period, marts).contact_features())
     store = TableStore(spark, output)
     cuts = store.publish("collection_outcome_cuts", outcomes.outcome_cuts(features))
     store.export_csv("collection_cuts_csv", cuts, split_by="cut")
@@ -106,51 +116,60 @@ def collection_outcome_cuts(
 
 
 def collection_headline_figures(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """The size of the study and its average loan and effort, as metric and value rows."""
-    return outcomes.headline_figures(Study(spark, data_dir, period).contact_features())
+    return outcomes.headline_figures(Study(spark, data_dir, period, marts).contact_features())
 
 
 def collection_recovery_by_intensity(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """How many loans that went late in their first month recovered, by cohort and number of calls."""
-    study = Study(spark, data_dir, period)
-    return outcomes.recovery_by_intensity(mart.with_call_features(study.population, study.calls()))
+    return outcomes.recovery_by_intensity(Study(spark, data_dir, period, marts).call_features())
 
 
 def collection_feature_correlation(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """The correlation matrix of collection effort, reminders, risk scores and the payment outcome."""
-    features = Study(spark, data_dir, period).model_features()
+    features = Study(spark, data_dir, period, marts).model_features()
     matrix = correlation_matrix(features, [*MAIN_FEATURES, "acct_3dpd_max"])
     return matrix.withColumnRenamed("observations", "loans")
 
 
 def collection_feature_quantiles(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Null counts, moments and approximate quartiles of the study's main features."""
-    return describe_columns(Study(spark, data_dir, period).model_features(), MAIN_FEATURES)
+    return describe_columns(Study(spark, data_dir, period, marts).model_features(), MAIN_FEATURES)
 
 
 def collection_call_detail(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Every call on a studied loan with its timing bucket, stored with each loan's calls in date order."""
-    return _store_detail(Study(spark, data_dir, period), TableStore(spark, output))
+    return _store_detail(Study(spark, data_dir, period, marts), TableStore(spark, output))
 
 
 def collection_contact_summary(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """The contact effort per loan, stored after the call detail that it summarises.
 
     Two small reports are stored beside them: their row counts, and the most contacted loans.
     """
-    study, store = Study(spark, data_dir, period), TableStore(spark, output)
+    study, store = Study(spark, data_dir, period, marts), TableStore(spark, output)
     detail = _store_detail(study, store)
     summary = store.publish("collection_contact_summary", effort.contact_summary(study.population, detail))
     store.publish("collection_contact_counts", effort.table_counts(detail, summary))
@@ -158,73 +177,84 @@ def collection_contact_summary(
     return summary
 
 
-def contact_effort_outliers(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def contact_effort_outliers(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Late-paying loans that got far more or far fewer calls than their peers."""
-    study = Study(spark, data_dir, period)
-    return effort.effort_outliers(_summary(study.bad_loans, study.warehouse.calls))
+    study = Study(spark, data_dir, period, marts)
+    return effort.effort_outliers(_summary(study, study.bad_loans))
 
 
 def contact_treatment_consistency(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """How evenly loans of the same cohort, due day and outcome were called."""
-    study = Study(spark, data_dir, period)
-    return effort.treatment_consistency(study.population, _summary(study.population, study.warehouse.calls))
+    study = Study(spark, data_dir, period, marts)
+    return effort.treatment_consistency(study.population, _summary(study, study.population))
 
 
-def contact_effectiveness(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def contact_effectiveness(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Call volume, its spread and the answered share, per customer rather than per loan."""
-    warehouse = Warehouse(spark, data_dir)
-    loans = population.studied_loans(warehouse.loans, period)
-    return effort.effectiveness(loans, effort.reported_calls(warehouse.calls))
+    study = Study(spark, data_dir, period, marts)
+    return effort.effectiveness(study.population, study.reported_calls(study.population))
 
 
 def call_cap_breaches(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD, cap: int = effort.CALL_CAP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    period: Period = STUDY_PERIOD,
+    cap: int = effort.CALL_CAP,
 ) -> DataFrame:
     """Customers called more often than the cap allows within sixty days of origination."""
-    warehouse = Warehouse(spark, data_dir)
-    return effort.cap_breaches(population.studied_loans(warehouse.loans, period), warehouse.calls, cap)
+    study = Study(spark, data_dir, period, marts)
+    return effort.cap_breaches(study.population, study.call_log(study.population), cap)
 
 
-def due_date_call_counters(spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def due_date_call_counters(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Each loan's calls before and after the due date by result, checked to add up to the total."""
-    study = Study(spark, data_dir, period)
-    return strategy.due_date_counters(study.population, study.warehouse.calls)
+    study = Study(spark, data_dir, period, marts)
+    return strategy.due_date_counters(study.population, study.call_log(study.population))
 
 
 def collector_performance(
     spark: SparkSession,
     data_dir: str,
     *,
+    marts: str | None = None,
     period: Period = STUDY_PERIOD,
     min_calls: int = strategy.MIN_COLLECTOR_CALLS,
 ) -> DataFrame:
     """The workload and pickup rate of each collector with enough calls after the due date."""
-    warehouse = Warehouse(spark, data_dir)
-    loans = population.studied_loans(warehouse.loans, period)
-    return strategy.collector_results(loans, warehouse.calls, min_calls)
+    study = Study(spark, data_dir, period, marts)
+    return strategy.collector_results(study.population, study.call_log(study.population), min_calls)
 
 
 def collection_cost_benefit(
     spark: SparkSession,
     data_dir: str,
     *,
+    marts: str | None = None,
     period: Period = STUDY_PERIOD,
     cost_per_call: float = strategy.COST_PER_CALL,
     recovery_rate: float = strategy.RECOVERY_RATE,
 ) -> DataFrame:
     """The cost of calling late-paying loans against the expected recovery."""
-    study = Study(spark, data_dir, period)
-    chased = strategy.calls_after_due(study.bad_loans, study.warehouse.calls)
+    study = Study(spark, data_dir, period, marts)
+    chased = strategy.calls_after_due(study.bad_loans, study.call_log(study.bad_loans))
     return strategy.cost_benefit(study.bad_loans, chased, cost_per_call, recovery_rate)
 
 
 def collection_follow_up_profile(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Whether loan size, risk or partner decides which late-paying loans get chased at all."""
-    study = Study(spark, data_dir, period)
+    study = Study(spark, data_dir, period, marts)
     warehouse = study.warehouse
     scored = population.with_origination_scores(study.bad_loans, warehouse.risk_scores)
     chased = strategy.calls_after_due(study.bad_loans, warehouse.calls)
@@ -232,11 +262,11 @@ def collection_follow_up_profile(
 
 
 def collection_call_persistence(
-    spark: SparkSession, data_dir: str, *, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """How long after the due date calling goes on, which shows the vendor's escalation and cut-off days."""
-    study = Study(spark, data_dir, period)
-    return strategy.persistence(strategy.calls_after_due(study.population, study.warehouse.calls))
+    study = Study(spark, data_dir, period, marts)
+    return strategy.persistence(strategy.calls_after_due(study.population, study.call_log(study.population)))
 
 
 def calls_around_closing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,19 @@ STUDY_PERIOD = (date(2024, 10, 2), date(2025, 10, 31))
 
 Period = tuple[date, date]
 
+POPULATION_COLUMNS = [
+    "deal_reference",
+    "customer_id",
+    "facility_start_date",
+    "cohort_month",
+    "due_date",
+    "day_maturity",
+    "plafond",
+    "flag_bad_customer",
+    "acct_3dpd_max",
+    "payment_outcome",
+]
+
 # Each origination score, with the model and the column of its verdict that it comes from.
 ORIGINATION_SCORES = {
     "ews_score": (EARLY_WARNING, "calibrated_score"),

@@ -1,50 +1,72 @@
 """The collection study over one warehouse: its population, and the feature tables built on it."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom.operators.joins import prefilter
 from lendloom.operators.lineage import materialise
-from lendloom.plans.collection import mart
+from lendloom.plans.collection import effort, mart
 from lendloom.plans.collection.mart import LOAN
 from lendloom.plans.collection.population import (
+    POPULATION_COLUMNS,
     STUDY_PERIOD,
     Period,
     studied_loans,
     with_origination_scores,
     with_partner,
 )
-from lendloom.sources.warehouse import Warehouse
+from lendloom.plans.marts import Marts
+
+FEATURE_MART = "collection_feature_mart"
 
 
 class Study:
-    """Each table adds to the one before it, so a report reads only the logs that it needs."""
+    """Each table adds to the one before it, so a report reads only the logs that it needs.
+
+    Where ``marts`` holds the feature mart of the same raw folder and period, all of them are read from it.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD):
-        self.warehouse = Warehouse(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, marts: str | None = None):
+        self._tables = Marts(spark, data_dir, marts)
+        self.warehouse = self._tables.warehouse
         self.period = period
 
     @cached_property
     def population(self) -> DataFrame:
         """Computed once, because it both selects the rows of each log and receives their totals."""
-        return materialise(studied_loans(self.warehouse.loans, self.period))
+        loans = self._stored_or(lambda: materialise(studied_loans(self.warehouse.loans, self.period)))
+        return loans.select(POPULATION_COLUMNS)
 
     @property
     def bad_loans(self) -> DataFrame:
         """The loans that were more than three days late at some point in their first month."""
         return self.population.where(F.col("flag_bad_customer") == 1)
 
+    def call_log(self, loans: DataFrame) -> DataFrame:
+        """The raw calls on these loans, with few others: the rest of the log is dropped before any shuffle."""
+        return prefilter(self.warehouse.calls, "card_no", loans.select(LOAN))
+
+    def reported_calls(self, loans: DataFrame) -> DataFrame:
+        """The same by day of report. No contact window opens before the period, so earlier days are not read."""
+        return effort.reported_calls(self.call_log(loans).where(F.col("business_date") >= self.period[0]))
+
     def calls(self, *, detailed: bool = False) -> DataFrame:
-        return mart.first_month_calls(self.population, self.warehouse.calls, detailed=detailed)
+        return mart.first_month_calls(self.population, self.call_log(self.population), detailed=detailed)
+
+    def call_features(self) -> DataFrame:
+        """The population with its call totals and call timing."""
+        return self._stored_or(lambda: mart.with_call_features(self.population, self.calls()))
 
     def contact_features(self) -> DataFrame:
-        """The population with its call totals, call timing and reminders."""
-        return self._with_contacts(self.population, self.calls())
+        """The call features and the reminders."""
+        return self._stored_or(lambda: self._with_contacts(self.population, self.calls()))
 
     def model_features(self) -> DataFrame:
         """The contact features and the risk scores."""
-        return self._with_contacts(self._scored(), self.calls())
+        return self._stored_or(lambda: self._with_contacts(self._scored(), self.calls()))
 
     def feature_mart(self) -> DataFrame:
         """The model features, the partner and every segment's counters, from one pass over the call log."""
@@ -52,6 +74,9 @@ class Study:
         loans = self._with_contacts(with_partner(self._scored(), self.warehouse.customers), calls)
         return loans.join(mart.segment_columns(mart.segment_counters(self.population, calls)), LOAN)
 
+    def _stored_or(self, build: Callable[[], DataFrame]) -> DataFrame:
+        return self._tables.stored_or(FEATURE_MART, build, period=self.period)
+
     def _scored(self) -> DataFrame:
         return with_origination_scores(self.population, self.warehouse.risk_scores)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.labels import first_match
-from lendloom.functions.measures import mean, money_total, ratio, share_pct
+from lendloom.functions.measures import mean, money_total, percent, ratio, share_pct
 from lendloom.functions.text import is_mobile_number, normalised_name
 from lendloom.operators.components import connected_components, star_edges
 from lendloom.operators.joins import lookup
@@ -59,6 +59,7 @@ def platform_paths(customers: DataFrame, day: date) -> DataFrame:
     started = "customer_start_date"
     steps = F.sort_array(F.collect_list(F.struct(started, "customer_source", "records")))
     sources = F.flatten(F.transform(steps, lambda step: F.array_repeat(step["customer_source"], step["records"])))
+    all_persons = _identified(customers, day).agg(F.count_distinct("id_number")).scalar()
     return (
         _identified(customers, day)
         .groupBy("id_number", started, "customer_source")
@@ -73,7 +74,7 @@ def platform_paths(customers: DataFrame, day: date) -> DataFrame:
         .groupBy("path", "platform_count")
         .agg(
             F.count("*").alias("persons"),
-            share_pct(F.count("*")).alias("share_pct"),
+            percent(F.count("*"), all_persons).alias("share_pct"),
             mean("balance").alias("avg_relationship_value"),
             F.avg("journey_days").alias("avg_journey_days"),
         )

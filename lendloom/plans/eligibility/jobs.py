@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.operators.checks import require_unique
 from lendloom.plans.eligibility import features, panel, performance
 from lendloom.plans.eligibility.panel import BATCH_REPAIRS, PANEL_KEY, BatchRepair
+from lendloom.plans.marts import PANEL, Marts
 from lendloom.plans.offers.rules import TakeupWindow
-from lendloom.plans.scores.consolidation import unified_scores
+from lendloom.plans.runs import request_notes
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
 
-def _panel(warehouse: Warehouse, **options) -> DataFrame:
-    return panel.eligible_offers(warehouse.offers, warehouse.customers, warehouse.facilities, **options)
-
-
 def _trace(warehouse: Warehouse) -> DataFrame:
     return panel.trace_agreed_offers(warehouse.offers, warehouse.customers, warehouse.facilities)
 
@@ -37,47 +34,57 @@ def eligible_offer_panel(
     window: TakeupWindow = TakeupWindow.INCLUSIVE,
 ) -> DataFrame:
     """The monthly panel of eligible offers labelled with take-up, stored once no customer appears twice."""
+    warehouse = Warehouse(spark, data_dir)
+    rules = {"repairs": repairs, "window": window}
     return TableStore(spark, output).publish(
-        "eligible_offer_panel",
-        _panel(Warehouse(spark, data_dir), repairs=repairs, window=window),
+        PANEL,
+        panel.eligible_offers(warehouse.offers, warehouse.customers, warehouse.facilities, **rules),
         partition_by=["business_date"],
         check=lambda table: require_unique(table, PANEL_KEY),
+        notes=request_notes(data_dir=warehouse.root, **rules),
     )
 
 
 def propensity_training_set(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    output: str | None = None,
+    months: Sequence[date] | None = None,
 ) -> DataFrame:
     """The take-up model's base table: new offers of the given months, with label and earlier features."""
-    warehouse = Warehouse(spark, data_dir)
+    tables = Marts(spark, data_dir, marts)
+    warehouse = tables.warehouse
     table = features.training_set(
-        _panel(warehouse), warehouse.customers, warehouse.balances, warehouse.transactions, months
+        tables.panel(), warehouse.customers, warehouse.balances, warehouse.transactions, months
     )
     return TableStore(spark, output).publish("propensity_training_set", table)
 
 
-def offer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_history_features(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Carry-over model features from a customer's earlier offers: sequence, fatigue and score trend."""
-    warehouse = Warehouse(spark, data_dir)
-    return features.offer_history(_panel(warehouse), unified_scores(warehouse.score_feeds))
+    tables = Marts(spark, data_dir, marts)
+    return features.offer_history(tables.panel(), tables.scores())
 
 
-def offer_cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_cohort_performance(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Offers, take-ups and days to take-up per month, for new and carried-over offers."""
-    return performance.cohort_performance(_panel(Warehouse(spark, data_dir)))
+    return performance.cohort_performance(Marts(spark, data_dir, marts).panel())
 
 
-def balance_band_takeup(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_band_takeup(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Whether a low balance or a higher risk status a month earlier goes with taking up an offer."""
-    warehouse = Warehouse(spark, data_dir)
-    return performance.takeup_by_balance(_panel(warehouse), warehouse.customers)
+    tables = Marts(spark, data_dir, marts)
+    return performance.takeup_by_balance(tables.panel(), tables.warehouse.customers)
 
 
-def carry_over_score_validation(spark: SparkSession, data_dir: str, *, iteration: str = "iter5") -> DataFrame:
+def carry_over_score_validation(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, iteration: str = "iter5"
+) -> DataFrame:
     """Whether the score given to a new offer still predicts take-up once the offer is carried over."""
-    warehouse = Warehouse(spark, data_dir)
-    scores = unified_scores(warehouse.score_feeds)
-    return performance.carried_over_by_first_score(_panel(warehouse), scores, iteration)
+    tables = Marts(spark, data_dir, marts)
+    return performance.carried_over_by_first_score(tables.panel(), tables.scores(), iteration)
 
 
 def offer_facility_trace(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

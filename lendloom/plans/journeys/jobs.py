@@ -6,8 +6,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import REVIEW_DATE
-from lendloom.plans.eligibility.panel import PANEL_KEY, eligible_offers
+from lendloom.plans.eligibility.panel import PANEL_KEY
 from lendloom.plans.journeys import applications, marketing, stages
+from lendloom.plans.marts import Marts
 from lendloom.plans.runs import Run
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -15,22 +16,18 @@ from lendloom.sources.warehouse import Warehouse
 TIMELINE_START = date(2025, 3, 1)
 
 
-def _panel(warehouse: Warehouse) -> DataFrame:
-    return eligible_offers(warehouse.offers, warehouse.customers, warehouse.facilities)
-
-
 def journey_channel_mart(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, resume: bool = True
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, output: str | None = None, resume: bool = True
 ) -> DataFrame:
     """For every taken-up offer, its in-app journey beside the marketing touches that preceded it.
 
     The two halves are stored as ``offer_journeys`` and ``offer_touches`` and only then combined, so
     neither log multiplies the other, and a stopped run reuses the halves that it has finished.
     """
-    warehouse = Warehouse(spark, data_dir)
+    tables, store = Marts(spark, data_dir, marts), TableStore(spark, output)
+    warehouse, panel = tables.warehouse, cache(tables.panel)
     events = warehouse.app_events
-    panel = cache(lambda: _panel(warehouse))
-    with Run(TableStore(spark, output), "journey_channel_mart", resume=resume, data_dir=data_dir) as run:
+    with Run(store, "journey_channel_mart", resume=resume, data_dir=warehouse.root, marts=marts) as run:
         journeys = run.stage("offer_journeys", lambda: stages.stage_summary(panel(), events))
         touches = run.stage(
             "offer_touches", lambda: marketing.touch_counters(panel(), events, warehouse.notifications)
@@ -43,23 +40,25 @@ def journey_stage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.stage_shares(Warehouse(spark, data_dir).app_events)
 
 
-def journey_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_stage_summary(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Per taken-up offer: activity in each journey stage and the days from it to the agreement."""
-    warehouse = Warehouse(spark, data_dir)
-    return stages.stage_summary(_panel(warehouse), warehouse.app_events)
+    tables = Marts(spark, data_dir, marts)
+    return stages.stage_summary(tables.panel(), tables.warehouse.app_events)
 
 
-def channel_touch_counters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def channel_touch_counters(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, output: str | None = None
+) -> DataFrame:
     """Per eligible offer: marketing messages sent and clicked on five channels while it was open."""
-    warehouse = Warehouse(spark, data_dir)
-    counters = marketing.touch_counters(_panel(warehouse), warehouse.app_events, warehouse.notifications)
+    tables = Marts(spark, data_dir, marts)
+    counters = marketing.touch_counters(tables.panel(), tables.warehouse.app_events, tables.warehouse.notifications)
     return TableStore(spark, output).publish("offer_touches", counters)
 
 
-def channel_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_effectiveness(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Reach and click rate of each marketing channel, among offers that were and were not taken up."""
-    warehouse = Warehouse(spark, data_dir)
-    panel = _panel(warehouse)
+    tables = Marts(spark, data_dir, marts)
+    warehouse, panel = tables.warehouse, tables.panel()
     counters = marketing.touch_counters(panel, warehouse.app_events, warehouse.notifications)
     return marketing.channel_results(panel, counters)
 

@@ -10,10 +10,11 @@ from lendloom.functions.labels import classify, first_match
 from lendloom.functions.measures import percent, total
 from lendloom.functions.text import contains_any
 from lendloom.operators.joins import lookup
+from lendloom.operators.lineage import materialise
 from lendloom.operators.reshape import stack
 from lendloom.plans.customers.systems import CUSTOMER_DATE
 from lendloom.plans.eligibility.panel import PANEL_KEY
-from lendloom.plans.journeys.stages import LOAN_MARK
+from lendloom.plans.journeys.stages import LOAN_MARK, last_open_day, near_offers
 from lendloom.plans.offers import rules
 
 # The campaign types of each channel of the app; messenger blasts ('wa') have a log of their own.
@@ -67,15 +68,16 @@ def _channel_columns(channel: str) -> list[Column]:
 
 def touch_counters(panel: DataFrame, events: DataFrame, notifications: DataFrame) -> DataFrame:
     """Per offer and channel: touches on the days strictly between its creation and its take-up or expiry."""
+    panel = materialise(panel)
     daily = (
-        touches(events, notifications)
+        near_offers(touches(events, notifications), "time", panel)
         .groupBy(F.col("customer_id").alias("recipient"), day_of("time").alias("day"), "channel")
         .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sent", "click")])
     )
     while_open = [
         F.col("customer_id") == F.col("recipient"),
         F.col("day") > F.col("created_date"),
-        F.col("day") < F.coalesce("start_date", "expires_date"),
+        F.col("day") < last_open_day(),
     ]
     columns = [column for channel in CHANNELS for column in _channel_columns(channel)]
     return panel.join(daily, while_open, "left").groupBy(*PANEL_KEY).agg(*columns)

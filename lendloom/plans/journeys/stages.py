@@ -1,16 +1,20 @@
 """The seven stages of the in-app loan journey.
 
-Events are counted per customer and day before they meet the offers, so the join stays small even for
-a monitoring robot that produces a large share of all events.
+Events of other customers and dates are dropped at the scan. The rest are counted per customer and day before
+they meet the offers, so the join stays small even for a monitoring robot that produces a large share of them.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import day_of
+from lendloom.functions.dates import day_of, midnight
 from lendloom.functions.labels import first_match
 from lendloom.functions.measures import percent, total
 from lendloom.functions.text import contains_any
+from lendloom.operators.joins import prefilter
+from lendloom.operators.lineage import materialise
 from lendloom.plans.eligibility.panel import PANEL_KEY
 
 LOAN_MARK = "DL"
@@ -35,6 +39,34 @@ def loan_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("customer_id").isNotNull() & name.contains(LOAN_MARK)).withColumn("stage", stage)
 
 
+def last_open_day() -> Column:
+    """An offer of the panel is open from its ``created_date`` until it is taken up or expires."""
+    return F.coalesce("start_date", "expires_date")
+
+
+def near_offers(log: DataFrame, time: str, offers: DataFrame) -> DataFrame:
+    """A log cut down to the days on which any of the offers was open, and roughly to their customers."""
+    first, last = offers.agg(F.min("created_date"), F.max(last_open_day())).first()
+    if first is None or last is None:
+        return log.limit(0)
+    log = log.where(F.col(time) >= midnight(first))
+    if last < date.max:
+        log = log.where(F.col(time) < midnight(last + timedelta(days=1)))
+    return prefilter(log, "customer_id", offers.select("customer_id"))
+
+
+def _with_visits(offers: DataFrame, events: DataFrame) -> DataFrame:
+    """Each offer with its ``events`` and the ``latest`` one per open day and ``stage``, or once with nulls."""
+    offers = materialise(offers)
+    daily = (
+        near_offers(loan_events(events).where(~_in_stage(OTHER)), "event_time", offers)
+        .groupBy(F.col("customer_id").alias("visitor"), day_of("event_time").alias("day"), "stage")
+        .agg(F.count("*").alias("events"), F.max("event_time").alias("latest"))
+    )
+    while_open = F.col("day").between(F.col("created_date"), last_open_day())
+    return offers.join(daily, [F.col("customer_id") == F.col("visitor"), while_open], "left")
+
+
 def _in_stage(stage: str) -> Column:
     return F.col("stage") == stage
 
@@ -55,22 +87,11 @@ def stage_shares(events: DataFrame) -> DataFrame:
 def stage_summary(panel: DataFrame, events: DataFrame) -> DataFrame:
     """Per taken-up offer: events and latest time in each stage, and the days from each to the agreement."""
     offer = [*PANEL_KEY, "created_date", "start_date"]
-    daily = (
-        loan_events(events)
-        .where(~_in_stage(OTHER))
-        .groupBy(F.col("customer_id").alias("visitor"), day_of("event_time").alias("day"), "stage")
-        .agg(F.count("*").alias("events"), F.max("event_time").alias("latest"))
-    )
-    during_offer = [
-        F.col("customer_id") == F.col("visitor"),
-        F.col("day").between(F.col("created_date"), F.col("start_date")),
-    ]
     *earlier_stages, agreement = STAGES
     starts = {"created": "created_date", **{stage: f"latest_{stage}" for stage in earlier_stages}}
     agreed_on = day_of(f"latest_{agreement}")
     return (
-        panel.where(F.col("flag_takeup") == 1)
-        .join(daily, during_offer, "left")
+        _with_visits(panel.where(F.col("flag_takeup") == 1), events)
         .groupBy(*offer)
         .agg(
             *[total("events", _in_stage(stage)).alias(f"total_{stage}") for stage in STAGES],

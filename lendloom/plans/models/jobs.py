@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.defaults import AS_OF
 from lendloom.plans.collection.population import STUDY_PERIOD, Period
 from lendloom.plans.collection.study import Study
+from lendloom.plans.marts import Marts
 from lendloom.plans.models import default_risk, feeds, payment, propensity
 from lendloom.plans.models.training import holdout_split
-from lendloom.plans.scores.consolidation import unified_scores
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -19,9 +19,9 @@ def model_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.discrimination(Warehouse(spark, data_dir).score_feeds)
 
 
-def model_monthly_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_monthly_decay(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """AUC, Gini and KS month by month, which shows when a model is due for retraining."""
-    return feeds.monthly_discrimination(unified_scores(Warehouse(spark, data_dir).score_feeds))
+    return feeds.monthly_discrimination(Marts(spark, data_dir, marts).scores())
 
 
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,16 @@ def score_stability_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_decision_tree(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    output: str | None = None,
+    period: Period = STUDY_PERIOD,
+    seed: int = 1,
 ) -> DataFrame:
     """Train a tree that explains first-month payment, and give each studied loan its chance of paying."""
-    loans = payment.examples(Study(spark, data_dir, period).model_features(), seed)
+    loans = payment.examples(Study(spark, data_dir, period, marts).model_features(), seed)
     scored = payment.PAYMENT_TREE.train_and_store(loans, holdout_split(), TableStore(spark, output))
     return scored.drop(*payment.FEATURES)
 

@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF
+from lendloom.plans.marts import DEMOGRAPHICS, SNAPSHOT
 from lendloom.plans.offers import current, diagnostics, snapshot
+from lendloom.plans.runs import request_notes
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -14,8 +16,9 @@ def offer_base_snapshot(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Each customer's latest open offer per month-end, with its limit, effective date and source."""
-    base = snapshot.base_snapshot(Warehouse(spark, data_dir).offers, as_of)
-    return TableStore(spark, output).publish("offer_snapshot", base)
+    warehouse = Warehouse(spark, data_dir)
+    notes = request_notes(data_dir=warehouse.root, as_of=as_of)
+    return TableStore(spark, output).publish(SNAPSHOT, snapshot.base_snapshot(warehouse.offers, as_of), notes=notes)
 
 
 def offer_demographics(
@@ -25,7 +28,8 @@ def offer_demographics(
     warehouse = Warehouse(spark, data_dir)
     base = snapshot.base_snapshot(warehouse.offers, as_of)
     aged = snapshot.with_demographics(base, warehouse.customers, as_of)
-    stored = TableStore(spark, output).publish("offer_demographics", aged)
+    notes = request_notes(data_dir=warehouse.root, as_of=as_of)
+    stored = TableStore(spark, output).publish(DEMOGRAPHICS, aged, notes=notes)
     return stored.select("business_date", "loan_offer_id", "customer_id", "product_code", "age", "age_tier")
 
 

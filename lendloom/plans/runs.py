@@ -3,32 +3,53 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
-from lendloom.sources.store import TableStore
+from lendloom.sources.store import TableStore, Version
 
 log = logging.getLogger(__name__)
 
 
+def request_notes(**parameters: Any) -> dict[str, Any]:
+    """Notes for a stored table that say what it was built from, so that readers can tell if it is theirs."""
+    return {"request": json.loads(json.dumps(parameters, default=str))}
+
+
+def answers(version: Version | None, **parameters: Any) -> bool:
+    """Whether a stored table was built with these values of these parameters."""
+    built_with = version.notes.get("request", {}) if version else {}
+    return version is not None and request_notes(**parameters)["request"].items() <= built_with.items()
+
+
+def built_in_sequence(versions: Sequence[Version]) -> bool:
+    """Whether each stage was built from exactly the one before it."""
+    return all(later.notes.get("after") == earlier.path for earlier, later in pairwise(versions))
+
+
 class Run:
     """One run of a job with given parameters, used as a context manager.
 
-    Every stage's table is stamped with the run. Until the run finishes, starting the job again with
-    the same parameters continues it and reuses the stages already stored. After it has finished, the
-    next start is a new run and rebuilds everything. ``resume=False`` rebuilds in any case, which is
-    what to use after correcting the inputs of a run that failed.
+    Every stage's table is stamped with the run and with the stage before it. Until the run finishes,
+    starting the job again with the same parameters continues it and reuses the stages already stored.
+    After it has finished, the next start is a new run and rebuilds everything. ``resume=False`` abandons
+    an unfinished run for good, which is what to use after correcting the inputs of a run that failed.
     """
 
     def __init__(self, store: TableStore, job: str, *, resume: bool = True, **parameters: Any):
         self.store = store
+        self._request = request_notes(**parameters)
         self._description = json.dumps(parameters, sort_keys=True, default=str)
         ledger = f"_runs/{job}/{hashlib.sha256(self._description.encode()).hexdigest()[:16]}"
-        finished = sum(name.isdigit() for name in store.folder.names_in(ledger))
-        self._id = f"{ledger}/{finished + 1}"
-        self._may_reuse = resume
+        closed = sum(name.isdigit() for name in store.folder.names_in(ledger))
+        if not resume:
+            closed += 1
+            store.folder.create_text(f"{ledger}/{closed}", "abandoned")
+        self._id = f"{ledger}/{closed + 1}"
+        self._last_stage: str | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -39,10 +60,12 @@ class Run:
 
     def stage(self, table: str, build: Callable[[], DataFrame], **options: Any) -> DataFrame:
         """The stage's table, built and published with ``options`` unless this run has already stored it."""
+        stamp = {"run": self._id, "after": self._last_stage}
         stored = self.store.current(table)
-        if self._may_reuse and stored and stored.notes.get("run") == self._id:
+        if stored and stamp.items() <= stored.notes.items():
             log.info("Resuming after stage %s", table)
-            return self.store.read_version(stored)
-        # Later stages may depend on this one, so they are rebuilt too.
-        self._may_reuse = False
-        return self.store.publish(table, build(), notes={"run": self._id}, **options)
+            rows = self.store.read_version(stored)
+        else:
+            rows = self.store.publish(table, build(), notes=stamp | self._request, **options)
+        self._last_stage = self.store.current(table).path
+        return rows

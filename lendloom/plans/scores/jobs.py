@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lendloom.defaults import AS_OF, REPORTING_START
 from lendloom.operators.checks import DataQualityError, duplicate_keys
-from lendloom.plans.offers.snapshot import base_snapshot
+from lendloom.plans.marts import SCORES, Marts
+from lendloom.plans.runs import request_notes
 from lendloom.plans.scores import attachment, risk, validation
 from lendloom.plans.scores.consolidation import FEEDS, ScoreFeed, rejected_scores, unified_scores
 from lendloom.sources.store import TableStore
@@ -18,10 +19,6 @@ from lendloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unified_scores(Warehouse(spark, data_dir).score_feeds)
-
-
 def propensity_score_consolidation(
     spark: SparkSession,
     data_dir: str,
@@ -35,9 +32,10 @@ def propensity_score_consolidation(
 
     The new table is validated before it replaces the old one, and the report is stored. Months that
     are missing or fail are logged; with ``strict`` they stop the job and the old table stays.
+    Later jobs that are given this ``output`` read the stored table instead of the feeds.
     """
-    deliveries = Warehouse(spark, data_dir).score_feeds
-    store = TableStore(spark, output)
+    warehouse, store = Warehouse(spark, data_dir), TableStore(spark, output)
+    deliveries, notes = warehouse.score_feeds, request_notes(data_dir=warehouse.root)
 
     def validate(scores: DataFrame) -> None:
         report = validation.validation_report(scores, REPORTING_START, as_of)
@@ -49,21 +47,21 @@ def propensity_score_consolidation(
             log.warning(message)
 
     store.publish("propensity_rejects", rejected_scores(deliveries, feeds))
-    return store.publish("propensity_scores", unified_scores(deliveries, feeds), check=validate)
+    return store.publish(SCORES, unified_scores(deliveries, feeds), check=validate, notes=notes)
 
 
 def propensity_validation_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """A verdict on each month and source of the score table, stored beside the list of duplicated keys."""
-    scores, store = _scores(spark, data_dir), TableStore(spark, output)
+    scores, store = Marts(spark, data_dir, output).scores(), TableStore(spark, output)
     store.publish("propensity_duplicate_keys", duplicate_keys(scores, validation.SCORE_KEY))
     return store.publish("propensity_validation", validation.validation_report(scores, REPORTING_START, as_of))
 
 
-def score_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_duplicate_keys(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """The customers scored more than once for a period by one source, with their row counts."""
-    return duplicate_keys(_scores(spark, data_dir), validation.SCORE_KEY)
+    return duplicate_keys(Marts(spark, data_dir, marts).scores(), validation.SCORE_KEY)
 
 
 def score_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,56 +70,64 @@ def score_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.groupBy("feed", "reason").agg(F.count("*").alias("score_rows"))
 
 
-def score_bin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_bin_distribution(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Each bin's share of customers by month, source and split, flagged where a feed is lopsided."""
-    return validation.bin_distribution(_scores(spark, data_dir))
+    return validation.bin_distribution(Marts(spark, data_dir, marts).scores())
 
 
-def score_iteration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_iteration_comparison(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """The bin distribution of every model iteration, and the periods that it covers."""
-    return validation.iteration_distribution(_scores(spark, data_dir))
+    return validation.iteration_distribution(Marts(spark, data_dir, marts).scores())
 
 
-def score_takeup_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_takeup_monotonicity(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Whether the take-up rate rises from each score bin to the next."""
-    return validation.takeup_monotonicity(_scores(spark, data_dir))
+    return validation.takeup_monotonicity(Marts(spark, data_dir, marts).scores())
 
 
-def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quantiles(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """The range and approximate quartiles of the scores per month and source."""
-    return validation.score_ranges(_scores(spark, data_dir))
+    return validation.score_ranges(Marts(spark, data_dir, marts).scores())
 
 
 def score_bin_migration(
-    spark: SparkSession, data_dir: str, *, first: str = "iter5", second: str = "iter6"
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, first: str = "iter5", second: str = "iter6"
 ) -> DataFrame:
     """The matrix of bins that two model iterations give the same customer for the same period."""
-    return validation.bin_migration(_scores(spark, data_dir), first, second)
+    tables = Marts(spark, data_dir, marts)
+    feeds = [feed for feed in FEEDS if feed.model_iteration in (first, second)] or FEEDS
+    scores = tables.stored_or(SCORES, lambda: unified_scores(tables.warehouse.score_feeds, feeds))
+    return validation.bin_migration(scores, first, second)
 
 
-def offer_score_attachment(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def offer_score_attachment(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Each month-end offer with its propensity score and tier."""
-    offers = base_snapshot(Warehouse(spark, data_dir).offers, as_of)
-    keys = offers.select("business_date", "loan_offer_id", "customer_id", "source")
-    return attachment.with_propensity(keys, _scores(spark, data_dir))
+    tables = Marts(spark, data_dir, marts)
+    keys = tables.offers(as_of).select("business_date", "loan_offer_id", "customer_id", "source")
+    return attachment.with_propensity(keys, tables.scores())
 
 
-def score_coverage(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def score_coverage(spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Which offered customers lack a score, by date, offer source and product."""
-    offers = base_snapshot(Warehouse(spark, data_dir).offers, as_of)
-    return attachment.coverage(offers, _scores(spark, data_dir))
+    tables = Marts(spark, data_dir, marts)
+    return attachment.coverage(tables.offers(as_of), tables.scores())
 
 
-def score_risk_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_risk_crosstab(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Propensity bins against the risk score known before the offer month, or else within it."""
-    return risk.crosstab_by_month(_scores(spark, data_dir), Warehouse(spark, data_dir).risk_scores)
+    tables = Marts(spark, data_dir, marts)
+    return risk.crosstab_by_month(tables.scores(), tables.warehouse.risk_scores)
 
 
-def score_risk_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_risk_by_application(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Propensity bins against the risk bin of the same customer and bureau application."""
-    return risk.crosstab_by_application(_scores(spark, data_dir), Warehouse(spark, data_dir).risk_scores)
+    tables = Marts(spark, data_dir, marts)
+    return risk.crosstab_by_application(tables.scores(), tables.warehouse.risk_scores)
 
 
-def decile_risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_risk_concentration(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Whether the high-propensity bins stay within their limits for high-risk customers."""
-    return risk.risk_concentration(_scores(spark, data_dir), Warehouse(spark, data_dir).customers)
+    tables = Marts(spark, data_dir, marts)
+    return risk.risk_concentration(tables.scores(), tables.warehouse.customers)

@@ -121,19 +121,22 @@ def bin_migration(scores: DataFrame, first: str, second: str) -> DataFrame:
     """How two model iterations bin the same customer and period.
 
     Rows are counted per bin before they meet and the counts multiplied, so repeated rows are never paired.
+    One pass serves both iterations: a customer and period has at most one count per bin of each.
     """
+    iteration = F.col("model_iteration")
 
-    def bin_counts(iteration: str) -> DataFrame:
-        return (
-            scores.where(F.col("model_iteration") == iteration)
-            .groupBy("customer_id", "period", F.col("propensity_score_bin").alias(f"{iteration}_bin"))
-            .agg(F.count("*").alias(f"{iteration}_rows"))
-        )
+    def bin_counts(name: str) -> Column:
+        return F.collect_list(F.when(iteration == name, F.struct("propensity_score_bin", "count")))
 
     return (
-        bin_counts(first)
-        .join(bin_counts(second), ["customer_id", "period"])
+        scores.where(iteration.isin(first, second))
+        .groupBy("customer_id", "period", iteration, "propensity_score_bin")
+        .count()
+        .groupBy("customer_id", "period")
+        .agg(bin_counts(first).alias("of_first"), bin_counts(second).alias("of_second"))
+        .select("of_second", F.inline("of_first").alias(f"{first}_bin", "first_rows"))
+        .select("*", F.inline("of_second").alias(f"{second}_bin", "second_rows"))
         .groupBy(f"{first}_bin", f"{second}_bin")
-        .agg(F.sum(F.col(f"{first}_rows") * F.col(f"{second}_rows")).alias("pairs"))
+        .agg(F.sum(F.col("first_rows") * F.col("second_rows")).alias("pairs"))
         .withColumn("pct", share_pct("pairs"))
     )

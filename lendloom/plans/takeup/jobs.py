@@ -1,5 +1,6 @@
 """Jobs behind the take-up dashboard."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,30 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.defaults import AS_OF
 from lendloom.functions.measures import share_pct
 from lendloom.operators.checks import require_same_count
-from lendloom.plans.campaigns.attribution import with_campaign
-from lendloom.plans.campaigns.whitelists import daily_segments
-from lendloom.plans.offers.snapshot import base_snapshot, with_demographics
-from lendloom.plans.runs import Run
+from lendloom.plans.marts import SCORES, Marts
+from lendloom.plans.runs import Run, answers, built_in_sequence
 from lendloom.plans.scores.attachment import with_propensity
-from lendloom.plans.scores.consolidation import unified_scores
 from lendloom.plans.takeup import cube, measures, stages
 from lendloom.plans.takeup.cube import CUBE_DIMENSIONS, SUMMARY_DIMENSIONS, takeup_by, with_sort_labels
 from lendloom.plans.takeup.disbursements import disbursements, with_disbursement
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
+OUTCOMES, CUBE, SUMMARY = "offer_outcomes", "takeup_cube", "takeup_monthly_summary"
 
-def _outcomes(warehouse: Warehouse, as_of: date) -> DataFrame:
-    offers = with_demographics(base_snapshot(warehouse.offers, as_of), warehouse.customers, as_of)
-    return cube.completed_months(cube.offer_outcomes(offers, warehouse.loans), as_of)
 
+def _scored_request(tables: Marts, as_of: date) -> dict:
+    """A table that holds scores is out of date once the score table has been replaced."""
+    scores = tables.version(SCORES)
+    return {"as_of": as_of, "scores": scores and scores.path}
 
-def _attributed_outcomes(warehouse: Warehouse, as_of: date) -> DataFrame:
-    return with_campaign(_outcomes(warehouse, as_of), daily_segments(warehouse.whitelists))
 
+def _outcomes(tables: Marts, offers: Callable[[date], DataFrame], as_of: date, **request) -> DataFrame:
+    """The outcomes of the completed months: those that a refresh has stored, or else those of ``offers``."""
+    matched = tables.stored_or(
+        OUTCOMES, lambda: cube.offer_outcomes(offers(as_of), tables.warehouse.loans), as_of=as_of, **request
+    )
+    return cube.completed_months(matched, as_of)
 
-def _scored_outcomes(warehouse: Warehouse, as_of: date) -> DataFrame:
-    return with_propensity(_attributed_outcomes(warehouse, as_of), unified_scores(warehouse.score_feeds))
+
+def _scored_outcomes(tables: Marts, as_of: date) -> DataFrame:
+    def scored_offers(day: date) -> DataFrame:
+        return with_propensity(tables.attributed_offers(day), tables.scores())
+
+    return _outcomes(tables, scored_offers, **_scored_request(tables, as_of))
 
 
 def takeup_dashboard_refresh(
@@ -40,20 +48,21 @@ def takeup_dashboard_refresh(
 
     Writes ``offer_snapshot``, ``offer_demographics``, ``offer_campaigns``, ``offer_outcomes``,
     ``takeup_cube`` and ``takeup_monthly_summary``. A stopped refresh resumes after its last finished table.
+    Scores come from the validated table of ``propensity_score_consolidation`` if ``output`` holds one.
     """
-    warehouse = Warehouse(spark, data_dir)
-    store = TableStore(spark, output)
-    with Run(store, "takeup_dashboard", resume=resume, data_dir=data_dir, as_of=as_of) as run:
+    tables, store = Marts(spark, data_dir, output), TableStore(spark, output)
+    warehouse, request = tables.warehouse, _scored_request(tables, as_of)
+    with Run(store, "takeup_dashboard", resume=resume, data_dir=warehouse.root, **request) as run:
         offers = stages.store_offer_stages(run, warehouse, as_of).campaign
-        scored = with_propensity(offers, unified_scores(warehouse.score_feeds))
+        scored = with_propensity(offers, tables.scores())
         matched = run.stage(
-            "offer_outcomes",
+            OUTCOMES,
             lambda: cube.offer_outcomes(scored, warehouse.loans),
             check=lambda table: require_same_count(table, offers, "Score and disbursement attachment"),
         )
         outcomes = cube.completed_months(matched, as_of)
-        cells = run.stage("takeup_cube", lambda: with_sort_labels(takeup_by(outcomes, CUBE_DIMENSIONS)))
-        run.stage("takeup_monthly_summary", lambda: with_sort_labels(takeup_by(outcomes, SUMMARY_DIMENSIONS)))
+        cells = run.stage(CUBE, lambda: with_sort_labels(takeup_by(outcomes, CUBE_DIMENSIONS)))
+        run.stage(SUMMARY, lambda: with_sort_labels(takeup_by(outcomes, SUMMARY_DIMENSIONS)))
     return cube.without_sort_labels(cells)
 
 
@@ -61,21 +70,28 @@ def takeup_monthly_summary(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """The headline table: offered customers, limits and take-up rates by month, source and campaign."""
-    summary = takeup_by(_attributed_outcomes(Warehouse(spark, data_dir), as_of), SUMMARY_DIMENSIONS)
-    return TableStore(spark, output).publish("takeup_monthly_summary", with_sort_labels(summary))
+    tables = Marts(spark, data_dir)
+    summary = takeup_by(_outcomes(tables, tables.attributed_offers, as_of), SUMMARY_DIMENSIONS)
+    return TableStore(spark, output).publish(SUMMARY, with_sort_labels(summary))
 
 
-def offer_disbursement_match(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def offer_disbursement_match(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Each month-end offer with the disbursement that followed it, and the share of the limit drawn."""
-    warehouse = Warehouse(spark, data_dir)
-    offers = base_snapshot(warehouse.offers, as_of)
-    keys = offers.select("business_date", "loan_offer_id", "customer_id", "key_date")
-    return with_disbursement(keys, disbursements(warehouse.loans)).drop("key_date")
+    tables = Marts(spark, data_dir, marts)
+    keys = tables.offers(as_of).select("business_date", "loan_offer_id", "customer_id", "key_date")
+    return with_disbursement(keys, disbursements(tables.warehouse.loans)).drop("key_date")
 
 
-def takeup_measure_rollup(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def takeup_measure_rollup(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The dashboard's measures over the cube, by month, source and campaign, with every subtotal."""
-    cells = takeup_by(_scored_outcomes(Warehouse(spark, data_dir), as_of), CUBE_DIMENSIONS)
+    tables = Marts(spark, data_dir, marts)
+    cells = tables.stored_or(
+        CUBE, lambda: takeup_by(_scored_outcomes(tables, as_of), CUBE_DIMENSIONS), **_scored_request(tables, as_of)
+    )
     return measures.roll_up(cells, SUMMARY_DIMENSIONS)
 
 
@@ -84,28 +100,38 @@ def takeup_stage_reconciliation(
 ) -> DataFrame:
     """Where offers are lost or multiplied between the stages of a refresh, counted from the stored stages.
 
-    Given the ``output`` of a refresh, it checks that refresh's tables. Otherwise it builds them first.
+    Given the ``output`` of a refresh of the same raw folder and date, it checks that refresh's tables. If the
+    stages there are missing, answer another request or come from different runs, it builds them first.
     """
-    store = TableStore(spark, output)
-    if not all(map(store.current, stages.TABLES)):
-        with Run(store, "takeup_stages", data_dir=data_dir, as_of=as_of) as run:
-            stages.store_offer_stages(run, Warehouse(spark, data_dir), as_of)
+    warehouse, store = Warehouse(spark, data_dir), TableStore(spark, output)
+    request = {"data_dir": warehouse.root, "as_of": as_of}
+    stored = [store.current(table) for table in stages.TABLES]
+    if not (all(answers(version, **request) for version in stored) and built_in_sequence(stored)):
+        with Run(store, "takeup_stages", **request) as run:
+            stages.store_offer_stages(run, warehouse, as_of)
     counts = stages.reconcile(stages.OfferStages(*map(store.read, stages.TABLES)))
     return store.publish("takeup_stage_reconciliation", counts)
 
 
-def takeup_overcount_check(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def takeup_overcount_check(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Per month, how many customers a sum over the cube's cells counts beyond the true number."""
-    return cube.overcount(_scored_outcomes(Warehouse(spark, data_dir), as_of))
+    return cube.overcount(_scored_outcomes(Marts(spark, data_dir, marts), as_of))
 
 
-def takeup_by_age_tier(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def takeup_by_age_tier(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Take-up by month, product and the customer's age tier."""
-    return takeup_by(_outcomes(Warehouse(spark, data_dir), as_of), ["offer_month", "product_code", "age_tier"])
+    tables = Marts(spark, data_dir, marts)
+    return takeup_by(_outcomes(tables, tables.aged_offers, as_of), ["offer_month", "product_code", "age_tier"])
 
 
-def takeup_by_propensity(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def takeup_by_propensity(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Actual take-up by campaign segment and propensity bin, which shows whether high scores convert."""
-    outcomes = _scored_outcomes(Warehouse(spark, data_dir), as_of)
+    outcomes = _scored_outcomes(Marts(spark, data_dir, marts), as_of)
     report = takeup_by(outcomes, ["campaign_segment", "propensity_tier", "propensity_score_bin"])
     return report.withColumn("pct_of_segment", share_pct("total_customers", "campaign_segment"))

@@ -10,11 +10,12 @@ from lendloom.operators.checks import require_same_count
 from lendloom.operators.reshape import union_all
 from lendloom.plans.campaigns.attribution import with_campaign
 from lendloom.plans.campaigns.whitelists import daily_segments
+from lendloom.plans.marts import CAMPAIGNS, DEMOGRAPHICS, SNAPSHOT
 from lendloom.plans.offers.snapshot import base_snapshot, with_demographics
 from lendloom.plans.runs import Run
 from lendloom.sources.warehouse import Warehouse
 
-SNAPSHOT, DEMOGRAPHICS, CAMPAIGNS = TABLES = ("offer_snapshot", "offer_demographics", "offer_campaigns")
+TABLES = (SNAPSHOT, DEMOGRAPHICS, CAMPAIGNS)
 
 
 class OfferStages(NamedTuple):
