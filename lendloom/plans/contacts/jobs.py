@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.plans.contacts import health, logs, monitor
-from lendloom.plans.refresh import refresh_changed_days
+from lendloom.plans.contacts.incremental import refresh_monitor
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -32,14 +32,11 @@ def contact_daily_monitor(
 ) -> DataFrame:
     """The daily run that keeps the contact monitoring table up to date and reports each log's latest date.
 
-    Only days whose rows have changed since the last run are aggregated again. So a call reported
-    late, or a push read since, lands in its own day however old that is, and a rerun changes nothing.
+    Only the days in files that were added, changed or removed since the last run are read again. So a call
+    reported late, or a push read since, lands in its own day however old that is, and a rerun changes nothing.
     """
     store = TableStore(spark, output)
-    log = unified_contact_log(spark, data_dir)
-    table = refresh_changed_days(
-        store, "contact_daily_monitor", log, "activity_date", monitor.daily_activity, rebuild=rebuild
-    )
+    table = refresh_monitor(store, Warehouse(spark, data_dir), rebuild=rebuild)
     store.publish("contact_log_freshness", monitor.latest_dates(table))
     return table
 

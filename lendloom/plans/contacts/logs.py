@@ -79,13 +79,17 @@ def status_counts(calls: DataFrame) -> DataFrame:
 
 def contact_log(calls: DataFrame, notifications: DataFrame) -> DataFrame:
     """One row per call or push that names a loan, with a common channel and category."""
+    return call_contacts(calls).unionByName(push_contacts(notifications), allowMissingColumns=True)
+
+
+def call_contacts(calls: DataFrame) -> DataFrame:
     campaign = F.col("campaign_name")
     channels = {
         "IVR/Robocall": campaign.contains("IVR"),
         MESSENGER: F.col("status").contains("WA -"),
         "Predictive Dialer Call": campaign.isNotNull(),
     }
-    call_rows = clean_calls(calls.where(F.col("card_no").isNotNull())).select(
+    return clean_calls(calls.where(F.col("card_no").isNotNull())).select(
         F.lit(CALL).alias("activity_type"),
         F.col("card_no").alias("loan_reference"),
         F.col("call_day").alias("activity_date"),
@@ -97,7 +101,10 @@ def contact_log(calls: DataFrame, notifications: DataFrame) -> DataFrame:
         "collector",
         "person_contacted",
     )
-    push_rows = linked_pushes(notifications, "loan_reference").select(
+
+
+def push_contacts(notifications: DataFrame) -> DataFrame:
+    return linked_pushes(notifications, "loan_reference").select(
         F.lit(PUSH).alias("activity_type"),
         "loan_reference",
         day_of("created_at").alias("activity_date"),
@@ -107,4 +114,3 @@ def contact_log(calls: DataFrame, notifications: DataFrame) -> DataFrame:
         F.lit(PUSH).alias("channel"),
         is_overdue_notice().alias("is_dpd"),
     )
-    return call_rows.unionByName(push_rows, allowMissingColumns=True)

@@ -6,40 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.operators.checks import row_hash
 from lendloom.sources.store import TableStore
 
-UNDATED = "undated"
-
-
-def refresh_changed_days(
-    store: TableStore,
-    table: str,
-    rows: DataFrame,
-    day: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-    *,
-    rebuild: bool = False,
-) -> DataFrame:
-    """Aggregate the days whose rows differ from the last run's, and keep the stored rows of the others.
-
-    Changes are found by a checksum per day, which costs a scan but hardly any shuffle, and needs no
-    assumption about how late a row can be. The checksums are replaced together with the table.
-    ``rebuild`` ignores what is stored, for use after ``aggregate`` itself has changed.
-    """
-    label = F.coalesce(F.col(day).cast("string"), F.lit(UNDATED))
-    # A sum, unlike an exclusive or, also changes when a row arrives twice.
-    checksum = F.sum(row_hash(rows).cast("decimal(20,0)")).cast("string").alias("checksum")
-    checksums = dict(rows.groupBy(day).agg(checksum).select(label, "checksum").collect())
-
-    previous = None if rebuild else store.current(table)
-    if previous is None:
-        refreshed = aggregate(rows)
-    else:
-        unchanged = label.isin([name for name, _ in checksums.items() & previous.notes["checksums"].items()])
-        refreshed = store.read_version(previous).where(unchanged).unionByName(aggregate(rows.where(~unchanged)))
-    return store.publish(table, refreshed, notes={"checksums": checksums})
-
 
 def refresh_recent_days(
     store: TableStore,

@@ -1,6 +1,6 @@
 """The raw tables of the lending warehouse, read against their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.session import apply_runtime_settings
@@ -8,6 +8,12 @@ from lendloom.sources.files import Folder
 from lendloom.sources.schemas import SCHEMAS
 
 
+def source_file() -> Column:
+    """The file that a row was read from. The value changes when the file is rewritten."""
+    details = {"path": "file_path", "size": "file_size", "modified": "file_modification_time"}
+    return F.struct(*[F.col(f"_metadata.{field}").alias(name) for name, field in details.items()])
+
+
 def _table(name: str) -> property:
     return property(lambda warehouse: warehouse.table(name), doc=f"The {name} table.")
 
@@ -36,6 +42,11 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
+    def files(self, name: str) -> DataFrame:
+        """Each ``file`` of a table, as ``source_file`` describes it. None of them is opened."""
+        listing = self.spark.read.format("binaryFile").load(f"{self.root}/{name}.parquet")
+        return listing.select(source_file().alias("file"))
+
     def dated_copies(self, name: str) -> DataFrame:
         """All deliveries ``<table>_yyyyMMdd.parquet`` of a table in one scan, each with its ``base_date``."""
         copies = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}_{'[0-9]' * 8}.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, is_weekend, midnight
 from lendloom.functions.labels import first_match
-from lendloom.functions.measures import money, money_total
+from lendloom.functions.measures import money_total
 from lendloom.functions.ordering import reversed_time
 from lendloom.plans.contacts.logs import dated_calls, is_overdue_notice, loan_pushes
 from lendloom.plans.deposits.ledgers import core_accounts, succeeded
@@ -73,27 +73,25 @@ def opening_balances(balances: DataFrame, closing_date: date) -> DataFrame:
     )
 
 
-def movements(transactions: DataFrame, closing_date: date) -> DataFrame:
-    """Per customer: credits less debits of the successful transactions after the closing date."""
+def live_balances(opening: DataFrame, transactions: DataFrame, closing_date: date) -> DataFrame:
+    """Per customer: the opening balance, plus credits less debits of the successful transactions after it.
+
+    The opening balances are rows of the same aggregation, so a stream reads them once and never joins.
+    """
     direction, amount = F.col("debit_credit_flag"), F.col("transaction_amount")
-    return (
-        transactions.where(F.col("transaction_datetime") >= midnight(closing_date + timedelta(days=1)))
+    time = F.col("transaction_datetime")
+    movements = (
+        transactions.where(time >= midnight(closing_date + timedelta(days=1)))
         .where(succeeded() & direction.isin("CREDIT", "DEBIT") & F.col("customer_id").isNotNull())
+        .select("customer_id", time, F.when(direction == "CREDIT", amount).otherwise(-amount).alias("movement"))
+    )
+    return (
+        opening.unionByName(movements, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            money_total(F.when(direction == "CREDIT", amount).otherwise(-amount)).alias("net"),
-            F.count("*").alias("applied"),
-            F.max("transaction_datetime").alias("last_updated"),
+            money_total("opening_balance").alias("opening_balance"),
+            money_total(F.coalesce("opening_balance", "movement")).alias("current_balance"),
+            F.count(time).alias("applied"),
+            F.max(time).alias("last_updated"),
         )
     )
-
-
-def live_balances(opening: DataFrame, moved: DataFrame, how: str = "full") -> DataFrame:
-    """Opening balances with their movements applied; ``how='right'`` keeps only the customers who moved."""
-    return opening.join(moved, "customer_id", how).select(
-        "customer_id",
-        money("opening_balance").alias("opening_balance"),
-        (money("opening_balance") + money("net")).alias("current_balance"),
-        F.zeroifnull("applied").alias("applied"),
-        "last_updated",
-    )

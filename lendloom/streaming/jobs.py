@@ -60,15 +60,14 @@ def live_balance_stream(
 ) -> DataFrame:
     """Each customer's live balance: a closing balance plus the transactions that have arrived since."""
     warehouse, store = Warehouse(spark, data_dir), TableStore(spark, output)
-    table = LiveTable(store, "live_balances", ["customer_id"])
-    if not table.exists():
+    if store.current("opening_balances") is None:
         balances = aggregates.opening_balances(warehouse.balances, opening_date)
-        opening = store.publish("opening_balances", balances, notes={"date": opening_date.isoformat()})
-        unmoved = aggregates.movements(warehouse.transactions.limit(0), opening_date)
-        table.upsert(aggregates.live_balances(opening, unmoved))
-    elif (started_from := store.current("opening_balances").notes["date"]) != opening_date.isoformat():
-        raise ValueError(f"The live table under {output} starts from {started_from}; use another output")
+        store.publish("opening_balances", balances, notes={"date": opening_date.isoformat()})
+    stored = store.current("opening_balances")
+    if stored.notes["date"] != opening_date.isoformat():
+        raise ValueError(f"The live table under {output} starts from {stored.notes['date']}; use another output")
 
-    opening = store.read("opening_balances")
-    moved = aggregates.movements(warehouse.stream("bank_transactions", files_per_batch), opening_date)
-    return table.follow(moved, every, lambda changed: aggregates.live_balances(opening, changed, "right"))
+    opening = spark.readStream.schema(store.read_version(stored).schema).parquet(stored.path)
+    transactions = warehouse.stream("bank_transactions", files_per_batch)
+    table = LiveTable(store, "live_balances", ["customer_id"])
+    return table.follow(aggregates.live_balances(opening, transactions, opening_date), every)

@@ -1,6 +1,6 @@
 """A stored table that a stream upserts into."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +35,7 @@ class LiveTable:
         else:
             self.store.publish(self.name, self._newest([rows, *parts]))
 
-    def follow(
-        self,
-        totals: DataFrame,
-        every: str | None = None,
-        to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    ) -> DataFrame:
+    def follow(self, totals: DataFrame, every: str | None = None) -> DataFrame:
         """Upsert a streaming aggregation's changes, and return the table when the stream ends.
 
         It ends once it has caught up, unless ``every`` (such as '1 minute') keeps it running. Spark's
@@ -51,7 +46,7 @@ class LiveTable:
             totals.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.folder.path}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda changed, _: self.upsert(to_rows(changed)))
+            .foreachBatch(lambda changed, _: self.upsert(changed))
             .start()
         )
         try:
@@ -59,7 +54,7 @@ class LiveTable:
         finally:
             query.stop()
         if not self.exists():
-            self.upsert(to_rows(self.store.spark.createDataFrame([], totals.schema)))
+            self.upsert(self.store.spark.createDataFrame([], totals.schema))
         return self.read()
 
     def _parts(self) -> list[DataFrame]:
