@@ -2,10 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
-from pyspark.ml.stat import Summarizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from lendloom.functions.measures import any_row, flag
 from lendloom.operators.ranking import first_per_key
 from lendloom.operators.sampling import is_held_out
 from lendloom.plans.credit.portfolio import DEFAULT_AFTER_DAYS
+from lendloom.plans.models.logistic import fit_logistic
 from lendloom.plans.models.training import TEST_SHARE, Classifier
 from lendloom.plans.scores.risk import early_warning_scores
 
@@ -38,21 +37,23 @@ def examples(
     )
 
 
-def _pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
-            # One absurd income would otherwise overflow the variance by which the solver standardises.
-            MaxAbsScaler(inputCol="unscaled", outputCol="features"),
-            LogisticRegression(labelCol="default_flag", family="binomial", tol=1e-14),
+def _fit(training: DataFrame) -> PipelineModel:
+    """A scorecard: the ``points_<feature>`` of each feature add up, with the intercept, to the log odds."""
+    intercept, *weights = fit_logistic(training, FEATURES, "default_flag").tolist()
+    points = ", ".join(f"{weight}D * {name} AS points_{name}" for weight, name in zip(weights, FEATURES))
+    log_odds = " + ".join([f"{intercept}D", *[f"points_{name}" for name in FEATURES]])
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"SELECT *, {points} FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, 1 / (1 + exp(-({log_odds}))) AS prediction FROM __THIS__"),
         ]
     )
 
 
 def _influence(model: PipelineModel, rows: DataFrame) -> dict[str, float]:
-    """How far each feature typically moves the log odds."""
-    deviations = model.transform(rows).agg(Summarizer.std(F.col("features"))).first()[0].toArray()
-    return dict(zip(FEATURES, abs(model.stages[-1].coefficients.toArray() * deviations).tolist()))
+    """How far each feature moves the log odds between its 5th and 95th percentile, which no outlier decides."""
+    ranges = model.transform(rows).agg(*[F.percentile_approx(f"points_{name}", [0.05, 0.95]) for name in FEATURES])
+    return {name: high - low for name, (low, high) in zip(FEATURES, ranges.first())}
 
 
-CREDIT_SCORE = Classifier("credit_score", "default_flag", "p_default", _pipeline, _influence)
+CREDIT_SCORE = Classifier("credit_score", "default_flag", "p_default", _fit, _influence)

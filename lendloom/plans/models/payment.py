@@ -40,7 +40,7 @@ def examples(features: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _fit(training: DataFrame) -> PipelineModel:
     filled = ", ".join(f"coalesce(double({name}), {MISSING}D) AS filled_{name}" for name in FEATURES)
     # On a 0/1 label a regression tree makes the same splits as a Gini tree, and predicts the leaf's paid
     # share. Spark's classification tree would merge leaves with the same majority; as most loans are
@@ -54,11 +54,11 @@ def _pipeline() -> Pipeline:
             VectorAssembler(inputCols=[f"filled_{name}" for name in FEATURES], outputCol="features"),
             tree,
         ]
-    )
+    ).fit(training)
 
 
 def _influence(model: PipelineModel, _: DataFrame) -> dict[str, float]:
     return dict(zip(FEATURES, model.stages[-1].featureImportances.toArray().tolist()))
 
 
-PAYMENT_TREE = Classifier("payment_tree", "paid", "p_paid", _pipeline, _influence)
+PAYMENT_TREE = Classifier("payment_tree", "paid", "p_paid", _fit, _influence)

@@ -37,7 +37,7 @@ def _terms(feature: str) -> dict[str, str]:
     }
 
 
-def _pipeline() -> Pipeline:
+def _fit(training: DataFrame) -> PipelineModel:
     terms = {name: formula for feature in NUMERIC_FEATURES for name, formula in _terms(feature).items()}
     prepared = ", ".join(f"{formula} AS {name}" for name, formula in terms.items())
     return Pipeline(
@@ -47,7 +47,7 @@ def _pipeline() -> Pipeline:
             VectorAssembler(inputCols=[*terms, "make_slots"], outputCol="features"),
             LogisticRegression(labelCol=LABEL, family="binomial", regParam=0.001, tol=1e-5),
         ]
-    )
+    ).fit(training)
 
 
 def _influence(model: PipelineModel, rows: DataFrame) -> dict[str, float]:
@@ -60,4 +60,4 @@ def _influence(model: PipelineModel, rows: DataFrame) -> dict[str, float]:
     return model.transform(rows).agg(*spreads).first().asDict()
 
 
-TAKEUP_MODEL = Classifier("takeup_propensity", LABEL, "propensity", _pipeline, _influence)
+TAKEUP_MODEL = Classifier("takeup_propensity", LABEL, "propensity", _fit, _influence)

@@ -4,8 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +25,16 @@ TRAIN = "train"
 class Classifier:
     """A model of a 0/1 ``label``, whose predicted chance goes into the column ``chance``.
 
-    The pipeline prepares its own features, so the stored model can score raw rows later. ``influence``
+    What ``fit`` returns prepares its own features, so the stored model can score raw rows later. ``influence``
     tells how much each feature moves the prediction on given rows, in any unit.
     """
 
     name: str
     label: str
     chance: str
-    pipeline: Callable[[], Pipeline]
+    fit: Callable[[DataFrame], PipelineModel]
     influence: Callable[[PipelineModel, DataFrame], Mapping[str, float]]
 
-    def fit(self, training: DataFrame) -> PipelineModel:
-        if training.isEmpty():
-            log.warning("%s has no training rows, and predicts an even chance", self.name)
-            return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS prediction FROM __THIS__")])
-        return self.pipeline().fit(training)
-
     def score(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         predicted = model.transform(rows)
         has_odds = "probability" in predicted.columns
@@ -63,16 +56,19 @@ class Classifier:
         """Fit on the rows whose ``split`` is 'train' and return all rows scored.
 
         Stores ``<name>_model``, ``<name>_scores``, ``<name>_auc`` (per split) and ``<name>_importances``.
+        Without training rows every chance is one half, and what is stored stays as it is.
         """
         examples, split = materialise(examples), as_column(split)
         training = examples.where(split == TRAIN)
+        if training.isEmpty():
+            log.warning("%s has no training rows; nothing is stored", self.name)
+            return examples.withColumn(self.chance, F.lit(0.5))
         model = self.fit(training)
         store.save(f"{self.name}_model", model.save)
         scored = store.publish(f"{self.name}_scores", self.score(model, examples))
         by_split = scored.withColumn("split", split)
         store.publish(f"{self.name}_auc", discrimination(by_split, ["split"], self.chance, self.label))
-        if not isinstance(model.stages[-1], SQLTransformer):
-            store.publish(f"{self.name}_importances", self.importances(model, training))
+        store.publish(f"{self.name}_importances", self.importances(model, training))
         return scored
 
 
