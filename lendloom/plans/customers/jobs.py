@@ -96,11 +96,11 @@ def customer_profile_columns(
     data_dir: str,
     *,
     as_of: date = AS_OF,
-    regions: Mapping[str, Sequence[str]] | None = None,
+    regions: Mapping[str, Sequence[str]] = profiles.REGIONS,
     operators: Mapping[str, Sequence[str]] = profiles.MOBILE_OPERATORS,
 ) -> DataFrame:
     """Every customer's generation, months on book, metropolitan-region flags and mobile operator.
 
-    ``regions`` lists the provinces of each region; by default the busiest provinces stand in for them.
+    ``regions`` lists the provinces of each region, and ``operators`` the phone prefixes of each network.
     """
     return profiles.profile_columns(Warehouse(spark, data_dir).customers, as_of, regions, operators)

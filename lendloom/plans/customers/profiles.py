@@ -42,8 +42,12 @@ GENERATIONS = {
     "Generation Z": 2012,
 }
 
-# The prefixes of Indonesia's mobile networks.
+# The four prefixes that the warehouse's numbers carry, and those of Indonesia's mobile networks.
 MOBILE_OPERATORS = {
+    "Network A": ("0800",),
+    "Network B": ("0801",),
+    "Network C": ("0802",),
+    "Network D": ("0803",),
     "Telkomsel": ("0811", "0812", "0813", "0821", "0822", "0823", "0851", "0852", "0853"),
     "Indosat": ("0814", "0815", "0816", "0855", "0856", "0857", "0858"),
     "XL": ("0817", "0818", "0819", "0859", "0877", "0878"),
@@ -52,8 +56,17 @@ MOBILE_OPERATORS = {
     "Tri": ("0895", "0896", "0897", "0898", "0899"),
 }
 
-# Without a list of provinces, each region is this many of the provinces with the most customers.
-REGION_SIZES = {"metro_core": 1, "metro_region": 5}
+# The provinces of the capital, and of the metropolitan area around it.
+REGIONS = {
+    "metro_core": ("Province Mekvorvor",),
+    "metro_region": (
+        "Province Mekvorvor",
+        "Province Kankanvor",
+        "Province Ñuthivor",
+        "Province Ovamekvor",
+        "Province Ébiuvovor",
+    ),
+}
 
 
 def overview(customers: DataFrame, balances: DataFrame, transactions: DataFrame, day: date) -> DataFrame:
@@ -118,17 +131,10 @@ def segment_cuts(customers: DataFrame) -> DataFrame:
     )
 
 
-def busiest_regions(customers: DataFrame, sizes: Mapping[str, int] = REGION_SIZES) -> dict[str, list[str]]:
-    """Regions made of the provinces with the most customer records."""
-    provinces = customers.groupBy(normalised_name("province").alias("province")).count().dropna()
-    busiest = provinces.orderBy(F.desc("count"), "province").take(max(sizes.values()))
-    return {region: [row.province for row in busiest[:size]] for region, size in sizes.items()}
-
-
 def profile_columns(
     customers: DataFrame,
     as_of: date,
-    regions: Mapping[str, Sequence[str]] | None = None,
+    regions: Mapping[str, Sequence[str]] = REGIONS,
     operators: Mapping[str, Sequence[str]] = MOBILE_OPERATORS,
 ) -> DataFrame:
     """From each customer's newest record: generation, months on book, region flags and mobile operator.
@@ -136,8 +142,6 @@ def profile_columns(
     Provinces match in any letter case and padding. Phone numbers may have separators or the country code.
     """
     known = customers.where(F.col("business_date") <= as_of)
-    if regions is None:
-        regions = busiest_regions(known)
     province = normalised_name("province")
     in_region = {
         f"is_{region}": F.when(province.isNotNull(), province.isin([name.strip().upper() for name in names]))

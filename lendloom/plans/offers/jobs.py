@@ -68,11 +68,11 @@ def offer_audit_sample(
 
 
 def offer_current_upsert(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, dates_per_merge: int = 14
+    spark: SparkSession, data_dir: str, *, output: str | None = None, dates_per_merge: int = 1
 ) -> DataFrame:
     """Merge the snapshot dates not yet loaded into the table of every offer's latest state.
 
-    A daily run finds one new date. A backlog is worked off ``dates_per_merge`` dates at a time, which
-    gives the same table as loading them singly while rewriting it less often.
+    Dates are loaded one at a time, so a stop loses at most one. A larger ``dates_per_merge`` works off a
+    long backlog with fewer rewrites, and gives the same table.
     """
     return current.catch_up(TableStore(spark, output), Warehouse(spark, data_dir).offers, dates_per_merge)
