@@ -1,6 +1,6 @@
 """Calendar arithmetic. A ``moment`` is a date or a zoneless timestamp; the session's zone never matters."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,12 @@ def previous_month_end(moment: ColumnLike) -> Column:
     return F.date_sub(month_of(moment), 1)
 
 
+def month_end(day: date, months_later: int = 0) -> date:
+    """The last day of a parameter's month, or of a month so many later."""
+    year, month = divmod(day.year * 12 + day.month + months_later, 12)
+    return date(year, month + 1, 1) - timedelta(days=1)
+
+
 def years_apart(start: ColumnLike, end: ColumnLike) -> Column:
     """New Years crossed from start to end: 31 December to 1 January is one."""
     return F.year(end) - F.year(start)

@@ -34,7 +34,11 @@ CAMPAIGN_COLUMNS = [
 def with_campaign(
     offers: DataFrame, segments: DataFrame, offsets: Sequence[int] = tuple(LOOK_BACK)
 ) -> DataFrame:
-    """Add ``CAMPAIGN_COLUMNS`` to each offer. Offers on no whitelist are assigned by their product."""
+    """Add ``CAMPAIGN_COLUMNS`` to each offer. Offers on no whitelist are assigned by their product.
+
+    A missing category is filled from another month or by product; ``listed_without_category`` still tells of it.
+    """
+    segments = segments.withColumn("listed_without_category", F.col("campaign_category").isNull())
     # A customer has one segment per date at most, so one shuffle by customer serves the whole timeline.
     listings = segments.repartition("customer_id").withColumn("month", month_of("business_date"))
     precedence = F.array_position(F.lit(list(FEEDS)), F.col("campaign_segment"))
@@ -73,9 +77,13 @@ def campaign_mix(attributed: DataFrame) -> DataFrame:
 
 
 def category_mix(attributed: DataFrame) -> DataFrame:
-    """Customers per date, segment and category, with the category's share of its segment."""
+    """Customers per date, segment and category, and those of them whose own listing had no category."""
+    without_category = F.when(F.col("listed_without_category"), F.col("customer_id"))
     return (
         attributed.groupBy("business_date", "campaign_segment", "campaign_category")
-        .agg(F.count_distinct("customer_id").alias("customers"))
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count_distinct(without_category).alias("customers_without_category"),
+        )
         .withColumn("pct_of_segment", share_pct("customers", "business_date", "campaign_segment"))
     )

@@ -55,13 +55,18 @@ def discrimination(deliveries: DataFrame) -> DataFrame:
 
 
 def monthly_discrimination(scores: DataFrame) -> DataFrame:
-    """AUC, Gini and KS of the unified scores per source and month, with the change from the month before."""
+    """AUC, Gini and KS of the unified scores per source and month, with the change from the month before.
+
+    The change is null after a month without labelled scores.
+    """
     rows = _evaluable(scores, "propensity_score").withColumn("score_month", month_label("period"))
     by_month = Window.partitionBy("source").orderBy("score_month")
+    month = F.col("score_month").cast("date")
+    auc_before = F.when(F.lag(month).over(by_month) == F.add_months(month, -1), F.lag("auc").over(by_month))
     return (
         evaluation.discrimination(rows, ["source", "score_month"], "propensity_score", LABEL)
         .withColumnRenamed("positives", "takeups")
-        .withColumn("auc_change", F.col("auc") - F.lag("auc").over(by_month))
+        .withColumn("auc_change", F.col("auc") - auc_before)
     )
 
 

@@ -16,5 +16,7 @@ WITH ranked AS (
     FROM ranked
     GROUP BY source, score_month
 )
-SELECT *, auc - lag(auc) OVER (PARTITION BY source ORDER BY score_month) AS auc_change
-FROM measured
+SELECT this.*, this.auc - earlier.auc AS auc_change
+FROM measured this
+LEFT JOIN measured earlier
+    ON earlier.source = this.source AND earlier.score_month = strftime((this.score_month || '-01')::DATE - 1, '%Y-%m')

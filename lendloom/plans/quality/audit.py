@@ -1,16 +1,17 @@
 """Keys, links and snapshot dates of the raw tables."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import is_month_end
+from lendloom.functions.dates import is_month_end, month_end
 from lendloom.functions.labels import first_match
 from lendloom.functions.measures import percent, total
 from lendloom.operators.checks import row_hash
-from lendloom.operators.reshape import fill_calendar, union_all
+from lendloom.operators.reshape import fill_calendar, literal_rows, union_all
 
 
 class Link(NamedTuple):
@@ -92,13 +93,23 @@ def link_coverage(tables: dict[str, DataFrame], links: Sequence[Link] = LINKS) -
     )
 
 
-def snapshot_calendar(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per snapshot table and date, and their growth. A month-end that was never loaded has 0 rows."""
+def snapshot_calendar(tables: dict[str, DataFrame], as_of: date) -> DataFrame:
+    """Rows per snapshot table and date, and their growth.
+
+    A month-end between a table's first date and ``as_of`` that was never loaded has 0 rows. So has the last one
+    of a table without any rows.
+    """
     dates = union_all(
         tables[table].select(F.lit(table).alias("table_name"), F.col(column).alias("snapshot_date"))
         for table, column in SNAPSHOT_DATES.items()
     )
-    loaded = dates.groupBy("table_name", "snapshot_date").agg(F.count("*").alias("row_count"))
+    last_due = as_of if as_of == month_end(as_of) else month_end(as_of, -1)
+    due = literal_rows(dates.sparkSession, [{"table_name": table, "snapshot_date": last_due} for table in SNAPSHOT_DATES])
+    loaded = (
+        union_all([dates.withColumn("rows", F.lit(1)), due])
+        .groupBy("table_name", "snapshot_date")
+        .agg(F.sum("rows").alias("row_count"))
+    )
     count = F.col("row_count")
     previous = F.lag(count).over(Window.partitionBy("table_name").orderBy("snapshot_date"))
     return (

@@ -1,7 +1,10 @@
 """Jobs that check the raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lendloom.defaults import AS_OF
 from lendloom.operators.reshape import union_all
 from lendloom.plans.quality import audit
 from lendloom.sources.schemas import SCHEMAS
@@ -24,6 +27,6 @@ def warehouse_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.link_coverage(_tables(spark, data_dir))
 
 
-def warehouse_snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_snapshot_calendar(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The size of every snapshot, with month-ends that are missing and loads that shrank or jumped."""
-    return audit.snapshot_calendar(_tables(spark, data_dir))
+    return audit.snapshot_calendar(_tables(spark, data_dir), as_of)

@@ -5,8 +5,12 @@ WITH loaded (table_name, snapshot_date, loaded_rows) AS (
     UNION ALL SELECT 'loan_snapshots', business_date, count(*) FROM loan_snapshots GROUP BY 2
     UNION ALL SELECT 'account_balances', full_date, count(*) FROM account_balances GROUP BY 2
 ), days AS (
-    SELECT table_name, unnest(range(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE AS snapshot_date
-    FROM loaded
+    SELECT table_name, unnest(generate_series(
+        least(min(snapshot_date), DATE '2025-10-31'), greatest(max(snapshot_date), DATE '2025-11-10'), INTERVAL 1 DAY
+    ))::DATE AS snapshot_date
+    FROM unnest(['customer_snapshots', 'offer_snapshots', 'facility_snapshots', 'loan_snapshots', 'account_balances'])
+        AS watched (table_name)
+    LEFT JOIN loaded USING (table_name)
     GROUP BY table_name
 ), expected AS (
     SELECT table_name, snapshot_date, coalesce(loaded_rows, 0) AS row_count

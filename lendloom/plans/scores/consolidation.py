@@ -53,13 +53,10 @@ def delivered_bin() -> Column:
     return F.when(value.between(BINS[0], BINS[-1]) & (value % 1 == 0), value.try_cast("int"))
 
 
-def _unpack(deliveries: DataFrame, feeds: Sequence[ScoreFeed]) -> DataFrame:
-    """The rows of the configured feeds and splits, with their ``tags`` and the pieces of their key."""
+def _unpack(deliveries: DataFrame) -> DataFrame:
+    """Add the pieces of each row's key."""
     return (
-        deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
-        .withColumn("tags", evaluated_once(F.coalesce(*[feed.tags() for feed in feeds])))
-        .where(F.col("tags").isNotNull())
-        .withColumn("pieces", evaluated_once(F.split("primary_key", r"\|", 4)))
+        deliveries.withColumn("pieces", evaluated_once(F.split("primary_key", r"\|", 4)))
         .withColumn("period", evaluated_once(parse_date(F.get("pieces", 2))))
         .withColumns({"customer_id": F.get("pieces", 0), "appid": F.get("pieces", 1)})
     )
@@ -67,8 +64,10 @@ def _unpack(deliveries: DataFrame, feeds: Sequence[ScoreFeed]) -> DataFrame:
 
 def unified_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) -> DataFrame:
     """One typed row per delivered row with a usable key. Repeats stay, so that validation can see them."""
+    configured = deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
+    tagged = configured.withColumn("tags", evaluated_once(F.coalesce(*[feed.tags() for feed in feeds])))
     return (
-        _unpack(deliveries, feeds)
+        _unpack(tagged.where(F.col("tags").isNotNull()))
         .where((F.col("customer_id") != "") & F.col("period").isNotNull())
         .select(
             "customer_id",
@@ -82,13 +81,13 @@ def unified_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) ->
     )
 
 
-def rejected_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) -> DataFrame:
-    """The delivered rows whose key is unusable, with the ``reason``."""
+def rejected_scores(deliveries: DataFrame) -> DataFrame:
+    """The delivered rows of any feed and split whose key is unusable, with the ``reason``."""
     reasons = {
         "no key": F.col("primary_key").isNull(),
         "too few pieces": F.size("pieces") < 3,
         "no customer": F.col("customer_id") == "",
         "unreadable period": F.col("period").isNull(),
     }
-    checked = _unpack(deliveries, feeds).select(*deliveries.columns, first_match(reasons).alias("reason"))
+    checked = _unpack(deliveries).select(*deliveries.columns, first_match(reasons).alias("reason"))
     return checked.where(F.col("reason").isNotNull())

@@ -46,7 +46,7 @@ def propensity_score_consolidation(
                 raise DataQualityError(message)
             log.warning(message)
 
-    store.publish("propensity_rejects", rejected_scores(deliveries, feeds))
+    store.publish("propensity_rejects", rejected_scores(deliveries))
     return store.publish(SCORES, unified_scores(deliveries, feeds), check=validate, notes=notes)
 
 
