@@ -64,6 +64,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def epoch_seconds(moment: ColumnLike) -> Column:
+    """The seconds since 1970 of a zoneless timestamp, exact to the microsecond."""
+    return (as_column(moment) - midnight(date(1970, 1, 1))).cast("decimal(18,6)")
+
+
 def clock_time(moment: ColumnLike) -> Column:
     """The time of day as HH:mm:ss, exactly as stored."""
     return F.split_part(as_column(moment).cast("string"), F.lit(" "), F.lit(2)).substr(1, 8)

@@ -35,8 +35,8 @@ def percent(part: ColumnLike, whole: ColumnLike) -> Column:
     return ratio(as_column(part) * 100, whole)
 
 
-def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
-    """The exact quotient of counts or amounts, rounded half up to two decimals.
+def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, decimals: int = 2) -> Column:
+    """The exact quotient of counts or amounts, rounded half up to two decimals or fewer.
 
     A decimal quotient is already rounded, which could lift 0.1249999 to 0.13. So it is first cut off
     after its third decimal, by dividing without a remainder.
@@ -44,7 +44,7 @@ def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     scaled = as_column(numerator).cast(MONEY) * 1000
     divisor = as_column(denominator).cast(MONEY)
     thousandths = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return F.round(thousandths / 1000, 2).cast(MONEY)
+    return F.round(thousandths / 1000, decimals).cast(MONEY)
 
 
 def rounded_percent(part: ColumnLike, whole: ColumnLike) -> Column:

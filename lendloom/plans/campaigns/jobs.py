@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendloom.defaults import AS_OF
 from lendloom.operators.checks import require_same_count
 from lendloom.operators.lineage import materialise
-from lendloom.plans.campaigns import attribution, whitelists
+from lendloom.plans.campaigns import attribution, targeting, whitelists
 from lendloom.plans.marts import CAMPAIGNS, Marts
+from lendloom.plans.offers.snapshot import base_snapshot
 from lendloom.plans.runs import request_notes
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -31,6 +32,14 @@ def whitelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitelists.repeated_listings(Warehouse(spark, data_dir).whitelists)
 
 
+def underwriting_waterfall(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The customers that each underwriting check stops, and those of them who hold an offer all the same."""
+    tables = Marts(spark, data_dir, marts)
+    return whitelists.waterfall(tables.warehouse.whitelists, tables.offers(as_of))
+
+
 def offer_campaign_attribution(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -67,3 +76,22 @@ def campaign_category_mix(
 ) -> DataFrame:
     """Customers per campaign category, which reveals credit tests delivered without one."""
     return attribution.category_mix(Marts(spark, data_dir, marts).attributed_offers(as_of))
+
+
+def campaign_target_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    lowest_bin: int = targeting.LOWEST_BIN,
+    min_balance: int = targeting.MIN_BALANCE,
+) -> DataFrame:
+    """Each month's ranked outreach list, with the reason for every offered customer who is held back.
+
+    Scores come from the validated table of ``propensity_score_consolidation`` if ``output`` holds one.
+    """
+    tables = Marts(spark, data_dir, output)
+    offers, customers = base_snapshot(tables.warehouse.offers, as_of), tables.warehouse.customers
+    targets = targeting.target_list(offers, tables.scores(), customers, lowest_bin, min_balance)
+    return TableStore(spark, output).publish("campaign_target_list", targets)

@@ -2,18 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.defaults import REPORTING_START
-from lendloom.functions.dates import month_label
-from lendloom.functions.measures import any_row
+from lendloom.functions.dates import month_label, month_of
+from lendloom.functions.measures import any_row, percent
 from lendloom.functions.ordering import nulls_last
+from lendloom.functions.text import extract
 
 # The feeds in order of precedence: regular, credit test, weekly.
 REGULAR, CREDIT_TEST, WEEKLY = FEEDS = ("BAU", "CT", "Weekly")
 
-PASSED_STEP = "99. Passed Underwriting Waterfall"
+PASSED_NUMBER = 99
+PASSED_STEP = f"{PASSED_NUMBER}. Passed Underwriting Waterfall"
 
 
 def _passed() -> Column:
@@ -90,3 +92,29 @@ def repeated_listings(whitelists: DataFrame, since: date = REPORTING_START) -> D
         .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.size("segments") > 1)
     )
+
+
+def waterfall(whitelists: DataFrame, offers: DataFrame, since: date = REPORTING_START) -> DataFrame:
+    """Per run and check: customers who entered it, whom it stopped first, and who hold an offer that month."""
+    step, run = F.col("step"), ["business_date", "feed"]
+    offered = offers.select("customer_id", month_of("business_date").alias("month")).distinct()
+    # A run has at most a hundred steps.
+    entering = F.sum("customers").over(Window.partitionBy(*run).orderBy(step.desc()))
+    return (
+        _listings(whitelists, since)
+        .groupBy(*run, "customer_id")
+        .agg(F.min(extract("waterfall_failure_step", r"\A([0-9]{2})\.").cast("int")).alias("step"))
+        .where(step.isNotNull())
+        .withColumn("month", month_of("business_date"))
+        .join(offered.withColumn("offered", F.lit(True)), ["customer_id", "month"], "left")
+        .groupBy(*run, step)
+        .agg(F.count("*").alias("customers"), F.count("offered").alias("customers_with_offer"))
+        .select(
+            *run,
+            step,
+            "customers",
+            entering.alias("entering"),
+            F.when(step != PASSED_NUMBER, percent("customers", entering)).alias("rejection_pct"),
+            "customers_with_offer",
+        )
+    )

@@ -129,6 +129,13 @@ def collection_recovery_by_intensity(
     return outcomes.recovery_by_intensity(Study(spark, data_dir, period, marts).call_features())
 
 
+def collection_recovery_by_cohort(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Per cohort, the customers who went late in their first month, the loans that recovered and their size."""
+    return outcomes.recovery_by_cohort(Study(spark, data_dir, period, marts).bad_loans)
+
+
 def collection_feature_correlation(
     spark: SparkSession, data_dir: str, *, marts: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:

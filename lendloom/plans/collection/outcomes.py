@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.labels import band, first_match
-from lendloom.functions.measures import mean, percent
+from lendloom.functions.measures import mean, percent, rounded_percent, rounded_ratio
 from lendloom.operators.reshape import stack, with_cuts
 
 OUTCOMES = ["Paid", "Delinquent", "Unknown"]
@@ -101,3 +101,21 @@ def recovery_by_intensity(features: DataFrame) -> DataFrame:
             ],
         )
     )
+
+
+def recovery_by_cohort(bad_loans: DataFrame) -> DataFrame:
+    """Per cohort of late-paying loans: their customers, how many loans recovered, and the mean size of each kind."""
+    paid, delinquent = F.col("payment_outcome") == "Paid", F.col("payment_outcome") == "Delinquent"
+
+    def mean_size(in_group: Column) -> Column:
+        size = F.when(in_group, F.col("plafond"))
+        return rounded_ratio(F.sum(size), F.count(size), decimals=0).cast("double")
+
+    return bad_loans.groupBy("cohort_month").agg(
+        F.count_distinct("customer_id").alias("bad_customers"),
+        F.count_if(paid).alias("recovered"),
+        F.count_if(delinquent).alias("still_delinquent"),
+        rounded_percent(F.count_if(paid), F.count_distinct("customer_id")).alias("recovery_rate_pct"),
+        mean_size(paid).alias("avg_plafond_recovered"),
+        mean_size(delinquent).alias("avg_plafond_delinquent"),
+    )

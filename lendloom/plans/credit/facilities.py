@@ -45,13 +45,23 @@ def _is_written_off() -> Column:
     return holds(F.col("business_date") >= F.col("wo_date_ever"))
 
 
+def direct_facilities(facilities: DataFrame, as_of: date) -> DataFrame:
+    return facilities.where((F.col("facility_type") == DIRECT_FACILITY) & is_report_date("business_date", as_of))
+
+
+def is_write_off(as_of: date) -> Column:
+    """Whether a loan's row is the one that books its write-off: the report date of the month it closed."""
+    in_closing_month = is_report_date("business_date", as_of) & same_month("closed_date", "business_date")
+    return (F.col("close_reason") == "WO") & in_closing_month
+
+
 def credit_status(facilities: DataFrame, as_of: date) -> DataFrame:
     """Per facility and report date: its age, tenor, utilisation, arrears buckets, grade and impairment."""
     first_limit, limit = F.col("initial_plafond"), F.col("plafond")
     latest_limit = F.when(first_limit > limit, first_limit).otherwise(limit)
     owed = -F.col("outstanding")
     return (
-        facilities.where((F.col("facility_type") == DIRECT_FACILITY) & is_report_date("business_date", as_of))
+        direct_facilities(facilities, as_of)
         .select(
             *FACILITY_DATE,
             "cif",
@@ -74,15 +84,10 @@ def credit_status(facilities: DataFrame, as_of: date) -> DataFrame:
 def _loans_per_date(loans: DataFrame, as_of: date) -> DataFrame:
     """The loans of each facility on every snapshot date. A write-off counts once, in the month it closed."""
     active, days_late = F.col("status") == "ACTIVE", F.col("days_past_due")
-    written_off = (
-        (F.col("close_reason") == "WO")
-        & is_report_date("business_date", as_of)
-        & same_month("closed_date", "business_date")
-    )
     owed = -F.col("outstanding_balance")
     return (
         loans.where((F.col("business_date") <= as_of) & F.col("facility_reference").isNotNull())
-        .withColumn("written_off", written_off)
+        .withColumn("written_off", is_write_off(as_of))
         .groupBy("facility_reference", "business_date")
         .agg(
             F.count("*").alias("total_loans"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF
 from lendloom.operators.checks import require_unique
-from lendloom.plans.credit import facilities, flows, portfolio
+from lendloom.plans.credit import facilities, flows, portfolio, vintages
 from lendloom.plans.credit.facilities import ARREARS_COLUMNS, FACILITY_DATE, WRITE_OFF_COLUMNS
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -30,6 +30,31 @@ def cost_of_credit_panel(
     )
 
 
+def cost_of_credit_detail(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The panel's companion: product, reported grade, impairment parts, write-offs and ever-overdue balances."""
+    warehouse = Warehouse(spark, data_dir)
+    return TableStore(spark, output).publish(
+        "cost_of_credit_detail",
+        vintages.facility_detail(warehouse.facilities, warehouse.loans, as_of),
+        check=lambda table: require_unique(table, FACILITY_DATE),
+    )
+
+
+def loan_vintage_mart(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Each loan month by month: arrears thresholds ever crossed, the balance then, and new or repeat borrowing."""
+    warehouse = Warehouse(spark, data_dir)
+    return TableStore(spark, output).publish(
+        "loan_vintages",
+        vintages.loan_vintages(warehouse.loans, warehouse.facilities, as_of),
+        partition_by=["business_date"],
+        check=lambda table: require_unique(table, vintages.LOAN_DATE),
+    )
+
+
 def facility_credit_status(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each direct-lending facility's age, utilisation, arrears grades and impairment per month-end."""
     return facilities.credit_status(Warehouse(spark, data_dir).facilities, as_of)

@@ -1,12 +1,15 @@
 """Jobs on deposits, transactions and exchange rates."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF, REVIEW_DATE
-from lendloom.plans.deposits import exchange, products, transactions
+from lendloom.functions.dates import month_end
+from lendloom.operators.reshape import union_all
+from lendloom.plans.deposits import exchange, features, products, transactions
 from lendloom.plans.refresh import refresh_recent_days
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -63,3 +66,20 @@ def daily_transaction_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily count, amount and customers of app customers' transactions, with a running total."""
     warehouse = Warehouse(spark, data_dir)
     return transactions.daily_series(warehouse.transactions, warehouse.customers)
+
+
+def transaction_feature_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = features.FEATURE_MONTHS
+) -> DataFrame:
+    """Model features from each customer's transactions per category, over the last 1, 3, 6 and 12 months.
+
+    Each of the ``months`` is stored as ``transaction_features_yyyyMM``, so a rerun replaces its own months and
+    leaves the others alone.
+    """
+    month_ends = sorted(set(map(month_end, months)))
+    rows = features.transaction_features(Warehouse(spark, data_dir).transactions, month_ends)
+    rows = TableStore(spark).publish("all_months", rows, partition_by=["feature_date"])
+    store = TableStore(spark, output)
+    return union_all(
+        store.publish(f"transaction_features_{day:%Y%m}", rows.where(rows.feature_date == day)) for day in month_ends
+    )

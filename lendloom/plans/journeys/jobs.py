@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import REVIEW_DATE
 from lendloom.plans.eligibility.panel import PANEL_KEY
-from lendloom.plans.journeys import applications, marketing, stages
+from lendloom.plans.journeys import applications, marketing, sessions, stages
 from lendloom.plans.marts import Marts
 from lendloom.plans.runs import Run
 from lendloom.sources.store import TableStore
@@ -46,6 +46,17 @@ def journey_stage_summary(spark: SparkSession, data_dir: str, *, marts: str | No
     return stages.stage_summary(tables.panel(), tables.warehouse.app_events)
 
 
+def journey_dropoff_funnel(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
+    """Where offered customers leave the journey, by month, for new and carried-over offers, taken up or not."""
+    tables = Marts(spark, data_dir, marts)
+    return stages.dropoff_funnel(tables.panel(), tables.warehouse.app_events)
+
+
+def loan_journey_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app session in the journey: the time spent per stage, and how long the customer had stayed away."""
+    return sessions.journey_sessions(Warehouse(spark, data_dir).app_events)
+
+
 def channel_touch_counters(
     spark: SparkSession, data_dir: str, *, marts: str | None = None, output: str | None = None
 ) -> DataFrame:

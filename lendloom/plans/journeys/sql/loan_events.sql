@@ -1,4 +1,4 @@
-SELECT customer_id, event_time, event_name,
+SELECT customer_id, session_id, event_time, event_name,
     CASE
         WHEN contains(event_name, '_DL_entry_') THEN 'entry'
         WHEN regexp_matches(event_name, '_DL_(inquiry|hub)_') THEN 'loan_hub'

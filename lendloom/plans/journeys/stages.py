@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, midnight
 from lendloom.functions.labels import first_match
-from lendloom.functions.measures import percent, total
+from lendloom.functions.measures import any_row, percent, total
 from lendloom.functions.text import contains_any
 from lendloom.operators.joins import prefilter
 from lendloom.operators.lineage import materialise
+from lendloom.operators.reshape import stack
 from lendloom.plans.eligibility.panel import PANEL_KEY
 
 LOAN_MARK = "DL"
@@ -39,6 +40,11 @@ def loan_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("customer_id").isNotNull() & name.contains(LOAN_MARK)).withColumn("stage", stage)
 
 
+def stage_number() -> Column:
+    """The place of the ``stage`` in the journey, from 1."""
+    return first_match({number: _in_stage(stage) for number, stage in enumerate(STAGES, 1)})
+
+
 def last_open_day() -> Column:
     """An offer of the panel is open from its ``created_date`` until it is taken up or expires."""
     return F.coalesce("start_date", "expires_date")
@@ -99,3 +105,30 @@ def stage_summary(panel: DataFrame, events: DataFrame) -> DataFrame:
         )
         .withColumns({f"diff_agree_{name}": F.datediff(agreed_on, day_of(at)) for name, at in starts.items()})
     )
+
+
+def dropoff_funnel(panel: DataFrame, events: DataFrame) -> DataFrame:
+    """Per month, kind of offer and stage: the offers that visited it, got at least as far, and got no further."""
+    cohort, furthest = ["business_date", "is_carry_over_offer", "flag_takeup"], F.col("furthest")
+    counts = {
+        stage: F.struct(
+            F.count_if(f"visited_{stage}").alias("visited"),
+            F.count_if(furthest >= number).alias("reached"),
+            F.count_if(furthest == number).alias("stopped"),
+        )
+        for number, stage in enumerate(STAGES, 1)
+    }
+    by_stage = stack({"stage_number": at, "stage": stage, "counts": F.col(stage)} for at, stage in enumerate(STAGES, 1))
+    return (
+        _with_visits(panel, events)
+        .groupBy(*cohort, "customer_id")
+        .agg(
+            F.max(stage_number()).alias("furthest"),
+            *[any_row(_in_stage(stage)).alias(f"visited_{stage}") for stage in STAGES],
+        )
+        .groupBy(*cohort)
+        .agg(F.count("*").alias("offers"), *[count.alias(stage) for stage, count in counts.items()])
+        .select(*cohort, "offers", by_stage)
+        .select(*cohort, "stage_number", "stage", "offers", "counts.*")
+        .withColumn("drop_off_pct", F.when(F.col("stage_number") < len(STAGES), percent("stopped", "reached")))
+    )

@@ -1,11 +1,11 @@
 """Giving each offer the score of its customer, source and month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import month_of
 from lendloom.functions.labels import band
-from lendloom.functions.measures import percent
+from lendloom.functions.measures import percent, rounded_percent
 from lendloom.operators.joins import lookup
 from lendloom.operators.ranking import first_per_key
 
@@ -50,3 +50,15 @@ def coverage(offers: DataFrame, scores: DataFrame) -> DataFrame:
         )
         .withColumn("coverage_pct", percent("customers_with_score", "customers"))
     )
+
+
+def bins_by_product(offers: DataFrame, scores: DataFrame) -> DataFrame:
+    """The distinct customers of each product in each bin. A customer counts in every bin that they have had."""
+    of_product = F.sum("customers").over(Window.partitionBy("product_code"))
+    return (
+        with_propensity(offers, scores)
+        .where(F.col("propensity_score_bin").isNotNull())
+        .groupBy("product_code", "propensity_score_bin")
+        .agg(F.count_distinct("customer_id").alias("customers"))
+        .withColumn("pct_within_product", rounded_percent("customers", of_product))
+    )

@@ -18,6 +18,9 @@ from lendloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The completed months in which both models were in use.
+SCORED_PERIOD = (date(2025, 3, 1), date(2025, 10, 31))
+
 
 def propensity_score_consolidation(
     spark: SparkSession,
@@ -115,6 +118,20 @@ def score_coverage(spark: SparkSession, data_dir: str, *, marts: str | None = No
     return attachment.coverage(tables.offers(as_of), tables.scores())
 
 
+def score_bins_by_product(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    as_of: date = AS_OF,
+    period: tuple[date, date] = SCORED_PERIOD,
+) -> DataFrame:
+    """How the customers offered each loan product are spread over the propensity bins."""
+    tables = Marts(spark, data_dir, marts)
+    offers = tables.aged_offers(as_of).where(F.col("business_date").between(*period))
+    return attachment.bins_by_product(offers, tables.scores())
+
+
 def score_risk_crosstab(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Propensity bins against the risk score known before the offer month, or else within it."""
     tables = Marts(spark, data_dir, marts)

@@ -9,9 +9,10 @@ from lendloom.defaults import AS_OF
 from lendloom.functions.measures import share_pct
 from lendloom.operators.checks import require_same_count
 from lendloom.plans.marts import SCORES, Marts
+from lendloom.plans.offers.rules import is_enabled
 from lendloom.plans.runs import Run, answers, built_in_sequence
 from lendloom.plans.scores.attachment import with_propensity
-from lendloom.plans.takeup import cube, measures, stages
+from lendloom.plans.takeup import cube, definitions, measures, stages
 from lendloom.plans.takeup.cube import CUBE_DIMENSIONS, SUMMARY_DIMENSIONS, takeup_by, with_sort_labels
 from lendloom.plans.takeup.disbursements import disbursements, with_disbursement
 from lendloom.sources.store import TableStore
@@ -135,3 +136,12 @@ def takeup_by_propensity(
     outcomes = _scored_outcomes(Marts(spark, data_dir, marts), as_of)
     report = takeup_by(outcomes, ["campaign_segment", "propensity_tier", "propensity_score_bin"])
     return report.withColumn("pct_of_segment", share_pct("total_customers", "campaign_segment"))
+
+
+def offer_month_definition_effect(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """How customers and the take-up rate change when offers are dated by snapshot, agreement or effective date."""
+    tables = Marts(spark, data_dir, marts)
+    outcomes = with_disbursement(tables.offers(as_of), disbursements(tables.warehouse.loans))
+    return definitions.takeup_by_definition(outcomes, tables.warehouse.offers.where(is_enabled()))

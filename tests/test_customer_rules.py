@@ -56,19 +56,21 @@ def test_both_forms_of_the_registry_hold_the_same_records(spark, raw):
 def test_profile_columns(spark, raw):
     records = [
         record("a", "2025-01-31", province="Hills"),
-        record("a", date_of_birth="1996-12-31", customer_start_date="2025-01-31", province="Coast"),
-        record("b", date_of_birth="1997-01-01", province="coast ", phone_number="+62 812-0000-0000"),
+        record("a", date_of_birth="1996-12-31", customer_start_date="2025-01-31", province="Province Mekvorvor"),
+        record("b", date_of_birth="1997-01-01", province="province mekvorvor ", phone_number="+62 812-0000-0000"),
         record("b", "2025-12-31", province="Hills"),
         record("c", province="Isles", phone_number="08000000000"),
         record("d", phone_number="0812"),
+        *[record(name, province="Isles", phone_number="08090000000") for name in "efg"],
     ]
     deliver(raw, customer_snapshots=records)
     found = customers.customer_profile_columns(spark, raw)
     assert values(found, "customer_id", "age_generation", "months_on_book", "is_metro_core", "mobile_operator") == [
         ("a", "Millennial", 10, True, "Unknown"),
         ("b", "Generation Z", None, True, "Telkomsel"),
-        ("c", "Unknown", None, False, "Other"),
+        ("c", "Unknown", None, False, "Network A"),
         ("d", "Unknown", None, None, "Unknown"),
+        *[(name, "Unknown", None, False, "Other") for name in "efg"],
     ]
     found = customers.customer_profile_columns(spark, raw, regions={"island": ["isles"]}, operators={"Own": ["0800"]})
     assert values(found.where("is_island"), "customer_id", "mobile_operator") == [("c", "Own")]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,16 @@ def log_loss(labels, chances) -> float:
     return -np.mean(np.log(np.where(labels == 1, chances, 1 - chances)))
 
 
+def lowest_log_loss(rows: pd.DataFrame, features: list[str]) -> float:
+    inputs = ((rows[features] - rows[features].mean()) / rows[features].std()).assign(one=1).to_numpy()
+    weights = np.zeros(len(features) + 1)
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None])
+        weights += np.linalg.solve(curvature, inputs.T @ (rows.default_flag.to_numpy() - chances))
+    return log_loss(rows.default_flag, chances)
+
+
 def assert_importances_descend(store, model: str, features: int) -> None:
     shares = [share for _, share in values(store.read(f"{model}_importances"), "place", "importance")]
     assert len(shares) == features
@@ -54,13 +65,7 @@ def test_payment_tree(spark, large_dir, output, store):
 def test_credit_score_reaches_the_best_logistic_fit(spark, large_dir, output, store):
     scored = jobs.credit_default_logistic(spark, large_dir, output=output)
     training = scored.where("NOT is_test").toPandas()
-    inputs = ((training[FEATURES] - training[FEATURES].mean()) / training[FEATURES].std()).assign(one=1).to_numpy()
-    weights = np.zeros(4)
-    for _ in range(25):
-        chances = 1 / (1 + np.exp(-inputs @ weights))
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None])
-        weights += np.linalg.solve(curvature, inputs.T @ (training.default_flag.to_numpy() - chances))
-    best = log_loss(training.default_flag, chances)
+    best = lowest_log_loss(training, FEATURES)
     assert log_loss(training.default_flag, training.p_default) == pytest.approx(best, abs=1e-6)
     assert_same_rows(CREDIT_SCORE.score(CREDIT_SCORE.load(store), scored.drop("p_default")).collect(), scored.collect())
 
@@ -72,6 +77,37 @@ def test_credit_score_survives_an_absurd_income(spark):
     assert scored.p_default.between(0, 1).all() and auc(scored.default_flag, scored.p_default) > 0.6
 
 
+@pytest.mark.parametrize(
+    ("outliers", "barred"),
+    [
+        ([("debt_ratio", 1e12, 1)], None),
+        ([("monthly_income", 1e300, 0)], None),
+        ([("debt_ratio", 1e12, 0)], "debt_ratio"),
+        ([("debt_ratio", 1e30, 1), ("monthly_income", 1e18, 1)], "monthly_income"),
+    ],
+)
+def test_credit_score_reaches_the_best_fit_despite_outliers(spark, outliers, barred):
+    # An outlier that agrees with its feature's trend costs nothing. One against it bars the use of that feature.
+    draw = np.random.default_rng(1)
+    usual = pd.DataFrame(draw.uniform([20, 1e6, 0], [60, 2e7, 1], (300, 3)), columns=FEATURES)
+    log_odds = 4 * usual.debt_ratio - usual.monthly_income / 5e6 - 1
+    usual["default_flag"] = (draw.logistic(size=300) < log_odds).astype(int)
+    extreme = [usual[:1].assign(**{feature: value}, default_flag=label) for feature, value, label in outliers]
+    borrowers = spark.createDataFrame(pa.Table.from_pandas(pd.concat([usual, *extreme], ignore_index=True)))
+
+    scored = CREDIT_SCORE.score(CREDIT_SCORE.fit(borrowers.coalesce(1)), borrowers).toPandas()
+    best = lowest_log_loss(usual, [name for name in FEATURES if name != barred]) * len(usual) / len(scored)
+    assert log_loss(scored.default_flag, scored.p_default) == pytest.approx(best, abs=1e-4)
+
+
+def test_an_empty_training_set_leaves_the_stored_model_alone(spark, awkward_dir, raw, output, store):
+    jobs.credit_default_logistic(spark, awkward_dir, output=output)
+    tables = [f"credit_score_{part}" for part in ("model", "scores", "auc", "importances")]
+    before = list(map(store.current, tables))
+    assert jobs.credit_default_logistic(spark, deliver(raw), output=output).isEmpty()
+    assert all(before) and list(map(store.current, tables)) == before
+
+
 def test_credit_score_examples_match_their_statement(spark, awkward_dir):
     scored = jobs.credit_default_logistic(spark, awkward_dir)
     assert all(0 <= chance <= 1 for chance in values(scored, "p_default"))

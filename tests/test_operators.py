@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendloom.operators import checks, components, evaluation, timelines
 from lendloom.operators.cumulative import with_running_totals
-from lendloom.operators.joins import broadcast_if_small, lookup
+from lendloom.operators.joins import broadcast_if_small, lookup, prefilter
 from lendloom.operators.lineage import materialise
 from lendloom.operators.ranking import best_per_key, top_per_key
 from lendloom.operators.reshape import count_repeats, fill_calendar, sort_and_expand
@@ -231,3 +231,10 @@ def test_checks_raise_on_bad_tables(spark):
         checks.require_same_count(rows, rows.distinct(), "The join")
     with pytest.raises(SparkRuntimeException, match="Key missing"):
         checks.require_each(rows, F.col("key") > 0, "Key missing").collect()
+
+
+@pytest.mark.parametrize(("words", "most_strays"), [(125, 0.04), (1, 1)])
+def test_a_prefilter_keeps_every_wanted_row_however_full_it_is(spark, words, most_strays):
+    kept = values(prefilter(spark.range(21_000), "id", spark.range(1000), words), "id")
+    assert kept[:1000] == list(range(1000))
+    assert len(kept) - 1000 <= most_strays * 20_000

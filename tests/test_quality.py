@@ -23,7 +23,15 @@ def test_key_audit_tells_repeats_from_contradictions(spark, raw):
     ]
 
 
-def test_calendar_shows_a_month_end_that_was_never_loaded(spark, raw):
+def test_calendar_shows_month_ends_that_were_skipped_and_those_since_a_feed_stopped(spark, raw):
     deliver(raw, loan_snapshots=[{"business_date": day} for day in ("2025-01-31", "2025-03-15")])
-    found = values(jobs.warehouse_snapshot_calendar(spark, raw), "snapshot_date", "row_count", "growth_pct")
-    assert found == [(date(2025, 1, 31), 1, None), (date(2025, 2, 28), 0, -100), (date(2025, 3, 15), 1, None)]
+    calendar = jobs.warehouse_snapshot_calendar(spark, raw, as_of=date(2025, 5, 30))
+    assert values(calendar.where("table_name = 'loan_snapshots'").drop("table_name")) == [
+        (date(2025, 1, 31), 1, None),
+        (date(2025, 2, 28), 0, -100),
+        (date(2025, 3, 15), 1, None),
+        (date(2025, 3, 31), 0, -100),
+        (date(2025, 4, 30), 0, None),
+    ]
+    never_loaded = calendar.where("table_name = 'offer_snapshots'")
+    assert values(never_loaded, "snapshot_date", "row_count") == [(date(2025, 4, 30), 0)]

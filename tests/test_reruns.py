@@ -1,18 +1,21 @@
 """Jobs that store tables: rerunning, resuming after a stop, and refreshing with late rows."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+from lendloom.defaults import AS_OF
 from lendloom.operators.checks import DataQualityError
 from lendloom.plans.contacts import monitor
 from lendloom.plans.contacts.jobs import contact_daily_monitor
-from lendloom.plans.deposits.jobs import fx_rates_daily
+from lendloom.plans.deposits.jobs import fx_rates_daily, transaction_feature_table
 from lendloom.plans.journeys import marketing
 from lendloom.plans.journeys.jobs import journey_channel_mart
 from lendloom.plans.offers import current
-from lendloom.plans.offers.jobs import offer_current_upsert
+from lendloom.plans.offers.jobs import offer_base_snapshot, offer_current_upsert
 from lendloom.plans.runs import Run
 from lendloom.plans.takeup import cube, stages
 from lendloom.plans.takeup.jobs import takeup_dashboard_refresh, takeup_stage_reconciliation
@@ -25,6 +28,10 @@ def stop(*_, **__):
     raise InterruptedError
 
 
+def physical_plan(rows) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def writes(store, table: str) -> int:
     return len(list(store.history(table)))
 
@@ -51,6 +58,20 @@ def test_a_run_resumes_only_while_unfinished_and_with_equal_parameters(spark, st
     assert stopped_then(day=1, resume=False) == ["first", "second"]
 
 
+@pytest.mark.parametrize("finished_after_restart", [0, 1])
+def test_a_forced_restart_is_never_resumed_with_stages_from_before_it(spark, store, finished_after_restart):
+    def attempt(value: int, finished: int = 3, resume: bool = True) -> list[int]:
+        with Run(store, "job", resume=resume) as run:
+            builds = [lambda: spark.range(value, value + 1)] * finished + [stop]
+            return [run.stage(name, build).first().id for name, build in zip(("first", "second", "third"), builds)]
+
+    with pytest.raises(InterruptedError):
+        attempt(1, finished=2)
+    with pytest.raises(InterruptedError):
+        attempt(2, finished=finished_after_restart, resume=False)
+    assert attempt(2) == [2, 2, 2]
+
+
 def test_dashboard_refresh_resumes_and_reruns(spark, awkward_dir, output, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cube, "offer_outcomes", stop)
@@ -80,11 +101,22 @@ def test_dashboard_refresh_stops_when_a_stage_multiplies_offers(spark, awkward_d
 def test_reconciliation_counts_the_stages_as_they_are_stored(spark, raw, output, store):
     offers = frame(spark, "business_date date, customer_id string", [("2025-01-31", "01"), ("2025-01-31", "02")])
     kept = offers.where("customer_id = '01'")
-    for table, rows in zip(stages.TABLES, [offers, kept, kept.union(kept).union(kept)]):
-        store.publish(table, rows)
-    found = takeup_stage_reconciliation(spark, deliver(raw), output=output)
+    with Run(store, "refresh", data_dir=deliver(raw), as_of=AS_OF) as run:
+        for table, rows in zip(stages.TABLES, [offers, kept, kept.union(kept).union(kept)]):
+            run.stage(table, lambda rows=rows: rows)
+    found = takeup_stage_reconciliation(spark, raw, output=output)
     assert values(found) == [(date(2025, 1, 31), 2, 1, 3, 2, 1, 1, 1, False)]
 
+    offer_base_snapshot(spark, raw, output=output)
+    assert takeup_stage_reconciliation(spark, raw, output=output).isEmpty()
+
+
+def test_reconciliation_rebuilds_stages_of_another_date(spark, awkward_dir, output):
+    earlier = takeup_stage_reconciliation(spark, awkward_dir, output=output, as_of=FEBRUARY)
+    assert max(values(earlier, "business_date")) == FEBRUARY
+    later = takeup_stage_reconciliation(spark, awkward_dir, output=output)
+    assert_matches_statement(later.columns, later.collect(), "takeup_stage_reconciliation", connect(awkward_dir))
+
 
 def test_journey_mart_reuses_the_half_already_saved(spark, awkward_dir, output, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -122,7 +154,7 @@ def test_offer_state_loads_only_new_dates(spark, raw, output, store):
     offer_current_upsert(spark, deliver(raw, offer_snapshots=OFFER_HISTORY[2:3]), output=output)
     deliver(raw, offer_snapshots=OFFER_HISTORY[:2] + OFFER_HISTORY[3:])
     for _ in range(2):
-        assert offer_state(offer_current_upsert(spark, raw, output=output, dates_per_merge=1)) == OFFER_STATE
+        assert offer_state(offer_current_upsert(spark, raw, output=output)) == OFFER_STATE
         assert writes(store, current.TABLE) == 3
 
 
@@ -134,15 +166,50 @@ def test_monitor_puts_late_calls_in_their_own_day_and_redoes_no_other(spark, raw
     contact_daily_monitor(spark, deliver(raw, collection_calls=calls), output=output)
 
     aggregated, aggregate = [], monitor.daily_activity
-    monkeypatch.setattr(monitor, "daily_activity", lambda log: aggregated.append(log.count()) or aggregate(log))
+    monkeypatch.setattr(monitor, "daily_activity", lambda log: aggregated.append(log) or aggregate(log))
     deliver(raw, collection_calls=[call("2025-01-31", "2025-06-01")] * 2 + [call(None, "2025-06-01")])
     for _ in range(2):
         table = contact_daily_monitor(spark, raw, output=output)
         assert values(table, "activity_date", "activities") == [(None, 2), (JANUARY, 3), (FEBRUARY, 1)]
-    assert aggregated == [5, 0]
+    # The two undated calls are kept beside the monitor, and come from there.
+    assert [values(log, "activity_date") for log in aggregated] == [[None, None, *[JANUARY] * 3], [None, None]]
+    after_delivery, after_nothing = map(physical_plan, aggregated)
+    assert "EqualTo(call_date,2025-01-31)" in after_delivery and "call_date" not in after_nothing
     assert values(store.read("contact_log_freshness")) == [("Collection_Call", FEBRUARY)]
 
 
+def test_monitor_follows_rewritten_and_withdrawn_files_even_after_a_stop(spark, raw, tmp_path, output, monkeypatch):
+    def push(day, status):
+        reminder = {"notification_code": "DL_Repayment_Reminder", "deep_link": "accountId=1"}
+        return {**reminder, "created_at": day, "notification_status": status}
+
+    for day in ("2025-01-31 23:59", "2025-02-28", "2025-03-31"):
+        deliver(raw, notifications=[push(day, "UNREAD")])
+    contact_daily_monitor(spark, raw, output=output)
+
+    deliver(tmp_path, notifications=[push("2025-01-31 23:59", "READ")])
+    january, february, _ = sorted((raw / "notifications.parquet").iterdir())
+    pq.write_table(pq.read_table(tmp_path / "notifications.parquet"), january)
+    february.unlink()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(monitor, "daily_activity", stop)
+        contact_daily_monitor(spark, raw, output=output)
+
+    plans, aggregate = [], monitor.daily_activity
+    monkeypatch.setattr(monitor, "daily_activity", lambda log: plans.append(physical_plan(log)) or aggregate(log))
+    table = contact_daily_monitor(spark, raw, output=output)
+    assert values(table, "activity_date", "status", "answered") == [(JANUARY, "READ", 1), (MARCH, "UNREAD", 0)]
+    assert re.search(r"PushedFilters: .*LessThan\(created_at,2025-03-01", plans[0])
+
+
+def test_a_feature_month_is_replaced_and_the_others_are_left_alone(spark, raw, output, store):
+    payment = {"customer_id": "01", "transaction_status": "SUCCEED", "transaction_datetime": "2025-01-15"}
+    transaction_feature_table(spark, deliver(raw, bank_transactions=[payment]), output=output, months=[JANUARY, MARCH])
+    transaction_feature_table(spark, deliver(raw, bank_transactions=[payment]), output=output, months=[MARCH, MARCH])
+    assert values(store.read("transaction_features_202501"), "transactions") == [1, 1, 1, 1]
+    assert values(store.read("transaction_features_202503"), "transactions") == [2, 2, 2]
+
+
 def test_rate_refresh_replaces_recent_days_and_covers_a_long_pause(spark, raw, output):
     def refresh(as_of, *days):
         payments = [{"transaction_datetime": day, "foreign_currency": "USD", "exchange_rate": 16_000} for day in days]

@@ -62,6 +62,22 @@ def test_the_live_balance_keeps_its_opening_date(spark, raw, output):
         jobs.live_balance_stream(spark, raw, output=output, opening_date=date(2025, 1, 31))
 
 
+def test_later_batches_of_the_live_balance_need_only_their_own_rows(spark, raw, output, store):
+    accounts = [
+        {"customer_id": customer, "full_date": "2024-10-31", "source_table": "CORE", "total_balance": 100}
+        for customer in ("01", "02")
+    ]
+    jobs.live_balance_stream(spark, deliver(raw, account_balances=accounts), output=output)
+    for part in Path(store.current("opening_balances").path).glob("*.parquet"):
+        part.write_text("Deliberately corrupted for the test: reading this file again would fail.")
+
+    debit = {"customer_id": "01", "transaction_status": "SUCCEED", "debit_credit_flag": "DEBIT"}
+    deliver(raw, bank_transactions=[{**debit, "transaction_datetime": "2024-11-01", "transaction_amount": 30}])
+    live = jobs.live_balance_stream(spark, raw, output=output)
+    assert values(live, "customer_id", "opening_balance", "current_balance") == [("01", 100, 70), ("02", 100, 100)]
+    assert values(store.read_version(store.current("live_balances")), "customer_id") == ["01"]
+
+
 def test_a_live_table_stores_changes_and_compacts_them(spark, store):
     table = LiveTable(store, "live", ["key"], compact_after=2)
     state, parts = {}, []
