@@ -1,6 +1,6 @@
 """Near-duplicate embeddings through a product-quantised index of all of them.
 
-Identical vectors are indexed once. Every vector is a member of one inverted list and probes the nearest few.
+Identical vectors are indexed once. Every vector is a member of one inverted list and probes those close by.
 Within a list, table look-ups on the members' codes pick the candidates and the exact cosine decides. A member
 stays a candidate up to its own coding error beyond the threshold, so the codes themselves lose no link.
 
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.batches import binary_array, raw_bytes, ship_library
+from lendloom.llm.batches import bounds_of, raw_bytes, ship_library
 from lendloom.llm.fitting import bounded_sample
 from lendloom.llm.quantiser import ProductQuantiser, unit_vectors
 from lendloom.llm.tiles import TILE, in_tiles
@@ -27,8 +27,6 @@ from lendloom.operators.lineage import materialise
 
 TILE_VECTORS = 1500
 _SAMPLE_PER_LIST = 16
-# Room for the rounding of distances in single precision.
-_SLACK = 0.01
 
 
 def find_near_duplicates(
@@ -43,8 +41,8 @@ def find_near_duplicates(
 
     Rows are linked if the cosine of their ``embedding`` is at least ``threshold`` in double precision. The
     quantiser is fitted on at most ``sample_size`` distinct vectors. It has as many lists as the square root of
-    all distinct vectors, up to one per 16 of the sample, and they are probed deeply enough to find ``recall`` of
-    the pairs that lie exactly at the threshold.
+    all distinct vectors, up to one per 16 of the sample, and they are probed widely enough to find ``recall`` of
+    the pairs that lie exactly at the threshold. A ``recall`` of 1 finds every pair for certain.
 
     Vectors that are null, empty or zero or hold a null or non-finite component link with nothing, nor do rows
     without an id or vectors of different lengths. Repeated rows link with each other, and rows that share an id
@@ -58,9 +56,9 @@ def find_near_duplicates(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
         .withColumns({"entry": F.monotonically_increasing_id(), "length": F.size("vector")})
     )
-    quantiser, probes = _fit(distinct, threshold, recall, sample_size)
+    quantiser, margin = _fit(distinct, _radius(threshold), recall, sample_size)
     shared = embeddings.sparkSession.sparkContext.broadcast(quantiser)
-    index = materialise(_encoded(distinct.drop("digest"), shared, probes))
+    index = materialise(_encoded(distinct.drop("digest"), shared, margin))
     found = materialise(_search(index, shared, threshold, tile_vectors))
 
     totals = lookup(distinct.drop("vector"), found.groupBy("entry").agg(F.sum("links").alias("links")), ["entry"])
@@ -89,29 +87,37 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _fit(distinct: DataFrame, threshold: float, recall: float, sample_size: int) -> tuple[ProductQuantiser, int]:
-    """The quantiser for the most common length of vector, and the number of lists to probe."""
+def _radius(threshold: float) -> float:
+    """The distance of unit vectors at this cosine, with room for rounding in single precision."""
+    return min(math.sqrt(2 - 2 * threshold) + 0.01, 2)
+
+
+def _fit(distinct: DataFrame, radius: float, recall: float, sample_size: int) -> tuple[ProductQuantiser, float]:
+    """The quantiser for the most common length of vector, and the margin within which to probe."""
     total = distinct.count()
     if not total:
-        return ProductQuantiser.fit(np.ones((1, 1)), 1), 1
+        return ProductQuantiser.fit(np.ones((1, 1)), 1, radius), 0.0
     drawn = bounded_sample(distinct.select("digest", "length", "vector"), "digest", sample_size, total).toArrow()
     drawn = drawn.filter(pc.equal(drawn["length"], pc.mode(drawn["length"])[0]["mode"])).sort_by("digest")
     sample = unit_vectors(_matrix(drawn["vector"]))
-    quantiser = ProductQuantiser.fit(sample, max(1, min(math.isqrt(total), len(sample) // _SAMPLE_PER_LIST)))
-    return quantiser, quantiser.sufficient_probes(sample, threshold, recall)
+    unseen, seen = np.split(sample, [len(sample) // 5])
+    quantiser = ProductQuantiser.fit(seen, max(1, min(math.isqrt(total), len(sample) // _SAMPLE_PER_LIST)), radius)
+    return quantiser, quantiser.sufficient_margin(unseen, radius, recall)
 
 
-def _encoded(distinct: DataFrame, quantiser: Broadcast, probes: int) -> DataFrame:
-    """Add the ``lists`` that a vector probes, its own first, its ``code`` there and the code's ``error``."""
+def _encoded(distinct: DataFrame, quantiser: Broadcast, margin: float) -> DataFrame:
+    """Add a vector's ``home`` list, all ``lists`` that it probes, its ``code`` and the code's ``error``."""
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
         vectors = unit_vectors(_matrix(rows["vector"]))
-        lists = quantiser.value.nearest_lists(vectors, probes)
-        codes, errors = quantiser.value.encode(vectors, lists[:, 0])
-        steps = np.arange(len(rows) + 1, dtype=np.int32)
+        homes, distances = quantiser.value.locate(vectors)
+        probed = distances <= margin
+        lists = pa.ListArray.from_arrays(bounds_of(probed.sum(axis=1)), probed.nonzero()[1].astype(np.int32))
+        codes, errors = quantiser.value.encode(vectors, homes)
         return (
-            rows.append_column("lists", pa.ListArray.from_arrays(steps * probes, lists.ravel()))
-            .append_column("code", binary_array(codes.ravel(), steps * codes.shape[1]).cast(pa.binary()))
+            rows.append_column("home", pa.array(homes, pa.int32()))
+            .append_column("lists", lists)
+            .append_column("code", pa.array(map(bytes, codes), pa.binary()))
             .append_column("error", pa.array(errors, pa.float32()))
         )
 
@@ -121,13 +127,13 @@ def _encoded(distinct: DataFrame, quantiser: Broadcast, probes: int) -> DataFram
                 rows = batch.filter(pc.equal(batch["length"], length))
                 yield from (encode(rows[begin : begin + TILE_VECTORS]) for begin in range(0, len(rows), TILE_VECTORS))
 
-    return distinct.mapInArrow(encode_all, f"{distinct.schema.toDDL()}, lists array<int>, code binary, error float")
+    schema = f"{distinct.schema.toDDL()}, home int, lists array<int>, code binary, error float"
+    return distinct.mapInArrow(encode_all, schema)
 
 
 def _search(index: DataFrame, quantiser: Broadcast, threshold: float, tile_vectors: int) -> DataFrame:
-    entries = index.withColumn("home", F.col("lists")[0])
-    members = entries.withColumns({"list": F.col("home"), "is_probe": F.lit(False)})
-    probes = entries.withColumn("list", F.explode("lists")).withColumn("is_probe", F.lit(True))
+    members = index.withColumns({"list": F.col("home"), "is_probe": F.lit(False)})
+    probes = index.withColumn("list", F.explode("lists")).withColumn("is_probe", F.lit(True))
     rows = members.unionByName(probes.drop("lists", "code", "error"), allowMissingColumns=True)
     tiles = in_tiles(rows, ["list", "length"], "entry", F.lit(1), tile_vectors).groupBy("list", "length", *TILE)
     return tiles.applyInArrow(
@@ -158,7 +164,7 @@ def _linked_pairs(
     """The positions of linked members and probes, leaving out pairs that another list accounts for."""
     queries = unit_vectors(_matrix(probes["vector"]))
     codes = raw_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _SLACK
+    reach = _radius(threshold) + members["error"].to_numpy()
     candidate = quantiser.asymmetric_distances(codes, queries, members["list"][0].as_py()) <= reach[:, None]
     member_entry, probe_entry = members["entry"].to_numpy(), probes["entry"].to_numpy()
     candidate &= member_entry[:, None] != probe_entry
@@ -169,8 +175,8 @@ def _linked_pairs(
     member, probe = rows[row], columns[column]
 
     # Where the member probes the probe's own list too, the pair meets twice and counts in one order only.
-    twice, home = np.zeros(len(member), bool), probes["home"].to_numpy()[probe]
-    for lists in _matrix(members["lists"]).T:
-        twice |= lists[member] == home
+    probed_by_member = np.zeros((len(members), len(quantiser.centroids)), bool)
+    probed_by_member[pc.list_parent_indices(members["lists"]), pc.list_flatten(members["lists"])] = True
+    twice = probed_by_member[member, probes["home"].to_numpy()[probe]]
     counts_here = ~twice | (member_entry[member] < probe_entry[probe])
     return member[counts_here], probe[counts_here]

@@ -9,6 +9,7 @@ SUBSPACE_DIMENSIONS = 8
 CODEWORDS = 256
 _POINTS_PER_CODEWORD = 24
 _CALIBRATION_PAIRS = 4000
+_FEWEST_TO_CALIBRATE = 200
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -25,33 +26,40 @@ class ProductQuantiser:
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> "ProductQuantiser":
+    def fit(cls, sample: np.ndarray, lists: int, spacing: float) -> "ProductQuantiser":
+        """At most ``lists`` centroids that start ``spacing`` apart, so that a crowd of near copies takes only one."""
         subspaces = math.ceil(sample.shape[1] / SUBSPACE_DIMENSIONS)
         points = _resized(sample, subspaces * SUBSPACE_DIMENSIONS)
-        centroids = _k_means(points, lists)
+        seeds = points[: 2 * lists]
+        crowded = np.tril(_squared_distances(seeds, seeds) < spacing**2, -1).any(axis=1)
+        centroids = _k_means(points, seeds[~crowded][:lists])
         points = points[-CODEWORDS * _POINTS_PER_CODEWORD :]
         residuals = points - centroids[_squared_distances(points, centroids).argmin(axis=1)]
-        return cls(centroids, np.stack([_k_means(part, CODEWORDS) for part in np.hsplit(residuals, subspaces)]))
+        return cls(centroids, np.stack([_k_means(part, part[:CODEWORDS]) for part in np.hsplit(residuals, subspaces)]))
 
-    def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector its own list, then the next nearest ones."""
-        distances = _squared_distances(_resized(vectors, self.centroids.shape[1]), self.centroids)
-        return np.argsort(distances, axis=1)[:, :count].astype(np.int32)
+    def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and its distance from the plane that divides that list from each other one."""
+        squared = _squared_distances(_resized(vectors, self.centroids.shape[1]), self.centroids)
+        homes = squared.argmin(axis=1)
+        gaps = np.sqrt(np.maximum(_squared_distances(self.centroids[homes], self.centroids), 1e-6))
+        return homes, (squared - squared.min(axis=1, keepdims=True)) / (2 * gaps)
 
-    def sufficient_probes(self, sample: np.ndarray, cosine: float, recall: float) -> int:
-        """How many lists to probe so that ``recall`` of the pairs at exactly this cosine meet in one.
+    def sufficient_margin(self, unseen: np.ndarray, radius: float, recall: float) -> float:
+        """How far across the planes to probe so that ``recall`` of the pairs at this distance meet in a list.
 
-        Such pairs are made by turning sample vectors both ways towards other sample vectors. A pair meets if
-        either vector probes the list of the other.
+        A pair meets if either vector probes the list of the other, so half the radius is enough for every pair.
+        Nearly all need much less. That is measured on pairs made by turning vectors both ways towards others;
+        they must be ``unseen`` in fitting, since the centroids keep their own points away from the planes.
         """
-        random = np.random.default_rng(0)
-        middle, towards = sample[random.integers(len(sample), size=(2, _CALIBRATION_PAIRS))]
+        if recall >= 1 or len(unseen) < _FEWEST_TO_CALIBRATE:
+            return radius / 2
+        middle, towards = unseen[np.random.default_rng(0).integers(len(unseen), size=(2, _CALIBRATION_PAIRS))]
         across = towards - middle * (towards * middle).sum(axis=1, keepdims=True)
         across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
-        along, aside = middle * math.sqrt((1 + cosine) / 2), across * math.sqrt((1 - cosine) / 2)
-        first, second = (self.nearest_lists(end, len(self.centroids)) for end in (along + aside, along - aside))
-        depth = np.minimum((first == second[:, :1]).argmax(axis=1), (second == first[:, :1]).argmax(axis=1))
-        return int(np.quantile(depth, recall, method="higher")) + 1
+        along, aside = middle * math.sqrt(1 - radius**2 / 4), across * radius / 2
+        (first_home, of_first), (second_home, of_second) = self.locate(along + aside), self.locate(along - aside)
+        pairs = np.arange(_CALIBRATION_PAIRS)
+        return float(np.quantile(np.minimum(of_first[pairs, second_home], of_second[pairs, first_home]), recall))
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace of each vector's residual, and how far the vector is from what they decode to."""
@@ -83,9 +91,8 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _k_means(points: np.ndarray, clusters: int, iterations: int = 8) -> np.ndarray:
-    """Lloyd's algorithm from the first points, which must be in random order."""
-    centres = points[:clusters].copy()
+def _k_means(points: np.ndarray, seeds: np.ndarray, iterations: int = 8) -> np.ndarray:
+    centres = seeds.copy()
     for _ in range(iterations):
         blocks = np.array_split(points, math.ceil(len(points) / 2048))
         nearest = np.concatenate([_squared_distances(block, centres).argmin(axis=1) for block in blocks])
