@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lendloom.llm.batches import segment_sums
+from lendloom.llm.batches import bounds_of, segment_sums
 from lendloom.llm.fitting import minimise
 
 # Learning rates of the bias, the weights and the factors.
@@ -32,10 +32,11 @@ class FactorisationMachine:
         are held back in step with the noise in their gradient, so they stay near zero unless pairs really matter;
         that penalty is logarithmic, and lets go of a factor once it has grown.
         """
-        owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
+        owners = np.repeat(np.arange(len(labels)), np.diff(bounds))[np.argsort(features, kind="stable")]
+        owner_bounds = bounds_of(np.bincount(features, minlength=size))
 
         def per_feature(per_example: np.ndarray) -> np.ndarray:
-            return np.bincount(features, per_example[owner], size)
+            return segment_sums(per_example.astype(np.float32).take(owners), owner_bounds)
 
         share = (labels.sum() + 1) / (len(labels) + 2)
         prior = np.log([share / (1 - share)])
@@ -65,9 +66,9 @@ class FactorisationMachine:
     def _forward(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """All pairs in linear time: the square of the summed factors, less each feature's pair with itself."""
         alone = self.weights - (self.factors**2).sum(axis=0) / 2
-        factor_sums = [segment_sums(factor[features], bounds) for factor in self.factors]
-        pairs = sum(sums**2 for sums in factor_sums) / 2
-        return self.bias + segment_sums(alone[features], bounds) + pairs, factor_sums
+        parameters = np.vstack([alone, self.factors], dtype=np.float32)
+        singles, *factor_sums = (segment_sums(row.take(features), bounds) for row in parameters)
+        return self.bias + singles + sum(sums**2 for sums in factor_sums) / 2, factor_sums
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -48,11 +48,18 @@ class ToxicityModel:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_terms: int = 2048, rank: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples: int = 20_000,
+    telling_terms: int = 2048,
+    common_terms: int = 128,
+    rank: int = 4,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
-    It knows the ``max_terms`` terms that say most about the label by a likelihood-ratio test. Null labels and ids
+    It knows the ``telling_terms`` that say most about the label by a likelihood-ratio test, and the most
+    ``common_terms``, such as 'you' and 'not', which may say nothing alone and much in a pair. Null labels and ids
     are ignored. Copies of a text count once, and as toxic if any of their labels says so. Without examples every
     score is one half.
     """
@@ -62,7 +69,7 @@ def train(
     drawn = broadcast_if_small(bounded_sample(verdicts, "doc_id", max_examples, verdicts.count()))
     labelled = lookup(docs.select("doc_id", whole_text().alias("text")), drawn, ["doc_id"], "inner")
     examples = materialise(labelled.groupBy("text").agg(is_toxic))
-    terms = _telling_terms(examples, max_terms)
+    terms = _chosen_terms(examples, telling_terms, common_terms)
 
     @F.arrow_udf("array<int>")
     def known_terms(texts: pa.Array) -> pa.Array:
@@ -122,7 +129,7 @@ def _features(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
+def _chosen_terms(examples: DataFrame, telling: int, common: int) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words, terms = _hashed_terms(batch["text"])
@@ -139,5 +146,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (positives, texts - positives))
 
     fit = log_likelihood(counts.texts, counts.toxic) + log_likelihood(total - counts.texts, toxic - counts.toxic)
-    best = counts.where(F.col("texts") > 1).orderBy(fit.desc(), "term").limit(limit)
-    return pa.array([row.term for row in best.select("term").collect()], pa.int64())
+    shared = counts.where(F.col("texts") > 1).withColumn("fit", fit)
+    chosen = shared.orderBy(F.desc("fit"), "term").limit(telling)
+    chosen = chosen.union(shared.orderBy(F.desc("texts"), F.desc("fit"), "term").limit(common))
+    return pa.array(sorted({row.term for row in chosen.collect()}), pa.int64())
