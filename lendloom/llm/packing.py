@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.batches import binary_array, bounded_batches, bounds_of, ship_library
 from lendloom.llm.expressions import whole_text
-from lendloom.llm.tokenising import BatchTokeniser
+from lendloom.llm.tokenising import worker_tokeniser
 from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.lineage import materialise
 
@@ -53,10 +53,9 @@ def cut_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokeniser, cut_so_far = None, {}
+        cut_so_far: dict[int, int] = {}
         for batch in bounded_batches(batches):
-            tokeniser = tokeniser or BatchTokeniser(definition.value)
-            ids, bounds = tokeniser.encode(batch["text"])
+            ids, bounds = worker_tokeniser(definition.value).encode(batch["text"])
             doc_tokens = np.diff(bounds) + 1
             owner, length = binary_pieces(doc_tokens, max_length)
             piece_bounds = bounds_of(length)

@@ -1,17 +1,20 @@
 """Token ids for many texts at once, tokenising each distinct word only once."""
 
 import json
-from array import array
+import os
+from collections.abc import Iterator
+from functools import lru_cache
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lendloom.llm.batches import binary_array, raw_bytes
 
-CACHE_BYTES = 64 << 20
-_BYTES_PER_CACHE_ENTRY = 140
+CACHE_BYTES = 48 << 20
+_PARTS_PER_CALL = 500
 
 # Kinds of byte. The last starts a character beyond ASCII that cannot be white space.
 _OTHER, _WHITE_SPACE, _ALPHANUMERIC, _PUNCTUATION, _VISIBLE_LEAD = range(5)
@@ -35,8 +38,7 @@ class BatchTokeniser:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._cuts_are_safe = _is_plain_byte_level(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = pa.schema({"part": pa.large_binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -45,18 +47,29 @@ class BatchTokeniser:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
-        ids, part_bounds = raw_bytes(self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False)).take(parts.indices))
-        return ids.view(np.uint32), part_bounds[np.searchsorted(cuts, text_bounds)] // 4
-
-    def _ids_of(self, parts: np.ndarray) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        new = [part for part in parts if part not in self._cache]
-        strings = [part.decode(errors="replace") for part in new]
-        for part, encoding in zip(new, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-            self._cache[part] = ids = array("I", encoding.ids).tobytes()
-            self._cached_bytes += len(part) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return pa.array([self._cache[part] for part in parts], pa.large_binary())
+        ids = self._ids_of(parts.dictionary).take(parts.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        known = self._cache.filter(pc.is_in(self._cache["part"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, known["part"].combine_chunks())))
+        learned = pa.table([new, pa.array(self._tokenised(new), pa.list_(pa.uint32()))], schema=known.schema)
+        needed = pa.concat_tables([known, learned]).combine_chunks()
+        self._cache = pa.concat_tables([self._cache, learned]) if self._cache.nbytes < CACHE_BYTES else needed
+        return needed["ids"].take(pc.index_in(parts, needed["part"].combine_chunks())).combine_chunks()
+
+    def _tokenised(self, parts: pa.Array) -> Iterator[list[int]]:
+        for begin in range(0, len(parts), _PARTS_PER_CALL):
+            some = parts[begin : begin + _PARTS_PER_CALL].to_numpy(zero_copy_only=False)
+            strings = [part.decode(errors="replace") for part in some]
+            yield from (each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+
+
+@lru_cache(maxsize=1)
+def worker_tokeniser(definition: str) -> BatchTokeniser:
+    """One tokeniser, and so one cache, for all tasks of a Python worker. Spark already runs a worker per core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return BatchTokeniser(definition)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
