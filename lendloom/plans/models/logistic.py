@@ -2,8 +2,8 @@
 
 Newton's method does not depend on the units of a feature, where a gradient method that standardises by an
 outlier can no longer tell the other values apart. Each step is one aggregate over the rows, which measures
-several step lengths at once. The long ones matter: they carry an outlier that the model already predicts
-well so far out that it stops dominating the curvature.
+several step lengths at once. Every row counts in the loss that decides between them. But a row that is already
+predicted with certainty has no say in the direction, or an outlier would dominate the curvature for ever.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STEP_LENGTHS = (1024, 32, 4, 2, 1, 1 / 4, 1 / 64, 0)
+# In order of preference where the loss cannot tell them apart.
+STEP_LENGTHS = (32, 1, 4, 2, 1 / 4, 1 / 64)
 MAX_STEPS = 100
-# The fit ends after so many steps in a row that gain less than the tolerance in mean log loss.
-PATIENCE = 4
-TOLERANCE = 1e-10
+CERTAIN_LOG_ODDS = 20
+SETTLED_LOG_ODDS = 1e-4
+_LOSS_ROUNDING = 1e-13
 
 
 class _Point(NamedTuple):
@@ -42,33 +43,41 @@ class _Point(NamedTuple):
         step[moving] = np.linalg.lstsq(balanced, -self.gradient[moving] / spread, rcond=1e-12)[0] / spread
         return step / self.scale
 
+    def is_unchanged_by(self, step: np.ndarray) -> bool:
+        """False also while the derivatives are scaled by an outlier that has only just dropped out of them."""
+        return np.abs(step) @ self.reach < SETTLED_LOG_ODDS and (_units(self.reach) > 1e-50 * self.scale).all()
+
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> np.ndarray:
     """The intercept and then one weight per feature that minimise the log loss. There must be rows."""
     size = len(features) + 1
     largest = rows.agg(*[F.max(F.abs(name)) for name in features]).first()
     (point,) = _measure(rows, features, label, [np.zeros(size)], np.array([1.0, *largest]))
-    idle = 0
+    choices = [[True] * len(features)]
     for _ in range(MAX_STEPS):
-        steps = [point.newton_step([True] * size)]
-        is_settled = (np.abs(steps[0]) * point.reach < 1e-6).all() and (point.reach > 1e-50 * point.scale).all()
-        if is_settled or idle == PATIENCE or point.loss < TOLERANCE:
+        steps = [point.newton_step([True, *free]) for free in choices]
+        if point.is_unchanged_by(steps[0]):
             break
-        if idle:
-            # An outlier may bar one feature's way, so the others are also tried without it.
-            steps = [point.newton_step([True, *free]) for free in product([True, False], repeat=len(features))]
-        candidates = [point.weights + length * step for length in STEP_LENGTHS for step in steps]
-        tried = _measure(rows, features, label, candidates, point.reach)
+        candidates = [point.weights + length * step for step in steps for length in STEP_LENGTHS]
+        tried = _measure(rows, features, label, [*candidates, point.weights], point.reach)
         lowest = np.nanmin([candidate.loss for candidate in tried])
-        idle = idle + 1 if lowest > point.loss - TOLERANCE else 0
-        point = next(candidate for candidate in tried if candidate.loss <= lowest + TOLERANCE / 1000)
+        before, point = point, next(candidate for candidate in tried if candidate.loss <= lowest + _LOSS_ROUNDING)
+        if before.is_unchanged_by(point.weights - before.weights):
+            if len(choices) > 1:
+                break
+            # An outlier may bar one feature's way, so from now on the others are also tried without it.
+            choices = list(product([True, False], repeat=len(features)))
     return point.weights
 
 
+def _units(reach: np.ndarray) -> np.ndarray:
+    return np.where(reach > 0, reach, 1.0)
+
+
 def _measure(
-    rows: DataFrame, features: Sequence[str], label: str, candidates: Sequence[np.ndarray], scale: np.ndarray
+    rows: DataFrame, features: Sequence[str], label: str, candidates: Sequence[np.ndarray], reach: np.ndarray
 ) -> list[_Point]:
-    scale = np.where(scale > 0, scale, 1.0)
+    scale = _units(reach)
     inputs = ["1D", *features]
     scaled = [f"({name} / {unit}D)" for name, unit in zip(inputs, scale.tolist())]
     sign = f"(2 * {label} - 1)"
@@ -82,19 +91,19 @@ def _measure(
     measured = (
         rows.selectExpr(*features, label, f"posexplode({all_weights}) AS (candidate, weights)")
         .selectExpr("*", f"{margin} AS margin")
-        .selectExpr("*", "1 / (1 + exp(margin)) AS miss", "1 / (2 + 2 * cosh(margin)) AS variance")
+        .selectExpr("*", f"if(margin < {CERTAIN_LOG_ODDS}, 1 / (1 + exp(margin)), 0D) AS miss")
         .groupBy("candidate")
         .agg(
             F.expr("avg(log1p(exp(-abs(margin))) + greatest(-margin, 0))"),
             F.expr(array(f"avg(-{sign} * miss * {value})" for value in scaled)),
-            F.expr(array(f"avg(variance * {scaled[row]} * {scaled[column]})" for row, column in pairs)),
+            F.expr(array(f"avg(miss * (1 - miss) * {scaled[row]} * {scaled[column]})" for row, column in pairs)),
             F.expr(array(f"max(if(miss > 0, abs({name}), 0D))" for name in inputs)),
         )
     )
     points = []
-    for candidate, loss, gradient, products, reach in sorted(measured.collect()):
+    for candidate, loss, gradient, products, largest in sorted(measured.collect()):
         curvature = np.zeros((len(inputs), len(inputs)))
         for (row, column), value in zip(pairs, products):
             curvature[row, column] = curvature[column, row] = value
-        points.append(_Point(candidates[candidate], loss, np.array(gradient), curvature, scale, np.array(reach)))
+        points.append(_Point(candidates[candidate], loss, np.array(gradient), curvature, scale, np.array(largest)))
     return points
