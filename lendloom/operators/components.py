@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.joins import lookup
-from lendloom.operators.lineage import materialise
+from lendloom.operators.lineage import materialise, materialise_only_result
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -21,17 +21,23 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to an ``other``: its ``component`` (the smallest member) and its ``size``."""
-    edges = _without_loops_and_repeats(edges)
+    return materialise_only_result(lambda: _components(_without_loops_and_repeats(edges)))
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    if edges.isEmpty():
+        return edges.select("node", F.col("other").alias("component"), F.lit(0).cast("long").alias("size"))
     merges = [_choose_merges(edges, 0)]
     while not (edges := _contract(edges, merges[-1])).isEmpty():
         merges.append(_choose_merges(edges, len(merges)))
 
     # Later passes are smaller, so resolve them first; the largest table is joined only once.
-    roots = merges.pop()
-    while merges:
+    *earlier, roots = merges
+    for merged in reversed(earlier):
         later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
-        roots = lookup(merges.pop(), later, ["into"]).select("node", F.coalesce("root", "into").alias("into"))
-    roots = materialise(roots)
+        roots = lookup(merged, later, ["into"]).select("node", F.coalesce("root", "into").alias("into"))
+    if earlier:
+        roots = materialise(roots)
 
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["into"], "inner").drop("into")

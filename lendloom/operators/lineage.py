@@ -1,8 +1,13 @@
 """Computing a DataFrame once for several readers, in a way that survives the loss of executors."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from lendloom.sources.files import scratch_folder
+from lendloom.sources.files import TemporaryFolder
+
+_intermediate_tables: ContextVar[list[TemporaryFolder]] = ContextVar("intermediate_tables")
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -11,6 +16,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a written table tells Spark its true size. A checkpoint inherits an estimate
     that every join multiplies, and in a loop that number soon grows too long to plan with.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    folder = TemporaryFolder(rows.sparkSession)
+    _intermediate_tables.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialise_only_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialise(build())``, after which the tables that ``build`` materialised on its way are removed."""
+    made: list[TemporaryFolder] = []
+    scope = _intermediate_tables.set(made)
+    try:
+        rows = build()
+    finally:
+        _intermediate_tables.reset(scope)
+    result = materialise(rows)
+    for folder in made:
+        folder.remove()
+    return result

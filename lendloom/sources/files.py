@@ -49,13 +49,20 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_subfolder(self) -> str:
-        """Make a uniquely named subfolder, which is removed when this application ends."""
-        name = f"lendloom-{uuid.uuid4().hex}"
-        subfolder = self._resolve(name)
-        self._fs.mkdirs(subfolder)
-        self._fs.deleteOnExit(subfolder)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under the shared one. It is removed when this application ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/lendloom-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Give the space back sooner."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,4 +79,4 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under the shared one that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_subfolder()
+    return TemporaryFolder(spark).path

@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from lendloom.operators import checks, components, evaluation, timelines
 from lendloom.operators.cumulative import with_running_totals
 from lendloom.operators.joins import broadcast_if_small, lookup, prefilter
-from lendloom.operators.lineage import materialise
+from lendloom.operators.lineage import materialise, materialise_only_result
 from lendloom.operators.ranking import best_per_key, top_per_key
 from lendloom.operators.reshape import count_repeats, fill_calendar, sort_and_expand
 from lendloom.operators.statistics import correlation_matrix
@@ -238,3 +240,15 @@ def test_a_prefilter_keeps_every_wanted_row_however_full_it_is(spark, words, mos
     kept = values(prefilter(spark.range(21_000), "id", spark.range(1000), words), "id")
     assert kept[:1000] == list(range(1000))
     assert len(kept) - 1000 <= most_strays * 20_000
+
+
+def test_only_the_tables_made_on_the_way_to_a_result_are_removed(spark):
+    tables = [materialise(spark.range(3))]
+
+    def build():
+        tables.append(materialise(tables[0].where("id > 0")))
+        return tables[1]
+
+    tables.append(materialise_only_result(build))
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [True, False, True]
+    assert values(tables[2], "id") == [1, 2]
