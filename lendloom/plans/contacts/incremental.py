@@ -43,7 +43,8 @@ def refresh_monitor(store: TableStore, warehouse: Warehouse, *, rebuild: bool =
         arrived = broadcast_if_small(listed.subtract(before.select("file").distinct()))
         unchanged = lookup(before, listed, ["file"], "left_semi")
         inventory = store.publish(INVENTORY, unchanged.unionByName(_inventory(warehouse, arrived)))
-        added, removed = lookup(inventory, arrived, ["file"], "left_semi"), lookup(before, listed, ["file"], "left_anti")
+        added = lookup(inventory, arrived, ["file"], "left_semi")
+        removed = lookup(before, listed, ["file"], "left_anti")
         rows = _with_days_redone(store.read_version(previous), warehouse, inventory, added.unionByName(removed))
     return store.publish(MONITOR, rows, notes={"inventory": store.current(INVENTORY).path})
 

@@ -6,7 +6,8 @@ WITH steps AS (
     SELECT business_date, is_carry_over_offer, flag_takeup, list(stage_number) AS seen, max(stage_number) AS highest
     FROM eligible_offer_panel p
     LEFT JOIN (loan_events JOIN steps USING (stage)) e
-        ON e.customer_id = p.customer_id AND event_time::DATE BETWEEN created_date AND coalesce(start_date, expires_date)
+        ON e.customer_id = p.customer_id
+        AND event_time::DATE BETWEEN created_date AND coalesce(start_date, expires_date)
     GROUP BY business_date, is_carry_over_offer, flag_takeup, p.customer_id
 )
 SELECT business_date, is_carry_over_offer, flag_takeup, stage_number, stage, count(*) AS offers,

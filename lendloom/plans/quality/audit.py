@@ -104,9 +104,9 @@ def snapshot_calendar(tables: dict[str, DataFrame], as_of: date) -> DataFrame:
         for table, column in SNAPSHOT_DATES.items()
     )
     last_due = as_of if as_of == month_end(as_of) else month_end(as_of, -1)
-    due = literal_rows(dates.sparkSession, [{"table_name": table, "snapshot_date": last_due} for table in SNAPSHOT_DATES])
+    due = [{"table_name": table, "snapshot_date": last_due} for table in SNAPSHOT_DATES]
     loaded = (
-        union_all([dates.withColumn("rows", F.lit(1)), due])
+        union_all([dates.withColumn("rows", F.lit(1)), literal_rows(dates.sparkSession, due)])
         .groupBy("table_name", "snapshot_date")
         .agg(F.sum("rows").alias("row_count"))
     )

@@ -19,16 +19,17 @@ def offers(spark, *rows):
 def test_a_credit_test_without_a_category_shows_although_another_month_fills_it(spark):
     listings = [listing("a"), listing("a", "2025-07-05", category="CT 1"), listing("b", category="CT 1")]
     segments = whitelists.daily_segments(frame(spark, "whitelist_history", [*listings, listing("b", "2025-07-05")]))
-    mix = attribution.category_mix(attribution.with_campaign(offers(spark, ("2025-08-31", "a"), ("2025-08-31", "b")), segments))
+    offered = offers(spark, ("2025-08-31", "a"), ("2025-08-31", "b"))
+    mix = attribution.category_mix(attribution.with_campaign(offered, segments))
     assert values(mix, "campaign_category", "customers", "customers_without_category") == [("CT 1", 2, 1)]
 
 
 def test_a_customer_stops_at_their_lowest_check(spark):
-    steps = {"a": ["99. Passed", "03. Age", "03. Age"], "b": ["10.Bureau"], "c": ["99."], "d": ["99. ok", "1. Odd", " 02."]}
+    steps = {"a": ["99. Passed", "03. Age", "03. Age"], "b": ["10.Debt"], "c": ["99."], "d": ["99.", "1. Odd", " 02."]}
     listings = [listing(customer, step=step) for customer in steps for step in steps[customer]] + [listing(None)]
     held = offers(spark, ("2025-08-31", "a"), ("2025-08-31", "a"), ("2025-07-31", "b"), ("2025-08-31", "c"))
-    funnel = whitelists.waterfall(frame(spark, "whitelist_history", listings), held)
-    assert values(funnel.drop("business_date", "feed")) == [(3, 1, 4, 25, 1), (10, 1, 3, 100 / 3, 0), (99, 2, 2, None, 1)]
+    funnel = whitelists.waterfall(frame(spark, "whitelist_history", listings), held).drop("business_date", "feed")
+    assert values(funnel) == [(3, 1, 4, 25, 1), (10, 1, 3, 100 / 3, 0), (99, 2, 2, None, 1)]
 
 
 def test_each_month_definition_counts_its_customers_afresh(spark):

@@ -69,8 +69,8 @@ def test_the_two_ledgers_side_by_side_and_the_term_deposits_alone(spark, raw):
         ("b", 1, 0, None, None, 0, 1, 0, "Only in Core table"),
         ("c", None, None, 1, 5, -5, -1, -5, "Only in TD table"),
     ]
-    rates = ["total_accounts", "avg_interest_rate", "avg_tenor_months", "rollover_rate_pct", "early_redemption_rate_pct"]
-    assert values(jobs.term_deposit_performance(spark, raw), *rates) == [(2, None, 3, 50, 50)]
+    rates = ["avg_interest_rate", "avg_tenor_months", "rollover_rate_pct", "early_redemption_rate_pct"]
+    assert values(jobs.term_deposit_performance(spark, raw), "total_accounts", *rates) == [(2, None, 3, 50, 50)]
 
 
 def test_business_hours_end_before_six_and_significance_starts_above_a_thousand(spark):
@@ -85,10 +85,11 @@ def test_business_hours_end_before_six_and_significance_starts_above_a_thousand(
 
 
 def test_the_daily_series_counts_each_app_transaction_once(spark):
-    records = [record("a", None), record("a", None, business_date="2025-07-31"), record("b", None, customer_source="LP")]
+    records = [record("a", None), record("a", None, business_date="2025-07-31")]
+    known = frame(spark, "customer_snapshots", [*records, record("b", None, customer_source="LP")])
     rows = [payment("2025-01-01", 5), payment("2025-01-01 23:59", None), payment("2025-01-02", 7, "b")]
     rows.append(payment("2025-01-03", 2, transaction_status="FAILED"))
-    series = transactions.daily_series(frame(spark, "bank_transactions", rows), frame(spark, "customer_snapshots", records))
+    series = transactions.daily_series(frame(spark, "bank_transactions", rows), known)
     assert values(series) == [(date(2025, 1, 1), 2, 1, 5, 5), (date(2025, 1, 3), 1, 1, 2, 7)]
 
 
@@ -130,4 +131,5 @@ def test_onboarding_counts_the_month_of_joining_at_its_end(spark, raw):
         ("LFS", 2, 1, 200 / 3, 1, 0, "Ads, Shop", date(2025, 8, 1), date(2025, 8, 31), 1),
         ("LP", 1, 0, 100 / 3, 0, 1, None, date(2025, 8, 5), date(2025, 8, 5), 0),
     ]
-    assert values(customers.acquisition_channel_value(spark, raw).drop("business_date")) == [("Shop", "LFS", 2, 30, 15, 100)]
+    channels = customers.acquisition_channel_value(spark, raw)
+    assert values(channels.drop("business_date")) == [("Shop", "LFS", 2, 30, 15, 100)]

@@ -13,7 +13,7 @@ from tests.compare import assert_matches_statement, connect
 from tests.tables import values
 
 JOBS = all_jobs()
-BUILDERS = ["propensity_score_consolidation", "takeup_dashboard_refresh", "eligible_offer_panel", "collection_feature_mart"]
+BUILDERS = ["takeup_dashboard_refresh", "eligible_offer_panel", "collection_feature_mart"]
 READERS = [
     "campaign_category_mix",
     "carry_over_score_validation",
@@ -34,9 +34,9 @@ READERS = [
 @pytest.fixture(scope="module")
 def marts(spark, awkward_dir, tmp_path_factory) -> str:
     output = str(tmp_path_factory.mktemp("marts"))
-    JOBS[BUILDERS[0]](spark, awkward_dir, output=output)
+    JOBS["propensity_score_consolidation"](spark, awkward_dir, output=output)
     with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda name: JOBS[name](spark, awkward_dir, output=output), BUILDERS[1:]))
+        list(pool.map(lambda name: JOBS[name](spark, awkward_dir, output=output), BUILDERS))
     return output
 
 

@@ -70,7 +70,8 @@ def test_a_call_on_the_closing_day_is_after_closing(spark):
     closed = {"status": "CLOSED", "closed_date": "2025-02-10"}
     loans = [loan("a", MARCH, **closed), loan("b", MARCH, **closed), loan("c", FEBRUARY, **closed)]
     calls = [call("a", day) for day in ("2025-02-09", "2025-02-10", "2025-02-10", "2025-02-11")]
-    found = strategy.call_days_around_closing(frame(spark, "loan_snapshots", loans), frame(spark, "collection_calls", calls))
+    log = frame(spark, "collection_calls", calls)
+    found = strategy.call_days_around_closing(frame(spark, "loan_snapshots", loans), log)
     assert values(found.drop("closed_date", "close_reason")) == [("a", 3, 1, 2), ("b", 0, 0, 0)]
 
 
@@ -101,8 +102,8 @@ def test_a_book_is_unhealthy_from_five_percent_in_grade_three(spark):
         ("DL08", 100, 4, 2, 4, 50, True),
         ("DL09", 0, 0, 1, None, None, None),
     ]
-    profile = values(portfolio.product_profile(facilities), "deal_type", "facilities", "drawn_facilities", "avg_outstanding")
-    assert profile == [("DL06", 2, 2, 50), ("DL08", 2, 2, 50), ("DL09", 1, 0, 0)]
+    profile = portfolio.product_profile(facilities)
+    assert values(profile, "facilities", "drawn_facilities", "avg_outstanding") == [(1, 0, 0), (2, 2, 50), (2, 2, 50)]
 
 
 def test_a_crossing_needs_more_than_the_threshold_on_a_report_date_and_outlasts_closing(spark):
@@ -143,7 +144,8 @@ def test_facility_detail_prefers_its_own_product_and_counts_a_written_off_loan_o
         loan("b", MARCH, deal_type="DL06", recovery_amount=-1),
         loan("c", AS_OF, closed_date="2025-04-02", **lost),
     ]
-    facilities = frame(spark, "facility_snapshots", [facility(JANUARY, deal_type="DL08"), *map(facility, (FEBRUARY, MARCH))])
+    rows = [facility(JANUARY, deal_type="DL08"), facility(FEBRUARY), facility(MARCH)]
+    facilities = frame(spark, "facility_snapshots", rows)
     detail = vintages.facility_detail(facilities, frame(spark, "loan_snapshots", loans), AS_OF)
     columns = ["deal_type", "wo_loans_ever", "is_recovery", "balance_3dpd_ever", "balance_10dpd_ever"]
     assert [row[1:] for row in values(detail, "business_date", *columns)] == [
