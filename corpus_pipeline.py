@@ -5,13 +5,15 @@ last return the columns that they were given, extra ones included whatever their
 any length, and turn an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.llm import line_dedup, minhash_dedup, mixing, packing, toxicity
 from lendloom.llm.queries import MIX_SETTINGS, PACKING_SETTINGS, TOXICITY_THRESHOLD, toxicity_model
 from lendloom.llm.tables import read_table
-from lendloom.operators.lineage import materialise
+from lendloom.operators.lineage import materialise_only_result
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,5 +75,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of the ``documents`` table. Each stage is written out and read back by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = materialise_only_result(partial(stage, spark, docs, sf_dir))
     return docs
