@@ -63,7 +63,7 @@ def find_near_duplicates(
         return grouped.applyInArrow(lambda tile: _link_tile(tile, shingle_words, threshold), "node long, other long")
 
     copies = star_edges(linkable.select(F.col("doc_id").alias("node"), F.col("set_digest").alias("token")))
-    components = materialise(connected_components(copies.union(confirmed(_hub_stars(buckets)))))
+    components = connected_components(copies.union(confirmed(_hub_stars(buckets))))
     tips = buckets.where(F.col("doc_id") != F.col("hub")).withColumn("component_id", F.col("doc_id"))
     merged = connected_components(confirmed(_stray_stars(_relabelled(tips, components))))
 

@@ -54,7 +54,8 @@ HARMLESS_PHRASES = [
     "<title> ~", "<naming> ~ ~", "<Naming> ~", "<street>", "<Street>", "^~. <Street>", "^~ <street>", "<birth> ~",
     "<month>", "<phone> ~", "<account> ~", "<spelled_dot>",
     "^~. ^. ^~", "^~. ^~. ^~", "^ ^ ^ ^ ^ ^", "^, ^, ^, ^,", "^~ ^~ ^~ ^~ ^~ ^~", "^~, ^~, ^~, ^~,",
-    "^^^ ^^ ^^^^, ^^ ^^^.", "^^^!! ^^,!! ^^^^.!! ^^!!", "^^! ^^! <Street>! ^^!", "<Street> <Street>, <Street>", "~? ^~; ~: ^~",
+    "^^^ ^^ ^^^^, ^^ ^^^.", "^^^!! ^^,!! ^^^^.!! ^^!!", "^^! ^^! <Street>! ^^!", "<Street> <Street>, <Street>",
+    "~? ^~; ~: ^~",
 ]
 
 _FILLERS = {"~": 24, "~,": 4, "~. ^~": 6, "~. ^~.": 2, "~. ^.": 1, "~. ^": 1, "^~": 2, "^^^": 1, "~!": 1, "~ |": 1}

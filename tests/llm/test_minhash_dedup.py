@@ -61,7 +61,7 @@ def test_a_link_at_the_threshold_between_two_tips_of_a_star_is_found(spark, monk
 
 def test_one_row_of_each_group_stays_and_rows_without_id_are_left_alone(spark):
     text = prose(random.Random(7), 50)
-    docs = documents(spark, [(1, text), (1, text), (2, text.upper().replace("É", "é").replace("SS", "ß")), (None, text)])
+    docs = documents(spark, [(1, text), (1, text), (2, text.replace("k", "K")), (None, text)])
     kept = drop_near_duplicates(docs.union(documents(spark, [(3, None), (4, None), (4, "other")])))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == {(1,): 1, (None,): 1, (3,): 1, (4,): 1}

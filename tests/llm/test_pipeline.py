@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from lendloom.llm.tables import read_table
 from lendloom.operators.lineage import materialise
 from tests.llm.corpora import ODD_TEXTS, bag, prose, with_clashing_columns, write_part
 
-DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENTS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 TOXIC = set(range(0, 240, 8))
 EXACT_COPY, WITH_PASSAGE, NEAR_COPY, REPEATED_ROW, BOOK = range(300, 305)
@@ -37,7 +38,7 @@ def stages(spark, texts, tmp_path_factory) -> list:
     """The documents, and then the result of each stage."""
     folder = tmp_path_factory.mktemp("corpus")
     rows = [*texts.items(), (REPEATED_ROW, texts[REPEATED_ROW]), (None, "a row without an id")]
-    sourced = [(*row, None, ["web", "books", None][place % 3], row[1] and len(row[1]) or 0) for place, row in enumerate(rows)]
+    sourced = [(*row, None, source, len(row[1] or "")) for row, source in zip(rows, cycle(["web", "books", None]))]
     write_part(folder / "documents.parquet", DOCUMENTS, sourced)
     write_part(folder / "labels.parquet", LABELS, [(doc_id, int(doc_id in TOXIC)) for doc_id in range(200)])
     tables = [with_clashing_columns(read_table(spark, folder, "documents"))]

@@ -31,7 +31,7 @@ def plain_spans(text: str | None) -> tuple:
 
 def test_pattern_spans_match_plain_regular_expressions(spark):
     draw = random.Random(3)
-    parts = ["token", "API_KEY", "PassWd", "ſecret", "=", " : ", '"', "AKIA", "AB12CD7", "09afbe17", "x.", "😀", " ", "\n"]
+    parts = ["token", "API_KEY", "PassWd", "ſecret", "=", " : ", '"', "AKIA", "AB12CD7", "09afbe17", "x.", *"😀 \n"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "é token=0123456789abcdef " * 5000, "f" * 200_000, "token=x.token: abcdefghijkl"]
     rows = [*enumerate(texts), (None, "secret=abcdefghijkl"), (0, texts[0])]
