@@ -64,18 +64,18 @@ def deduplicate_arrivals(
     checkpoint = checkpoint or scratch_folder(spark)
     _index_new_files(spark, path, table.schema, checkpoint, digest, files_per_batch)
 
-    hit_digests = read_index(spark, checkpoint).where(F.col("seen") > 1).select("digest", "keeper")
+    hit_digests = read_index(spark, checkpoint).where(F.col("seen") > 1)
     is_hit = F.col("keeper").isNotNull()
     marked = lookup(rows, broadcast_if_small(hit_digests), ["digest"])
     marked = materialise(marked.withColumn("text", F.when(is_hit, F.col("text"))))
 
-    alone = marked.where(~is_hit).select("digest", "row", F.col("row").alias("keeper"), F.lit(1).alias("group_size"))
-    return alone.unionByName(_verified_groups(marked.where(is_hit))).select(
+    alone = marked.where(~is_hit).select("digest", "row", F.col("row").alias("keeper"), F.lit(1).alias("seen"))
+    return alone.unionByName(_verified(marked.where(is_hit))).select(
         "row.doc_id",
         "digest",
         "row.locator",
         F.col("keeper.doc_id").alias("keep_id"),
-        F.col("group_size").cast("long"),
+        F.col("seen").alias("group_size"),
         (F.col("row.locator") == F.col("keeper.locator")).alias("kept"),
     )
 
@@ -113,13 +113,18 @@ def _index_new_files(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _verified_groups(hits: DataFrame) -> DataFrame:
-    """Group the hits whose bytes equal their keeper's. The others collided, and are grouped by their text."""
+def _verified(hits: DataFrame) -> DataFrame:
+    """The index's entry stands where every hit has its keeper's bytes. A digest that collided is split by text."""
     originals = hits.where(F.col("row.locator") == F.col("keeper.locator"))
     compared = lookup(hits, originals.select("digest", F.col("text").alias("original")), ["digest"])
-    collided_text = F.when(~F.col("text").eqNullSafe(F.col("original")), F.col("text"))
-    compared = materialise(compared.select("digest", "row", collided_text.alias("collided_text")))
-
-    same_bytes = ["digest", "collided_text"]
-    groups = compared.groupBy(*same_bytes).agg(F.max("row").alias("keeper"), F.count("*").alias("group_size"))
-    return lookup(compared, groups, same_bytes, "inner", match_nulls=True).drop("collided_text")
+    other_text = F.when(~F.col("text").eqNullSafe(F.col("original")), F.col("text"))
+    compared = materialise(compared.select("digest", "row", "keeper", "seen", other_text.alias("other_text")))
+    collisions = compared.where(F.col("other_text").isNotNull())
+    if collisions.isEmpty():
+        return compared.drop("other_text")
+
+    collided, same_bytes = collisions.select("digest").distinct(), ["digest", "other_text"]
+    mixed = lookup(compared, collided, ["digest"], "left_semi").drop("keeper", "seen")
+    groups = mixed.groupBy(*same_bytes).agg(F.max("row").alias("keeper"), F.count("*").alias("seen"))
+    split = lookup(mixed, groups, same_bytes, "inner", match_nulls=True)
+    return lookup(compared, collided, ["digest"], "left_anti").unionByName(split).drop("other_text")
