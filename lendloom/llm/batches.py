@@ -37,17 +37,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts within ``max_bytes``. A longer text is a run by itself."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    begin = 0
-    while begin < len(texts):
-        used = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, used + max_bytes, side="right")))
+def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes add up to at most ``limit``. A larger item is a run by itself."""
+    bounds, begin = bounds_of(sizes), 0
+    while begin < len(sizes):
+        end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + limit, side="right")) - 1)
         yield slice(begin, end)
         begin = end
 
 
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    return runs_within(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut by the size of their ``text`` column, which must not hold nulls."""
     for batch in batches:

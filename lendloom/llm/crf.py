@@ -4,7 +4,7 @@ Sequences lie end to end with their ``bounds``. ``emissions`` holds a score per
 ``transitions`` one per pair of neighbouring labels. A sequence begins as if after label 0.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -18,26 +18,21 @@ class Lattice:
         lengths = np.diff(bounds)
         starts = bounds[:-1][np.argsort(-lengths, kind="stable")]
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        step_bounds = bounds_of(running)
+        self._step_bounds = bounds_of(running)
         position = np.repeat(np.arange(len(running)), running)
-        self._tokens = starts[np.arange(len(position)) - step_bounds[position]] + position
-        self._first = slice(0, running[0] if len(running) else 0)
-        # For each later position: its tokens' predecessors, and its tokens.
-        self._steps = [
-            (slice(before, before + end - begin), slice(begin, end))
-            for (before, _), (begin, end) in pairwise(pairwise(step_bounds.tolist()))
-        ]
+        self._tokens = starts[np.arange(len(position)) - self._step_bounds[position]] + position
+        self._first = slice(0, np.count_nonzero(lengths))
 
     def viterbi(self, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """The label of each token on its sequence's best path."""
         best = np.ascontiguousarray(emissions[self._tokens].T)
         best[:, self._first] += transitions[0][:, None]
-        for previous, current in self._steps:
+        for previous, current in self._steps():
             best[:, current] += (best[:, None, previous] + transitions[:, :, None]).max(axis=0)
 
         # A sequence's last token takes its best label, and each earlier one the label that leads there best.
         path = np.zeros(len(self._tokens), np.intp)
-        for previous, current in reversed(self._steps):
+        for previous, current in self._steps(backwards=True):
             path[current] = best[:, current].argmax(axis=0)
             best[:, previous] += transitions[:, path[current]]
         path[self._first] = best[:, self._first].argmax(axis=0)
@@ -49,11 +44,11 @@ class Lattice:
         move = np.exp(transitions)
         forward, backward = emit.copy(), np.ones_like(emit)
         forward[self._first] = _normalised(emit[self._first] * move[0])
-        for previous, current in self._steps:
+        for previous, current in self._steps():
             forward[current] = _normalised(forward[previous] @ move * emit[current])
 
         expected = np.zeros_like(move)
-        for previous, current in reversed(self._steps):
+        for previous, current in self._steps(backwards=True):
             ahead = emit[current] * backward[current]
             reach = ahead @ move.T
             scale = (forward[previous] * reach).sum(axis=1, keepdims=True)
@@ -63,6 +58,13 @@ class Lattice:
         expected[0] += probabilities[self._first].sum(axis=0)
         return self._in_text_order(probabilities), expected
 
+    def _steps(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each position after the first: its tokens' predecessors, and its tokens."""
+        positions = range(1, len(self._step_bounds) - 1)
+        for position in reversed(positions) if backwards else positions:
+            before, begin, end = self._step_bounds[position - 1 : position + 2].tolist()
+            yield slice(before, before + end - begin), slice(begin, end)
+
     def _in_text_order(self, values: np.ndarray) -> np.ndarray:
         ordered = np.empty_like(values)
         ordered[self._tokens] = values

@@ -6,7 +6,7 @@ rows, and these are joined to the full tables. Where that line is drawn has no e
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,15 @@ BROADCAST_ENTRIES = 400_000
 # Longer words take the join, so that the broadcast is bounded in bytes as well.
 _LONGEST_BROADCAST_WORD = 40
 _SLICE_BYTES = 3 << 20
+_SUMS = {
+    "doc_id": "long",
+    "n_words": "long",
+    "word_sum": "double",
+    "rare_words": "array<string>",
+    "n_bytes": "long",
+    "gram_sum": "double",
+    "rare_grams": "array<long>",
+}
 
 
 @dataclass(frozen=True)
@@ -49,8 +58,9 @@ def train(docs: DataFrame, order: int = 4) -> LanguageModel:
             tokens = pa.concat_arrays([word_lists(texts).values, pa.repeat(END, len(texts))])
             words, counts = tokens.value_counts().flatten()
             yield pa.record_batch([words, pa.nulls(len(words), pa.int64()), counts], names)
-            grams, counts = np.unique(text_grams(texts, order)[0], return_counts=True)
-            yield pa.record_batch([pa.nulls(len(grams), pa.string()), grams, counts], names)
+            for part, _ in text_grams(texts, order):
+                grams, counts = np.unique(part, return_counts=True)
+                yield pa.record_batch([pa.nulls(len(grams), pa.string()), grams, counts], names)
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, gram long, count long")
     counts = materialise(partial.groupBy("word", "gram").agg(F.sum("count").alias("count")))
@@ -125,32 +135,24 @@ def _sum_frequent(docs: DataFrame, words: pa.Table, grams: pa.Table, order: int)
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _SLICE_BYTES):
             texts = pc.ascii_lower(batch["text"]).cast(pa.string())
-            lists, (values, gram_bounds) = word_lists(texts), text_grams(texts, order)
-            word_bounds = lists.offsets.to_numpy().astype(np.int64)
-            word_sum, rare_words = _split(lists.values, word_bounds, frequent.value[0])
-            gram_sum, rare_grams = _split(pa.array(values), gram_bounds, frequent.value[1])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_words": np.diff(word_bounds),
-                    "n_bytes": np.diff(gram_bounds),
-                    "word_sum": word_sum,
-                    "gram_sum": gram_sum,
-                    "rare_words": rare_words,
-                    "rare_grams": rare_grams,
-                }
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        add_up,
-        "doc_id long, n_words long, n_bytes long, word_sum double, gram_sum double,"
-        " rare_words array<string>, rare_grams array<long>",
-    )
-
-
-def _split(items: pa.Array, bounds: np.ndarray, frequent: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """Per text, the summed ``log10_p`` of its items that the table has, and the list of the others."""
-    values = frequent["log10_p"].take(pc.index_in(items, frequent.column(0))).combine_chunks()
-    rare_places = pc.indices_nonzero(values.is_null()).to_numpy().astype(np.int64)
-    rare = pa.ListArray.from_arrays(np.searchsorted(rare_places, bounds), items.take(rare_places))
-    return segment_sums(values.fill_null(0).to_numpy(), bounds), rare
+            lists = word_lists(texts)
+            words = [(lists.values, lists.offsets.to_numpy().astype(np.int64))]
+            grams = ((pa.array(part), bounds) for part, bounds in text_grams(texts, order))
+            columns = [batch["doc_id"], *_split(words, frequent.value[0]), *_split(grams, frequent.value[1])]
+            yield pa.record_batch(columns, list(_SUMS))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(add_up, schema)
+
+
+def _split(parts: Iterable[tuple[pa.Array, np.ndarray]], frequent: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per text: its number of items, the summed ``log10_p`` of those that the table has, and a list of the others."""
+    counts, sums, rare_bounds, rare = 0, 0, 0, []
+    for items, bounds in parts:
+        values = frequent["log10_p"].take(pc.index_in(items, frequent.column(0))).combine_chunks()
+        rare_places = pc.indices_nonzero(values.is_null()).to_numpy().astype(np.int64)
+        counts += np.diff(bounds)
+        sums += segment_sums(values.fill_null(0).to_numpy(), bounds)
+        rare_bounds += np.searchsorted(rare_places, bounds)
+        rare.append(items.take(rare_places))
+    return counts, sums, pa.ListArray.from_arrays(rare_bounds, pa.concat_arrays(rare))

@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from lendloom.llm.batches import runs_within
 from lendloom.llm.crf import Lattice
 from lendloom.llm.expressions import WORD
 from lendloom.llm.fitting import minimise
@@ -16,6 +17,7 @@ from lendloom.llm.word_shapes import CLOSING, OPENING, ShapedLines
 Span = tuple[int, int, str]
 
 OFFSETS = (-2, -1, 0, 1, 2)
+WORDS_PER_BATCH = 400_000
 _BEYOND_LINE = "beyond"
 _WORD = re.compile(WORD)
 
@@ -61,10 +63,13 @@ class Tagger:
         """The spans of each text. A span is whole words of one line, less the punctuation around them."""
         lines = ShapedLines.of(texts)
         by_type = _sum_by_type(self.weights.swapaxes(0, 1), lines, self.attribute_ids)
-        emissions = np.zeros((len(lines.types), len(self.transitions)), np.float32)
-        for place, offset in enumerate(OFFSETS):
-            emissions += by_type[:, place].take(lines.neighbours(offset), axis=0)
-        labels = Lattice(lines.line_bounds).viterbi(emissions, self.transitions)
+        neighbours = [lines.neighbours(offset) for offset in OFFSETS]
+        labels = np.zeros(len(lines.types), np.int32)
+        for run in runs_within(np.diff(lines.line_bounds), WORDS_PER_BATCH):
+            bounds = lines.line_bounds[run.start : run.stop + 1]
+            words = slice(bounds[0], bounds[-1])
+            emissions = sum(by_type[:, place].take(types[words], axis=0) for place, types in enumerate(neighbours))
+            labels[words] = Lattice(bounds - bounds[0]).viterbi(emissions, self.transitions)
         return [
             self._spans(text.as_py(), labels[begin:end]) if labels[begin:end].any() else []
             for text, (begin, end) in zip(texts, pairwise(lines.text_bounds.tolist()))

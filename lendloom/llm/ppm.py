@@ -9,6 +9,7 @@ counts once for each distinct byte seen there, and the next shorter context is t
 ruled out. Below the empty context all remaining bytes are equally likely.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +25,11 @@ from lendloom.operators.reshape import stack
 
 MAX_ORDER = 6
 END = "\n"
+GRAMS_PER_PART = 4 << 20
 
 
-def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all texts end to end, and the bounds of each text among them.
+def text_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts end to end, in parts of bounded size, each with the bounds of every text in it.
 
     A text is read as its words with single spaces between them and then ``END``, which also fills the context
     before its start.
@@ -37,8 +39,12 @@ def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     eights = np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
     within_one_text = np.ones(len(data), bool)
     within_one_text[bounds[1:, None] - np.arange(1, order + 1)] = False
-    grams = (eights >> 8 * (7 - order))[within_one_text]
-    return grams.view(np.int64), bounds - order * np.arange(len(bounds))
+    bounds = bounds - order * np.arange(len(bounds))
+    for begin in range(0, len(data), GRAMS_PER_PART):
+        part = slice(begin, begin + GRAMS_PER_PART)
+        grams = (eights[part] >> 8 * (7 - order))[within_one_text[part]].view(np.int64)
+        yield grams, bounds.clip(0, len(grams))
+        bounds = bounds - len(grams)
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendloom.llm import lm_scoring
+from lendloom.llm import lm_scoring, ppm
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 from tests.tables import values
 
@@ -64,5 +66,15 @@ def test_the_next_byte_has_a_distribution_in_known_and_unknown_contexts(spark):
     assert values(totals, "total") == pytest.approx([1] * len(contexts))
 
 
+def test_grams_are_the_same_in_parts_of_any_size(monkeypatch):
+    monkeypatch.setattr(ppm, "GRAMS_PER_PART", 3)
+    texts = ["ka lo mi", "", "é"]
+    found = [[] for _ in texts]
+    for grams, bounds in ppm.text_grams(pa.array(texts), 2):
+        for own, part in zip(found, np.split(grams, bounds[1:-1])):
+            own += part.tolist()
+    assert found == [[int.from_bytes(context) << 8 | byte for context, byte in coded_bytes(text, 2)] for text in texts]
+
+
 def test_an_empty_table(spark):
     assert lm_scoring.score(documents(spark, []), lm_scoring.train(documents(spark, [(1, "ka")]))).isEmpty()
