@@ -20,6 +20,7 @@ PERSONAL_PHRASES = {
     "name": [
         "<Title>. «^~»", "<Title> «^~»", "<Title>. «^~ ^~»", "<Title> «^~ ^~»", "<Title>. «^~ ^. ^~»",
         "<naming> ~ «^~ ^~»", "<Naming>: «^~ ^~»", "<Naming> «^~ ^~»", "<naming> «^~ ^~»", "<naming>, «^~ ^~-^~»",
+        "^~ <naming> ~ «^~ ^~»", "<naming> ~ «^~ ^~», ^", "<naming> ~ «^~ ^~ ^~»", "<Title>. «^~ ^~», ^~",
     ],
     "address": [
         "«N ^~ <Street>»", "«N ^~ ^~ <Street>»", "«#### ^~ <Street>»", "«N^ ^~ <Street>»",
@@ -58,7 +59,7 @@ HARMLESS_PHRASES = [
     "~? ^~; ~: ^~",
 ]
 
-_FILLERS = {"~": 24, "~,": 4, "~. ^~": 6, "~. ^~.": 2, "~. ^.": 1, "~. ^": 1, "^~": 2, "^^^": 1, "~!": 1, "~ |": 1}
+_FILLERS = {"~": 24, "~,": 4, "~. ^~": 6, "~. ^~.": 2, "~. ^.": 1, "~. ^": 1, "^~": 2, "^": 1, "^^": 1, "~!": 1, "|": 1}
 _SYMBOLS = {"#": digits, "%": digits + "abcdef", "^": ascii_uppercase}
 _SCHEMA = pa.schema({"text": pa.string(), "spans": SPANS_ARROW_TYPE})
 
