@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, midnight, month_end, months_apart
-from lendloom.functions.measures import money_total, ratio
+from lendloom.functions.measures import money_total, ratio, total
 from lendloom.operators.cumulative import with_running_totals
 from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.lineage import materialise
@@ -29,7 +29,7 @@ def transaction_features(
 ) -> DataFrame:
     """Counts, recency, amounts and their exact quartiles, per ``FEATURE_KEY`` that has a successful transaction.
 
-    A transaction lies in up to 22 windows. It is shuffled once, and repeated only inside the task that gets it.
+    A transaction lies in up to 22 windows. It is repeated for them only after the last shuffle.
     """
     time = F.col("transaction_datetime")
     since = F.add_months(F.lit(min(month_ends).replace(day=1)), 1 - max(WINDOW_MONTHS)).cast("timestamp_ntz")
@@ -41,48 +41,44 @@ def transaction_features(
     )
     hot = broadcast_if_small(counted.groupBy(*SERIES).count().where(F.col("count") > longest_series).drop("count"))
 
-    ordinary = _in_windows(lookup(counted, hot, SERIES, "left_anti", match_nulls=True).repartition(*SERIES), month_ends)
-    whole = Window.partitionBy(*FEATURE_KEY).orderBy("amount")
+    ordinary = lookup(counted, hot, SERIES, "left_anti", match_nulls=True).repartition(*SERIES)
+    so_far = Window.partitionBy(*FEATURE_KEY).orderBy("amount")
     ranks = {
-        "values_below": F.sum("values").over(whole) - F.col("values"),
-        "values_total": F.sum("values").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "values_below": F.sum("values").over(so_far) - F.col("values"),
+        "values_total": F.sum("values").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
-    amounts = _amount_features(_per_amount(ordinary).withColumns(ranks))
-    activity = _activity_features(ordinary)
-    if not hot.isEmpty():
-        long_series = _in_windows(lookup(counted, hot, SERIES, "left_semi", match_nulls=True), month_ends)
-        ranked = with_running_totals(_per_amount(long_series), FEATURE_KEY, "amount", ["values"])
-        amounts, activity = amounts.union(_amount_features(ranked)), activity.union(_activity_features(long_series))
-    return lookup(activity, amounts, FEATURE_KEY, "inner", match_nulls=True)
+    features = _features(_tallies(ordinary, month_ends).withColumns(ranks))
+    if hot.isEmpty():
+        return features
+    long_series = _tallies(lookup(counted, hot, SERIES, "left_semi", match_nulls=True), month_ends)
+    return features.union(_features(with_running_totals(long_series, FEATURE_KEY, "amount", ["values"])))
 
 
-def _in_windows(counted: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+def _tallies(counted: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    """For each window: a row per ``day`` with its ``transactions``, and a row per ``amount`` with its ``values``."""
     windows = stack({"feature_date": end, "window_months": months} for end in month_ends for months in WINDOW_MONTHS)
-    in_window = months_apart("day", "feature_date").between(0, F.col("window_months") - 1)
-    return counted.select("*", windows).where(in_window)
-
-
-def _activity_features(windowed: DataFrame) -> DataFrame:
-    daily = windowed.groupBy(*FEATURE_KEY, "day").agg(F.sum("transactions").alias("of_day"))
-    return daily.groupBy(*FEATURE_KEY).agg(
-        F.sum("of_day").alias("transactions"),
-        F.count("*").alias("active_days"),
-        F.max("of_day").alias("daily_max"),
-        F.datediff("feature_date", F.max("day")).alias("days_since_latest"),
+    by_day = F.col("by_day")
+    return (
+        counted.select("*", windows)
+        .where(months_apart("day", "feature_date").between(0, F.col("window_months") - 1))
+        .withColumn("by_day", F.explode(F.lit([True, False])))
+        .withColumns({"day": F.when(by_day, F.col("day")), "amount": F.when(~by_day, F.col("amount"))})
+        .groupBy(*FEATURE_KEY, "day", "amount")
+        .agg(total("transactions", by_day).alias("transactions"), total("values", ~by_day).alias("values"))
     )
 
 
-def _per_amount(windowed: DataFrame) -> DataFrame:
-    return windowed.groupBy(*FEATURE_KEY, "amount").agg(F.sum("values").alias("values"))
-
-
-def _amount_features(ranked: DataFrame) -> DataFrame:
+def _features(ranked: DataFrame) -> DataFrame:
     amount, values = F.col("amount"), F.col("values")
 
     def quartile(quarters: int) -> Column:
         return F.min(F.when(4 * (F.col("values_below") + values) >= quarters * F.col("values_total"), amount))
 
     return ranked.groupBy(*FEATURE_KEY).agg(
+        F.sum("transactions").alias("transactions"),
+        F.count("day").alias("active_days"),
+        F.max("transactions").alias("daily_max"),
+        F.datediff("feature_date", F.max("day")).alias("days_since_latest"),
         money_total(amount * values).alias("amount_sum"),
         ratio(F.sum(amount * values), F.sum(values)).alias("amount_avg"),
         quartile(1).alias("amount_pct25"),
