@@ -22,7 +22,8 @@ from lendloom.operators.joins import lookup
 from lendloom.operators.lineage import materialise
 from lendloom.operators.reshape import union_all
 
-BROADCAST_ENTRIES = 400_000
+# For words and grams together: an entry of either kind saves as many joined rows as it occurs.
+BROADCAST_ENTRIES = 800_000
 # Longer words take the join, so that the broadcast is bounded in bytes as well.
 _LONGEST_BROADCAST_WORD = 40
 _SLICE_BYTES = 3 << 20
@@ -85,8 +86,8 @@ def score(docs: DataFrame, model: LanguageModel, *, broadcast_entries: int = BRO
     train_tokens, distinct_tokens, train_texts = (total or 0 for total in totals)
     words = model.words.withColumn("log10_p", F.log10(F.col("count") + 1))
     short_words = words.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    frequent = [_most_frequent(table, broadcast_entries) for table in (short_words, model.trie.known_grams())]
-    summed = _sum_frequent(docs, *frequent, model.trie.order)
+    frequent = _most_frequent(union_all([short_words, model.trie.known_grams()]), broadcast_entries)
+    summed = _sum_frequent(docs, frequent, model.trie.order)
     summed = materialise(summed.withColumn("row", F.monotonically_increasing_id()))
 
     rare_words = summed.select("row", F.explode("rare_words").alias("word"))
@@ -126,11 +127,12 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
         if (rows := rows + size) > limit:
             break
         lowest = value
-    return table.where(level >= lowest).drop("count").toArrow().combine_chunks()
+    return table.where(level >= lowest).drop("count").toArrow()
 
 
-def _sum_frequent(docs: DataFrame, words: pa.Table, grams: pa.Table, order: int) -> DataFrame:
-    frequent = docs.sparkSession.sparkContext.broadcast((words, grams))
+def _sum_frequent(docs: DataFrame, entries: pa.Table, order: int) -> DataFrame:
+    tables = [entries.select([key, "log10_p"]).drop_null().combine_chunks() for key in ("word", "gram")]
+    frequent = docs.sparkSession.sparkContext.broadcast(tables)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _SLICE_BYTES):
