@@ -25,6 +25,8 @@ STATE_SETTINGS = {
     # All state partitions of an executor share one memory budget.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 INHERITED_SETTINGS = (
     "spark.sql.shuffle.partitions",
