@@ -53,6 +53,10 @@ def delivered_bin() -> Column:
     return F.when(value.between(BINS[0], BINS[-1]) & (value % 1 == 0), value.try_cast("int"))
 
 
+def of_feeds(deliveries: DataFrame, feeds: Sequence[ScoreFeed]) -> DataFrame:
+    return deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
+
+
 def _unpack(deliveries: DataFrame) -> DataFrame:
     """Add the pieces of each row's key."""
     return (
@@ -64,7 +68,7 @@ def _unpack(deliveries: DataFrame) -> DataFrame:
 
 def unified_scores(deliveries: DataFrame, feeds: Sequence[ScoreFeed] = FEEDS) -> DataFrame:
     """One typed row per delivered row with a usable key. Repeats stay, so that validation can see them."""
-    configured = deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
+    configured = of_feeds(deliveries, feeds)
     tagged = configured.withColumn("tags", evaluated_once(F.coalesce(*[feed.tags() for feed in feeds])))
     return (
         _unpack(tagged.where(F.col("tags").isNotNull()))

@@ -12,7 +12,7 @@ from lendloom.operators.checks import DataQualityError, duplicate_keys
 from lendloom.plans.marts import SCORES, Marts
 from lendloom.plans.runs import request_notes
 from lendloom.plans.scores import attachment, risk, validation
-from lendloom.plans.scores.consolidation import FEEDS, ScoreFeed, rejected_scores, unified_scores
+from lendloom.plans.scores.consolidation import FEEDS, ScoreFeed, of_feeds, rejected_scores, unified_scores
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def propensity_score_consolidation(
                 raise DataQualityError(message)
             log.warning(message)
 
-    store.publish("propensity_rejects", rejected_scores(deliveries))
+    store.publish("propensity_rejects", rejected_scores(of_feeds(deliveries, feeds)))
     return store.publish(SCORES, unified_scores(deliveries, feeds), check=validate, notes=notes)
 
 

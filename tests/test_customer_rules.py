@@ -73,4 +73,5 @@ def test_profile_columns(spark, raw):
         *[(name, "Unknown", None, False, "Other") for name in "efg"],
     ]
     found = customers.customer_profile_columns(spark, raw, regions={"island": ["isles"]}, operators={"Own": ["0800"]})
-    assert values(found.where("is_island"), "customer_id", "mobile_operator") == [("c", "Own")]
+    islanders = values(found.where("is_island"), "customer_id", "mobile_operator")
+    assert islanders == [("c", "Own"), *[(name, "Other") for name in "efg"]]

@@ -65,7 +65,8 @@ def test_an_application_takes_its_latest_risk_bin_and_unmatched_rows_still_count
     verdicts = [("2025-01-01", "A"), ("2025-02-01", None), ("2025-02-01", "C"), ("2025-02-01", "B")]
     warnings = [warning("a", time, 1, risk_bin, appid="7") for time, risk_bin in verdicts]
     scores = frame(spark, SCORES, [score("a", 4, appid=appid) for appid in ("7", "7", "07", None, None)])
-    found = risk.crosstab_by_application(scores, frame(spark, "risk_scores", [*warnings, warning("a", "2025-01-01", 1, "D")]))
+    warnings.append(warning("a", "2025-01-01", 1, "D"))
+    found = risk.crosstab_by_application(scores, frame(spark, "risk_scores", warnings))
     assert values(found, "calibrated_score_bin", "score_rows") == [(None, 3), ("B", 2)]
 
 
