@@ -14,11 +14,15 @@ def in_tiles(rows: DataFrame, group: Sequence[str], key: str, weight: Column, ca
     """Add the ``TILE`` columns, repeating rows so that each probe meets each member of its group exactly once.
 
     The column ``is_probe`` tells the sides apart. Each side is dealt by ``key`` into blocks whose ``weight``
-    is about ``capacity``, and a tile is one block of each side. Most groups are a single tile.
+    is about ``capacity``, and a tile is one block of each side. Most groups are a single tile. Where that would
+    leave most shuffle partitions idle, blocks shrink towards an even share of all the weight.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = (rows.agg(F.sum(weight)).first()[0] or 0) / partitions
+    block_weight = min(capacity, max(even_share, capacity / 16))
 
     def blocks(on_side: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(on_side, weight).otherwise(0)) / capacity)
+        needed = F.ceil(F.sum(F.when(on_side, weight).otherwise(0)) / block_weight)
         return F.greatest(F.least(needed, F.count_if(on_side)), F.lit(1))
 
     is_probe = F.col("is_probe")
