@@ -16,12 +16,18 @@ from pyspark.sql import SparkSession
 from lendloom.sources.files import Folder, scratch_folder
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
 
 _supplied_contexts: WeakSet = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python, once per application."""
+    """Make this library importable in the executors' Python, once per application.
+
+    Unless the session has its own limit, it also gets one on the size of the batches that are sent there.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     package = Path(__file__).parents[1]
     # A library that runs from an archive was submitted with the application.
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -47,7 +53,9 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    return runs_within(pc.binary_length(texts).to_numpy(), max_bytes)
+    yield from runs_within(pc.binary_length(texts).to_numpy(), max_bytes)
+    # Workers outlive their tasks, and Arrow would go on holding what it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
