@@ -4,6 +4,9 @@
 2. In each bucket every document is compared with the smallest id only: a star, not all pairs.
 3. A star misses a link between two of its tips. So where a bucket still spans several components, those
    outside its largest become centres of stars themselves. No pair that shares a bucket is left undecided.
+4. Pages made from one template crowd a bucket without being near copies, and would all become centres. There a
+   document's shingles that occur in other components are counted first. That bounds its similarity to all of
+   them at once, and only documents that can still reach the threshold are compared.
 
 Comparisons run in tiles of bounded size, and return only the links that join two components.
 """
@@ -26,9 +29,12 @@ from lendloom.operators.components import connected_components, star_edges
 from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.lineage import materialise
 from lendloom.operators.ranking import first_per_key
+from lendloom.operators.reshape import stack
 
 SIGNATURE_BINS = 256
 TILE_SHINGLES = 200_000
+# Up to this many centres in a bucket, comparing them costs less than ruling them out. The links are the same.
+FEW_STRAYS = 100
 
 
 def find_near_duplicates(
@@ -38,6 +44,7 @@ def find_near_duplicates(
     *,
     miss_rate: float = 1e-4,
     tile_shingles: int = TILE_SHINGLES,
+    few_strays: int = FEW_STRAYS,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -65,7 +72,12 @@ def find_near_duplicates(
     copies = star_edges(linkable.select(F.col("doc_id").alias("node"), F.col("set_digest").alias("token")))
     components = connected_components(copies.union(confirmed(_hub_stars(buckets))))
     tips = buckets.where(F.col("doc_id") != F.col("hub")).withColumn("component_id", F.col("doc_id"))
-    merged = connected_components(confirmed(_stray_stars(_relabelled(tips, components))))
+    undecided = materialise(_split_buckets(_relabelled(tips, components))).withColumn("shared", F.col("n_shingles"))
+    is_crowded = F.col("strays") > few_strays
+    if not (crowded := undecided.where(is_crowded)).isEmpty():
+        counted = materialise(_with_shared_shingles(crowded.drop("shared"), texts, shingle_words))
+        undecided = undecided.where(~is_crowded).unionByName(counted)
+    merged = connected_components(confirmed(_stray_stars(undecided, threshold)))
 
     labelled = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     labelled = _relabelled(_relabelled(labelled, components), merged)
@@ -125,15 +137,64 @@ def _hub_stars(buckets: DataFrame) -> DataFrame:
     return stars.distinct().withColumn("component_id", F.col("doc_id"))
 
 
-def _stray_stars(tips: DataFrame) -> DataFrame:
-    """For each bucket whose tips lie in several components: all tips, and as probes those outside the largest."""
+def _split_buckets(tips: DataFrame) -> DataFrame:
+    """The tips of each bucket that spans several components, with its number of ``strays`` outside the largest."""
     parts = tips.groupBy("bucket", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"]
-    split = parts.groupBy("bucket").agg(largest.alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    sides = F.when(F.col("component_id") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    return lookup(tips, split, ["bucket"], "inner").select(
-        F.col("bucket").alias("star"), "doc_id", "n_shingles", "component_id", F.explode(sides).alias("is_probe")
+    split = parts.groupBy("bucket").agg((F.sum("count") - F.max("count")).alias("strays")).where("strays > 0")
+    return lookup(tips.drop("hub"), split, ["bucket"], "inner")
+
+
+def _with_shared_shingles(tips: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Add how many of a document's shingles are ``shared`` with tips of other components."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            sets = list(shingle_sets(batch["text"], shingle_words))
+            owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            rows = batch.select(["doc_id", "component_id"]).take(owners)
+            yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    members = lookup(texts, broadcast_if_small(tips.select("doc_id", "component_id").distinct()), ["doc_id"], "inner")
+    shingles = members.mapInArrow(spell_out, "doc_id long, component_id long, shingle long")
+    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
+    shared = lookup(shingles, broadcast_if_small(spread.where("is_shared").select("shingle")), ["shingle"], "left_semi")
+    counted = lookup(tips, shared.groupBy("doc_id").count(), ["doc_id"], "inner")
+    # Texts under one id are counted together, which only loosens the bound.
+    return counted.withColumn("shared", F.least("count", "n_shingles")).drop("count")
+
+
+def _stray_stars(tips: DataFrame, threshold: float) -> DataFrame:
+    """Stars that hold every pair of a bucket's tips that could still join two components.
+
+    A document has at most ``shared`` shingles in common with its partner, and the rest are its own. Of a linked
+    pair, the one with fewer of its own is *close*: it would reach the threshold with twice as many. So close strays
+    face the whole bucket, and the other strays face only the close tips of the bucket's main component.
+    """
+    needed = Fraction(str(threshold))
+    shared, own = F.col("shared"), F.col("n_shingles") - F.col("shared")
+    in_reach, is_close = (shared * needed.denominator >= (shared + times * own) * needed.numerator for times in (1, 2))
+    tips = tips.where(in_reach)
+
+    parts = tips.groupBy("bucket", "component_id").agg(
+        F.count_if(is_close).alias("close"), F.count_if(~is_close).alias("far")
+    )
+    main = F.max(F.struct("close", "far", "component_id"))
+    buckets = parts.groupBy("bucket").agg(
+        main["component_id"].alias("main"),
+        (F.sum("close") > main["close"]).alias("close_star"),
+        ((F.sum("far") > main["far"]) & (main["close"] > 0)).alias("far_star"),
+    )
+    close_star, far_star, is_stray = F.col("close_star"), F.col("far_star"), F.col("component_id") != F.col("main")
+    roles = stack(
+        [
+            {"star": F.col("bucket"), "is_probe": True, "applies": is_stray & is_close},
+            {"star": F.col("bucket"), "is_probe": False, "applies": close_star},
+            {"star": F.bitwise_not("bucket"), "is_probe": True, "applies": far_star & is_stray & ~is_close},
+            {"star": F.bitwise_not("bucket"), "is_probe": False, "applies": far_star & ~is_stray & is_close},
+        ]
     )
+    cast = lookup(tips, buckets.where(close_star | far_star), ["bucket"], "inner")
+    return cast.select("doc_id", "n_shingles", "component_id", roles).where("applies").drop("applies")
 
 
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:

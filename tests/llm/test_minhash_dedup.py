@@ -51,6 +51,35 @@ def test_components_match_brute_force(spark, texts, percent, tile_shingles):
     assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, percent)
 
 
+def from_template(template: str, page: int, own_words: int) -> str:
+    return " ".join([template, *[f"page{page}word{place}" for place in range(own_words)]])
+
+
+def test_ruling_out_strays_by_their_shared_shingles_loses_no_link(spark, texts):
+    # With 170 shingles of the template, two pages link if their own words add up to 30 or fewer.
+    template = prose(random.Random(16), 174)
+    pages = [from_template(template, page, own) for page, own in enumerate([*[45] * 40, *range(40, 3, -1)])]
+    found = find_near_duplicates(documents(spark, enumerate(pages + texts)), 0.85, few_strays=0)
+    assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(pages + texts, 85)
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    pairs, in_tiles = [], minhash_dedup.in_tiles
+
+    def counting_tiles(stars, *arguments):
+        sides = bag(stars, "star", "is_probe")
+        pairs.extend(sides[star, True] * sides[star, False] for star, is_probe in sides if is_probe)
+        return in_tiles(stars, *arguments)
+
+    monkeypatch.setattr(minhash_dedup, "in_tiles", counting_tiles)
+    template, crowd = prose(random.Random(17), 174), 1500
+    pages = [from_template(template, page, own) for page, own in enumerate([*[20] * crowd, 15, 15])]
+    found = find_near_duplicates(documents(spark, enumerate(pages)), 0.85)
+    assert bag(found.where("not kept"), "doc_id", "component_id") == {(crowd + 1, crowd): 1}
+    bands, _ = banding(0.85, 1e-4)
+    assert sum(pairs) < 3 * bands * crowd
+
+
 def test_a_link_at_the_threshold_between_two_tips_of_a_star_is_found(spark, monkeypatch):
     # A single band of one row puts all four into one bucket, whose hub resembles none of the others enough.
     monkeypatch.setattr(minhash_dedup, "banding", lambda *_: (1, 1))
