@@ -83,18 +83,16 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
     in which the documents are stored, and come from counts per task: the pieces themselves are not sorted.
     """
     pieces = materialise(pieces)
-    in_order = Window.orderBy(F.desc("length"), "task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = pieces.groupBy("length", "task").count()
-    firsts = counts.select("length", "task", F.zeroifnull(F.sum("count").over(in_order)).alias("first"))
-    firsts = firsts.withColumn("bucket_first", F.min("first").over(Window.partitionBy("length")))
-    sequence_id = F.col("first") + F.col("place")
-    numbers = {
-        "sequence_id": sequence_id,
-        "offset": F.lit(0).cast("long"),
-        "index_in_bucket": sequence_id - F.col("bucket_first"),
-    }
-    numbered = lookup(pieces, broadcast_if_small(firsts), ["length", "task"], "inner").withColumns(numbers)
-    return numbered.drop("task", "place", "first", "bucket_first")
+    earlier_tasks = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("cut"))
+    firsts = broadcast_if_small(counts.withColumn("first", F.zeroifnull(F.sum("cut").over(earlier_tasks))))
+    # One row for each power of two.
+    sizes = firsts.groupBy("length").agg(F.sum("cut")).collect()
+    in_longer_buckets = sum(F.when(F.col("length") < length, size).otherwise(0).cast("long") for length, size in sizes)
+    index = F.col("first") + F.col("place")
+    numbers = {"sequence_id": index + in_longer_buckets, "offset": F.lit(0).cast("long"), "index_in_bucket": index}
+    numbered = lookup(pieces, firsts, ["length", "task"], "inner").withColumns(numbers)
+    return numbered.drop("task", "place", "cut", "first")
 
 
 def binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
