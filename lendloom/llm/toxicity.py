@@ -7,6 +7,7 @@ how pairs of terms act together, such as an insult with the mention of a group.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +54,17 @@ def train(
     *,
     max_examples: int = 20_000,
     telling_terms: int = 2048,
+    significance: float = 0.001,
     common_terms: int = 128,
     rank: int = 4,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
-    It knows the ``telling_terms`` that say most about the label by a likelihood-ratio test, and the most
-    ``common_terms``, such as 'you' and 'not', which may say nothing alone and much in a pair. Null labels and ids
-    are ignored. Copies of a text count once, and as toxic if any of their labels says so. Without examples every
-    score is one half.
+    It knows the ``telling_terms`` that say most about the label, as far as they pass a likelihood-ratio test at
+    this ``significance``: with few examples the others would only let it learn them by heart. It also knows the
+    most ``common_terms``, such as 'you' and 'not', which may say nothing alone and much in a pair. Null labels and
+    ids are ignored. Copies of a text count once, and as toxic if any of their labels says so. Without examples
+    every score is one half.
     """
     ship_library(docs.sparkSession)
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("long").alias("toxic")
@@ -69,7 +72,7 @@ def train(
     drawn = broadcast_if_small(bounded_sample(verdicts, "doc_id", max_examples, verdicts.count()))
     labelled = lookup(docs.select("doc_id", whole_text().alias("text")), drawn, ["doc_id"], "inner")
     examples = materialise(labelled.groupBy("text").agg(is_toxic))
-    terms = _chosen_terms(examples, telling_terms, common_terms)
+    terms = _chosen_terms(examples, telling_terms, significance, common_terms)
 
     @F.arrow_udf("array<int>")
     def known_terms(texts: pa.Array) -> pa.Array:
@@ -129,7 +132,7 @@ def _features(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _chosen_terms(examples: DataFrame, telling: int, common: int) -> pa.Array:
+def _chosen_terms(examples: DataFrame, telling: int, significance: float, common: int) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words, terms = _hashed_terms(batch["text"])
@@ -147,6 +150,8 @@ def _chosen_terms(examples: DataFrame, telling: int, common: int) -> pa.Array:
 
     fit = log_likelihood(counts.texts, counts.toxic) + log_likelihood(total - counts.texts, toxic - counts.toxic)
     shared = counts.where(F.col("texts") > 1).withColumn("fit", fit)
-    chosen = shared.orderBy(F.desc("fit"), "term").limit(telling)
+    statistic = 2 * (F.col("fit") - log_likelihood(F.lit(total), F.lit(toxic)))
+    significant = shared.where(statistic >= NormalDist().inv_cdf(significance / 2) ** 2)
+    chosen = significant.orderBy(F.desc("fit"), "term").limit(telling)
     chosen = chosen.union(shared.orderBy(F.desc("texts"), F.desc("fit"), "term").limit(common))
     return pa.array(sorted({row.term for row in chosen.collect()}), pa.int64())

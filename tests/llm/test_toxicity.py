@@ -72,3 +72,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     outcomes = bag(scored.join(read_table(spark, large_dir, "labels"), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.97
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.8
+
+
+def test_a_few_dozen_toxic_examples_are_not_learned_by_heart(spark, sample_dir):
+    scored = queries.toxicity_scores(spark, sample_dir).where("held_out")
+    toxic, score = np.array(values(scored.join(read_table(spark, sample_dir, "labels"), "doc_id"), "toxic", "score")).T
+    assert (score[toxic == 1, None] > score[toxic == 0]).mean() > 0.93
