@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from lendloom.catalog import Job, all_jobs, subject_of, summary_of
 from lendloom.plans.offers.rules import TakeupWindow
 from lendloom.session import build_session
+from lendloom.sources.namespace import Namespace
 from lendloom.sources.store import TableStore
 
 # How a parameter of each type is read. Parameters of other types can be set from Python only.
@@ -23,6 +24,7 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     tuple[date, date]: {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    Sequence[str]: {"nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
     TakeupWindow: {"type": TakeupWindow, "choices": list(TakeupWindow)},
 }
@@ -45,8 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=f"[{subject_of(job)}] {summary_of(job)}", description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the raw tables")
+        command.add_argument("data_dir", help="the folder of the raw tables, or catalog:NAMESPACE")
         command.add_argument("--output", help="the folder for the job's tables; without it nothing is kept")
+        command.add_argument("--expose", metavar="NAMESPACE", help="name all tables of the output in the catalog")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         for option, settings in _options(job).items():
             command.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
@@ -56,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job. One that stores no tables itself has its result stored under its name."""
     job = arguments.job
+    if arguments.expose and not arguments.output:
+        raise ValueError("--expose needs --output")
     options = {name: getattr(arguments, name) for name in _options(job)}
     if "output" in inspect.signature(job).parameters:
         result = job(spark, arguments.data_dir, output=arguments.output, **options)
@@ -63,6 +68,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result = job(spark, arguments.data_dir, **options)
         if arguments.output:
             result = TableStore(spark, arguments.output).publish(job.__name__, result)
+    if arguments.expose:
+        Namespace(spark, arguments.expose, arguments.output).expose_all()
     if arguments.show:
         result.show(arguments.show, truncate=False)
 

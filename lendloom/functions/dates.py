@@ -1,5 +1,6 @@
 """Calendar arithmetic. A ``moment`` is a date or a zoneless timestamp; the session's zone never matters."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ def month_end(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1) - timedelta(days=1)
 
 
+def month_number(day: date) -> int:
+    """A number for a parameter's month that grows by one from each month to the next."""
+    return day.year * 12 + day.month
+
+
 def years_apart(start: ColumnLike, end: ColumnLike) -> Column:
     """New Years crossed from start to end: 31 December to 1 January is one."""
     return F.year(end) - F.year(start)
@@ -55,6 +61,12 @@ def is_report_date(day: ColumnLike, as_of: date) -> Column:
     return (day <= as_of) & ((day == as_of) | is_month_end(day))
 
 
+def is_any_of(day: ColumnLike, days: Collection[date | None]) -> Column:
+    """Whether a date is one of the ``days``, among which ``None`` stands for null."""
+    listed = as_column(day).isin(sorted(filter(None, days)))
+    return listed | as_column(day).isNull() if None in days else listed
+
+
 def is_weekend(moment: ColumnLike) -> Column:
     return F.weekday(moment) >= 5
 

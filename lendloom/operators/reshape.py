@@ -27,6 +27,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def leading_with(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows with one column moved to the front."""
+    return rows.select(column, *[other for other in rows.columns if other != column])
+
+
 def with_cuts(rows: DataFrame, cuts: Mapping[str, Column], value: str) -> DataFrame:
     """One row per row and ``cut``, so that a single aggregation serves every cut of a report."""
     return rows.select("*", stack({"cut": name, value: label} for name, label in cuts.items()))

@@ -1,14 +1,45 @@
-"""Refreshing a stored table of daily aggregates without aggregating all of history again."""
+"""Refreshing a stored table of dated rows without computing all of history again."""
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions.dates import is_any_of, month_end
 from lendloom.sources.store import TableStore
 
 
+def refresh_changed_dates(
+    store: TableStore,
+    table: str,
+    column: str,
+    sources: Mapping[date | None, object],
+    build: Callable[[Sequence[date | None]], DataFrame],
+    rebuild: bool = False,
+) -> DataFrame:
+    """Update a table that is partitioned by a date ``column``, writing only the dates whose sources have changed.
+
+    ``sources`` has, for each date that may have rows, plain values that stand for all it is computed from, such as
+    the digests of an ``Inventory``. Their hashes are stored together with the rows, so the table itself knows what
+    it lacks, wherever an earlier run stopped. ``build`` returns the rows of some dates. A date that has lost its
+    sources is dropped, and if nothing has changed, nothing is written.
+    """
+    wanted = {day: hashlib.sha256(repr(source).encode()).hexdigest()[:16] for day, source in sources.items()}
+    stored = store.current(table)
+    if rebuild or stored is None or "sources" not in stored.notes:
+        due, replaced = list(wanted), None
+    else:
+        have = {day and date.fromisoformat(day): digest for day, digest in stored.notes["sources"]}
+        if have == wanted:
+            return store.read_version(stored)
+        due = [day for day, digest in wanted.items() if have.get(day) != digest]
+        replaced = {*due, *(have.keys() - wanted.keys())}
+    notes = {"sources": [(day and day.isoformat(), digest) for day, digest in wanted.items()]}
+    return store.publish(table, build(due), partition_by=[column], only_dates=replaced, notes=notes)
+
+
 def refresh_recent_days(
     store: TableStore,
     table: str,
@@ -29,3 +60,10 @@ def refresh_recent_days(
         start = min(as_of, first_run_due) - timedelta(days=days - 1)
         refreshed = store.read_version(previous).where(F.col(day) < start).unionByName(aggregate_from(start))
     return store.publish(table, refreshed, notes={"as_of": as_of.isoformat()})
+
+
+def replace_feature_months(store: TableStore, table: str, rows: DataFrame, months: Iterable[date]) -> DataFrame:
+    """Store the features of some months in place of those stored for them, and return them. Other months stay."""
+    month_ends = set(map(month_end, months))
+    stored = store.publish(table, rows, partition_by=["feature_date"], only_dates=month_ends)
+    return stored.where(is_any_of("feature_date", month_ends))

@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let a join rely on the order in which a bucketed table was stored.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streams keep a total per customer, which need not fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,3 +56,7 @@ def apply_runtime_settings(spark: SparkSession) -> None:
     settings = SKEW_SETTINGS | BROADCAST_SETTINGS if chosen.isdisjoint(BROADCAST_SETTINGS) else SKEW_SETTINGS
     for name in settings.keys() - chosen:
         spark.conf.set(name, settings[name])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

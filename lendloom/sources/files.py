@@ -17,6 +17,11 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its scheme and host, as a catalog needs it."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._resolve(name))
 

@@ -6,32 +6,55 @@ Each write goes to a new numbered folder and becomes current when a small marker
     <output>/<table>/000000002.json
 
 So a table is replaced all at once, a failed write or a failed check leaves the previous table in
-place, and a job may read the table that it is replacing. Nothing is deleted here: ``superseded``
+place, and a job may read the table that it is replacing. A write may also hold only some dates of a partitioned
+table; its marker then points to the earlier folders for the others. Nothing is deleted here: ``superseded``
 lists what a retention policy can remove. One job writes a given table at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lendloom.sources.definitions import Buckets
 from lendloom.sources.files import Folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
 MARKER_SUFFIX = ".json"
 
+# How Spark names the partition of null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
     """One finished write, with the notes that its job recorded."""
 
     path: str
-    notes: Mapping[str, Any]
+    notes: dict[str, Any]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.notes["schema"])
+
+    @property
+    def buckets(self) -> Buckets | None:
+        return Buckets(*self.notes["buckets"]) if self.notes.get("buckets") else None
+
+    @property
+    def table_folder(self) -> str:
+        return self.path.rpartition("/")[0]
+
+    @property
+    def partitions(self) -> dict[str, str]:
+        """The folder of each partition, by its name ``<column>=<value>``."""
+        return {name: f"{self.table_folder}/{write}/{name}" for name, write in self.notes.get("partitions", {}).items()}
 
 
 class TableStore:
@@ -47,20 +70,31 @@ class TableStore:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
+        only_dates: Collection[date | None] | None = None,
+        buckets: Buckets | None = None,
+        check: Callable[[DataFrame], Mapping[str, Any] | None] | None = None,
         notes: Mapping[str, Any] | None = None,
         changes_only: bool = False,
     ) -> DataFrame:
-        """Replace a table and return it as stored. ``check`` sees the written rows first and may raise.
+        """Replace a table and return it as stored. It is either partitioned or in ``buckets``, or neither.
 
-        With ``changes_only`` the rows amend the earlier writes instead of replacing them.
+        With ``only_dates`` the rows replace those partitions, of which some may end up empty, and the files of all
+        others stay. With ``changes_only`` the rows amend the earlier writes instead of replacing them. ``check``
+        sees the table before anyone else; it may raise, or return findings to be kept with the ``notes``.
         """
-        notes = {**(notes or {}), "changes_only": changes_only, "schema": rows.schema.jsonValue()}
-        version = Version(self._next_path(name), notes)
-        rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
+        if buckets and partition_by:
+            raise ValueError(f"{name} cannot be both partitioned and bucketed")
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "buckets": buckets}
+        version = Version(self._next_path(name), {**(notes or {}), **layout, "changes_only": changes_only})
+        if buckets:
+            buckets.write(rows, version.path)
+        else:
+            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
+        if partition_by:
+            version.notes["partitions"] = self._partitions_after(name, version, only_dates)
         stored = self.read_version(version)
         if check:
-            check(stored)
+            version.notes.update(check(stored) or {})
         self._commit(version)
         return stored
 
@@ -79,6 +113,11 @@ class TableStore:
         self._commit(version)
         return version.path
 
+    def tables(self) -> list[str]:
+        """The names of the tables that ``read`` can give."""
+        versions = {name: self.current(name) for name in self.folder.names_in("") if not name.startswith("_")}
+        return [name for name, version in versions.items() if version and version.notes.get("changes_only") is False]
+
     def history(self, name: str) -> Iterator[Version]:
         """The finished writes of a table, newest first."""
         for entry in reversed(self.folder.names_in(name)):
@@ -98,8 +137,14 @@ class TableStore:
         return self.read_version(version)
 
     def read_version(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.notes["schema"])
-        stored = self.spark.read.schema(schema).parquet(version.path)
+        schema, folders = version.schema, version.partitions.values()
+        if version.buckets:
+            return version.buckets.read(self.spark, schema, version.path)
+        reader = self.spark.read.schema(schema)
+        if all(folder.startswith(version.path) for folder in folders):
+            stored = reader.parquet(version.path)
+        else:
+            stored = reader.options(basePath=version.table_folder, ignoreInvalidPartitionPaths=True).parquet(*folders)
         # Partition columns come back last.
         return stored if stored.columns == schema.names else stored.select(schema.names)
 
@@ -113,16 +158,49 @@ class TableStore:
         return versions
 
     def superseded(self, name: str) -> list[str]:
-        """Folders and markers of the earlier writes, finished or failed, that the table no longer needs."""
-        oldest_needed = min((version.path for version in self.in_use(name)), default="")
-        paths = [f"{self.folder.path}/{name}/{entry}" for entry in self.folder.names_in(name) if entry[0].isdigit()]
-        return [path for path in paths if path < oldest_needed]
+        """Folders and markers of the earlier writes, finished or failed, that the table no longer needs.
+
+        Of a write that still holds some current partitions, only the others are listed.
+        """
+        versions = self.in_use(name)
+        oldest_needed = min((version.path for version in versions), default="")
+        current = {folder for version in versions for folder in version.partitions.values()}
+        partly_needed = {folder.rpartition("/")[0] for folder in current}
+        unneeded = []
+        for entry in self.folder.names_in(name):
+            path = f"{self.folder.path}/{name}/{entry}"
+            if path in partly_needed:
+                unneeded += [f"{path}/{part}" for part in self._partitions_in(path) if f"{path}/{part}" not in current]
+            elif entry[0].isdigit() and path < oldest_needed:
+                unneeded.append(path)
+        return unneeded
+
+    def _partitions_after(self, name: str, new: Version, only_dates: Collection[date | None] | None) -> dict[str, str]:
+        """For each partition of the table, the number of the write that holds it once ``new`` is current."""
+        written = dict.fromkeys(self._partitions_in(new.path), new.path.rpartition("/")[2])
+        if only_dates is None:
+            return written
+        replaced = {f"{new.notes['partition_by'][0]}={day or NULL_PARTITION}" for day in only_dates}
+        if strays := written.keys() - replaced:
+            raise ValueError(f"Rows for {min(strays)} would replace a partition of {name} that was to stay")
+        previous = self.current(name)
+        if previous is None:
+            return written
+        same_columns = previous.schema.simpleString() == new.schema.simpleString()
+        if not same_columns or previous.notes.get("partition_by") != new.notes["partition_by"]:
+            raise ValueError(f"{name} is stored with other columns or partitions; replace it whole")
+        return {part: write for part, write in previous.notes["partitions"].items() if part not in replaced} | written
+
+    def _partitions_in(self, path: str) -> list[str]:
+        return [entry for entry in self.folder.names_in(self._relative(path)) if "=" in entry]
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.folder.path}/")
 
     def _next_path(self, name: str) -> str:
         numbers = [int(entry) for entry in self.folder.names_in(name) if entry.isdigit()]
         return f"{self.folder.path}/{name}/{max(numbers, default=0) + 1:09d}"
 
     def _commit(self, version: Version) -> None:
-        marker = version.path.removeprefix(f"{self.folder.path}/") + MARKER_SUFFIX
-        self.folder.create_text(marker, json.dumps(version.notes))
+        self.folder.create_text(self._relative(version.path) + MARKER_SUFFIX, json.dumps(version.notes))
         log.info("Published %s", version.path)

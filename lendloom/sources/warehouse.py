@@ -1,12 +1,19 @@
 """The raw tables of the lending warehouse, read against their declared schemas."""
 
+import uuid
+from collections.abc import Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendloom.session import apply_runtime_settings
 from lendloom.sources.files import Folder
 from lendloom.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 
 def source_file() -> Column:
     """The file that a row was read from. The value changes when the file is rewritten."""
@@ -19,7 +26,12 @@ def _table(name: str) -> property:
 
 
 class Warehouse:
-    """A folder with one ``<table>.parquet`` per raw table: a file, or a folder that may be partitioned."""
+    """The raw tables under ``root``, which is a folder or ``catalog:<namespace>``.
+
+    A folder has one ``<table>.parquet`` per table: a file, or a folder that may be partitioned. A namespace of
+    Spark's catalog has them by name, in any format. With ``track_inputs`` every table is fingerprinted just
+    before it is first opened, so ``inputs`` tells what a job has read and never claims a file that came later.
+    """
 
     customers = _table("customer_snapshots")
     offers = _table("offer_snapshots")
@@ -34,32 +46,64 @@ class Warehouse:
     balances = _table("account_balances")
     transactions = _table("bank_transactions")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, track_inputs: bool = False):
         apply_runtime_settings(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.namespace = self.root.removeprefix(CATALOG_PREFIX) if self.root.startswith(CATALOG_PREFIX) else None
+        self.inputs: dict[str, str] = {}
+        self._track_inputs = track_inputs
 
     def table(self, name: str) -> DataFrame:
+        if self._track_inputs:
+            self.fingerprint(name)
+        if self.namespace:
+            return _as_declared(self._named(name), name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
     def files(self, name: str) -> DataFrame:
         """Each ``file`` of a table, as ``source_file`` describes it. None of them is opened."""
-        listing = self.spark.read.format("binaryFile").load(f"{self.root}/{name}.parquet")
-        return listing.select(source_file().alias("file"))
+        paths = [*map(unquote, self._named(name).inputFiles())] if self.namespace else f"{self.root}/{name}.parquet"
+        return self.spark.read.format("binaryFile").load(paths).select(source_file().alias("file"))
+
+    def fingerprint(self, name: str) -> str:
+        """A digest of a table's files, as they were when first asked for. Any delivery or rewrite changes it.
+
+        A table without files, such as one in a database, cannot vouch for its rows and never has the same twice.
+        """
+        if name not in self.inputs:
+            files, digest = self.files(name).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("file")))).first()
+            self.inputs[name] = f"{files}:{digest or uuid.uuid4().hex}"
+        return self.inputs[name]
+
+    def changed_since(self, inputs: Mapping[str, str]) -> list[str]:
+        """The tables that no longer have the fingerprints of an earlier job's ``inputs``."""
+        return [name for name, fingerprint in inputs.items() if self.fingerprint(name) != fingerprint]
 
     def dated_copies(self, name: str) -> DataFrame:
-        """All deliveries ``<table>_yyyyMMdd.parquet`` of a table in one scan, each with its ``base_date``."""
+        """All deliveries ``<table>_yyyyMMdd.parquet`` in a folder in one scan, each with its ``base_date``."""
         copies = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}_{'[0-9]' * 8}.parquet")
         suffix = F.regexp_extract("_metadata.file_path", rf"/{name}_([0-9]{{8}})\.parquet", 1)
         return copies.withColumn("base_date", F.to_date(suffix, "yyyyMMdd"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.namespace:
+            return _as_declared(reader.table(f"{self.namespace}.{name}"), name)
         entry = f"{name}.parquet"
         if Folder(self.spark, self.root).is_file(entry):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             entry = f"{{{entry}}}"
-        return reader.parquet(f"{self.root}/{entry}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.root}/{entry}")
+
+    def _named(self, name: str) -> DataFrame:
+        # A session remembers a named table's files, and would not see what others have delivered since.
+        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+        return self.spark.table(f"{self.namespace}.{name}")
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendloom.sources.namespace import Namespace
 from lendloom.sources.schemas import SCHEMAS
 
 
@@ -55,6 +56,14 @@ def deliver(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def name_tables(spark: SparkSession, folder: Path | str) -> str:
+    """Enter the tables of a warehouse folder into a new namespace, and return that as a job's ``data_dir``."""
+    namespace = Namespace(spark).name
+    for name, ddl in SCHEMAS.items():
+        spark.sql(f"CREATE TABLE {namespace}.{name} ({ddl}) USING parquet LOCATION '{folder}/{name}.parquet'")
+    return f"catalog:{namespace}"
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The chosen columns as sorted tuples, or as sorted values if there is only one column."""
     found = sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=_nulls_first)
