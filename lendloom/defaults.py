@@ -1,7 +1,9 @@
-"""Default reporting dates. Every job takes its dates as parameters and never reads the clock."""
+"""Default reporting dates. Every job takes its dates as parameters, and none reads the clock unless told to."""
 
 from datetime import date
 
+from lendloom.functions.dates import month_end
+
 # The day up to which the warehouse is loaded.
 AS_OF = date(2025, 11, 10)
 
@@ -10,3 +12,6 @@ REVIEW_DATE = date(2025, 8, 31)
 
 # The first day that offer, campaign and take-up reports cover.
 REPORTING_START = date(2025, 1, 1)
+
+# The month-ends for which model features are built: those before each month of offers.
+FEATURE_MONTHS = tuple(month_end(date(2024, 12, 1), later) for later in range(11))
