@@ -19,6 +19,7 @@ from lendloom.plans.deposits.ledgers import core_accounts, succeeded
 from lendloom.plans.journeys.stages import loan_events
 
 LOW_CALL_VOLUME = 10_000
+NO_CALLS, NO_PUSHES = "CRITICAL: Zero activity", "ALERT: No notifications"
 
 
 def contact_volumes(calls: DataFrame, notifications: DataFrame, low_volume: int = LOW_CALL_VOLUME) -> DataFrame:
@@ -28,11 +29,11 @@ def contact_volumes(calls: DataFrame, notifications: DataFrame, low_volume: int
         day_of("created_at").alias("activity_date"), is_overdue_notice().alias("overdue")
     )
     call_alerts = {
-        "CRITICAL: Zero activity": F.col("calls") == 0,
+        NO_CALLS: F.col("calls") == 0,
         "ALERT: Low volume": F.col("calls") < low_volume,
     }
     push_alerts = {
-        "ALERT: No notifications": F.col("pushes") == 0,
+        NO_PUSHES: F.col("pushes") == 0,
         "ALERT: No overdue notices": (F.col("overdue_pushes") == 0) & ~is_weekend("activity_date"),
     }
     return (

@@ -5,18 +5,23 @@ table. ``every`` (such as '1 minute') keeps it running instead, and ``files_per_
 of a batch while it catches up.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendloom.defaults import AS_OF
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 from lendloom.streaming import aggregates
+from lendloom.streaming.silence import SilenceWatch
 from lendloom.streaming.sink import LiveTable
 
 # The closing balances from which the live table starts.
 OPENING_DATE = date(2024, 10, 31)
 
+# The first day on which both contact logs were expected.
+FIRST_LOGGED_DAY = date(2024, 10, 1)
+
 
 def contact_volume_alert_stream(
     spark: SparkSession,
@@ -35,6 +40,33 @@ def contact_volume_alert_stream(
     return table.follow(aggregates.contact_volumes(calls, notifications, low_volume), every)
 
 
+def contact_silence_alarm_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    first_day: date = FIRST_LOGGED_DAY,
+    as_of: date = AS_OF,
+    wall_clock: bool = False,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The open alarms for days that closed without calls or push reminders. A late row clears its alarm.
+
+    Every day from ``first_day`` up to the one before ``as_of`` is closed, whether or not anything has arrived.
+    With ``wall_clock`` today's date in UTC takes the place of ``as_of``, which suits a job that keeps running.
+    ``silence_alarm_history`` has each alarm once, with the batches that raised and cleared it, so a notifier
+    only has to remember the last batch that it has sent.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    return SilenceWatch(TableStore(spark, output), first_day).follow(
+        warehouse.stream("collection_calls", files_per_batch),
+        warehouse.stream("notifications", files_per_batch),
+        lambda: datetime.now(UTC).date() if wall_clock else as_of,
+        every,
+    )
+
+
 def journey_stage_stream(
     spark: SparkSession,
     data_dir: str,

@@ -1,15 +1,40 @@
 """A stored table that a stream upserts into."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lendloom.operators.ranking import first_per_key
 from lendloom.operators.reshape import union_all
 from lendloom.sources.store import TableStore
 
 
+@contextmanager
+def running(
+    totals: DataFrame,
+    store: TableStore,
+    name: str,
+    write_batch: Callable[[DataFrame, int], None],
+    output_mode: str,
+    every: str | None = None,
+) -> Iterator[StreamingQuery]:
+    """A query that continues from the table's checkpoint, and ends once it has caught up unless it runs ``every``."""
+    query = (
+        totals.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{store.folder.path}/_checkpoints/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .foreachBatch(write_batch)
+        .start()
+    )
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 class LiveTable:
     """Each batch stores only its changed rows; readers take each key's newest row.
 
@@ -42,17 +67,8 @@ class LiveTable:
         checkpoint holds the totals together with the files read. Rows carry totals, not increments,
         so a batch that is replayed after a stop writes the same values again and nothing counts twice.
         """
-        query = (
-            totals.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.folder.path}/_checkpoints/{self.name}")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda changed, _: self.upsert(changed))
-            .start()
-        )
-        try:
+        with running(totals, self.store, self.name, lambda changed, _: self.upsert(changed), "update", every) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
         if not self.exists():
             self.upsert(self.store.spark.createDataFrame([], totals.schema))
         return self.read()
