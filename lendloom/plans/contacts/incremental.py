@@ -1,8 +1,7 @@
 """Keeping the daily monitor up to date at the cost of what has changed in the logs.
 
-Beside the monitor lies an inventory of the logs' files: the days that each file holds, and its few contacts
-without a readable day. A run lists the files, reads the new and the changed ones, and aggregates again only
-the days that those or any removed files touch. No row is ever too late for that.
+Beside the monitor lies an inventory of the logs' files, which tells the days whose contacts have changed. Only those
+days are aggregated and written again; contacts without a readable day count as one more. No row is ever too late.
 """
 
 from collections.abc import Sequence
@@ -14,73 +13,50 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import midnight
-from lendloom.operators.joins import broadcast_if_small, lookup
-from lendloom.operators.reshape import union_all
+from lendloom.functions.dates import is_any_of, midnight
+from lendloom.operators.reshape import leading_with
 from lendloom.plans.contacts import monitor
-from lendloom.plans.contacts.logs import CALL, PUSH, call_contacts, contact_log, push_contacts
+from lendloom.plans.contacts.logs import call_contacts, contact_log, push_contacts
+from lendloom.plans.refresh import refresh_changed_dates
+from lendloom.session import shuffle_partitions
+from lendloom.sources.inventory import Extract, Inventory
 from lendloom.sources.store import TableStore
-from lendloom.sources.warehouse import Warehouse, source_file
+from lendloom.sources.warehouse import Warehouse
 
-MONITOR, INVENTORY = "contact_daily_monitor", "contact_log_inventory"
-LOGS = {"collection_calls": call_contacts, "notifications": push_contacts}
-LOG_DAY = ["activity_type", "activity_date"]
+MONITOR, INVENTORY = "contact_daily_monitor", "contact_log_files"
+DAY = "activity_date"
+
+CALLS, PUSHES = "collection_calls", "notifications"
+LOGS: dict[str, Extract] = {
+    CALLS: lambda rows: leading_with(call_contacts(rows), DAY),
+    PUSHES: lambda rows: leading_with(push_contacts(rows), DAY),
+}
 
 
 def refresh_monitor(store: TableStore, warehouse: Warehouse, *, rebuild: bool = False) -> DataFrame:
     """Bring the stored monitor up to date. ``rebuild`` ignores it, for use after its definition has changed."""
-    previous = None if rebuild else store.current(MONITOR)
-    # The monitor names its inventory, so a run that stopped between writing the two is simply redone.
-    its_inventory = previous and previous.notes.get("inventory")
-    known = next((version for version in store.history(INVENTORY) if version.path == its_inventory), None)
-    listed = union_all(map(warehouse.files, LOGS))
-
-    if known is None:
-        store.publish(INVENTORY, _inventory(warehouse, listed))
-        rows = monitor.daily_activity(contact_log(warehouse.calls, warehouse.notifications))
-    else:
-        before = store.read_version(known)
-        arrived = broadcast_if_small(listed.subtract(before.select("file").distinct()))
-        unchanged = lookup(before, listed, ["file"], "left_semi")
-        inventory = store.publish(INVENTORY, unchanged.unionByName(_inventory(warehouse, arrived)))
-        added = lookup(inventory, arrived, ["file"], "left_semi")
-        removed = lookup(before, listed, ["file"], "left_anti")
-        rows = _with_days_redone(store.read_version(previous), warehouse, inventory, added.unionByName(removed))
-    return store.publish(MONITOR, rows, notes={"inventory": store.current(INVENTORY).path})
-
-
-def _inventory(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """One row for each of the ``files``, one for each day in it, and one for each undated contact in it."""
-    # Spark applies a condition on the modification time to its list of files, so older ones are never opened.
-    oldest = files.agg(F.min(F.unix_micros("file.modified"))).first()[0]
-    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-    recent = union_all(
-        contacts(warehouse.table(log).where(is_recent)).withColumn("file", source_file())
-        for log, contacts in LOGS.items()
-    )
-    is_dated = F.col("activity_date").isNotNull()
-    entries = union_all([recent.where(is_dated).select("file", *LOG_DAY).distinct(), recent.where(~is_dated)])
-    return union_all([files, lookup(entries, files, ["file"], "left_semi")])
-
+    inventory = Inventory(store, INVENTORY, warehouse, LOGS, rebuild)
+    of_calls, of_pushes = map(inventory.digests, LOGS)
+    sources = {day: (of_calls.get(day), of_pushes.get(day)) for day in of_calls | of_pushes}
 
-def _with_days_redone(stored: DataFrame, warehouse: Warehouse, inventory: DataFrame, changes: DataFrame) -> DataFrame:
-    touched = changes.select(LOG_DAY).dropna().distinct().collect()
-    call_days, push_days = (sorted(day for kind, day in touched if kind == log) for log in (CALL, PUSH))
-    calls = warehouse.calls.where(F.col("call_date").isin([day.isoformat() for day in call_days]))
-    pushes = warehouse.notifications.where(_on_days("created_at", push_days))
+    def build(days: Sequence[date | None]) -> DataFrame:
+        dated = sorted(filter(None, days))
+        calls = inventory.raw_rows(CALLS, days)
+        if None not in days:
+            calls = calls.where(F.col("call_date").isin([day.isoformat() for day in dated]))
+        pushes = inventory.raw_rows(PUSHES, days).where(_around_days("created_at", dated))
+        activity = monitor.daily_activity(contact_log(calls, pushes).where(is_any_of(DAY, days)))
+        # A day has one row per status and channel, which makes one small file.
+        return activity.repartition(shuffle_partitions(warehouse.spark), DAY)
 
-    kind, day = map(F.col, LOG_DAY)
-    undated = inventory.where(kind.isNotNull() & day.isNull()).drop("file")
-    is_touched = F.when(kind == CALL, day.isin(call_days)).otherwise(day.isin(push_days))
-    redone = monitor.daily_activity(contact_log(calls, pushes).unionByName(undated))
-    return stored.where(day.isNotNull() & ~is_touched).unionByName(redone)
+    return refresh_changed_dates(store, MONITOR, DAY, sources, build, rebuild)
 
 
-def _on_days(moment: str, days: Sequence[date]) -> Column:
-    """Whether a timestamp falls on one of the sorted days, with a range per month that reaches the scan."""
+def _around_days(moment: str, days: Sequence[date]) -> Column:
+    """For each month, the time from the first to the last of the sorted days: a condition that reaches the scan."""
     months = [list(of_month) for _, of_month in groupby(days, lambda day: day.replace(day=1))]
     ranges = [
         (F.col(moment) >= midnight(month[0])) & (F.col(moment) < midnight(month[-1]) + timedelta(days=1))
         for month in months
     ]
-    return reduce(or_, ranges, F.lit(False)) & F.col(moment).cast("date").isin(days)
+    return reduce(or_, ranges, F.lit(False))

@@ -32,7 +32,7 @@ def contact_daily_monitor(
 ) -> DataFrame:
     """The daily run that keeps the contact monitoring table up to date and reports each log's latest date.
 
-    Only the days in files that were added, changed or removed since the last run are read again. So a call
+    The table is stored by day, and only the days whose contacts have changed are read and written again. So a call
     reported late, or a push read since, lands in its own day however old that is, and a rerun changes nothing.
     """
     store = TableStore(spark, output)
