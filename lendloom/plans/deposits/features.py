@@ -3,84 +3,103 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import day_of, midnight, month_end, months_apart
-from lendloom.functions.measures import money_total, ratio, total
+from lendloom.functions.dates import day_of, month_of
+from lendloom.functions.measures import money_total, ratio
 from lendloom.operators.cumulative import with_running_totals
 from lendloom.operators.joins import broadcast_if_small, lookup
-from lendloom.operators.lineage import materialise
-from lendloom.operators.reshape import stack
+from lendloom.operators.trailing import TrailingWindows
 from lendloom.plans.deposits.ledgers import succeeded
 
 WINDOW_MONTHS = (1, 3, 6, 12)
-FEATURE_MONTHS = tuple(month_end(date(2024, 12, 1), later) for later in range(11))
 
 SERIES = ["customer_id", "transaction_category"]
 FEATURE_KEY = ["feature_date", *SERIES, "window_months"]
+QUARTERS = {"amount_pct25": 1, "amount_pct75": 3}
 
-# A series with more distinct days and amounts than this is ranked in ranges instead of in one task.
+# The amounts of a series with more transactions than this are ranked in ranges instead of in one task.
 LONGEST_SERIES = 50_000
 
 
+def payments_in(transactions: DataFrame, windows: TrailingWindows) -> DataFrame:
+    """The ``SERIES``, ``day`` and ``amount`` of the customers' successful transactions that the windows cover."""
+    time = "transaction_datetime"
+    covered = transactions.where(succeeded() & F.col("customer_id").isNotNull() & windows.cover_time(time))
+    return covered.select(*SERIES, day_of(time).alias("day"), F.col("transaction_amount").alias("amount"))
+
+
 def transaction_features(
-    transactions: DataFrame, month_ends: Sequence[date], longest_series: int = LONGEST_SERIES
+    transactions: DataFrame, months: Sequence[date], longest_series: int = LONGEST_SERIES
 ) -> DataFrame:
     """Counts, recency, amounts and their exact quartiles, per ``FEATURE_KEY`` that has a successful transaction.
 
-    A transaction lies in up to 22 windows. It is repeated for them only after the last shuffle.
+    A month lies in up to 22 windows. Its totals are repeated for them after the only shuffle of an ordinary series.
     """
-    time = F.col("transaction_datetime")
-    since = F.add_months(F.lit(min(month_ends).replace(day=1)), 1 - max(WINDOW_MONTHS)).cast("timestamp_ntz")
-    counted = materialise(
-        transactions.where(succeeded() & F.col("customer_id").isNotNull())
-        .where((time >= since) & (time < midnight(month_end(max(month_ends), 1).replace(day=1))))
-        .groupBy(*SERIES, day_of(time).alias("day"), F.col("transaction_amount").alias("amount"))
-        .agg(F.count("*").alias("transactions"), F.count("transaction_amount").alias("values"))
+    windows = TrailingWindows(months, WINDOW_MONTHS)
+    payments = payments_in(transactions, windows)
+    hot = broadcast_if_small(payments.groupBy(*SERIES).count().where(F.col("count") > longest_series).drop("count"))
+
+    ordinary = lookup(payments, hot, SERIES, "left_anti", match_nulls=True).repartition(*SERIES)
+    places = {name: F.ceil(F.size("amounts") * quarters / 4).cast("int") for name, quarters in QUARTERS.items()}
+    features = (
+        _totals(ordinary, windows, listed=F.col("amount"))
+        .withColumns({name: F.get("amounts", place - 1) for name, place in places.items()})
+        .drop("amounts")
     )
-    hot = broadcast_if_small(counted.groupBy(*SERIES).count().where(F.col("count") > longest_series).drop("count"))
-
-    ordinary = lookup(counted, hot, SERIES, "left_anti", match_nulls=True).repartition(*SERIES)
-    so_far = Window.partitionBy(*FEATURE_KEY).orderBy("amount")
-    ranks = {
-        "values_below": F.sum("values").over(so_far) - F.col("values"),
-        "values_total": F.sum("values").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
-    features = _features(_tallies(ordinary, month_ends).withColumns(ranks))
     if hot.isEmpty():
         return features
-    long_series = _tallies(lookup(counted, hot, SERIES, "left_semi", match_nulls=True), month_ends)
-    return features.union(_features(with_running_totals(long_series, FEATURE_KEY, "amount", ["values"])))
-
-
-def _tallies(counted: DataFrame, month_ends: Sequence[date]) -> DataFrame:
-    """For each window: a row per ``day`` with its ``transactions``, and a row per ``amount`` with its ``values``."""
-    windows = stack({"feature_date": end, "window_months": months} for end in month_ends for months in WINDOW_MONTHS)
-    by_day = F.col("by_day")
+    long_series = lookup(payments, hot, SERIES, "left_semi", match_nulls=True)
+    totals = _totals(long_series, windows, listed=F.lit(None)).drop("amounts")
+    return features.unionByName(lookup(totals, _ranked_quartiles(long_series, windows), FEATURE_KEY, match_nulls=True))
+
+
+def _totals(payments: DataFrame, windows: TrailingWindows, listed: Column) -> DataFrame:
+    """All features but the quartiles, from days by way of months, and the sorted ``amounts`` that are ``listed``."""
+    amounts = F.flatten(F.collect_list("amounts"))
+    monthly = (
+        payments.groupBy(*SERIES, "day")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count("amount").alias("values"),
+            F.sum("amount").alias("amount_sum"),
+            F.collect_list(listed).alias("amounts"),
+        )
+        .groupBy(*SERIES, month_of("day").alias("month"))
+        .agg(
+            *[F.sum(name).alias(name) for name in ("transactions", "values", "amount_sum")],
+            F.count("*").alias("active_days"),
+            F.max("transactions").alias("daily_max"),
+            F.max("day").alias("latest_day"),
+            amounts.alias("amounts"),
+        )
+    )
     return (
-        counted.select("*", windows)
-        .where(months_apart("day", "feature_date").between(0, F.col("window_months") - 1))
-        .withColumn("by_day", F.explode(F.lit([True, False])))
-        .withColumns({"day": F.when(by_day, F.col("day")), "amount": F.when(~by_day, F.col("amount"))})
-        .groupBy(*FEATURE_KEY, "day", "amount")
-        .agg(total("transactions", by_day).alias("transactions"), total("values", ~by_day).alias("values"))
+        windows.spread(monthly, "month")
+        .groupBy(*FEATURE_KEY)
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.sum("active_days").alias("active_days"),
+            F.max("daily_max").alias("daily_max"),
+            F.datediff("feature_date", F.max("latest_day")).alias("days_since_latest"),
+            money_total("amount_sum").alias("amount_sum"),
+            ratio(F.sum("amount_sum"), F.sum("values")).alias("amount_avg"),
+            F.sort_array(amounts).alias("amounts"),
+        )
     )
 
 
-def _features(ranked: DataFrame) -> DataFrame:
-    amount, values = F.col("amount"), F.col("values")
-
-    def quartile(quarters: int) -> Column:
-        return F.min(F.when(4 * (F.col("values_below") + values) >= quarters * F.col("values_total"), amount))
-
-    return ranked.groupBy(*FEATURE_KEY).agg(
-        F.sum("transactions").alias("transactions"),
-        F.count("day").alias("active_days"),
-        F.max("transactions").alias("daily_max"),
-        F.datediff("feature_date", F.max("day")).alias("days_since_latest"),
-        money_total(amount * values).alias("amount_sum"),
-        ratio(F.sum(amount * values), F.sum(values)).alias("amount_avg"),
-        quartile(1).alias("amount_pct25"),
-        quartile(3).alias("amount_pct75"),
+def _ranked_quartiles(payments: DataFrame, windows: TrailingWindows) -> DataFrame:
+    """The quartiles of series of any length, from distributed running totals over their distinct amounts."""
+    tallies = (
+        windows.spread(payments.where(F.col("amount").isNotNull()), "day")
+        .groupBy(*FEATURE_KEY, "amount")
+        .agg(F.count("*").alias("values"))
     )
+    reached = 4 * (F.col("values_below") + F.col("values"))
+    quartiles = [
+        F.min(F.when(reached >= quarters * F.col("values_total"), F.col("amount"))).alias(name)
+        for name, quarters in QUARTERS.items()
+    ]
+    return with_running_totals(tallies, FEATURE_KEY, "amount", ["values"]).groupBy(*FEATURE_KEY).agg(*quartiles)

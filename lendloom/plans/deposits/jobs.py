@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.defaults import AS_OF, REVIEW_DATE
-from lendloom.functions.dates import month_end
-from lendloom.operators.reshape import union_all
+from lendloom.defaults import AS_OF, FEATURE_MONTHS, REVIEW_DATE
 from lendloom.plans.deposits import exchange, features, products, transactions
-from lendloom.plans.refresh import refresh_recent_days
+from lendloom.plans.deposits.balance_features import balance_features
+from lendloom.plans.refresh import refresh_recent_days, replace_feature_months
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -69,17 +68,22 @@ def daily_transaction_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_feature_table(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = features.FEATURE_MONTHS
+    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = FEATURE_MONTHS
 ) -> DataFrame:
     """Model features from each customer's transactions per category, over the last 1, 3, 6 and 12 months.
 
-    Each of the ``months`` is stored as ``transaction_features_yyyyMM``, so a rerun replaces its own months and
-    leaves the others alone.
+    They are stored by month in ``transaction_features``. A rerun replaces its own ``months`` and no others.
     """
-    month_ends = sorted(set(map(month_end, months)))
-    rows = features.transaction_features(Warehouse(spark, data_dir).transactions, month_ends)
-    rows = TableStore(spark).publish("all_months", rows, partition_by=["feature_date"])
-    store = TableStore(spark, output)
-    return union_all(
-        store.publish(f"transaction_features_{day:%Y%m}", rows.where(rows.feature_date == day)) for day in month_ends
-    )
+    rows = features.transaction_features(Warehouse(spark, data_dir).transactions, months)
+    return replace_feature_months(TableStore(spark, output), "transaction_features", rows, months)
+
+
+def balance_feature_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = FEATURE_MONTHS
+) -> DataFrame:
+    """Model features from each customer's balances per deposit product, over the last 3, 6 and 12 month-ends.
+
+    They are stored by month in ``balance_features``. A rerun replaces its own ``months`` and no others.
+    """
+    rows = balance_features(Warehouse(spark, data_dir).balances, months)
+    return replace_feature_months(TableStore(spark, output), "balance_features", rows, months)
