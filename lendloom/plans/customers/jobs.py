@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF, REVIEW_DATE
 from lendloom.operators.checks import field_completeness
-from lendloom.plans.customers import onboarding, persons, profiles
+from lendloom.plans.customers import lending, onboarding, persons, profiles
 from lendloom.plans.customers.systems import is_active
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -104,3 +104,12 @@ def customer_profile_columns(
     ``regions`` lists the provinces of each region, and ``operators`` the phone prefixes of each network.
     """
     return profiles.profile_columns(Warehouse(spark, data_dir).customers, as_of, regions, operators)
+
+
+def customer_lending_summary(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """One stored record per offered customer: latest offer, applications, loans, use of the limit and arrears."""
+    warehouse = Warehouse(spark, data_dir)
+    summary = lending.lending_summary(warehouse.offers, warehouse.app_events, warehouse.loans, as_of)
+    return TableStore(spark, output).publish("customer_lending_summary", summary)
