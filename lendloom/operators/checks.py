@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendloom.functions.measures import rounded_percent
@@ -12,6 +12,26 @@ class DataQualityError(ValueError):
     """A table breaks a rule that its readers rely on."""
 
 
+class RowCount:
+    """Counts rows, or those that meet ``where``, while they are being written, so that no job has to count them.
+
+    Write ``rows``, with no further step, and only then ask for the count. Spark then takes it once from each
+    task that succeeded, however many were retried.
+    """
+
+    def __init__(self, rows: DataFrame, where: Column | None = None):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, (F.count("*") if where is None else F.count_if(where)).alias("n"))
+
+    @property
+    def value(self) -> int:
+        return self._observation.get["n"]
+
+    def require(self, expected: int, step: str) -> None:
+        if self.value != expected:
+            raise DataQualityError(f"{step} gave {self.value} rows instead of {expected}")
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A fingerprint of the whole row. Spark's hashes skip nulls, so their positions are hashed as well."""
     return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
@@ -39,12 +59,6 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DataQualityError(f"More than one row per {', '.join(keys)}, for example {example.asDict()}")
 
 
-def require_same_count(rows: DataFrame, expected: DataFrame, step: str) -> None:
-    found, wanted = rows.count(), expected.count()
-    if found != wanted:
-        raise DataQualityError(f"{step} gave {found} rows instead of {wanted}")
-
-
 def require_each(rows: DataFrame, condition: Column, message: str) -> DataFrame:
     """The same rows, checked as they pass: the query fails at one that does not meet the condition."""
     return rows.where(F.assert_true(condition, message).isNull())

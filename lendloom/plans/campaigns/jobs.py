@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF
-from lendloom.operators.checks import require_same_count
+from lendloom.operators.checks import RowCount
 from lendloom.operators.lineage import materialise
 from lendloom.plans.campaigns import attribution, targeting, whitelists
-from lendloom.plans.marts import CAMPAIGNS, Marts
-from lendloom.plans.offers.snapshot import base_snapshot
-from lendloom.plans.runs import request_notes
+from lendloom.plans.marts import BY_DATE, CAMPAIGNS, Marts
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -44,13 +42,16 @@ def offer_campaign_attribution(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Each month-end offer's campaign, looked up in nearby months. Stored only if no offer is lost or added."""
-    tables = Marts(spark, data_dir)
-    warehouse, offers = tables.warehouse, materialise(tables.aged_offers(as_of))
-    stored = TableStore(spark, output).publish(
+    tables = Marts(spark, data_dir, output=output)
+    offers = RowCount(tables.aged_offers(as_of))
+    segments = whitelists.daily_segments(tables.warehouse.whitelists)
+    attributed = RowCount(attribution.with_campaign(materialise(offers.rows), segments))
+    stored = tables.publish(
         CAMPAIGNS,
-        attribution.with_campaign(offers, whitelists.daily_segments(warehouse.whitelists)),
-        check=lambda table: require_same_count(table, offers, "Campaign attribution"),
-        notes=request_notes(data_dir=warehouse.root, as_of=as_of),
+        attributed.rows,
+        {"as_of": as_of},
+        partition_by=BY_DATE,
+        check=lambda _: attributed.require(offers.value, "Campaign attribution"),
     )
     return stored.select(ATTRIBUTION_COLUMNS)
 
@@ -92,6 +93,5 @@ def campaign_target_list(
     Scores come from the validated table of ``propensity_score_consolidation`` if ``output`` holds one.
     """
     tables = Marts(spark, data_dir, output)
-    offers, customers = base_snapshot(tables.warehouse.offers, as_of), tables.warehouse.customers
-    targets = targeting.target_list(offers, tables.scores(), customers, lowest_bin, min_balance)
+    targets = targeting.target_list(tables.offers(as_of), tables.scores(), tables.customers(), lowest_bin, min_balance)
     return TableStore(spark, output).publish("campaign_target_list", targets)

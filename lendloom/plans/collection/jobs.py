@@ -7,8 +7,7 @@ from lendloom.operators.statistics import correlation_matrix, describe_columns
 from lendloom.plans.collection import effort, mart, outcomes, population, strategy
 from lendloom.plans.collection.mart import LOAN
 from lendloom.plans.collection.population import STUDY_PERIOD, Period
-from lendloom.plans.collection.study import FEATURE_MART, Study
-from lendloom.plans.runs import request_notes
+from lendloom.plans.collection.study import Study
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -92,9 +91,7 @@ def collection_feature_mart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """One wide stored row per studied loan: outcome, risk scores, call timing, call and push counters."""
-    study = Study(spark, data_dir, period)
-    notes = request_notes(data_dir=study.warehouse.root, period=period)
-    return TableStore(spark, output).publish(FEATURE_MART, study.feature_mart(), notes=notes)
+    return Study(spark, data_dir, period, output=output).store_feature_mart()
 
 
 def collection_outcome_cuts(

@@ -26,11 +26,18 @@ FEATURE_MART = "collection_feature_mart"
 class Study:
     """Each table adds to the one before it, so a report reads only the logs that it needs.
 
-    Where ``marts`` holds the feature mart of the same raw folder and period, all of them are read from it.
+    Where ``marts`` holds an up-to-date feature mart of the same period, all of them are read from it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, marts: str | None = None):
-        self._tables = Marts(spark, data_dir, marts)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        period: Period = STUDY_PERIOD,
+        marts: str | None = None,
+        output: str | None = None,
+    ):
+        self._tables = Marts(spark, data_dir, marts, output=output)
         self.warehouse = self._tables.warehouse
         self.period = period
 
@@ -74,6 +81,9 @@ class Study:
         loans = self._with_contacts(with_partner(self._scored(), self.warehouse.customers), calls)
         return loans.join(mart.segment_columns(mart.segment_counters(self.population, calls)), LOAN)
 
+    def store_feature_mart(self) -> DataFrame:
+        return self._tables.publish(FEATURE_MART, self.feature_mart(), {"period": self.period})
+
     def _stored_or(self, build: Callable[[], DataFrame]) -> DataFrame:
         return self._tables.stored_or(FEATURE_MART, build, period=self.period)
 

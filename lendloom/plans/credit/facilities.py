@@ -10,7 +10,7 @@ from lendloom.functions.labels import band, first_match
 from lendloom.functions.measures import MONEY, flag, holds, money, money_total, ratio
 from lendloom.operators.joins import lookup
 from lendloom.plans.customers.systems import APP, LENDING, of_system, on_date
-from lendloom.plans.eligibility.panel import DIRECT_FACILITY
+from lendloom.plans.eligibility.bridge import DIRECT_FACILITY
 
 FACILITY_DATE = ["business_date", "facility_reference"]
 

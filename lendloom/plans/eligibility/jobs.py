@@ -6,23 +6,39 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.operators.checks import require_unique
-from lendloom.plans.eligibility import features, panel, performance
+from lendloom.plans.customers.systems import CUSTOMER_DATE
+from lendloom.plans.eligibility import bridge, features, panel, performance
 from lendloom.plans.eligibility.panel import BATCH_REPAIRS, PANEL_KEY, BatchRepair
-from lendloom.plans.marts import PANEL, Marts
+from lendloom.plans.marts import BRIDGE, BY_DATE, PANEL, Marts
 from lendloom.plans.offers.rules import TakeupWindow
-from lendloom.plans.runs import request_notes
+from lendloom.session import shuffle_partitions
+from lendloom.sources.definitions import Buckets
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
 
-def _trace(warehouse: Warehouse) -> DataFrame:
-    return panel.trace_agreed_offers(warehouse.offers, warehouse.customers, warehouse.facilities)
+def _trace(tables: Marts) -> DataFrame:
+    return panel.trace_agreed_offers(tables.warehouse.offers, tables.person_link())
 
 
 def person_latest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest direct-lending facility on every snapshot date."""
     warehouse = Warehouse(spark, data_dir)
-    return panel.latest_facilities(warehouse.facilities, warehouse.customers)
+    return bridge.latest_facilities(warehouse.facilities, warehouse.customers)
+
+
+def person_bridge(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Every customer record with its profile and the person's latest facility, stored ready for joins.
+
+    The table is bucketed and sorted by customer and date, which no two rows share, so the buckets are even. Jobs
+    that are given this ``output`` join their offers to it without shuffling or sorting the customers again, as
+    long as they use no more shuffle partitions than there are ``buckets``. The default is this session's number.
+    """
+    tables = Marts(spark, data_dir, output=output)
+    records = bridge.bridged_customers(tables.warehouse.customers, tables.warehouse.facilities)
+    return tables.publish(BRIDGE, records, {}, buckets=Buckets(buckets or shuffle_partitions(spark), CUSTOMER_DATE))
 
 
 def eligible_offer_panel(
@@ -34,14 +50,14 @@ def eligible_offer_panel(
     window: TakeupWindow = TakeupWindow.INCLUSIVE,
 ) -> DataFrame:
     """The monthly panel of eligible offers labelled with take-up, stored once no customer appears twice."""
-    warehouse = Warehouse(spark, data_dir)
+    tables = Marts(spark, data_dir, output, output=output)
     rules = {"repairs": repairs, "window": window}
-    return TableStore(spark, output).publish(
+    return tables.publish(
         PANEL,
-        panel.eligible_offers(warehouse.offers, warehouse.customers, warehouse.facilities, **rules),
-        partition_by=["business_date"],
+        panel.eligible_offers(tables.warehouse.offers, tables.person_link(), **rules),
+        rules,
+        partition_by=BY_DATE,
         check=lambda table: require_unique(table, PANEL_KEY),
-        notes=request_notes(data_dir=warehouse.root, **rules),
     )
 
 
@@ -57,7 +73,7 @@ def propensity_training_set(
     tables = Marts(spark, data_dir, marts)
     warehouse = tables.warehouse
     table = features.training_set(
-        tables.panel(), warehouse.customers, warehouse.balances, warehouse.transactions, months
+        tables.panel(), tables.customers(), warehouse.balances, warehouse.transactions, months
     )
     return TableStore(spark, output).publish("propensity_training_set", table)
 
@@ -76,7 +92,7 @@ def offer_cohort_performance(spark: SparkSession, data_dir: str, *, marts: str |
 def balance_band_takeup(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Whether a low balance or a higher risk status a month earlier goes with taking up an offer."""
     tables = Marts(spark, data_dir, marts)
-    return performance.takeup_by_balance(tables.panel(), tables.warehouse.customers)
+    return performance.takeup_by_balance(tables.panel(), tables.customers())
 
 
 def carry_over_score_validation(
@@ -87,14 +103,16 @@ def carry_over_score_validation(
     return performance.carried_over_by_first_score(tables.panel(), tables.scores(), iteration)
 
 
-def offer_facility_trace(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def offer_facility_trace(
+    spark: SparkSession, data_dir: str, *, marts: str | None = None, output: str | None = None
+) -> DataFrame:
     """Agreed offers traced to the person's facility under three take-up definitions, stored with totals."""
     store = TableStore(spark, output)
-    trace = store.publish("offer_facility_trace", _trace(Warehouse(spark, data_dir)))
+    trace = store.publish("offer_facility_trace", _trace(Marts(spark, data_dir, marts)))
     store.publish("offer_facility_totals", panel.trace_totals(trace))
     return trace
 
 
-def offer_facility_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_facility_totals(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Agreed, disbursed and taken-up offers per date, which shows how far the take-up definitions differ."""
-    return panel.trace_totals(_trace(Warehouse(spark, data_dir)))
+    return panel.trace_totals(_trace(Marts(spark, data_dir, marts)))

@@ -1,4 +1,4 @@
-"""Linking offers to facilities. They live in different systems and meet only through the national id."""
+"""Which offers led to a facility, by the link from each app customer to the person's credit line."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from lendloom.defaults import REPORTING_START
 from lendloom.functions.dates import day_of, is_month_end
 from lendloom.functions.measures import flag, holds, percent
-from lendloom.functions.ordering import nulls_last, reversed_time
 from lendloom.operators.joins import lookup
 from lendloom.operators.lineage import materialise
-from lendloom.plans.customers.systems import APP, CUSTOMER_DATE, LENDING, of_system
+from lendloom.plans.customers.systems import CUSTOMER_DATE
+from lendloom.plans.eligibility.bridge import PersonLink
 from lendloom.plans.offers import rules
 from lendloom.plans.offers.rules import TakeupWindow
 
 PANEL_KEY = ["business_date", "customer_id"]
-PERSON_DATE = ["id_number", "business_date"]
-
-DIRECT_FACILITY = "FDL"
 
 
 @dataclass(frozen=True)
@@ -35,31 +32,6 @@ class BatchRepair:
 BATCH_REPAIRS = (BatchRepair((date(2025, 3, 26), date(2025, 3, 27)), date(2025, 4, 5), date(2025, 4, 30)),)
 
 
-def latest_facilities(facilities: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per date and person: their most recently opened direct-lending facility, and how many they have."""
-    details = ["facility_reference", "cif", "start_date", "plafond"]
-    persons = of_system(customers, LENDING).select(*PERSON_DATE, F.col("customer_id").alias("cif"))
-    newest_first = nulls_last(reversed_time("start_date"), "facility_reference")
-    return (
-        facilities.where(F.col("facility_type").contains(DIRECT_FACILITY))
-        .select("business_date", *details)
-        .distinct()
-        .join(persons.where(F.col("id_number").isNotNull()), ["cif", "business_date"])
-        .groupBy(*PERSON_DATE)
-        .agg(F.min_by(F.struct(*details), newest_first).alias("latest"), F.count("*").alias("facilities"))
-        .select("business_date", "id_number", "latest.*", "facilities")
-    )
-
-
-def _app_customers(customers: DataFrame) -> DataFrame:
-    return of_system(customers, APP).select(*PANEL_KEY, "id_number")
-
-
-def _with_facility(offers: DataFrame, facilities: DataFrame, customers: DataFrame) -> DataFrame:
-    latest = latest_facilities(facilities, customers).select(*PERSON_DATE, "facility_reference", "start_date")
-    return lookup(offers, latest, PERSON_DATE)
-
-
 def _repair_batch(offers: DataFrame, repair: BatchRepair) -> DataFrame:
     in_batch = holds(F.col("created_date").isin(*repair.loaded_on))
     repaired = F.when(in_batch, repair.intended_date).otherwise(F.col("created_date"))
@@ -69,8 +41,7 @@ def _repair_batch(offers: DataFrame, repair: BatchRepair) -> DataFrame:
 
 def eligible_offers(
     offers: DataFrame,
-    customers: DataFrame,
-    facilities: DataFrame,
+    link: PersonLink,
     *,
     since: date = REPORTING_START,
     repairs: Sequence[BatchRepair] = BATCH_REPAIRS,
@@ -82,37 +53,36 @@ def eligible_offers(
     offers say nothing about take-up and are left out in every month.
     """
     in_panel = (F.col("business_date") >= since) & is_month_end("business_date")
-    customers, facilities = customers.where(in_panel), facilities.where(in_panel)
     candidates = offers.where(in_panel & rules.is_unblocked() & rules.is_open_in_month()).withColumns(
         {"created_date": day_of("created_at"), "expires_date": day_of("expires_at")}
     )
     for repair in repairs:
         candidates = _repair_batch(candidates, repair)
-    latest = (
-        candidates.groupBy(*CUSTOMER_DATE)
-        .agg(F.max(F.struct("created_date", "expires_date")).alias("offer"))
-        .join(_app_customers(customers).where(F.col("id_number").isNotNull()), CUSTOMER_DATE)
-        .select(*PANEL_KEY, "id_number", "offer.*")
-        .withColumn("is_carry_over_offer", flag(rules.is_carried_over("created_date")))
+    latest = candidates.groupBy(*CUSTOMER_DATE).agg(F.max(F.struct("created_date", "expires_date")).alias("offer"))
+    is_carry_over = flag(rules.is_carried_over("offer.created_date")).alias("is_carry_over_offer")
+    linked = (
+        link(latest, in_panel)
+        .where(F.col("id_number").isNotNull())
+        .select(*PANEL_KEY, "id_number", "offer.*", is_carry_over, "facility_reference", "start_date")
     )
-    linked = _with_facility(latest, facilities, customers)
     labelled = materialise(linked.withColumn("flag_takeup", flag(rules.took_up(window))))
     borrowers = labelled.where(F.col("facility_reference").isNotNull() & (F.col("flag_takeup") == 0))
     return lookup(labelled, borrowers.select("id_number").distinct(), ["id_number"], "left_anti")
 
 
-def trace_agreed_offers(offers: DataFrame, customers: DataFrame, facilities: DataFrame) -> DataFrame:
+def trace_agreed_offers(offers: DataFrame, link: PersonLink) -> DataFrame:
     """Each customer's agreed offer per date with the person's latest facility, under every take-up window."""
     agreed = (
         offers.where(F.col("agreement_agreed_at") >= F.col("created_at"))
         .groupBy(*CUSTOMER_DATE)
         .agg(F.max(F.struct("expires_at", "created_at")).alias("offer"))
-        .join(_app_customers(customers), CUSTOMER_DATE)
         .withColumns({"created_date": day_of("offer.created_at"), "expires_date": day_of("offer.expires_at")})
-        .select(*PANEL_KEY, "id_number", "created_date", "expires_date")
     )
-    return _with_facility(agreed, facilities, customers).select(
-        *agreed.columns,
+    return link(agreed, F.lit(True)).select(
+        *PANEL_KEY,
+        "id_number",
+        "created_date",
+        "expires_date",
         "start_date",
         flag(F.col("facility_reference").isNotNull()).alias("flag_disburse"),
         *[flag(rules.took_up(window)).alias(f"takeup_{window}") for window in TakeupWindow],

@@ -1,15 +1,17 @@
 """Jobs on app journeys, marketing messages and loan applications."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.defaults import REVIEW_DATE
+from lendloom.defaults import FEATURE_MONTHS, REVIEW_DATE
+from lendloom.operators.lineage import materialise
 from lendloom.plans.eligibility.panel import PANEL_KEY
-from lendloom.plans.journeys import applications, marketing, sessions, stages
+from lendloom.plans.journeys import activity, applications, marketing, sessions, stages
 from lendloom.plans.marts import Marts
-from lendloom.plans.runs import Run
+from lendloom.plans.refresh import replace_feature_months
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -24,10 +26,10 @@ def journey_channel_mart(
     The two halves are stored as ``offer_journeys`` and ``offer_touches`` and only then combined, so
     neither log multiplies the other, and a stopped run reuses the halves that it has finished.
     """
-    tables, store = Marts(spark, data_dir, marts), TableStore(spark, output)
-    warehouse, panel = tables.warehouse, cache(tables.panel)
+    tables = Marts(spark, data_dir, marts, output=output)
+    warehouse, panel = tables.warehouse, cache(lambda: materialise(tables.panel()))
     events = warehouse.app_events
-    with Run(store, "journey_channel_mart", resume=resume, data_dir=warehouse.root, marts=marts) as run:
+    with tables.run("journey_channel_mart", resume=resume, marts=marts) as run:
         journeys = run.stage("offer_journeys", lambda: stages.stage_summary(panel(), events))
         touches = run.stage(
             "offer_touches", lambda: marketing.touch_counters(panel(), events, warehouse.notifications)
@@ -43,13 +45,13 @@ def journey_stage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_stage_summary(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Per taken-up offer: activity in each journey stage and the days from it to the agreement."""
     tables = Marts(spark, data_dir, marts)
-    return stages.stage_summary(tables.panel(), tables.warehouse.app_events)
+    return stages.stage_summary(materialise(stages.taken_up(tables.panel())), tables.warehouse.app_events)
 
 
 def journey_dropoff_funnel(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Where offered customers leave the journey, by month, for new and carried-over offers, taken up or not."""
     tables = Marts(spark, data_dir, marts)
-    return stages.dropoff_funnel(tables.panel(), tables.warehouse.app_events)
+    return stages.dropoff_funnel(materialise(tables.panel()), tables.warehouse.app_events)
 
 
 def loan_journey_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +64,15 @@ def channel_touch_counters(
 ) -> DataFrame:
     """Per eligible offer: marketing messages sent and clicked on five channels while it was open."""
     tables = Marts(spark, data_dir, marts)
-    counters = marketing.touch_counters(tables.panel(), tables.warehouse.app_events, tables.warehouse.notifications)
+    warehouse, panel = tables.warehouse, materialise(tables.panel())
+    counters = marketing.touch_counters(panel, warehouse.app_events, warehouse.notifications)
     return TableStore(spark, output).publish("offer_touches", counters)
 
 
 def channel_effectiveness(spark: SparkSession, data_dir: str, *, marts: str | None = None) -> DataFrame:
     """Reach and click rate of each marketing channel, among offers that were and were not taken up."""
     tables = Marts(spark, data_dir, marts)
-    warehouse, panel = tables.warehouse, tables.panel()
+    warehouse, panel = tables.warehouse, materialise(tables.panel())
     counters = marketing.touch_counters(panel, warehouse.app_events, warehouse.notifications)
     return marketing.channel_results(panel, counters)
 
@@ -101,3 +104,15 @@ def offer_application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly funnel from offered to applied to approved customers."""
     warehouse = Warehouse(spark, data_dir)
     return applications.funnel(warehouse.offers, warehouse.app_events)
+
+
+def app_activity_feature_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = FEATURE_MONTHS
+) -> DataFrame:
+    """Model features from each customer's app use, sessions and devices, over the last 1, 3 and 6 months.
+
+    They are stored by month in ``app_activity_features``. A rerun of some ``months`` takes in their late events and
+    leaves the others alone.
+    """
+    rows = activity.activity_features(Warehouse(spark, data_dir).app_events, months)
+    return replace_feature_months(TableStore(spark, output), "app_activity_features", rows, months)

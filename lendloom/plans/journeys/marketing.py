@@ -10,7 +10,6 @@ from lendloom.functions.labels import classify, first_match
 from lendloom.functions.measures import percent, total
 from lendloom.functions.text import contains_any
 from lendloom.operators.joins import lookup
-from lendloom.operators.lineage import materialise
 from lendloom.operators.reshape import stack
 from lendloom.plans.customers.systems import CUSTOMER_DATE
 from lendloom.plans.eligibility.panel import PANEL_KEY
@@ -67,8 +66,10 @@ def _channel_columns(channel: str) -> list[Column]:
 
 
 def touch_counters(panel: DataFrame, events: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Per offer and channel: touches on the days strictly between its creation and its take-up or expiry."""
-    panel = materialise(panel)
+    """Per offer and channel: touches on the days strictly between its creation and its take-up or expiry.
+
+    The panel is read three times, so it should come from a written table.
+    """
     daily = (
         near_offers(touches(events, notifications), "time", panel)
         .groupBy(F.col("customer_id").alias("recipient"), day_of("time").alias("day"), "channel")

@@ -14,7 +14,6 @@ from lendloom.functions.labels import first_match
 from lendloom.functions.measures import any_row, percent, total
 from lendloom.functions.text import contains_any
 from lendloom.operators.joins import prefilter
-from lendloom.operators.lineage import materialise
 from lendloom.operators.reshape import stack
 from lendloom.plans.eligibility.panel import PANEL_KEY
 
@@ -50,6 +49,10 @@ def last_open_day() -> Column:
     return F.coalesce("start_date", "expires_date")
 
 
+def taken_up(panel: DataFrame) -> DataFrame:
+    return panel.where(F.col("flag_takeup") == 1)
+
+
 def near_offers(log: DataFrame, time: str, offers: DataFrame) -> DataFrame:
     """A log cut down to the days on which any of the offers was open, and roughly to their customers."""
     first, last = offers.agg(F.min("created_date"), F.max(last_open_day())).first()
@@ -62,8 +65,10 @@ def near_offers(log: DataFrame, time: str, offers: DataFrame) -> DataFrame:
 
 
 def _with_visits(offers: DataFrame, events: DataFrame) -> DataFrame:
-    """Each offer with its ``events`` and the ``latest`` one per open day and ``stage``, or once with nulls."""
-    offers = materialise(offers)
+    """Each offer with its ``events`` and the ``latest`` one per open day and ``stage``, or once with nulls.
+
+    The offers are read three times, so they should come from a written table.
+    """
     daily = (
         near_offers(loan_events(events).where(~_in_stage(OTHER)), "event_time", offers)
         .groupBy(F.col("customer_id").alias("visitor"), day_of("event_time").alias("day"), "stage")
@@ -97,7 +102,7 @@ def stage_summary(panel: DataFrame, events: DataFrame) -> DataFrame:
     starts = {"created": "created_date", **{stage: f"latest_{stage}" for stage in earlier_stages}}
     agreed_on = day_of(f"latest_{agreement}")
     return (
-        _with_visits(panel.where(F.col("flag_takeup") == 1), events)
+        _with_visits(taken_up(panel), events)
         .groupBy(*offer)
         .agg(
             *[total("events", _in_stage(stage)).alias(f"total_{stage}") for stage in STAGES],

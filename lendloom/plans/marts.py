@@ -1,19 +1,21 @@
 """The tables that many reports share, so that each is built once and then queried."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.plans.campaigns.attribution import with_campaign
 from lendloom.plans.campaigns.whitelists import daily_segments
+from lendloom.plans.eligibility.bridge import PersonLink, link_by_bridge, link_by_national_id
 from lendloom.plans.eligibility.panel import BATCH_REPAIRS, eligible_offers
 from lendloom.plans.offers.rules import TakeupWindow
 from lendloom.plans.offers.snapshot import base_snapshot, with_demographics
-from lendloom.plans.runs import answers
-from lendloom.plans.scores.consolidation import unified_scores
+from lendloom.plans.runs import Run, answers, is_fresh, request_notes
+from lendloom.plans.scores.consolidation import FEEDS, ScoreFeed, unified_scores
 from lendloom.sources.store import TableStore, Version
 from lendloom.sources.warehouse import Warehouse
 
@@ -21,41 +23,91 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT, DEMOGRAPHICS, CAMPAIGNS = "offer_snapshot", "offer_demographics", "offer_campaigns"
 SCORES = "propensity_scores"
-PANEL = "eligible_offer_panel"
+BRIDGE, PANEL = "person_bridge", "eligible_offer_panel"
+
+BY_DATE = ["business_date"]
+
+
+class StaleTableError(RuntimeError):
+    """A stored table is out of date, and only the job that validates it may replace it."""
 
 
 class Marts:
     """Shared tables as they are stored under ``location``, or else computed from the raw tables.
 
-    A stored table is used only if it was built from the same raw folder with the same parameters. It shows
-    the raw tables as they were then, so a schedule runs the job that stores it before the jobs that read it.
+    A stored table is used only if it was built with the same parameters from the same raw tables, and none of
+    those has had a file added, rewritten or removed since. Tables that a job stores under ``output`` record both.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
-        self.warehouse = Warehouse(spark, data_dir)
-        self._store = TableStore(spark, location) if location else None
+    def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None, *, output: str | None = None):
+        self.warehouse = Warehouse(spark, data_dir, track_inputs=output is not None)
+        self._stored = TableStore(spark, location) if location else None
+        self._output = output
 
-    def version(self, table: str, **parameters: Any) -> Version | None:
-        """The stored table, if there is one for this request."""
-        stored = self._store.current(table) if self._store else None
+    @cached_property
+    def store(self) -> TableStore:
+        """Where this job's tables go."""
+        return TableStore(self.warehouse.spark, self._output)
+
+    def publish(self, table: str, rows: DataFrame, request: Mapping[str, Any], **options: Any) -> DataFrame:
+        """Store a table that was built from this warehouse with the parameters of ``request``."""
+        notes = request_notes(data_dir=self.warehouse.root, **request) | {"inputs": self.warehouse.inputs}
+        return self.store.publish(table, rows, notes=notes, **options)
+
+    def run(self, job: str, *, resume: bool = True, **parameters: Any) -> Run:
+        return Run(self.store, job, self.warehouse, resume=resume, data_dir=self.warehouse.root, **parameters)
+
+    def last_built(self, table: str, **parameters: Any) -> Version | None:
+        """The stored table, if there is one for this request, whether or not it is up to date."""
+        stored = self._stored.current(table) if self._stored else None
         if stored and not answers(stored, data_dir=self.warehouse.root, **parameters):
             log.warning("%s was built for another request and is not used", stored.path)
             return None
         return stored
 
+    def version(self, table: str, **parameters: Any) -> Version | None:
+        """The stored table, if there is one for this request and it is up to date."""
+        stored = self.last_built(table, **parameters)
+        return stored if stored and is_fresh(stored, self.warehouse) else None
+
     def stored_or(self, table: str, build: Callable[[], DataFrame], **parameters: Any) -> DataFrame:
         stored = self.version(table, **parameters)
-        return self._store.read_version(stored) if stored else build()
+        return self._stored.read_version(stored) if stored else build()
 
-    def scores(self) -> DataFrame:
-        return self.stored_or(SCORES, lambda: unified_scores(self.warehouse.score_feeds))
+    def scores(self, iterations: Collection[str] = ()) -> DataFrame:
+        """The score table. If only some model ``iterations`` are asked for, the others may be left out.
+
+        After a new delivery, the feeds that the stored table was configured with are united again. A table that
+        was validated strictly is not bypassed like that, since nobody has checked the delivery.
+        """
+
+        def build() -> DataFrame:
+            outdated = self.last_built(SCORES)
+            request = outdated.notes["request"] if outdated else {}
+            if request.get("strict"):
+                raise StaleTableError(f"Scores have arrived since {outdated.path}; consolidate them first")
+            feeds = [ScoreFeed(*feed) for feed in request["feeds"]] if "feeds" in request else FEEDS
+            asked_for = [feed for feed in feeds if feed.model_iteration in iterations]
+            return unified_scores(self.warehouse.score_feeds, asked_for or feeds)
+
+        return self.stored_or(SCORES, build)
+
+    def customers(self) -> DataFrame:
+        """The customer records, for joins by id and date. The stored bridge serves those without a shuffle."""
+        return self.stored_or(BRIDGE, lambda: self.warehouse.customers)
+
+    def person_link(self) -> PersonLink:
+        stored = self.version(BRIDGE)
+        if stored:
+            return link_by_bridge(self._stored.read_version(stored))
+        return link_by_national_id(self.warehouse.customers, self.warehouse.facilities)
 
     def offers(self, as_of: date) -> DataFrame:
         return self.stored_or(SNAPSHOT, lambda: base_snapshot(self.warehouse.offers, as_of), as_of=as_of)
 
     def aged_offers(self, as_of: date) -> DataFrame:
         def build() -> DataFrame:
-            return with_demographics(self.offers(as_of), self.warehouse.customers, as_of)
+            return with_demographics(self.offers(as_of), self.customers(), as_of)
 
         return self.stored_or(DEMOGRAPHICS, build, as_of=as_of)
 
@@ -67,6 +119,6 @@ class Marts:
 
     def panel(self) -> DataFrame:
         def build() -> DataFrame:
-            return eligible_offers(self.warehouse.offers, self.warehouse.customers, self.warehouse.facilities)
+            return eligible_offers(self.warehouse.offers, self.person_link())
 
         return self.stored_or(PANEL, build, repairs=BATCH_REPAIRS, window=TakeupWindow.INCLUSIVE)

@@ -1,4 +1,8 @@
-"""The current-state offer table, kept up to date from successive snapshots."""
+"""The current-state offer table, kept up to date from successive snapshots.
+
+It is partitioned by the date on which an offer was last seen. A snapshot moves the offers that are still alive into
+its own partition, so a load rewrites those, and the many that ended long ago are neither shuffled nor copied.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.operators.checks import require_same_count
+from lendloom.operators.checks import RowCount
+from lendloom.operators.joins import prefilter
 from lendloom.sources.store import TableStore
 
 TABLE = "offer_current"
@@ -40,20 +45,35 @@ def load_dates(store: TableStore, offers: DataFrame, days: Sequence[date]) -> Da
     """Merge the given snapshot dates. The table and its list of loaded dates are replaced together."""
     loaded = loaded_dates(store) | set(days)
     newest = max(loaded, default=None)
-    current = store.read(TABLE) if store.current(TABLE) else None
+    snapshots = offers.where(F.col("business_date").isin(*days))
+    touched, current = set(days), None
+    if store.current(TABLE):
+        stored = store.read(TABLE)
+        touched |= _dates_last_seen(stored, snapshots) | set(sorted(loaded_dates(store))[-1:])
+        current = stored.where(F.col("last_seen").isin(*touched))
+    merged = RowCount(merge_snapshots(current, snapshots, newest), where=F.col("is_current"))
 
-    def matches_newest_snapshot(table: DataFrame) -> None:
+    def matches_newest_snapshot(_: DataFrame) -> None:
         expected = offers.where(F.col("business_date") == newest).select("loan_offer_id").distinct()
-        require_same_count(table.where("is_current"), expected, "The current-state merge")
+        merged.require(expected.count(), "The current-state merge")
 
     return store.publish(
         TABLE,
-        merge_snapshots(current, offers.where(F.col("business_date").isin(*days)), newest),
+        merged.rows,
+        partition_by=["last_seen"],
+        only_dates=touched,
         check=matches_newest_snapshot if newest in days else None,
         notes={"dates": sorted(day.isoformat() for day in loaded)},
     )
 
 
+def _dates_last_seen(stored: DataFrame, snapshots: DataFrame) -> set[date]:
+    """The partitions that hold any of the snapshots' offers."""
+    ids = snapshots.select("loan_offer_id").distinct()
+    seen_again = prefilter(stored, "loan_offer_id", ids).join(ids, "loan_offer_id", "left_semi")
+    return set(seen_again.agg(F.collect_set("last_seen")).first()[0])
+
+
 def catch_up(store: TableStore, offers: DataFrame, dates_per_merge: int) -> DataFrame:
     """Load the snapshot dates that the table lacks, oldest first, saving progress after every merge."""
     delivered = offers.agg(F.collect_set("business_date")).first()[0]

@@ -5,9 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF
-from lendloom.plans.marts import DEMOGRAPHICS, SNAPSHOT
+from lendloom.plans.marts import BY_DATE, DEMOGRAPHICS, SNAPSHOT, Marts
 from lendloom.plans.offers import current, diagnostics, snapshot
-from lendloom.plans.runs import request_notes
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -16,20 +15,16 @@ def offer_base_snapshot(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Each customer's latest open offer per month-end, with its limit, effective date and source."""
-    warehouse = Warehouse(spark, data_dir)
-    notes = request_notes(data_dir=warehouse.root, as_of=as_of)
-    return TableStore(spark, output).publish(SNAPSHOT, snapshot.base_snapshot(warehouse.offers, as_of), notes=notes)
+    tables = Marts(spark, data_dir, output=output)
+    return tables.publish(SNAPSHOT, tables.offers(as_of), {"as_of": as_of}, partition_by=BY_DATE)
 
 
 def offer_demographics(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """The month-end offers with the customer's age and age tier."""
-    warehouse = Warehouse(spark, data_dir)
-    base = snapshot.base_snapshot(warehouse.offers, as_of)
-    aged = snapshot.with_demographics(base, warehouse.customers, as_of)
-    notes = request_notes(data_dir=warehouse.root, as_of=as_of)
-    stored = TableStore(spark, output).publish(DEMOGRAPHICS, aged, notes=notes)
+    tables = Marts(spark, data_dir, output=output)
+    stored = tables.publish(DEMOGRAPHICS, tables.aged_offers(as_of), {"as_of": as_of}, partition_by=BY_DATE)
     return stored.select("business_date", "loan_offer_id", "customer_id", "product_code", "age", "age_tier")
 
 
@@ -72,7 +67,7 @@ def offer_current_upsert(
 ) -> DataFrame:
     """Merge the snapshot dates not yet loaded into the table of every offer's latest state.
 
-    Dates are loaded one at a time, so a stop loses at most one. A larger ``dates_per_merge`` works off a
-    long backlog with fewer rewrites, and gives the same table.
+    Dates are loaded one at a time, so a stop loses at most one, and offers that ended earlier are not rewritten.
+    A larger ``dates_per_merge`` works off a long backlog in fewer steps, and gives the same table.
     """
     return current.catch_up(TableStore(spark, output), Warehouse(spark, data_dir).offers, dates_per_merge)

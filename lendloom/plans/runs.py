@@ -1,4 +1,4 @@
-"""Jobs of several stages that resume after a stop."""
+"""What a stored table was built from, and jobs of several stages that resume after a stop."""
 
 import hashlib
 import json
@@ -9,13 +9,15 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
+from lendloom.operators.checks import RowCount
 from lendloom.sources.store import TableStore, Version
+from lendloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def request_notes(**parameters: Any) -> dict[str, Any]:
-    """Notes for a stored table that say what it was built from, so that readers can tell if it is theirs."""
+    """Notes for a stored table that say what it was built for, so that readers can tell if it is theirs."""
     return {"request": json.loads(json.dumps(parameters, default=str))}
 
 
@@ -25,6 +27,14 @@ def answers(version: Version | None, **parameters: Any) -> bool:
     return version is not None and request_notes(**parameters)["request"].items() <= built_with.items()
 
 
+def is_fresh(version: Version, warehouse: Warehouse) -> bool:
+    """Whether every raw table behind a stored one is still as it was. One that names none is not trusted."""
+    changed = warehouse.changed_since(version.notes["inputs"]) if "inputs" in version.notes else ["its inputs"]
+    if changed:
+        log.warning("%s is older than %s and is not used", version.path, ", ".join(changed))
+    return not changed
+
+
 def built_in_sequence(versions: Sequence[Version]) -> bool:
     """Whether each stage was built from exactly the one before it."""
     return all(later.notes.get("after") == earlier.path for earlier, later in pairwise(versions))
@@ -33,14 +43,17 @@ def built_in_sequence(versions: Sequence[Version]) -> bool:
 class Run:
     """One run of a job with given parameters, used as a context manager.
 
-    Every stage's table is stamped with the run and with the stage before it. Until the run finishes,
-    starting the job again with the same parameters continues it and reuses the stages already stored.
-    After it has finished, the next start is a new run and rebuilds everything. ``resume=False`` abandons
-    an unfinished run for good, which is what to use after correcting the inputs of a run that failed.
+    Every stage's table is stamped with the run, the stage before it and the ``warehouse`` tables read so far.
+    Until the run finishes, starting the job again with the same parameters continues it, and reuses the stored
+    stages up to the first whose raw tables have changed. After it has finished, the next start is a new run and
+    rebuilds everything. ``resume=False`` abandons an unfinished run for good, for use after changing its code.
     """
 
-    def __init__(self, store: TableStore, job: str, *, resume: bool = True, **parameters: Any):
+    def __init__(
+        self, store: TableStore, job: str, warehouse: Warehouse | None = None, *, resume: bool = True, **parameters: Any
+    ):
         self.store = store
+        self._warehouse = warehouse
         self._request = request_notes(**parameters)
         self._description = json.dumps(parameters, sort_keys=True, default=str)
         ledger = f"_runs/{job}/{hashlib.sha256(self._description.encode()).hexdigest()[:16]}"
@@ -49,7 +62,7 @@ class Run:
             closed += 1
             store.folder.create_text(f"{ledger}/{closed}", "abandoned")
         self._id = f"{ledger}/{closed + 1}"
-        self._last_stage: str | None = None
+        self._last_stage: Version | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -58,14 +71,31 @@ class Run:
         if error_type is None:
             self.store.folder.create_text(self._id, self._description)
 
-    def stage(self, table: str, build: Callable[[], DataFrame], **options: Any) -> DataFrame:
-        """The stage's table, built and published with ``options`` unless this run has already stored it."""
-        stamp = {"run": self._id, "after": self._last_stage}
+    def stage(
+        self, table: str, build: Callable[[], DataFrame], *, keeps_rows: str | None = None, **options: Any
+    ) -> DataFrame:
+        """The stage's table, built and published with ``options`` unless this run has already stored it.
+
+        Its rows are counted as they are written. ``keeps_rows`` names a step that must neither lose nor add any:
+        unless it gives as many as the stage before it, the run stops and the table is not published.
+        """
+        stamp = {"run": self._id, "after": self._last_stage and self._last_stage.path}
         stored = self.store.current(table)
-        if stored and stamp.items() <= stored.notes.items():
+        if stored and stamp.items() <= stored.notes.items() and self._is_fresh(stored):
             log.info("Resuming after stage %s", table)
             rows = self.store.read_version(stored)
         else:
-            rows = self.store.publish(table, build(), notes=stamp | self._request, **options)
-        self._last_stage = self.store.current(table).path
+            counted = RowCount(build())
+
+            def record_count(_: DataFrame) -> dict[str, int]:
+                if keeps_rows:
+                    counted.require(self._last_stage.notes["rows"], keeps_rows)
+                return {"rows": counted.value}
+
+            notes = stamp | self._request | {"inputs": self._warehouse.inputs if self._warehouse else {}}
+            rows = self.store.publish(table, counted.rows, check=record_count, notes=notes, **options)
+        self._last_stage = self.store.current(table)
         return rows
+
+    def _is_fresh(self, stage: Version) -> bool:
+        return self._warehouse is None or is_fresh(stage, self._warehouse)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from lendloom.defaults import AS_OF, REPORTING_START
 from lendloom.operators.checks import DataQualityError, duplicate_keys
 from lendloom.plans.marts import SCORES, Marts
-from lendloom.plans.runs import request_notes
-from lendloom.plans.scores import attachment, risk, validation
+from lendloom.plans.scores import attachment, ranges, risk, validation
 from lendloom.plans.scores.consolidation import FEEDS, ScoreFeed, of_feeds, rejected_scores, unified_scores
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -35,10 +35,11 @@ def propensity_score_consolidation(
 
     The new table is validated before it replaces the old one, and the report is stored. Months that
     are missing or fail are logged; with ``strict`` they stop the job and the old table stays.
-    Later jobs that are given this ``output`` read the stored table instead of the feeds.
+    Later jobs that are given this ``output`` read the stored table until another delivery arrives. From then on
+    they unite the same ``feeds`` themselves or, after a ``strict`` run, stop until this job has been run again.
     """
-    warehouse, store = Warehouse(spark, data_dir), TableStore(spark, output)
-    deliveries, notes = warehouse.score_feeds, request_notes(data_dir=warehouse.root)
+    tables = Marts(spark, data_dir, output=output)
+    deliveries, store = tables.warehouse.score_feeds, tables.store
 
     def validate(scores: DataFrame) -> None:
         report = validation.validation_report(scores, REPORTING_START, as_of)
@@ -50,7 +51,8 @@ def propensity_score_consolidation(
             log.warning(message)
 
     store.publish("propensity_rejects", rejected_scores(of_feeds(deliveries, feeds)))
-    return store.publish(SCORES, unified_scores(deliveries, feeds), check=validate, notes=notes)
+    request = {"feeds": [astuple(feed) for feed in feeds], "strict": strict}
+    return tables.publish(SCORES, unified_scores(deliveries, feeds), request, partition_by=["period"], check=validate)
 
 
 def propensity_validation_report(
@@ -93,14 +95,27 @@ def score_quantiles(spark: SparkSession, data_dir: str, *, marts: str | None = N
     return validation.score_ranges(Marts(spark, data_dir, marts).scores())
 
 
+def score_range_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    period: tuple[date, date] = (REPORTING_START, AS_OF),
+    rebuild: bool = False,
+) -> DataFrame:
+    """The range and approximate quartiles of the scores per source, for every run of months in the period.
+
+    They are merged from the monthly ``score_sketches``, of which a delivery replaces only its own months.
+    """
+    sketches = ranges.refresh_sketches(TableStore(spark, output), Warehouse(spark, data_dir), rebuild)
+    return ranges.quartiles_of_all_ranges(sketches, *period)
+
+
 def score_bin_migration(
     spark: SparkSession, data_dir: str, *, marts: str | None = None, first: str = "iter5", second: str = "iter6"
 ) -> DataFrame:
     """The matrix of bins that two model iterations give the same customer for the same period."""
-    tables = Marts(spark, data_dir, marts)
-    feeds = [feed for feed in FEEDS if feed.model_iteration in (first, second)] or FEEDS
-    scores = tables.stored_or(SCORES, lambda: unified_scores(tables.warehouse.score_feeds, feeds))
-    return validation.bin_migration(scores, first, second)
+    return validation.bin_migration(Marts(spark, data_dir, marts).scores([first, second]), first, second)
 
 
 def offer_score_attachment(

@@ -71,20 +71,22 @@ def takeup_by(outcomes: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         F.sum(F.when(disbursed, F.col("limit_offer"))).alias("taken"),
         any_row(disbursed).alias("took_up"),
     )
-    return (
-        per_customer.groupBy(*dimensions)
-        .agg(
+    return with_rates(
+        per_customer.groupBy(*dimensions).agg(
             F.count("*").alias("total_customers"),
             money_total("offered").alias("total_limit"),
             F.count_if("took_up").alias("customers_disbursed"),
             money_total("taken").alias("total_limit_disbursed"),
         )
-        .withColumns(
-            {
-                "take_up_rate_pct_by_customer": rounded_percent("customers_disbursed", "total_customers"),
-                "take_up_rate_pct_by_limit": rounded_percent("total_limit_disbursed", "total_limit"),
-            }
-        )
+    )
+
+
+def with_rates(cells: DataFrame) -> DataFrame:
+    return cells.withColumns(
+        {
+            "take_up_rate_pct_by_customer": rounded_percent("customers_disbursed", "total_customers"),
+            "take_up_rate_pct_by_limit": rounded_percent("total_limit_disbursed", "total_limit"),
+        }
     )
 
 

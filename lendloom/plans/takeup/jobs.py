@@ -1,29 +1,28 @@
 """Jobs behind the take-up dashboard."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF
 from lendloom.functions.measures import share_pct
-from lendloom.operators.checks import require_same_count
 from lendloom.plans.marts import SCORES, Marts
 from lendloom.plans.offers.rules import is_enabled
-from lendloom.plans.runs import Run, answers, built_in_sequence
+from lendloom.plans.runs import built_in_sequence
 from lendloom.plans.scores.attachment import with_propensity
-from lendloom.plans.takeup import cube, definitions, measures, stages
+from lendloom.plans.takeup import cube, customer_cube, definitions, measures, stages
 from lendloom.plans.takeup.cube import CUBE_DIMENSIONS, SUMMARY_DIMENSIONS, takeup_by, with_sort_labels
 from lendloom.plans.takeup.disbursements import disbursements, with_disbursement
 from lendloom.sources.store import TableStore
-from lendloom.sources.warehouse import Warehouse
 
 OUTCOMES, CUBE, SUMMARY = "offer_outcomes", "takeup_cube", "takeup_monthly_summary"
+CUSTOMER_CUBE = "takeup_customer_cube"
 
 
 def _scored_request(tables: Marts, as_of: date) -> dict:
     """A table that holds scores is out of date once the score table has been replaced."""
-    scores = tables.version(SCORES)
+    scores = tables.last_built(SCORES)
     return {"as_of": as_of, "scores": scores and scores.path}
 
 
@@ -49,17 +48,16 @@ def takeup_dashboard_refresh(
 
     Writes ``offer_snapshot``, ``offer_demographics``, ``offer_campaigns``, ``offer_outcomes``,
     ``takeup_cube`` and ``takeup_monthly_summary``. A stopped refresh resumes after its last finished table.
-    Scores come from the validated table of ``propensity_score_consolidation`` if ``output`` holds one.
+    Scores come from the validated table of ``propensity_score_consolidation`` if ``output`` holds one, or
+    from its feeds if more have been delivered since. Customers come from the ``person_bridge`` in the same way.
     """
-    tables, store = Marts(spark, data_dir, output), TableStore(spark, output)
-    warehouse, request = tables.warehouse, _scored_request(tables, as_of)
-    with Run(store, "takeup_dashboard", resume=resume, data_dir=warehouse.root, **request) as run:
-        offers = stages.store_offer_stages(run, warehouse, as_of).campaign
-        scored = with_propensity(offers, tables.scores())
+    tables = Marts(spark, data_dir, output, output=output)
+    with tables.run("takeup_dashboard", resume=resume, **_scored_request(tables, as_of)) as run:
+        offers = stages.store_offer_stages(run, tables, as_of).campaign
         matched = run.stage(
             OUTCOMES,
-            lambda: cube.offer_outcomes(scored, warehouse.loans),
-            check=lambda table: require_same_count(table, offers, "Score and disbursement attachment"),
+            lambda: cube.offer_outcomes(with_propensity(offers, tables.scores()), tables.warehouse.loans),
+            keeps_rows="Score and disbursement attachment",
         )
         outcomes = cube.completed_months(matched, as_of)
         cells = run.stage(CUBE, lambda: with_sort_labels(takeup_by(outcomes, CUBE_DIMENSIONS)))
@@ -96,22 +94,44 @@ def takeup_measure_rollup(
     return measures.roll_up(cells, SUMMARY_DIMENSIONS)
 
 
+def takeup_any_grain_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    grain: Sequence[str] | None = None,
+) -> DataFrame:
+    """Exact distinct customers and take-up for all 128 choices of seven dimensions, or for the one ``grain``.
+
+    Answers come from ``takeup_customer_cube`` alone, whose cells hold their customers as bitmaps. It is built only
+    if ``output`` has none that is up to date, from the outcomes of a dashboard refresh if it has those.
+    """
+    tables = Marts(spark, data_dir, output, output=output)
+    request = _scored_request(tables, as_of)
+
+    def build() -> DataFrame:
+        return tables.publish(CUSTOMER_CUBE, customer_cube.build_cells(_scored_outcomes(tables, as_of)), request)
+
+    cells = tables.stored_or(CUSTOMER_CUBE, build, **request)
+    return customer_cube.takeup_at_every_grain(cells) if grain is None else customer_cube.takeup_at(cells, grain)
+
+
 def takeup_stage_reconciliation(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Where offers are lost or multiplied between the stages of a refresh, counted from the stored stages.
 
     Given the ``output`` of a refresh of the same raw folder and date, it checks that refresh's tables. If the
-    stages there are missing, answer another request or come from different runs, it builds them first.
+    stages there are missing, out of date, answer another request or come from different runs, it builds them first.
     """
-    warehouse, store = Warehouse(spark, data_dir), TableStore(spark, output)
-    request = {"data_dir": warehouse.root, "as_of": as_of}
-    stored = [store.current(table) for table in stages.TABLES]
-    if not (all(answers(version, **request) for version in stored) and built_in_sequence(stored)):
-        with Run(store, "takeup_stages", **request) as run:
-            stages.store_offer_stages(run, warehouse, as_of)
-    counts = stages.reconcile(stages.OfferStages(*map(store.read, stages.TABLES)))
-    return store.publish("takeup_stage_reconciliation", counts)
+    tables = Marts(spark, data_dir, output, output=output)
+    stored = [tables.version(table, as_of=as_of) for table in stages.TABLES]
+    if not (all(stored) and built_in_sequence(stored)):
+        with tables.run("takeup_stages", as_of=as_of) as run:
+            stages.store_offer_stages(run, tables, as_of)
+    counts = stages.reconcile(stages.OfferStages(*map(tables.store.read, stages.TABLES)))
+    return tables.store.publish("takeup_stage_reconciliation", counts)
 
 
 def takeup_overcount_check(

@@ -6,14 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.operators.checks import require_same_count
 from lendloom.operators.reshape import union_all
 from lendloom.plans.campaigns.attribution import with_campaign
 from lendloom.plans.campaigns.whitelists import daily_segments
-from lendloom.plans.marts import CAMPAIGNS, DEMOGRAPHICS, SNAPSHOT
+from lendloom.plans.marts import BY_DATE, CAMPAIGNS, DEMOGRAPHICS, SNAPSHOT, Marts
 from lendloom.plans.offers.snapshot import base_snapshot, with_demographics
 from lendloom.plans.runs import Run
-from lendloom.sources.warehouse import Warehouse
 
 TABLES = (SNAPSHOT, DEMOGRAPHICS, CAMPAIGNS)
 
@@ -24,14 +22,16 @@ class OfferStages(NamedTuple):
     campaign: DataFrame
 
 
-def store_offer_stages(run: Run, warehouse: Warehouse, as_of: date) -> OfferStages:
-    """Write the three offer stages in order, each from the stored table before it."""
-    snapshot = run.stage(SNAPSHOT, lambda: base_snapshot(warehouse.offers, as_of))
-    aged = run.stage(DEMOGRAPHICS, lambda: with_demographics(snapshot, warehouse.customers, as_of))
+def store_offer_stages(run: Run, tables: Marts, as_of: date) -> OfferStages:
+    """Write the three offer stages in order and by date, each from the stored table before it."""
+    warehouse = tables.warehouse
+    snapshot = run.stage(SNAPSHOT, lambda: base_snapshot(warehouse.offers, as_of), partition_by=BY_DATE)
+    aged = run.stage(DEMOGRAPHICS, lambda: with_demographics(snapshot, tables.customers(), as_of), partition_by=BY_DATE)
     attributed = run.stage(
         CAMPAIGNS,
         lambda: with_campaign(aged, daily_segments(warehouse.whitelists)),
-        check=lambda table: require_same_count(table, aged, "Campaign attribution"),
+        keeps_rows="Campaign attribution",
+        partition_by=BY_DATE,
     )
     return OfferStages(snapshot, aged, attributed)
 

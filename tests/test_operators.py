@@ -229,8 +229,10 @@ def test_checks_raise_on_bad_tables(spark):
     checks.require_unique(rows.distinct(), ["key"])
     with pytest.raises(checks.DataQualityError, match="More than one row per key"):
         checks.require_unique(rows, ["key"])
+    counted = checks.RowCount(rows)
+    counted.rows.write.format("noop").mode("append").save()
     with pytest.raises(checks.DataQualityError, match="3 rows instead of 2"):
-        checks.require_same_count(rows, rows.distinct(), "The join")
+        counted.require(2, "The join")
     with pytest.raises(SparkRuntimeException, match="Key missing"):
         checks.require_each(rows, F.col("key") > 0, "Key missing").collect()
 

@@ -19,23 +19,13 @@ from lendloom.plans.offers.jobs import offer_base_snapshot, offer_current_upsert
 from lendloom.plans.runs import Run
 from lendloom.plans.takeup import cube, stages
 from lendloom.plans.takeup.jobs import takeup_dashboard_refresh, takeup_stage_reconciliation
+from lendloom.sources.store import NULL_PARTITION
 from lendloom.sources.warehouse import Warehouse
 from tests.compare import assert_matches_statement, assert_same_rows, connect
+from tests.probes import jobs_started_by, last_written_dates, physical_plan, stop, writes
 from tests.tables import deliver, frame, values
 
 
-def stop(*_, **__):
-    raise InterruptedError
-
-
-def physical_plan(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
-def writes(store, table: str) -> int:
-    return len(list(store.history(table)))
-
-
 def test_a_run_resumes_only_while_unfinished_and_with_equal_parameters(spark, store):
     built = []
 
@@ -98,6 +88,19 @@ def test_dashboard_refresh_stops_when_a_stage_multiplies_offers(spark, awkward_d
     assert store.current("offer_campaigns") is None
 
 
+def test_conserving_rows_takes_no_job_beyond_the_write_even_after_a_stop(spark, store):
+    with pytest.raises(InterruptedError), Run(store, "job") as run:
+        run.stage("first", lambda: spark.range(0, 1000, numPartitions=4))
+        run.stage("second", stop)
+    with Run(store, "job") as run:
+        first = run.stage("first", stop)
+        assert jobs_started_by(spark, lambda: run.stage("second", lambda: first, keeps_rows="Copying")) == 1
+        for rows, count in [(first.where("id > 0"), 999), (first.where("false"), 0)]:
+            with pytest.raises(DataQualityError, match=f"Filtering gave {count} rows instead of 1000"):
+                run.stage("third", lambda rows=rows: rows, keeps_rows="Filtering")
+    assert store.current("third") is None
+
+
 def test_reconciliation_counts_the_stages_as_they_are_stored(spark, raw, output, store):
     offers = frame(spark, "business_date date, customer_id string", [("2025-01-31", "01"), ("2025-01-31", "02")])
     kept = offers.where("customer_id = '01'")
@@ -158,6 +161,19 @@ def test_offer_state_loads_only_new_dates(spark, raw, output, store):
         assert writes(store, current.TABLE) == 3
 
 
+def test_offers_that_ended_earlier_are_rewritten_only_if_they_come_back(spark, raw, output, store):
+    def load(day: date, offers: str) -> list[str]:
+        rows = [{"business_date": day, "loan_offer_id": offer} for offer in offers]
+        offer_current_upsert(spark, deliver(raw, offer_snapshots=rows), output=output)
+        return [written[5:] for written in last_written_dates(store, current.TABLE)]
+
+    assert load(JANUARY, "ABC") == ["01-31"]
+    assert load(FEBRUARY, "CD") == ["01-31", "02-28"]
+    assert load(MARCH, "CD") == ["03-31"]
+    assert load(date(2025, 4, 30), "A") == ["01-31", "03-31", "04-30"]
+    assert values(store.read(current.TABLE).where("is_current"), "loan_offer_id", "first_seen") == [("A", JANUARY)]
+
+
 def test_monitor_puts_late_calls_in_their_own_day_and_redoes_no_other(spark, raw, output, store, monkeypatch):
     def call(made, reported):
         return {"call_date": made, "business_date": reported, "card_no": "1", "status": "Pickup"}
@@ -167,18 +183,21 @@ def test_monitor_puts_late_calls_in_their_own_day_and_redoes_no_other(spark, raw
 
     aggregated, aggregate = [], monitor.daily_activity
     monkeypatch.setattr(monitor, "daily_activity", lambda log: aggregated.append(log) or aggregate(log))
-    deliver(raw, collection_calls=[call("2025-01-31", "2025-06-01")] * 2 + [call(None, "2025-06-01")])
+    deliver(raw, collection_calls=[call("2025-01-31", "2025-06-01")] * 2)
+    contact_daily_monitor(spark, raw, output=output)
+    assert last_written_dates(store, "contact_daily_monitor") == ["2025-01-31"]
+
+    deliver(raw, collection_calls=[call(None, "2025-06-01")])
     for _ in range(2):
         table = contact_daily_monitor(spark, raw, output=output)
         assert values(table, "activity_date", "activities") == [(None, 2), (JANUARY, 3), (FEBRUARY, 1)]
-    # The two undated calls are kept beside the monitor, and come from there.
-    assert [values(log, "activity_date") for log in aggregated] == [[None, None, *[JANUARY] * 3], [None, None]]
-    after_delivery, after_nothing = map(physical_plan, aggregated)
-    assert "EqualTo(call_date,2025-01-31)" in after_delivery and "call_date" not in after_nothing
+        assert last_written_dates(store, "contact_daily_monitor") == [NULL_PARTITION]
+    assert [values(log, "activity_date") for log in aggregated] == [[JANUARY] * 3, [None, None]]
+    assert "EqualTo(call_date,2025-01-31)" in physical_plan(aggregated[0])
     assert values(store.read("contact_log_freshness")) == [("Collection_Call", FEBRUARY)]
 
 
-def test_monitor_follows_rewritten_and_withdrawn_files_even_after_a_stop(spark, raw, tmp_path, output, monkeypatch):
+def test_monitor_follows_changed_and_withdrawn_files_after_a_stop(spark, raw, tmp_path, output, store, monkeypatch):
     def push(day, status):
         reminder = {"notification_code": "DL_Repayment_Reminder", "deep_link": "accountId=1"}
         return {**reminder, "created_at": day, "notification_status": status}
@@ -194,20 +213,22 @@ def test_monitor_follows_rewritten_and_withdrawn_files_even_after_a_stop(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(monitor, "daily_activity", stop)
         contact_daily_monitor(spark, raw, output=output)
+    assert values(store.read("contact_daily_monitor"), "status") == ["UNREAD"] * 3
 
     plans, aggregate = [], monitor.daily_activity
     monkeypatch.setattr(monitor, "daily_activity", lambda log: plans.append(physical_plan(log)) or aggregate(log))
     table = contact_daily_monitor(spark, raw, output=output)
     assert values(table, "activity_date", "status", "answered") == [(JANUARY, "READ", 1), (MARCH, "UNREAD", 0)]
-    assert re.search(r"PushedFilters: .*LessThan\(created_at,2025-03-01", plans[0])
+    assert re.search(r"PushedFilters: .*LessThan\(created_at,2025-02-01", plans[0])
 
 
 def test_a_feature_month_is_replaced_and_the_others_are_left_alone(spark, raw, output, store):
     payment = {"customer_id": "01", "transaction_status": "SUCCEED", "transaction_datetime": "2025-01-15"}
     transaction_feature_table(spark, deliver(raw, bank_transactions=[payment]), output=output, months=[JANUARY, MARCH])
     transaction_feature_table(spark, deliver(raw, bank_transactions=[payment]), output=output, months=[MARCH, MARCH])
-    assert values(store.read("transaction_features_202501"), "transactions") == [1, 1, 1, 1]
-    assert values(store.read("transaction_features_202503"), "transactions") == [2, 2, 2]
+    stored = values(store.read("transaction_features"), "feature_date", "transactions")
+    assert stored == [(JANUARY, 1)] * 4 + [(MARCH, 2)] * 3
+    assert last_written_dates(store, "transaction_features") == ["2025-03-31"]
 
 
 def test_rate_refresh_replaces_recent_days_and_covers_a_long_pause(spark, raw, output):
