@@ -1,14 +1,15 @@
 """Jobs that evaluate delivered models and train new ones."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.defaults import AS_OF
+from lendloom.defaults import AS_OF, FEATURE_MONTHS
 from lendloom.plans.collection.population import STUDY_PERIOD, Period
 from lendloom.plans.collection.study import Study
-from lendloom.plans.marts import Marts
-from lendloom.plans.models import default_risk, feeds, payment, propensity
+from lendloom.plans.marts import BY_DATE, Marts
+from lendloom.plans.models import carry_over, default_risk, feeds, payment, propensity
 from lendloom.plans.models.training import holdout_split
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -73,3 +74,29 @@ def takeup_propensity_model(spark: SparkSession, data_dir: str, *, output: str |
     offers = propensity.examples(Warehouse(spark, data_dir).score_feeds)
     scored = propensity.TAKEUP_MODEL.train_and_store(offers, "split_tagging", TableStore(spark, output))
     return scored.select(*propensity.IDENTITY, propensity.TAKEUP_MODEL.chance)
+
+
+def carry_over_model_build(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    marts: str | None = None,
+    output: str | None = None,
+    months: Sequence[date] = FEATURE_MONTHS,
+    train_through: date = carry_over.LAST_TRAINING_DAY,
+    test_through: date = carry_over.LAST_TEST_DAY,
+) -> DataFrame:
+    """Build the take-up model for carried-over offers from the raw tables, score later months and validate it.
+
+    Behaviour is measured at the ends of the ``months``. Stores ``carry_over_features``, the model and its scores,
+    and four reports: ``carry_over_auc``, ``_deciles``, ``_stability`` and ``_importances``.
+    """
+    tables, store = Marts(spark, data_dir, marts), TableStore(spark, output)
+    warehouse = tables.warehouse
+    behaviour = carry_over.monthly_behaviour(warehouse.app_events, warehouse.transactions, warehouse.balances, months)
+    matrix = carry_over.feature_matrix(tables.panel(), tables.scores(), behaviour, train_through, test_through)
+    examples = store.publish("carry_over_features", matrix, partition_by=BY_DATE)
+    scored = carry_over.CARRY_OVER_MODEL.train_and_store(examples, carry_over.SPLIT, store)
+    deciles = store.publish("carry_over_deciles", carry_over.decile_report(scored))
+    store.publish("carry_over_stability", carry_over.stability_report(scored, deciles))
+    return scored

@@ -28,7 +28,7 @@ def examples(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _terms(feature: str) -> dict[str, str]:
+def log_terms(feature: str) -> dict[str, str]:
     """A number enters on a log scale, which tames long tails, beside a flag that it is known."""
     known = f"abs({feature}) < double('inf')"
     return {
@@ -38,7 +38,7 @@ def _terms(feature: str) -> dict[str, str]:
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    terms = {name: formula for feature in NUMERIC_FEATURES for name, formula in _terms(feature).items()}
+    terms = {name: formula for feature in NUMERIC_FEATURES for name, formula in log_terms(feature).items()}
     prepared = ", ".join(f"{formula} AS {name}" for name, formula in terms.items())
     return Pipeline(
         stages=[
@@ -54,7 +54,7 @@ def _influence(model: PipelineModel, rows: DataFrame) -> dict[str, float]:
     """How far each feature typically moves the log odds. What the numbers leave over is the make's part."""
     *_, assembler, regression = model.stages
     weights = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
-    parts = {name: sum(weights[term] * F.col(term) for term in _terms(name)) for name in NUMERIC_FEATURES}
+    parts = {name: sum(weights[term] * F.col(term) for term in log_terms(name)) for name in NUMERIC_FEATURES}
     parts[DEVICE_FEATURE] = vector_to_array(F.col("rawPrediction"))[1] - sum(parts.values())
     spreads = [F.nanvl(F.stddev_pop(part), F.lit(0.0)).alias(name) for name, part in parts.items()]
     return model.transform(rows).agg(*spreads).first().asDict()

@@ -63,8 +63,8 @@ class Classifier:
         if training.isEmpty():
             log.warning("%s has no training rows; nothing is stored", self.name)
             return examples.withColumn(self.chance, F.lit(0.5))
-        model = self.fit(training)
-        store.save(f"{self.name}_model", model.save)
+        # A model that was just fitted holds the session, which cannot be sent to tasks once it has observed metrics.
+        model = PipelineModel.load(store.save(f"{self.name}_model", self.fit(training).save))
         scored = store.publish(f"{self.name}_scores", self.score(model, examples))
         by_split = scored.withColumn("split", split)
         store.publish(f"{self.name}_auc", discrimination(by_split, ["split"], self.chance, self.label))
