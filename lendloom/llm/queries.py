@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendloom.llm import (
     embedding_dedup,
     exact_dedup,
+    filter_audit,
     line_dedup,
     lm_scoring,
     minhash_dedup,
@@ -15,9 +16,11 @@ from lendloom.llm import (
     packing,
     pii,
     secret_scan,
+    sharding,
     spans,
     toxicity,
 )
+from lendloom.llm.expressions import whole_text
 from lendloom.llm.pii_examples import starter_examples
 from lendloom.llm.tables import in_fold, read_table, table_path
 from lendloom.session import apply_runtime_settings
@@ -99,6 +102,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document among eight shards of nearly equal bytes, with a checksum in place of its text."""
+    assigned = sharding.assign_shards(read_table(spark, data_dir, "documents"), 8, F.crc32(whole_text()))
+    # Shards of equal bytes are cut anew for every count, so there is no place in a grown layout to promise.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", F.col("payload").alias("text_crc32"), law, "shard", "slot", grown_shard)
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five document filters removes in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_orders(filter_audit.flag_documents(docs, labels))
+
+
 def _span_report(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns found, then all spans as text."""
     every = F.col("spans")

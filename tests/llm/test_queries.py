@@ -13,16 +13,24 @@ from tests.llm.corpora import write_part
 from tests.tables import values
 
 
-@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.exact_duplicates])
+@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.exact_duplicates, queries.filter_order_audit])
 def test_query_matches_its_statement(spark, sample_dir, query):
     database = duckdb.connect()
-    database.execute(f"CREATE TABLE documents AS FROM read_parquet('{sample_dir}/documents.parquet')")
+    for table in ("documents", "labels"):
+        database.execute(f"CREATE TABLE {table} AS FROM read_parquet('{sample_dir}/{table}.parquet')")
     result = query(spark, sample_dir)
     assert_matches_statement(result.columns, result.collect(), query.__name__, database)
 
 
 @pytest.mark.parametrize(
-    "query", [queries.deduplicated_lines, queries.exact_duplicates, queries.source_mix, queries.secret_findings]
+    "query",
+    [
+        queries.deduplicated_lines,
+        queries.exact_duplicates,
+        queries.source_mix,
+        queries.secret_findings,
+        queries.document_shards,
+    ],
 )
 def test_query_runs_no_python_and_pairs_no_rows(spark, sample_dir, monkeypatch, query):
     computed, write = [], DataFrameWriter.parquet
