@@ -63,6 +63,10 @@ class FactorisationMachine:
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return _sigmoid(self._forward(features, bounds)[0])
 
+    def factor_sums(self, features: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """For each dimension of the factors, their sum in every example."""
+        return self._forward(features, bounds)[1]
+
     def _forward(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """All pairs in linear time: the square of the summed factors, less each feature's pair with itself."""
         alone = self.weights - (self.factors**2).sum(axis=0) / 2

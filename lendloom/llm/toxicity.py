@@ -7,7 +7,6 @@ how pairs of terms act together, such as an insult with the mention of a group.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from lendloom.llm.batches import (
 from lendloom.llm.expressions import whole_text
 from lendloom.llm.factorisation import FactorisationMachine
 from lendloom.llm.fitting import bounded_sample
+from lendloom.llm.interactions import EVIDENCE_PER_EXAMPLE, Examples, evidence_needed, fit_sparse
 from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.lineage import materialise
 
@@ -53,18 +53,17 @@ def train(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    telling_terms: int = 2048,
     significance: float = 0.001,
     common_terms: int = 128,
     rank: int = 4,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
-    It knows the ``telling_terms`` that say most about the label, as far as they pass a likelihood-ratio test at
-    this ``significance``: with few examples the others would only let it learn them by heart. It also knows the
-    most ``common_terms``, such as 'you' and 'not', which may say nothing alone and much in a pair. Null labels and
-    ids are ignored. Copies of a text count once, and as toxic if any of their labels says so. Without examples
-    every score is one half.
+    Any term of those texts can enter the model, and there is no limit to their number. It has to show at this
+    ``significance`` that it matters, alone or beside any other term; the parameters of the rest stay zero, since
+    they would only let the model learn its examples by heart. The most ``common_terms`` need no such proof: they
+    stand for a text's length and language. Null labels and ids are ignored. Copies of a text count once, and as
+    toxic if any of their labels says so. Without examples every score is one half.
     """
     ship_library(docs.sparkSession)
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("long").alias("toxic")
@@ -72,17 +71,17 @@ def train(
     drawn = broadcast_if_small(bounded_sample(verdicts, "doc_id", max_examples, verdicts.count()))
     labelled = lookup(docs.select("doc_id", whole_text().alias("text")), drawn, ["doc_id"], "inner")
     examples = materialise(labelled.groupBy("text").agg(is_toxic))
-    terms = _chosen_terms(examples, telling_terms, significance, common_terms)
 
-    @F.arrow_udf("array<int>")
-    def known_terms(texts: pa.Array) -> pa.Array:
-        parts = (_features(texts[rows], terms) for rows in text_slices(texts))
-        return pa.concat_arrays([pa.ListArray.from_arrays(bounds, found.astype(np.int32)) for found, bounds in parts])
-
-    table = examples.select(F.xxhash64("text").alias("order"), known_terms("text").alias("features"), "toxic").toArrow()
-    _, features, toxic = table.sort_by("order").columns
-    flat, bounds = pc.list_flatten(features).to_numpy().astype(np.intp), bounds_of(pc.list_value_length(features))
-    return ToxicityModel(terms, FactorisationMachine.fit(flat, bounds, toxic.to_numpy(), len(terms), rank))
+    counts = materialise(_term_evidence(examples))
+    needed_in_pairs = evidence_needed(significance, tries=counts.count())
+    common = [row.term for row in counts.orderBy(F.desc("texts"), F.desc("evidence"), "term").take(common_terms)]
+    starts_free = (F.col("evidence") >= evidence_needed(significance)) | F.col("term").isin(common)
+    # The other terms are in too few texts to pass with any partner, whatever the labels are.
+    possible = counts.where(starts_free | (F.col("texts") * EVIDENCE_PER_EXAMPLE >= needed_in_pairs))
+    terms, free = possible.select("term", starts_free.alias("free")).toArrow().sort_by("term").columns
+    terms = terms.combine_chunks()
+    used, machine = fit_sparse(*_collected(examples, terms), free.to_numpy(), rank, needed_in_pairs)
+    return ToxicityModel(terms.filter(used), machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -132,7 +131,24 @@ def _features(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _chosen_terms(examples: DataFrame, telling: int, significance: float, common: int) -> pa.Array:
+def _collected(examples: DataFrame, terms: pa.Array) -> tuple[Examples, np.ndarray]:
+    """The examples over some terms and their labels, in a repeatable order. They arrive a partition at a time."""
+
+    @F.arrow_udf("binary")
+    def known_terms(texts: pa.Array) -> pa.Array:
+        parts = (_features(texts[rows], terms) for rows in text_slices(texts))
+        of_texts = (own for found, bounds in parts for own in np.split(found.astype(np.int32), bounds[1:-1]))
+        return pa.array([own.tobytes() for own in of_texts], pa.binary())
+
+    rows = sorted(examples.select(F.xxhash64("text"), "toxic", known_terms("text").alias("features")).toLocalIterator())
+    features = np.frombuffer(b"".join(row.features for row in rows), np.int32)
+    bounds = bounds_of([len(row.features) // features.itemsize for row in rows])
+    return Examples(features, bounds, len(terms)), np.array([row.toxic for row in rows], np.int64)
+
+
+def _term_evidence(examples: DataFrame) -> DataFrame:
+    """Each ``term`` of several ``texts``, with the likelihood-ratio statistic of its own link to the label."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words, terms = _hashed_terms(batch["text"])
@@ -149,9 +165,5 @@ def _chosen_terms(examples: DataFrame, telling: int, significance: float, common
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (positives, texts - positives))
 
     fit = log_likelihood(counts.texts, counts.toxic) + log_likelihood(total - counts.texts, toxic - counts.toxic)
-    shared = counts.where(F.col("texts") > 1).withColumn("fit", fit)
-    statistic = 2 * (F.col("fit") - log_likelihood(F.lit(total), F.lit(toxic)))
-    significant = shared.where(statistic >= NormalDist().inv_cdf(significance / 2) ** 2)
-    chosen = significant.orderBy(F.desc("fit"), "term").limit(telling)
-    chosen = chosen.union(shared.orderBy(F.desc("texts"), F.desc("fit"), "term").limit(common))
-    return pa.array(sorted({row.term for row in chosen.collect()}), pa.int64())
+    evidence = 2 * (fit - log_likelihood(F.lit(total), F.lit(toxic)))
+    return counts.where(F.col("texts") > 1).select("term", "texts", evidence.alias("evidence"))

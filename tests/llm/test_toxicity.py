@@ -1,15 +1,17 @@
 """The insults and groups here are nonsense words made up for the test."""
 
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendloom.llm import queries, toxicity
+from lendloom.llm import interactions, queries, toxicity
 from lendloom.llm.factorisation import FactorisationMachine
 from lendloom.llm.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, write_part
 from tests.tables import frame, values
 
 INSULTS, PRAISE = ["grubwort", "snarkle", "blightling"], ["shimmerly", "dandiful", "wondrel"]
@@ -20,12 +22,14 @@ def labels(spark, rows):
     return frame(spark, "doc_id long, toxic int", list(rows))
 
 
-def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
+@pytest.mark.parametrize("filler", [8, 300])
+def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark, filler):
     # Insulting a group and praising a villain are toxic, the other two pairings are not.
     draw = random.Random(12)
     sides = [(draw.random() < 0.5, draw.random() < 0.5) for _ in range(1600)]
     texts = [
-        f"{draw.choice(INSULTS if rude else PRAISE)}, {prose(draw, 8)} {draw.choice(GROUPS if group else VILLAINS)}!"
+        f"{draw.choice(INSULTS if rude else PRAISE)}, {prose(draw, filler)} "
+        f"{draw.choice(GROUPS if group else VILLAINS)}!"
         for rude, group in sides
     ]
     toxic = np.array([int(rude == group) for rude, group in sides])
@@ -39,6 +43,52 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
     assert held_out_accuracy(rank=0) < 0.65
 
 
+def test_pairs_are_found_among_words_that_are_rarer_than_a_thousand_others(spark):
+    draw = random.Random(19)
+    words = [[[f"{draw.getrandbits(32):08x}" for _ in range(10)] for _ in range(2)] for _ in range(2)]
+    sides = [(draw.randrange(2), draw.randrange(2)) for _ in range(5500)]
+    texts = [f"{draw.choice(words[0][one])} {prose(draw, 300)} {draw.choice(words[1][two])}" for one, two in sides]
+    frequent = dict(Counter(word for text in texts for word in set(text.split())).most_common(1000))
+    assert frequent.keys().isdisjoint(np.ravel(words))
+
+    toxic = np.array([int(one == two) for one, two in sides])
+    model = toxicity.train(documents(spark, enumerate(texts)), labels(spark, enumerate(toxic[:5000].tolist())))
+    assert ((model.scores(pa.array(texts[5000:])) >= 0.5) == toxic[5000:]).mean() > 0.95
+
+
+def test_the_search_for_pairs_equals_trying_each_one(monkeypatch):
+    monkeypatch.setattr(interactions, "LARGEST_BLOCK", 7)
+    monkeypatch.setattr(interactions, "ENTRIES_AT_ONCE", 100)
+    draw = np.random.default_rng(20)
+    has, errors = draw.random((200, 40)) < np.linspace(0, 0.5, 40), draw.uniform(-1, 1, 200)
+
+    def evidence(one: int, other: int) -> float:
+        shared = errors[has[:, one] & has[:, other]]
+        sides = [shared[shared > 0].sum(), -shared[shared < 0].sum()]
+        return 4 * sum(side * np.log(2 * side / sum(sides)) for side in sides if side)
+
+    expected = [any(evidence(one, other) >= 9 for other in range(40)) for one in range(40)]
+    examples = interactions.Examples(np.nonzero(has)[1], np.append(0, has.sum(axis=1).cumsum()), 40)
+    assert interactions.paired_features(examples, errors, 9).tolist() == expected
+    assert any(expected) and not all(expected)
+
+
+def test_held_out_labels_have_no_effect(spark, tmp_path):
+    draw = random.Random(22)
+    rows = [(place, f"{prose(draw, 20)} {INSULTS[0] * (place % 4 == 0)}") for place in range(300)]
+    held_out = [zlib.crc32(str(place).encode()) % 3 == 1 for place in range(300)]
+
+    def scores(folder, flipped: bool) -> list:
+        write_part(folder / "documents.parquet", {"doc_id": pa.int64(), "text": pa.string()}, rows)
+        verdicts = [(place, int((place % 4 == 0) != (flipped and held_out[place]))) for place in range(300)]
+        write_part(folder / "labels.parquet", {"doc_id": pa.int64(), "toxic": pa.int32()}, verdicts)
+        return values(queries.toxicity_scores(spark, folder))
+
+    found = scores(tmp_path / "true", False)
+    assert found == scores(tmp_path / "flipped", True)
+    assert [(row[1], row[3]) for row in found] == [(held_out[place], int(place % 4 == 0)) for place in range(300)]
+
+
 def test_the_linear_time_form_equals_the_sum_over_pairs():
     draw = np.random.default_rng(13)
     machine = FactorisationMachine(np.array([0.3]), draw.normal(size=6), draw.normal(size=(2, 6)))
