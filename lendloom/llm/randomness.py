@@ -6,6 +6,7 @@ Names, paths, counters and other made text give p-values near 0.
 """
 
 import re
+from itertools import accumulate, pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -13,30 +14,40 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.expressions import array_sum, let
 
-# The alphabets in which keys are written, smallest first.
-ENCODINGS = {
-    "hex": digits + "abcdef",
-    "hex_upper": digits + "ABCDEF",
-    "base32": "234567" + ascii_uppercase,
-    "base36": digits + ascii_lowercase,
-    "base36_upper": digits + ascii_uppercase,
-    "base62": digits + ascii_uppercase + ascii_lowercase,
-    "base64": digits + ascii_uppercase + ascii_lowercase + "+/",
-    "base64_url": digits + ascii_uppercase + ascii_lowercase + "-_",
+# The small letters by how common they are in European languages: vowels, then frequent, middling and rare consonants.
+LETTER_CLASSES = ("aeiou", "dhlmnrst", "bcfgkpv", "jqwxyz")
+
+# The alphabets in which keys are written, smallest first, each as the classes of symbols that made text uses unevenly.
+CLASSES = {
+    "decimal": ("01234", "56789"),
+    "hex": (digits, "abcdef"),
+    "hex_upper": (digits, "ABCDEF"),
+    "lower": LETTER_CLASSES,
+    "upper": tuple(letters.upper() for letters in LETTER_CLASSES),
+    "base32": ("234567", ascii_uppercase),
+    "base36": (digits, ascii_lowercase),
+    "base36_upper": (digits, ascii_uppercase),
+    "letters": (ascii_uppercase, *LETTER_CLASSES),
+    "base62": (digits, ascii_uppercase, ascii_lowercase),
+    "base64": (digits, ascii_uppercase, ascii_lowercase, "+/"),
+    "base64_url": (digits, ascii_uppercase, ascii_lowercase, "-_"),
 }
-CHARACTER_CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/-_")
+ENCODINGS = {name: "".join(classes) for name, classes in CLASSES.items()}
 
 _SMALLEST_P = 1e-300
 
 
 def inferred_encoding(token: Column) -> Column:
-    """``name``, ``alphabet`` and ``class_sizes`` of the smallest encoding that holds the token, or null."""
+    """The smallest encoding that holds the token, or null.
+
+    It has a ``name``, its ``alphabet`` class by class, the places of the ``classes`` there, and its ``sorted`` symbols.
+    """
 
     def described(name: str, alphabet: str) -> Column:
-        class_sizes = [len(set(alphabet) & set(members)) for members in CHARACTER_CLASSES]
-        return F.struct(
-            F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"), F.lit(class_sizes).alias("class_sizes")
-        )
+        places = pairwise(accumulate(map(len, CLASSES[name]), initial=0))
+        classes = F.array(*[F.lit([start + 1, end]) for start, end in places])
+        parts = {"name": name, "alphabet": alphabet, "classes": classes, "sorted": "".join(sorted(alphabet))}
+        return F.struct(*[F.lit(value).alias(part) for part, value in parts.items()])
 
     return F.coalesce(
         *[
@@ -48,16 +59,18 @@ def inferred_encoding(token: Column) -> Column:
 
 def battery(token: Column, encoding: Column) -> Column:
     """The p-values ``symbols``, ``classes``, ``runs`` and ``serial`` of a token of two or more symbols."""
-    alphabet = encoding["alphabet"]
-    size = F.octet_length(alphabet).cast("double")
-    centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (size + 1) / 2)
+    size = F.octet_length(encoding["alphabet"]).cast("double")
+
+    def centred(alphabet: Column) -> Column:
+        return F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (size + 1) / 2)
+
     return let(
-        centred,
+        centred(encoding["alphabet"]),
         lambda values: F.struct(
             _symbol_uniformity(values, size).alias("symbols"),
-            _class_uniformity(token, encoding["class_sizes"], size).alias("classes"),
+            _class_uniformity(values, encoding["classes"], size).alias("classes"),
             _runs(values).alias("runs"),
-            _serial_correlation(values, size).alias("serial"),
+            _serial_correlation(centred(encoding["sorted"]), size).alias("serial"),
         ),
     )
 
@@ -88,15 +101,15 @@ def _symbol_uniformity(values: Column, size: Column) -> Column:
     return _chi_squared_tail(size * squared_counts / F.size(values) - F.size(values), size - 1)
 
 
-def _class_uniformity(token: Column, class_sizes: Column, size: Column) -> Column:
-    """Symbols pooled into digits, capitals, small letters and signs, which has power on short tokens too."""
-    length = F.octet_length(token)
-    terms = []
-    for index, members in enumerate(CHARACTER_CLASSES):
-        observed = length - F.octet_length(F.translate(token, members, ""))
-        expected = class_sizes[index] / size * length
-        terms.append(F.zeroifnull(F.try_divide(F.pow(observed - expected, 2), expected)))
-    return _chi_squared_tail(sum(terms), F.size(F.array_remove(class_sizes, 0)) - 1.0)
+def _class_uniformity(values: Column, classes: Column, size: Column) -> Column:
+    """Symbols pooled into their classes, which has power on short tokens too."""
+
+    def term(places: Column) -> Column:
+        first, last = places[0] - (size + 1) / 2, places[1] - (size + 1) / 2
+        expected = (last - first + 1) / size * F.size(values)
+        return F.pow(F.size(F.filter(values, lambda value: value.between(first, last))) - expected, 2) / expected
+
+    return _chi_squared_tail(array_sum(F.transform(classes, term), "double"), F.size(classes) - 1.0)
 
 
 def _runs(values: Column) -> Column:

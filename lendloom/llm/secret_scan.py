@@ -1,17 +1,23 @@
 """Finding credentials: by their well-known forms, and as tokens that pass for random.
 
-Every long token in a key alphabet takes the tests of ``randomness``. Among many tokens some made text will
-pass by chance, the more easily the shorter it is. So the p-value that a token needs is set for each encoding
-and length from the whole corpus, to keep the estimated share of false discoveries within a bound.
+Every token that could hold a key takes the tests of ``randomness``, words and numbers included. If it fails, its
+parts take them, since a key may follow a path or a prefix. Among many tokens some made text will pass by chance, the
+more easily the shorter it is. So the p-value that a token needs is set for each encoding and length from the whole
+corpus, to keep the estimated share of false discoveries within a bound.
 """
 
+import math
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions.measures import holds
 from lendloom.llm import randomness
 from lendloom.llm.expressions import let, whole_text
 from lendloom.llm.spans import as_kind, in_text_order, regexp_spans
 from lendloom.operators.lineage import materialise
+from lendloom.operators.reshape import union_all
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -21,28 +27,34 @@ SHORTEST_ASSIGNED_VALUE = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_KEY = "[0-9a-f]{16,}"
 
-# A whole run of at least 16 key symbols that is not simply a word or a number.
-_SYMBOL = "[A-Za-z0-9+/_-]"
-CANDIDATE = f"(?<!{_SYMBOL})(?={_SYMBOL}{{16}})(?!(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{_SYMBOL})){_SYMBOL}++"
+# The symbols of a whole token, of a segment of its path, and of a part between any separators.
+TOKEN_SYMBOLS = ("[A-Za-z0-9+/_-]", "[A-Za-z0-9+_-]", "[A-Za-z0-9]")
 
 # The p-values that a stratum may demand, from the most lenient to the strictest.
 CUTOFFS = tuple(2.0**-power for power in range(10, 0, -1))
 
+# The length from which a token can count as a key without others like it, and the least p-value for that.
+# Words and numbers come much closer to chance than made text in a mixed alphabet does.
+PLAIN_ENCODINGS = ("decimal", "lower", "upper")
+ALONE_IF_MIXED, ALONE_IF_PLAIN = (16, 2.0**-10), (24, 2.0**-4)
+
+# Otherwise it takes so many tokens with a p-value above one half, and a cutoff that leaves room to see an excess.
+COMPANY, STRICTEST_IN_COMPANY = 20, 2.0**-4
+
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_bits: int = 48) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row, by start and then in the order of ``KINDS``.
 
+    A token is a possible key if its alphabet and length allow for ``min_bits``: by default 8 symbols of base64,
+    11 small letters or 15 digits. Anything less is quickly guessed, and too short to be told from a word.
+
     Each kind is matched on its own, so spans of different kinds may overlap. Texts of any length are read
     whole; null and empty ones have no spans. Ids are only carried along, so null ids and repeated rows each
     give their row. Other columns are not read. An empty table gives an empty result.
     """
-    known, tokens = pattern_spans(whole_text()), tested_tokens(whole_text())
-    scanned = materialise(docs.select("doc_id", known.alias("known"), tokens.alias("tokens")))
-    cutoffs = discovery_cutoffs(scanned.select(F.inline("tokens")), false_discovery_rate)
-    needed = F.create_map(*[F.lit(part) for entry in cutoffs.items() for part in entry]).cast("map<string, double>")
-    discovered = F.filter("tokens", lambda token: token["p_value"] >= needed[token["stratum"]])
-    found = F.concat("known", as_kind(discovered, "random"))
-    return scanned.select("doc_id", in_text_order(found, KINDS).alias("spans"))
+    cutoffs = discovery_cutoffs(tested_tokens(docs, min_bits), false_discovery_rate)
+    found = F.concat(pattern_spans(whole_text()), random_spans(whole_text(), cutoffs, min_bits))
+    return docs.select("doc_id", in_text_order(found, KINDS).alias("spans"))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -58,46 +70,86 @@ def pattern_spans(text: Column) -> Column:
     )
 
 
-def tested_tokens(text: Column) -> Column:
-    """``start``, ``end``, ``stratum``, ``p_value`` and ``token_hash`` of the tokens that some cutoff would admit.
-
-    A stratum is an encoding together with a range of lengths that doubles: 16 to 31, 32 to 63 and so on.
-    """
-
-    def tested(match: Column) -> Column:
-        token = match["value"]
-
-        def described(encoding: Column) -> Column:
-            p_value = F.when(encoding.isNotNull(), randomness.combined(randomness.battery(token, encoding)))
-            return F.struct(
-                match["start"].alias("start"),
-                match["end"].alias("end"),
-                F.concat_ws(":", encoding["name"], F.length(F.bin(F.octet_length(token)))).alias("stratum"),
-                p_value.alias("p_value"),
-                F.xxhash64(token).alias("token_hash"),
-            )
-
-        return let(randomness.inferred_encoding(token), described)
+def tested_tokens(docs: DataFrame, min_bits: int) -> DataFrame:
+    """``encoding``, rounded ``length``, ``p_value`` and ``token_hash`` of the corpus's tokens, each tested once."""
+    token, failed, levels = F.col("token"), docs.select(whole_text().alias("token")), []
+    for pattern in _token_patterns(min_bits, shortest_word=math.ceil(min_bits / math.log2(52))):
+        tokens = failed.select(F.explode(F.regexp_extract_all(token, F.lit(pattern), 0)).alias("token")).distinct()
+        tested = materialise(tokens.select(token, F.inline(F.array(_tested(token, min_bits)))))
+        failed = tested.where(~holds(F.col("p_value") >= CUTOFFS[0]) & token.rlike("[^A-Za-z0-9]"))
+        levels.append(tested.where(F.col("p_value") >= CUTOFFS[0]))
+    return union_all(levels).select("encoding", "length", "p_value", F.xxhash64(token).alias("token_hash"))
 
-    return F.filter(F.transform(regexp_spans(text, CANDIDATE), tested), lambda token: token["p_value"] >= CUTOFFS[0])
 
-
-def discovery_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> dict[str, float]:
-    """Per stratum, the most lenient cutoff whose estimated false discovery rate is within the bound.
+def discovery_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> dict[tuple[str, int], float]:
+    """Per encoding and length, the most lenient cutoff whose estimated false discovery rate is within the bound.
 
     This is Storey's two-group estimate. Random tokens have uniform p-values and made text next to none above
     one half, so twice the count above one half is the number of random tokens. Whatever passes a cutoff beyond
     their share is false. The count is taken at its upper confidence limit, so that a lone key is not dismissed
-    for want of company. Copies of a token count once. There are at most 27 strata per encoding to collect.
+    for want of company if it is long enough. Where keys cannot be told from made text, no cutoff is given.
+    Copies of a token count once. There are at most 120 lengths per encoding to collect.
     """
-    distinct = tokens.select("stratum", "token_hash", "p_value").distinct()
     passing = F.array(*[F.count_if(F.col("p_value") >= cutoff) for cutoff in CUTOFFS])
-    counts = distinct.groupBy("stratum").agg(passing.alias("passing"))
-
-    above_half = F.element_at("passing", -1)
-    random_tokens = 2 * (above_half + 2 * F.sqrt(above_half) + 3)
-    acceptable = [
-        F.when(F.col("passing")[index] * (1 - false_discovery_rate) <= random_tokens * (1 - cutoff), cutoff)
-        for index, cutoff in enumerate(CUTOFFS)
+    counts = tokens.distinct().groupBy("encoding", "length").agg(passing)
+    cutoffs = {}
+    for encoding, length, passed in counts.collect():
+        above_half = passed[-1]
+        random_tokens = 2 * (above_half + 2 * math.sqrt(above_half) + 3)
+        shortest_alone, least_alone = ALONE_IF_PLAIN if encoding in PLAIN_ENCODINGS else ALONE_IF_MIXED
+        for cutoff, count in zip(CUTOFFS, passed):
+            alone = length >= shortest_alone and cutoff >= least_alone
+            in_company = above_half >= COMPANY and cutoff <= STRICTEST_IN_COMPANY
+            if (alone or in_company) and count * (1 - false_discovery_rate) <= random_tokens * (1 - cutoff):
+                cutoffs[encoding, length] = cutoff
+                break
+    return cutoffs
+
+
+def random_spans(text: Column, cutoffs: Mapping[tuple[str, int], float], min_bits: int) -> Column:
+    """The tokens that reach the cutoff of their encoding and length, and the parts of other tokens that do."""
+    entries = [F.lit(part) for (name, length), cutoff in cutoffs.items() for part in (f"{name}:{length}", cutoff)]
+    needed = F.create_map(*entries).cast("map<string, double>")
+
+    def is_discovered(tested: Column) -> Column:
+        return tested["p_value"] >= needed[F.concat_ws(":", tested["encoding"], tested["length"])]
+
+    def within(value: Column, offset: Column, patterns: Sequence[str]) -> Column:
+        def of_token(match: Column) -> Column:
+            token, start = match["value"], offset + match["start"]
+            whole = F.array(F.struct(start.alias("start"), (offset + match["end"]).alias("end")))
+            found = F.when(let(_tested(token, min_bits), is_discovered), whole)
+            if patterns[1:]:
+                found = found.when(token.rlike("[^A-Za-z0-9]"), within(token, start, patterns[1:]))
+            return found.otherwise(F.array())
+
+        return F.flatten(F.transform(regexp_spans(value, patterns[0]), of_token))
+
+    # Words shorter than all that have a cutoff would fail anyway, and they are most of any text.
+    word_lengths = [length for name, length in cutoffs if randomness.ENCODINGS[name].isalpha()]
+    return as_kind(within(text, F.lit(0), _token_patterns(min_bits, min(word_lengths, default=1000))), "random")
+
+
+def _token_patterns(min_bits: int, shortest_word: int) -> list[str]:
+    """For each kind of token: a whole run of its symbols that is long enough, as a word if it has only letters."""
+    shortest = max(2, math.ceil(min_bits / 6))
+    return [
+        f"(?<!{symbol})(?={symbol}{{{shortest}}})(?![A-Za-z]{{0,{shortest_word - 1}}}+(?!{symbol})){symbol}++"
+        for symbol in TOKEN_SYMBOLS
     ]
-    return dict(counts.select("stratum", F.coalesce(*acceptable)).collect())
+
+
+def _tested(token: Column, min_bits: int) -> Column:
+    """A token's ``encoding``, ``length`` and ``p_value``, or null if it is too short for its encoding.
+
+    The length keeps its three highest bits, so tokens are compared with others within a quarter of their length.
+    """
+    length = F.octet_length(token)
+    rounded = length - length % F.pow(2, F.greatest(F.length(F.bin(length)) - 3, F.lit(0))).cast("int")
+
+    def described(encoding: Column) -> Column:
+        p_value = randomness.combined(randomness.battery(token, encoding))
+        result = F.struct(encoding["name"].alias("encoding"), rounded.alias("length"), p_value.alias("p_value"))
+        return F.when(length * F.log2(F.octet_length(encoding["alphabet"])) >= min_bits, result)
+
+    return let(randomness.inferred_encoding(token), described)

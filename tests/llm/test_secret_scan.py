@@ -1,14 +1,16 @@
 """Every key and password here is made up for the test."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lendloom.llm import randomness, spans
-from lendloom.llm.secret_scan import CUTOFFS, discovery_cutoffs, find_secrets
+from lendloom.llm.secret_scan import CUTOFFS, PLAIN_ENCODINGS, discovery_cutoffs, find_secrets
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.tables import frame, values
 
@@ -43,7 +45,8 @@ def test_pattern_spans_match_plain_regular_expressions(spark):
 
 def test_unannounced_keys_are_found_and_made_text_is_not(spark):
     draw = random.Random(4)
-    keys = ["".join(draw.choices(alphabet, k=size)) for alphabet in randomness.ENCODINGS.values() for size in (24, 44)]
+    mixed = [alphabet for name, alphabet in randomness.ENCODINGS.items() if name not in PLAIN_ENCODINGS]
+    keys = ["".join(draw.choices(alphabet, k=size)) for alphabet in mixed for size in (24, 44)]
     made = [
         "getUserAccountBalanceByCustomerId", "src/main/resources/application", "the_quick_brown_fox_jumps_over",
         "0123456789ABCDEFGHIJKLMNOPQRSTUV", "aZ1aZ1aZ1aZ1aZ1aZ1aZ1aZ1", "XXXXXXXXXXXXXXXXXXXX1234", "-" * 40,
@@ -55,6 +58,56 @@ def test_unannounced_keys_are_found_and_made_text_is_not(spark):
         assert flagged == ([(2, 2 + len(token), "random")] if token in keys else []), token
 
 
+def test_plain_short_and_prefixed_keys_are_found_among_long_words_within_the_false_discovery_rate(spark):
+    draw = random.Random(6)
+    cases = [
+        ("", "base62", 15), ("", "base62", 10), ("", "lower", 24), ("", "upper", 20), ("", "letters", 24),
+        ("", "decimal", 30), ("", "base62", 24), ("live_key_", "hex_upper", 32),
+        ("https://files.example.org/api/v2/downloads/", "base62", 32), ("storage/shared/exports/", "base64_url", 43),
+    ]
+    keys = [(case, "".join(draw.choices(randomness.ENCODINGS[case[1]], k=case[2]))) for case in cases * 200]
+    words = [prose(draw, draw.randint(2, 4)).replace(" ", "").replace("é", "e").replace("ß", "s") for _ in range(9000)]
+    texts = [f"é {case[0]}{key} end" for case, key in keys] + [" ".join(words), " ".join(map(str.capitalize, words))]
+    found = dict(find_secrets(documents(spark, enumerate(texts))).collect())
+
+    def is_covered(doc_id: int, key: str) -> bool:
+        start = texts[doc_id].index(key)
+        return any(span.kind == "random" and span.start <= start <= span.end - len(key) for span in found[doc_id])
+
+    caught = Counter(case for doc_id, (case, key) in enumerate(keys) if is_covered(doc_id, key))
+    assert min(caught[case] for case in cases) >= 180, caught
+    false_discoveries = len(found[len(keys)]) + len(found[len(keys) + 1])
+    assert false_discoveries < 0.05 * caught.total()
+
+
+def plain_battery(token: str) -> list[float]:
+    """The four tests from their definitions, with exact normal and chi-squared tails."""
+    classes = next(classes for classes in randomness.CLASSES.values() if set(token) <= set("".join(classes)))
+    alphabet, length = "".join(classes), len(token)
+
+    def uniformity(groups) -> float:
+        observed = np.array([sum(map(token.count, group)) for group in groups])
+        expected = np.array([len(group) for group in groups]) * length / len(alphabet)
+        half, shape = ((observed - expected) ** 2 / expected).sum() / 2 + 1e-12, (len(groups) - 1) / 2
+        return 1 - sum(math.exp((shape + k) * math.log(half) - half - math.lgamma(shape + k + 1)) for k in range(400))
+
+    def independence(scores: list[float]) -> float:
+        return math.erfc(abs(np.dot(scores[1:], scores[:-1])) / math.sqrt(2 * (length - 1)))
+
+    ranks = np.arange(len(alphabet))
+    sides = [1 if 2 * alphabet.index(symbol) < len(alphabet) else -1 for symbol in token]
+    standardised = [(sorted(alphabet).index(symbol) - ranks.mean()) / ranks.std() for symbol in token]
+    return [uniformity(alphabet), uniformity(classes), independence(sides), independence(standardised)]
+
+
+def test_the_battery_matches_its_definitions(spark):
+    draw, token = random.Random(7), F.col("token")
+    alphabets = list(randomness.ENCODINGS.values()) * 30
+    table = frame(spark, "token string", [("".join(draw.choices(of, k=draw.randint(9, 60))),) for of in alphabets])
+    for value, found in table.select(token, randomness.battery(token, randomness.inferred_encoding(token))).collect():
+        assert list(found) == pytest.approx(plain_battery(value), rel=0.06, abs=0.004), value
+
+
 def test_p_values_of_random_tokens_are_near_uniform_and_each_test_sees_its_fault(spark):
     draw = random.Random(5)
     tokens = ["".join(draw.choices(alphabet, k=40)) for alphabet in randomness.ENCODINGS.values() for _ in range(250)]
@@ -77,9 +130,13 @@ def test_p_values_of_random_tokens_are_near_uniform_and_each_test_sees_its_fault
 def test_look_alikes_raise_the_cutoff_of_their_own_stratum_only(spark):
     uniform = list(np.linspace(0.002, 1, 400))
     rows = [("crowded", p) for p in uniform + [0.003] * 900] + [("clean", p) for p in uniform] + [("lone", 0.002)]
+    rows += [("lower", 0.3), *[("words", p**6) for p in uniform * 9]]
     tokens = [(*row, place) for place, row in enumerate(rows)] + [("copied", 0.002, -1)] * 500
-    cutoffs = discovery_cutoffs(frame(spark, "stratum string, p_value double, token_hash long", tokens), 0.05)
-    assert cutoffs == {"crowded": 2**-8, "clean": CUTOFFS[0], "lone": CUTOFFS[0], "copied": CUTOFFS[0]}
+    table = frame(spark, "encoding string, p_value double, token_hash long", tokens)
+    cutoffs = discovery_cutoffs(table.withColumn("length", F.explode(F.lit([14, 24]))), 0.05)
+    short, long = ({name: cutoff for (name, of), cutoff in cutoffs.items() if of == length} for length in (14, 24))
+    assert short == {"crowded": 2**-8, "clean": CUTOFFS[0]}
+    assert long == {**short, "lone": CUTOFFS[0], "copied": CUTOFFS[0], "lower": 2**-4, "words": 0.5}
 
 
 def test_redaction_blanks_overlapping_spans_once(spark):
