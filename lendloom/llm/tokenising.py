@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from string import ascii_letters, digits, punctuation
 
@@ -16,6 +16,9 @@ from lendloom.llm.batches import binary_array, raw_bytes
 CACHE_BYTES = 48 << 20
 _PARTS_PER_CALL = 500
 
+# Options by which a special token depends on the text around it.
+_CONTEXT_RULES = ("lstrip", "rstrip", "single_word")
+
 # Kinds of byte. The last starts a character beyond ASCII that cannot be white space.
 _OTHER, _WHITE_SPACE, _ALPHANUMERIC, _PUNCTUATION, _VISIBLE_LEAD = range(5)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -26,7 +29,7 @@ _KINDS[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _VISIBLE_LEAD
 
 
 class BatchTokeniser:
-    """The ids that a ``tokenizers`` definition gives, without special tokens; their names are ordinary text.
+    """The ids that a ``tokenizers`` definition gives when it adds no special tokens of its own.
 
     A byte-level BPE never merges across certain boundaries, so its texts are cut there and the parts are cached.
     Any other tokenizer is given whole texts.
@@ -36,14 +39,14 @@ class BatchTokeniser:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
         self._cuts_are_safe = _is_plain_byte_level(json.loads(definition))
+        self._markers = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cache = pa.schema({"part": pa.large_binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
         data, text_bounds = raw_bytes(texts)
-        is_cut = _safe_cuts(data) if self._cuts_are_safe else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data, self._markers) if self._cuts_are_safe else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
@@ -79,16 +82,22 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
+        and not any(token[rule] for token in definition.get("added_tokens", []) for rule in _CONTEXT_RULES)
     )
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, markers: Sequence[bytes]) -> np.ndarray:
     """For each position, the end included: whether the byte-level splitter starts afresh there in any context."""
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
+    content = data.tobytes()
+    kinds = np.frombuffer(content.translate(_KINDS.tobytes()), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (before == _ALPHANUMERIC) & (after == _PUNCTUATION)
     is_cut[1:-1] |= (before > _WHITE_SPACE) & (after == _WHITE_SPACE)
     is_cut[:-2] |= (data[:-1] == ord(" ")) & (after > _WHITE_SPACE)
+    # The name of a special token stays whole, and it ends the text before it, white space included.
+    for marker in markers:
+        start = -1
+        while (start := content.find(marker, start + 1)) >= 0:
+            is_cut[max(start - 1, 0) : start + len(marker)] = False
     return is_cut

@@ -18,9 +18,7 @@ FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0 　'.,-", "'s", "'ll", "a", "Zb", "7", "
 
 
 def plain_tokenizer(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / name))
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
@@ -41,6 +39,7 @@ def test_cached_parts_give_the_ids_of_whole_texts(name):
 def test_every_id_lies_in_one_piece_and_every_piece_is_a_sequence(spark):
     draw, plain = random.Random(15), plain_tokenizer(DEFAULT_TOKENIZER)
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(draw, 100_000), *[prose(draw, size) for size in range(60)]]
+    texts += ["<|endoftext|>one", "one  <|endoftext|> two", "one<|endoftext|><|endoftext|>"]
     rows = [*enumerate(texts), (None, "no id"), (20, texts[20])]
     expected = Counter()
     for doc_id, text in rows:
