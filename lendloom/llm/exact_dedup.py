@@ -1,12 +1,13 @@
 """Exact deduplication of a growing table, with the index held as streaming state.
 
 A stream over the table's files keeps one entry per digest in RocksDB, without a watermark, so nothing
-expires: the id of the row that stays, the file and row where its text lies, and how often the digest was
-seen. Texts never enter the state. Where a digest was hit more than once, the text at that location is
-compared byte for byte with each hit, so a collision cannot merge different documents.
+expires: the row that stays, how often the digest was seen, and the file and row of the first text that had it.
+Texts never enter the state. Each new hit is compared byte for byte with the text at that location, so a collision
+cannot merge different documents. The verdicts are stored, and no text is hashed or compared again on a later call.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql.types import StructType
 from lendloom.llm.expressions import whole_text
 from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.lineage import materialise
+from lendloom.operators.reshape import union_all
 from lendloom.sources.files import Folder, scratch_folder
+from lendloom.sources.store import TableStore
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +37,8 @@ INHERITED_SETTINGS = (
     "spark.sql.files.openCostInBytes",
 )
 
+VERDICTS = "verdicts"
+
 Digest = Callable[[Column], Column]
 
 
@@ -53,8 +58,9 @@ def deduplicate_arrivals(
 
     One row per document: ``doc_id``, ``digest``, ``locator`` (file and row), ``keep_id``, ``group_size`` and
     ``kept``. Of identical texts the row with the largest ``doc_id`` stays, so a later delivery can take over a
-    group. With the same ``checkpoint`` a later call indexes only the files that landed since; files must not
-    change once they have landed. Without one the index lasts as long as the application.
+    group. With the same ``checkpoint`` a later call opens only the files that landed since, and those that hold the
+    first text of a digest which they hit; files must not change once they have landed. Without a checkpoint the
+    index lasts as long as the application.
 
     A null text equals the empty one, and texts of any length are compared whole. A null id ranks below all
     others. Rows that tie on text and id all count, and the last by locator is the one that is kept. Other
@@ -62,17 +68,20 @@ def deduplicate_arrivals(
     """
     # Listed before the stream runs, so the index knows each of these rows even if more files land meanwhile.
     table = spark.read.parquet(path).select("doc_id", "text")
-    rows = _located(spark.read.schema(table.schema).parquet(path), digest)
     checkpoint = checkpoint or scratch_folder(spark)
     _index_new_files(spark, path, table.schema, checkpoint, digest, files_per_batch)
+    hit_digests = materialise(read_index(spark, checkpoint).where(F.col("seen") > 1))
 
-    hit_digests = read_index(spark, checkpoint).where(F.col("seen") > 1)
-    is_hit = F.col("keeper").isNotNull()
-    marked = lookup(rows, broadcast_if_small(hit_digests), ["digest"])
-    marked = materialise(marked.withColumn("text", F.when(is_hit, F.col("text"))))
+    def read_files(files: Iterable[str]) -> DataFrame:
+        return _located(spark.read.schema(table.schema).parquet(*map(unquote, files)), digest)
+
+    store = TableStore(spark, checkpoint)
+    checked = {file for version in store.history(VERDICTS) for file in version.notes["files"]}
+    if new_files := sorted(set(table.inputFiles()) - checked):
+        verdicts = _compared_with_originals(read_files(new_files), hit_digests, read_files)
+        store.publish(VERDICTS, verdicts, notes={"files": new_files}, changes_only=True)
 
-    alone = marked.where(~is_hit).select("digest", "row", F.col("row").alias("keeper"), F.lit(1).alias("seen"))
-    return alone.unionByName(_verified(marked.where(is_hit))).select(
+    return _grouped(spark.read.parquet(*[version.path for version in store.history(VERDICTS)]), hit_digests).select(
         "row.doc_id",
         "digest",
         "row.locator",
@@ -83,9 +92,9 @@ def deduplicate_arrivals(
 
 
 def read_index(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The stream's state: per ``digest`` its ``keeper`` (id and locator) and the rows ``seen`` so far."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.*", "value.*").toDF("digest", "keeper", "seen")
+    """Per ``digest`` in the state: its ``keeper`` (id and locator), the rows ``seen``, and the ``original``'s place."""
+    state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+    return state.toDF("digest", "keeper", "seen", "original").withColumn("original", F.col("original.locator"))
 
 
 def _located(rows: DataFrame, digest: Digest) -> DataFrame:
@@ -110,18 +119,39 @@ def _index_new_files(
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     arrivals = reader.parquet(f"{folder}/{{{name}}}" if folder and Folder(spark, folder).is_file(name) else path)
 
-    index = _located(arrivals, digest).groupBy("digest").agg(F.max("row"), F.count("*"))
+    # In a stream this is the time of the batch, so the original stays the same whatever arrives later.
+    timed = _located(arrivals, digest).withColumn("batch_time", F.current_timestamp())
+    index = timed.groupBy("digest").agg(F.max("row"), F.count("*"), F.min(F.struct("batch_time", "row.locator")))
     writer = index.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _verified(hits: DataFrame) -> DataFrame:
-    """The index's entry stands where every hit has its keeper's bytes. A digest that collided is split by text."""
-    originals = hits.where(F.col("row.locator") == F.col("keeper.locator"))
-    compared = lookup(hits, originals.select("digest", F.col("text").alias("original")), ["digest"])
-    other_text = F.when(~F.col("text").eqNullSafe(F.col("original")), F.col("text"))
-    compared = materialise(compared.select("digest", "row", "keeper", "seen", other_text.alias("other_text")))
-    collisions = compared.where(F.col("other_text").isNotNull())
+def _compared_with_originals(
+    rows: DataFrame, hit_digests: DataFrame, read_files: Callable[[Iterable[str]], DataFrame]
+) -> DataFrame:
+    """``digest`` and ``row`` of new rows, with ``other_text`` if their bytes are not those of the digest's original."""
+    is_hit, locator = F.col("original").isNotNull(), F.col("row.locator")
+    marked = lookup(rows, broadcast_if_small(hit_digests.select("digest", "original")), ["digest"])
+    marked = materialise(marked.withColumn("text", F.when(is_hit, F.col("text"))))
+    hits = marked.where(is_hit)
+
+    originals = hits.where(locator == F.col("original")).select("original", "text")
+    earlier = broadcast_if_small(hits.select("original").distinct().subtract(originals.select("original")))
+    if files := [row.file for row in earlier.select("original.file").distinct().collect()]:
+        candidates = read_files(files).select(locator.alias("original"), "text")
+        originals = originals.union(lookup(candidates, earlier, ["original"], "left_semi"))
+
+    other_text = F.when(~F.col("text").eqNullSafe(F.col("original_text")), F.col("text")).alias("other_text")
+    compared = lookup(hits, originals.toDF("original", "original_text"), ["original"])
+    return union_all([compared.select("digest", "row", other_text), marked.where(~is_hit).select("digest", "row")])
+
+
+def _grouped(verdicts: DataFrame, hit_digests: DataFrame) -> DataFrame:
+    """The index's entry stands where every hit has its original's bytes. A digest that collided is split by text."""
+    entries = broadcast_if_small(hit_digests.drop("original"))
+    alone = {"keeper": F.coalesce("keeper", "row"), "seen": F.coalesce("seen", F.lit(1))}
+    compared = lookup(verdicts, entries, ["digest"]).withColumns(alone)
+    collisions = verdicts.where(F.col("other_text").isNotNull())
     if collisions.isEmpty():
         return compared.drop("other_text")
 

@@ -32,6 +32,21 @@ def test_the_index_outlives_a_run_and_counts_each_file_once(spark, raw, output):
     assert entries == [(4, "part-001.parquet", 1, 2), (8, "part-000.parquet", 1, 2)]
 
 
+@pytest.mark.parametrize("digest", [sha256, F.length], ids=["sha256", "colliding"])
+def test_a_later_call_opens_only_new_files_and_those_that_their_hits_name(spark, tmp_path, output, digest):
+    raw = tmp_path / "raw texts"
+    for rows in ([(1, "named")], [(2, "not needed"), (3, "not needed")]):
+        write_part(raw, SCHEMA, rows)
+    deduplicate_arrivals(spark, str(raw), output, digest=digest)
+    # The file is spoilt for the test, so that opening it would fail.
+    (raw / "part-001.parquet").write_bytes(b"unreadable")
+
+    write_part(raw, SCHEMA, [(4, "other"), (5, "named"), (6, "other"), (7, "new")])
+    for _ in range(2):
+        decisions = deduplicate_arrivals(spark, str(raw), output, digest=digest)
+        assert dict(values(decisions, "doc_id", "keep_id")) == {1: 5, 2: 3, 3: 3, 4: 6, 5: 5, 6: 6, 7: 7}
+
+
 def test_one_of_tied_rows_stays_and_a_null_id_ranks_lowest(spark, raw):
     path = write_part(raw, SCHEMA, [(2, "a"), (2, "a"), (None, "a"), (None, "b")])
     decisions = deduplicate_arrivals(spark, f"{path}/part-000.parquet")
