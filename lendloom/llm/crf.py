@@ -71,5 +71,18 @@ class Lattice:
         return ordered
 
 
+def certain_cuts(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Places where a sequence can be cut without changing its best path, so that its parts are decoded side by side.
+
+    They follow the tokens at which label 0 leads by more than any neighbouring labels could make up for.
+    """
+    on_entering = (transitions - transitions[:, :1]).max(axis=0)
+    on_leaving = (transitions - transitions[:1]).max(axis=1, initial=0)
+    is_certain = np.ones(len(emissions), bool)
+    for label in range(1, len(transitions)):
+        is_certain &= emissions[:, 0] - emissions[:, label] > on_entering[label] + on_leaving[label]
+    return np.flatnonzero(is_certain) + 1
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

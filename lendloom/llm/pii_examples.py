@@ -21,6 +21,9 @@ PERSONAL_PHRASES = {
         "<Title>. «^~»", "<Title> «^~»", "<Title>. «^~ ^~»", "<Title> «^~ ^~»", "<Title>. «^~ ^. ^~»",
         "<naming> ~ «^~ ^~»", "<Naming>: «^~ ^~»", "<Naming> «^~ ^~»", "<naming> «^~ ^~»", "<naming>, «^~ ^~-^~»",
         "^~ <naming> ~ «^~ ^~»", "<naming> ~ «^~ ^~», ^", "<naming> ~ «^~ ^~ ^~»", "<Title>. «^~ ^~», ^~",
+        "«<Given> ^~»", "«<Given> ^~» ~", "~ «<Given> ^~»", "«<Given> ^. ^~»", "«<Given> ^~-^~»",
+        "«<Given> <Given> ^~»", "<Title>. «<Given> ^~»", "<naming> ~ «<Given> ^~»",
+        "<Header> «^~ ^~»", "<Header> «<Given> ^~»",
     ],
     "address": [
         "«N ^~ <Street>»", "«N ^~ ^~ <Street>»", "«#### ^~ <Street>»", "«N^ ^~ <Street>»",
@@ -35,7 +38,8 @@ PERSONAL_PHRASES = {
         "«~ <spelled_at> ~ <spelled_dot> ~»", "«~.~ <spelled_at> ~.~»", "«~<spelled_at>~.~»",
         "«(###) ###-####»", "«###-###-####»", "«###.###.####»", "«+# (###) ###-####»", "«+## ## #### ####»",
         "«+###########»", "<phone> «###-####»", "<Phone>: «#### ### ####»", "<phone> «##########»",
-        "<phone> ~ «##### ######»", "<Phone>. «## ## ## ## ##»",
+        "<phone> ~ «##### ######»", "<Phone>. «## ## ## ## ##»", "<Phone> «### #### ####»",
+        "<phone> ~ ~ «### ### ####»",
     ],
     "account": [
         "«###-##-####»", "«#### #### #### ####»", "«####-####-####-####»", "«################»",
@@ -57,6 +61,8 @@ HARMLESS_PHRASES = [
     "^~. ^. ^~", "^~. ^~. ^~", "^ ^ ^ ^ ^ ^", "^, ^, ^, ^,", "^~ ^~ ^~ ^~ ^~ ^~", "^~, ^~, ^~, ^~,",
     "^^^ ^^ ^^^^, ^^ ^^^.", "^^^!! ^^,!! ^^^^.!! ^^!!", "^^! ^^! <Street>! ^^!", "<Street> <Street>, <Street>",
     "~? ^~; ~: ^~",
+    "<thing> <naming> ~ ^~ ^~", "<Thing> <naming>: ^~ ^~", "<thing> <naming> ^~ ^~", "<Given> ^~ <Institution>",
+    "<Header> ~", "^~ <Institution>",
 ]
 
 _FILLERS = {"~": 24, "~,": 4, "~. ^~": 6, "~. ^~.": 2, "~. ^.": 1, "~. ^": 1, "^~": 2, "^": 1, "^^": 1, "~!": 1, "|": 1}

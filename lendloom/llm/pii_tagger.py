@@ -9,15 +9,19 @@ import numpy as np
 import pyarrow as pa
 
 from lendloom.llm.batches import runs_within
-from lendloom.llm.crf import Lattice
+from lendloom.llm.crf import Lattice, certain_cuts
 from lendloom.llm.expressions import WORD
 from lendloom.llm.fitting import minimise
 from lendloom.llm.word_shapes import CLOSING, OPENING, ShapedLines
 
 Span = tuple[int, int, str]
 
-OFFSETS = (-2, -1, 0, 1, 2)
+OFFSETS = (-3, -2, -1, 0, 1, 2)
 WORDS_PER_BATCH = 400_000
+
+# Decoding takes a step per word of the longest line. Beyond this length, lines are cut at every so many safe places.
+LONG_LINE, CUT_SPACING = 1000, 32
+
 _BEYOND_LINE = "beyond"
 _WORD = re.compile(WORD)
 
@@ -69,7 +73,10 @@ class Tagger:
             bounds = lines.line_bounds[run.start : run.stop + 1]
             words = slice(bounds[0], bounds[-1])
             emissions = sum(by_type[:, place].take(types[words], axis=0) for place, types in enumerate(neighbours))
-            labels[words] = Lattice(bounds - bounds[0]).viterbi(emissions, self.transitions)
+            bounds = bounds - bounds[0]
+            if np.diff(bounds).max() > LONG_LINE:
+                bounds = np.union1d(bounds, certain_cuts(emissions, self.transitions)[::CUT_SPACING])
+            labels[words] = Lattice(bounds).viterbi(emissions, self.transitions)
         return [
             self._spans(text.as_py(), labels[begin:end]) if labels[begin:end].any() else []
             for text, (begin, end) in zip(texts, pairwise(lines.text_bounds.tolist()))

@@ -15,7 +15,20 @@ OPENING, CLOSING = "\"'<[", "\"'>].,;:!?"
 CUES = {
     "title": "mr mrs ms miss dr prof herr frau mme mlle monsieur madame señor señora",
     "naming": "name named dear signed regards sincerely patient applicant",
-    "street": "street st road rd avenue ave lane drive boulevard blvd square",
+    "header": "from: to: cc: attn: author: sender:",
+    # Common given names of several languages, without those that are also ordinary words.
+    "given": """
+        adam ahmed alexander alice amanda andrew anthony antonio barbara benjamin brian carlos catherine charles
+        charlotte christopher claire daniel david deborah dmitri edward elizabeth emily emma eric fatima francesca
+        francisco george giovanni giuseppe hannah hans helen henry hiroshi ibrahim isabel ivan jacob james jane jason
+        jennifer jessica john jonathan jorge josé joseph joshua juan julia kenneth kevin laura linda lucy margaret
+        maria mary matthew michael michelle mohammed muhammad nancy natalia nicholas olga oliver olivia patricia
+        patrick paul pedro peter pierre priya rachel rahul rebecca richard robert ryan samuel sarah sophie stephanie
+        stephen steven susan thomas timothy william wolfgang
+    """,
+    "thing": "file folder project product brand domain table column field report",
+    "institution": "university college school institute hospital museum library airport foundation inc ltd company",
+    "street": "street st road rd avenue ave lane drive boulevard blvd square court crescent terrace way",
     "birth": "born birth birthday birthdate dob",
     "month": "january february march april may june july august september october november december",
     "phone": "phone tel telephone mobile cell fax call",
