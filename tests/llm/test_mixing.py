@@ -1,9 +1,11 @@
 import math
 import random
 from collections import Counter
-from itertools import cycle
+from fractions import Fraction
+from itertools import cycle, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.llm import mixing
 from lendloom.llm.mixing import emit_mix, plan_mix
@@ -86,3 +88,15 @@ def test_an_empty_table(spark):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         plan_mix(sourced(spark, []), {"web": -1})
+
+
+def test_a_document_is_taken_once_for_each_whole_number_that_the_running_sum_crosses(spark, rows):
+    plan = plan_mix(sourced(spark, rows[:600]), (5, 2, 1), 1.5, 2, seed=3)
+    offset = F.pmod(F.xxhash64(F.lit(3), "source"), F.lit(mixing.UNIT))
+    drawn = plan.withColumn("offset", offset).orderBy("source", "size", F.xxhash64(F.lit(3), "doc_id", "content_hash"))
+    for _, of_source in groupby(drawn.collect(), lambda row: row.source):
+        reached = None
+        for row in of_source:
+            before = Fraction(row.offset, mixing.UNIT) if reached is None else reached
+            reached = before + Fraction(row.target) / row.source_size
+            assert row.copies == math.floor(reached) - math.floor(before)

@@ -1,4 +1,5 @@
 import hashlib
+import math
 import re
 import zlib
 
@@ -56,3 +57,28 @@ def test_digest_columns(spark, raw):
     ]
     end_only = queries.packed_sequences(spark, raw).where("doc_id = 1")
     assert values(end_only, "start", "length", "ids_crc32", "doc_tokens") == [(0, 1, zlib.crc32(b"\1\0\0\0"), 1)]
+
+
+def test_the_similarity_thresholds_of_the_queries(spark, raw):
+    # The second and third text have 85 and 84 of the first one's 100 shingles, and fewer of each other's.
+    texts = [" ".join(f"w{place}" for place in places) for places in (range(104), range(89), range(16, 104))]
+    write_part(raw / "documents.parquet", {"doc_id": pa.int64(), "text": pa.string()}, enumerate(texts))
+    components = queries.near_duplicate_documents(spark, raw)
+    assert values(components) == [(0, 100, 0, True), (1, 85, 0, False), (2, 84, 2, True)]
+
+    vectors = [[math.cos(angle), math.sin(angle)] for angle in (0, math.acos(0.951), -math.acos(0.949))]
+    schema = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}
+    write_part(raw / "embeddings.parquet", schema, enumerate(vectors))
+    assert values(queries.near_duplicate_embeddings(spark, raw)) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
+def test_the_fold_of_the_language_model_and_the_weights_of_the_mix(spark, raw):
+    rows = [(doc_id, "one two", "abc"[doc_id % 3]) for doc_id in range(36)]
+    write_part(raw / "documents.parquet", {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}, rows)
+    held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in range(36)]
+    scores = values(queries.language_model_scores(spark, raw), "doc_id", "held_out", "train_tokens")
+    assert any(held_out) and scores == [(*row, 3 * held_out.count(False)) for row in enumerate(held_out)]
+
+    # Of 108 words the first source can give only 48, and the others share the rest two to one.
+    taken = queries.source_mix(spark, raw).groupBy("source").sum("taken")
+    assert values(taken) == [("a", 48), ("b", 40), ("c", 20)]
