@@ -43,6 +43,11 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(_arrow(SCHEMAS.get(schema, schema), rows))
 
 
+def raw_rows(spark: SparkSession, table: str, columns: str, rows, **usual) -> DataFrame:
+    """A raw table from tuples for some of its ``columns``, named with spaces between, and the ``usual`` others."""
+    return frame(spark, table, [usual | dict(zip(columns.split(), row, strict=True)) for row in rows])
+
+
 def deliver(folder: Path, **tables) -> str:
     """Add one file of rows to each named table of the warehouse in ``folder``; the others start empty."""
     for name, ddl in SCHEMAS.items():
