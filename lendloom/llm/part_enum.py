@@ -33,6 +33,15 @@ class PartEnum:
         starts = range(0, self.groups * self.parts, self.parts)
         return [choice for start in starts for choice in combinations(range(start, start + self.parts), intact)]
 
+    def enough_for_one_difference(self) -> list[int]:
+        """The places of a few signatures of which vectors at distance one must share some: no part is in all."""
+        choices, places = self.choices(), []
+        in_all = set(range(self.groups * self.parts))
+        while in_all:
+            places.append(min(range(len(choices)), key=lambda place: len(in_all.intersection(choices[place]))))
+            in_all.intersection_update(choices[places[-1]])
+        return places
+
     def signatures(self, word: Column) -> Column:
         """One 64-bit hash per choice. A collision can only add a candidate."""
 

@@ -7,7 +7,7 @@ further exact filter: one edit leaves the first or the last half of the shorter
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.llm.expressions import let, whole_text
@@ -22,6 +22,9 @@ SCHEME = PartEnum(distance=2)
 # A bucket of more words than this is split by the place of the edit before any of them are paired.
 LARGEST_BUCKET = 64
 
+# Spark's own edit distance is the fastest test for words up to this length, but takes quadratic time.
+ORDINARY_LENGTH = 100
+
 
 def letter_runs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``word`` for every run of Latin-1 letters in the whole texts, with A to Z in lower case.
@@ -61,7 +64,7 @@ def group_variants(
         for word, other, count in [("word", "other", "other_n"), ("other", "word", "n")]
     )
     neighbours = (
-        near_pairs(words, largest_bucket)
+        near_pairs(words, scheme, largest_bucket)
         .select(both_ways)
         .groupBy("word")
         .agg(F.count("*").alias("n_near"), F.min("near").alias("best"))
@@ -80,37 +83,39 @@ def group_variants(
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def near_pairs(words: DataFrame, largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
+def near_pairs(words: DataFrame, scheme: PartEnum = SCHEME, largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
     """Every ``word`` and ``other`` one edit apart, once, among distinct words with ``n`` and ``signatures``."""
-    return candidate_pairs(words, largest_bucket).where(_one_edit_apart(F.col("word"), F.col("other"))).distinct()
+    word, other = F.col("word"), F.col("other")
+    is_near = F.when(F.octet_length(other) <= ORDINARY_LENGTH, F.levenshtein(word, other) == 1)
+    return candidate_pairs(words, scheme, largest_bucket).where(is_near.otherwise(_one_edit(word, other))).distinct()
 
 
-def candidate_pairs(words: DataFrame, largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
+def candidate_pairs(words: DataFrame, scheme: PartEnum = SCHEME, largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
     """The pairs that share a bucket, with the shorter or else the earlier as ``word``. A pair may come up repeatedly.
 
     In a crowded bucket words meet only if they also agree outside one place, which all near words do and no others.
     So beyond its true neighbours, a word has at most ``largest_bucket`` partners in each of its few buckets.
     """
-    word = F.col("word")
+    word, is_longer, signatures = F.col("word"), F.col("is_longer"), F.col("signatures")
+    for_insertions = F.array(*[signatures[place] for place in scheme.enough_for_one_difference()])
     entries = (
-        words.select("word", "n", F.explode("signatures").alias("signature"))
-        .select("*", _intact_halves(word))
+        words.select("*", _intact_halves(word))
+        .withColumn("signature", F.explode(F.when(is_longer, for_insertions).otherwise(signatures)))
         .select("word", "n", "is_longer", F.xxhash64("signature", "half").alias("bucket"))
     )
     crowded = broadcast_if_small(entries.groupBy("bucket").count().where(F.col("count") > largest_bucket))
-    cells = F.when(F.col("count").isNull(), F.lit([0])).otherwise(_edit_places(word, F.col("is_longer")))
-    keyed = (
+    cells = F.when(F.col("count").isNull(), F.lit([0])).otherwise(_edit_places(word, is_longer))
+    # Keys are small groups by now, so a window joins the table to itself for one shuffle instead of two.
+    partners = F.collect_list(F.struct("word", "n", "is_longer")).over(Window.partitionBy("key"))
+    return (
         lookup(entries, crowded, ["bucket"])
         .withColumn("cell", F.explode(cells))
         .select(F.xxhash64("bucket", "cell").alias("key"), "word", "n", "is_longer")
-    )
-    others = keyed.withColumnsRenamed({"word": "other", "n": "other_n"})
-    return (
-        keyed.where(~F.col("is_longer"))
-        .drop("is_longer")
-        .join(others, "key")
-        .where(F.col("is_longer") | (word < F.col("other")))
-        .select("word", "n", "other", "other_n")
+        .withColumn("partners", partners)
+        .where(~is_longer & (F.size("partners") > 1))
+        .select("word", "n", F.inline("partners").alias("other", "other_n", "other_is_longer"))
+        .where(F.col("other_is_longer") | (word < F.col("other")))
+        .drop("other_is_longer")
     )
 
 
@@ -137,7 +142,7 @@ def _edit_places(word: Column, is_longer: Column) -> Column:
     return F.when(is_longer, keys).otherwise(F.array_append(keys, F.xxhash64(anywhere, word)))
 
 
-def _one_edit_apart(word: Column, other: Column) -> Column:
+def _one_edit(word: Column, other: Column) -> Column:
     """Whether two different words agree again right after their first difference. It takes linear time."""
     extra = F.length(other) - F.length(word)
     agreement = F.zip_with(F.split(word, ""), F.split(other, ""), lambda one, two: one.eqNullSafe(two))
