@@ -66,17 +66,21 @@ HARMLESS_PHRASES = [
 ]
 
 _FILLERS = {"~": 24, "~,": 4, "~. ^~": 6, "~. ^~.": 2, "~. ^.": 1, "~. ^": 1, "^~": 2, "^": 1, "^^": 1, "~!": 1, "|": 1}
+# A value that is known by its form may still follow a cue, which must not move the start of its span.
+_ANNOUNCED_BY = {"contact": "<phone>", "account": "<account>"}
 _SYMBOLS = {"#": digits, "%": digits + "abcdef", "^": ascii_uppercase}
 _SCHEMA = pa.schema({"text": pa.string(), "spans": SPANS_ARROW_TYPE})
 
 
-def starter_examples(spark: SparkSession, per_phrase: int = 16, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_phrase: int = 24, seed: int = 0) -> DataFrame:
     """``text`` and ``spans`` of ``per_phrase`` sentences for each phrase pattern."""
     draw = random.Random(seed)
     phrases = [(kind, phrase) for kind, patterns in PERSONAL_PHRASES.items() for phrase in patterns]
     phrases += [(None, phrase) for phrase in HARMLESS_PHRASES]
     rows = []
     for kind, phrase in phrases * per_phrase:
+        if kind in _ANNOUNCED_BY and phrase.startswith("«") and draw.random() < 0.3:
+            phrase = " ".join([_ANNOUNCED_BY[kind], *"~" * draw.randrange(3), phrase])
         sentence = [*_filler(draw), phrase + draw.choice(["", "", ".", ","]), *_filler(draw)]
         marked = _filled(" ".join(sentence), draw)
         spans = [(marked.index("«"), marked.index("»") - 1, kind)] if kind else []

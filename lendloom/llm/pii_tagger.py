@@ -36,7 +36,7 @@ class Tagger:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 80, l2: float = 0.1) -> "Tagger":
+    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 160, l2: float = 0.3) -> "Tagger":
         """Maximise the conditional likelihood of the marked spans, less a penalty on squared weights."""
         kinds = tuple(sorted({kind for marked in spans for _, _, kind in marked}))
         lines = ShapedLines.of(pa.array(texts, pa.string()))

@@ -39,6 +39,24 @@ George Mason University and the Royal Albert Hall both open at 09:00.
 The project name is Blue Horizon, and the budget is $12,500.
 Version 10.4.2 of Visual Studio Code fixes 37 bugs.
 Order 48213377 shipped from New York on 2024-05-17.
+After lunch «name|Helen Oyelaran» showed «name|Marek Dzik» around the plant.
+Cc: «name|Liesel Hartmann»
+A spokesperson, «name|David Achterberg», declined to comment.
+Dear Mrs. «name|Pemberton», thank you for your letter of 4 May 2021.
+The patient, «name|Noor Rahimi», was born «birth|22.09.1991» and discharged on Monday.
+Photographs by «name|Isabel Ferreira-Lund» and the National Trust.
+Please return the keys to «address|88 Orchard Avenue» by Friday.
+He grew up at «address|5 Rue des Lilas» and later at «address|2417 Cedar Boulevard».
+Birthdate: «birth|1979-03-30»
+Our fax is «contact|(555) 010-2299» and our inbox is «contact|front.office@shop.example».
+Text «contact|+44 7700 900456» if the gate is locked.
+Ring «contact|0161 496 0000» and ask for the Duty Manager.
+IBAN «account|GB00TEST00000012345678» belongs to the landlord.
+Transfer it to account «account|0012345678» today.
+Logins from «host|192.0.2.200» and «host|2001:db8::8a2e:370:7334» were blocked.
+Paul Street Market opens at 7, and Victoria Station closes at 23:30.
+The Second World War ended on 2 September 1945.
+Part 555-0100-A costs 1,299.00 and weighs 4.5 kg.
 """.strip().splitlines()
 
 _MARK = re.compile(r"«(\w+)\|(.*?)»")
