@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendloom.llm import line_dedup, minhash_dedup, mixing, packing, toxicity
 from lendloom.llm.queries import MIX_SETTINGS, PACKING_SETTINGS, TOXICITY_THRESHOLD, toxicity_model
 from lendloom.llm.tables import read_table
-from lendloom.operators.lineage import materialise_only_result
+from lendloom.operators.lineage import materialise_in_turn
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of the ``documents`` table. Each stage is written out and read back by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise_only_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialise_in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -1,7 +1,8 @@
 """Computing a DataFrame once for several readers, in a way that survives the loss of executors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -25,13 +26,28 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def materialise_only_result(build: Callable[[], DataFrame]) -> DataFrame:
     """``materialise(build())``, after which the tables that ``build`` materialised on its way are removed."""
+    rows, made = _tracking_tables(build)
+    result = materialise(rows)
+    for folder in made:
+        folder.remove()
+    return result
+
+
+def materialise_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before, which is removed once the next is written."""
+    previous: list[TemporaryFolder] = []
+    for step in steps:
+        rows, made = _tracking_tables(partial(materialise_only_result, partial(step, rows)))
+        for folder in previous:
+            folder.remove()
+        previous = made
+    return rows
+
+
+def _tracking_tables(build: Callable[[], DataFrame]) -> tuple[DataFrame, list[TemporaryFolder]]:
     made: list[TemporaryFolder] = []
     scope = _intermediate_tables.set(made)
     try:
-        rows = build()
+        return build(), made
     finally:
         _intermediate_tables.reset(scope)
-    result = materialise(rows)
-    for folder in made:
-        folder.remove()
-    return result

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendloom.operators.checks import DataQualityError, require_unique
-from lendloom.sources.files import shared_folder
+from lendloom.operators.lineage import materialise, materialise_in_turn
+from lendloom.sources.files import Folder, shared_folder
 from lendloom.sources.schemas import SCHEMAS
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
@@ -107,3 +108,10 @@ def test_opening_a_warehouse_keeps_the_settings_that_the_user_chose(spark, sampl
     assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_a_chain_of_steps_leaves_only_its_last_table(spark):
+    before = set(Folder(spark, shared_folder(spark)).names_in(""))
+    result = materialise_in_turn(spark.range(9), [lambda rows: materialise(rows).selectExpr("id + 1 AS id")] * 3)
+    assert values(result, "id") == list(range(3, 12))
+    assert len(set(Folder(spark, shared_folder(spark)).names_in("")) - before) == 1
