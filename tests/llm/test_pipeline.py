@@ -34,13 +34,18 @@ def texts() -> dict:
 
 
 @pytest.fixture(scope="module")
-def stages(spark, texts, tmp_path_factory) -> list:
-    """The documents, and then the result of each stage."""
+def folder(texts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [*texts.items(), (REPEATED_ROW, texts[REPEATED_ROW]), (None, "a row without an id")]
     sourced = [(*row, None, source, len(row[1] or "")) for row, source in zip(rows, cycle(["web", "books", None]))]
     write_part(folder / "documents.parquet", DOCUMENTS, sourced)
     write_part(folder / "labels.parquet", LABELS, [(doc_id, int(doc_id in TOXIC)) for doc_id in range(200)])
+    return folder
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder) -> list:
+    """The documents, and then the result of each stage."""
     tables = [with_clashing_columns(read_table(spark, folder, "documents"))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialise(stage(spark, tables[-1], str(folder))))
@@ -81,6 +86,11 @@ def test_every_copy_of_the_mix_is_packed(stages):
     assert packed == pytest.approx(copies)
 
 
+def test_a_run_gives_the_pieces_of_its_stages(spark, folder, stages):
+    columns = ["doc_id", "start", "length", "ids_crc32"]
+    assert bag(corpus_pipeline.run(spark, str(folder)), *columns) == bag(stages[-1], *columns)
+
+
 def test_an_empty_corpus(spark, raw):
     write_part(raw / "documents.parquet", DOCUMENTS, [])
     write_part(raw / "labels.parquet", LABELS, [])
