@@ -74,14 +74,27 @@ class Lattice:
 def certain_cuts(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Places where a sequence can be cut without changing its best path, so that its parts are decoded side by side.
 
-    They follow the tokens at which label 0 leads by more than any neighbouring labels could make up for.
+    They follow the tokens at which label 0 leads by more than the paths on both sides could make up for.
     """
-    on_entering = (transitions - transitions[:, :1]).max(axis=0)
-    on_leaving = (transitions - transitions[:1]).max(axis=1, initial=0)
-    is_certain = np.ones(len(emissions), bool)
-    for label in range(1, len(transitions)):
-        is_certain &= emissions[:, 0] - emissions[:, label] > on_entering[label] + on_leaving[label]
-    return np.flatnonzero(is_certain) + 1
+    leads = np.ascontiguousarray((emissions - emissions[:, :1]).T)
+    from_before = _largest_gain(np.roll(leads, 1, axis=1), transitions)
+    from_after = _largest_gain(np.roll(leads, -1, axis=1), transitions.T, at_edge=0)
+    return np.flatnonzero(((leads + from_before + from_after)[1:] < 0).all(axis=0)) + 1
+
+
+def _largest_gain(neighbour_leads: np.ndarray, moves: np.ndarray, at_edge: float = -np.inf) -> np.ndarray:
+    """Per label and token, a bound on what the path on one side gains if the token has that label instead of 0.
+
+    Whatever label the neighbour has, it could keep that or turn to 0 as well, so the smaller gain counts. A token
+    without a neighbour gains ``at_edge``; the start of a sequence is already the same as a neighbour with label 0.
+    """
+    if_kept = moves - moves[:, :1]
+    from_beyond = if_kept.max(axis=0, initial=at_edge)
+    gain = np.full_like(neighbour_leads, at_edge)
+    for label, lead in enumerate(neighbour_leads):
+        if_turned = lead + (moves[label] - moves[0, 0] + from_beyond[label])[:, None]
+        np.maximum(gain, np.minimum(if_turned, if_kept[label][:, None], out=if_turned), out=gain)
+    return gain
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
