@@ -11,6 +11,7 @@ import corpus_pipeline
 from lendloom.llm.tables import read_table
 from lendloom.operators.lineage import materialise
 from tests.llm.corpora import ODD_TEXTS, bag, prose, with_clashing_columns, write_part
+from tests.tables import frame, values
 
 DOCUMENTS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
@@ -76,6 +77,17 @@ def test_near_copies_and_repeated_rows_go(stages):
     assert bag(stages[3], "doc_id")[(REPEATED_ROW,)] == 1
 
 
+def test_of_a_near_copy_with_many_lines_only_its_edit_is_left(spark):
+    draw = random.Random(25)
+    lines = [prose(draw, 20) for _ in range(12)]
+    edited = [*lines[:5], f"{lines[5]} more", *lines[6:]]
+    docs = frame(spark, "doc_id long, text string", [(1, "\n".join(lines)), (2, "\n".join(edited))])
+    # Its shared lines go first, so what the next stage sees no longer resembles the original.
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialise(stage(spark, docs, None))
+    assert values(docs) == [(1, "\n".join(lines)), (2, edited[5])]
+
+
 def test_every_copy_of_the_mix_is_packed(stages):
     copies = bag(stages[4], "doc_id")
     assert set(copies.values()) == {1, 2}
