@@ -73,15 +73,20 @@ class Tagger:
             bounds = lines.line_bounds[run.start : run.stop + 1]
             words = slice(bounds[0], bounds[-1])
             emissions = sum(by_type[:, place].take(types[words], axis=0) for place, types in enumerate(neighbours))
-            bounds = bounds - bounds[0]
-            if np.diff(bounds).max() > LONG_LINE:
-                bounds = np.union1d(bounds, certain_cuts(emissions, self.transitions)[::CUT_SPACING])
-            labels[words] = Lattice(bounds).viterbi(emissions, self.transitions)
+            lattice = Lattice(self._with_long_lines_cut(bounds - bounds[0], emissions))
+            labels[words] = lattice.viterbi(emissions, self.transitions)
         return [
             self._spans(text.as_py(), labels[begin:end]) if labels[begin:end].any() else []
             for text, (begin, end) in zip(texts, pairwise(lines.text_bounds.tolist()))
         ]
 
+    def _with_long_lines_cut(self, bounds: np.ndarray, emissions: np.ndarray) -> np.ndarray:
+        cuts = [
+            bounds[line] + certain_cuts(emissions[bounds[line] : bounds[line + 1]], self.transitions)[::CUT_SPACING]
+            for line in np.flatnonzero(np.diff(bounds) > LONG_LINE)
+        ]
+        return np.sort(np.concatenate([bounds, *cuts]))
+
     def _spans(self, text: str, labels: np.ndarray) -> list[Span]:
         words = [word.span() for word in _WORD.finditer(text)]
         spans: list[Span] = []
