@@ -1,7 +1,7 @@
 """The tables that many reports share, so that each is built once and then queried."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 from typing import Any
@@ -26,6 +26,7 @@ SCORES = "propensity_scores"
 BRIDGE, PANEL = "person_bridge", "eligible_offer_panel"
 
 BY_DATE = ["business_date"]
+PANEL_RULES = {"repairs": BATCH_REPAIRS, "window": TakeupWindow.INCLUSIVE}
 
 
 class StaleTableError(RuntimeError):
@@ -54,8 +55,8 @@ class Marts:
         notes = request_notes(data_dir=self.warehouse.root, **request) | {"inputs": self.warehouse.inputs}
         return self.store.publish(table, rows, notes=notes, **options)
 
-    def run(self, job: str, *, resume: bool = True, **parameters: Any) -> Run:
-        return Run(self.store, job, self.warehouse, resume=resume, data_dir=self.warehouse.root, **parameters)
+    def run(self, job: str, **options: Any) -> Run:
+        return Run(self.store, job, self.warehouse, data_dir=self.warehouse.root, **options)
 
     def last_built(self, table: str, **parameters: Any) -> Version | None:
         """The stored table, if there is one for this request, whether or not it is up to date."""
@@ -82,16 +83,27 @@ class Marts:
         """
 
         def build() -> DataFrame:
-            outdated = self.last_built(SCORES)
-            request = outdated.notes["request"] if outdated else {}
-            if request.get("strict"):
+            feeds, strict = self.score_settings()
+            if strict:
+                outdated = self.last_built(SCORES)
                 raise StaleTableError(f"Scores have arrived since {outdated.path}; consolidate them first")
-            feeds = [ScoreFeed(*feed) for feed in request["feeds"]] if "feeds" in request else FEEDS
             asked_for = [feed for feed in feeds if feed.model_iteration in iterations]
             return unified_scores(self.warehouse.score_feeds, asked_for or feeds)
 
         return self.stored_or(SCORES, build)
 
+    def score_settings(self) -> tuple[Sequence[ScoreFeed], bool]:
+        """The feeds that the stored score table was configured with, and whether it was validated strictly."""
+        stored = self.last_built(SCORES)
+        request = stored.notes["request"] if stored else {}
+        feeds = [ScoreFeed(*feed) for feed in request["feeds"]] if "feeds" in request else FEEDS
+        return feeds, request.get("strict", False)
+
+    def scored_request(self, as_of: date) -> dict[str, Any]:
+        """A table that holds scores is out of date once the score table has been replaced."""
+        scores = self.last_built(SCORES)
+        return {"as_of": as_of, "scores": scores and scores.path}
+
     def customers(self) -> DataFrame:
         """The customer records, for joins by id and date. The stored bridge serves those without a shuffle."""
         return self.stored_or(BRIDGE, lambda: self.warehouse.customers)
@@ -121,4 +133,4 @@ class Marts:
         def build() -> DataFrame:
             return eligible_offers(self.warehouse.offers, self.person_link())
 
-        return self.stored_or(PANEL, build, repairs=BATCH_REPAIRS, window=TakeupWindow.INCLUSIVE)
+        return self.stored_or(PANEL, build, **PANEL_RULES)

@@ -1,12 +1,15 @@
-"""Jobs that publish tables under qualified names."""
+"""Jobs that keep the tables up to date which dashboards and other jobs read."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF
+from lendloom.plans.collection.population import STUDY_PERIOD, Period
 from lendloom.plans.publication.offers import publish_offers
+from lendloom.plans.publication.shared import refresh_shared_tables
 from lendloom.sources.namespace import Namespace
+from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
 
@@ -28,3 +31,21 @@ def offer_mart_publication(
     is still readable, and the next run does what is left. ``rebuild`` writes all dates, after a change of rules.
     """
     return publish_offers(Warehouse(spark, data_dir), Namespace(spark, target, output), as_of, rebuild)
+
+
+def shared_table_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    period: Period = STUDY_PERIOD,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Rebuild those of the ten tables shared by reports that a delivery has outdated, and say why.
+
+    Each table is ``found`` missing, built for another request, outdated by its ``changed_inputs``, or fresh. Scores
+    keep the feeds and strictness that they were consolidated with, and the bridge its buckets. ``period`` is that of
+    the collection study. After a stop, the next run does what is left. A ``dry_run`` only reports.
+    """
+    return refresh_shared_tables(spark, data_dir, TableStore(spark, output), as_of, period, dry_run)

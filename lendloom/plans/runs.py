@@ -46,13 +46,22 @@ class Run:
     Every stage's table is stamped with the run, the stage before it and the ``warehouse`` tables read so far.
     Until the run finishes, starting the job again with the same parameters continues it, and reuses the stored
     stages up to the first whose raw tables have changed. After it has finished, the next start is a new run and
-    rebuilds everything. ``resume=False`` abandons an unfinished run for good, for use after changing its code.
+    rebuilds everything, unless it is to ``keep_fresh`` stages, whichever run has stored them. ``resume=False``
+    reuses nothing and abandons an unfinished run for good, for use after changing its code.
     """
 
     def __init__(
-        self, store: TableStore, job: str, warehouse: Warehouse | None = None, *, resume: bool = True, **parameters: Any
+        self,
+        store: TableStore,
+        job: str,
+        warehouse: Warehouse | None = None,
+        *,
+        resume: bool = True,
+        keep_fresh: bool = False,
+        **parameters: Any,
     ):
         self.store = store
+        self._keep_fresh = keep_fresh and resume
         self._warehouse = warehouse
         self._request = request_notes(**parameters)
         self._description = json.dumps(parameters, sort_keys=True, default=str)
@@ -71,18 +80,22 @@ class Run:
         if error_type is None:
             self.store.folder.create_text(self._id, self._description)
 
+    def depend_on(self, **parameters: Any) -> None:
+        """Add parameters that matter only from the next stage on, so that a change leaves the earlier ones valid."""
+        self._request = request_notes(**self._request["request"] | parameters)
+
     def stage(
         self, table: str, build: Callable[[], DataFrame], *, keeps_rows: str | None = None, **options: Any
     ) -> DataFrame:
-        """The stage's table, built and published with ``options`` unless this run has already stored it.
+        """The stage's table, built and published with ``options`` unless the stored one can be reused.
 
         Its rows are counted as they are written. ``keeps_rows`` names a step that must neither lose nor add any:
         unless it gives as many as the stage before it, the run stops and the table is not published.
         """
-        stamp = {"run": self._id, "after": self._last_stage and self._last_stage.path}
+        stamp = self._request | {"after": self._last_stage and self._last_stage.path}
         stored = self.store.current(table)
-        if stored and stamp.items() <= stored.notes.items() and self._is_fresh(stored):
-            log.info("Resuming after stage %s", table)
+        if stored and stamp.items() <= stored.notes.items() and self._may_reuse(stored):
+            log.info("Reusing stage %s", table)
             rows = self.store.read_version(stored)
         else:
             counted = RowCount(build())
@@ -92,10 +105,12 @@ class Run:
                     counted.require(self._last_stage.notes["rows"], keeps_rows)
                 return {"rows": counted.value}
 
-            notes = stamp | self._request | {"inputs": self._warehouse.inputs if self._warehouse else {}}
+            notes = stamp | {"run": self._id, "inputs": self._warehouse.inputs if self._warehouse else {}}
             rows = self.store.publish(table, counted.rows, check=record_count, notes=notes, **options)
         self._last_stage = self.store.current(table)
         return rows
 
-    def _is_fresh(self, stage: Version) -> bool:
+    def _may_reuse(self, stage: Version) -> bool:
+        if not (self._keep_fresh or stage.notes["run"] == self._id):
+            return False
         return self._warehouse is None or is_fresh(stage, self._warehouse)

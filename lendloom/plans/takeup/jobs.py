@@ -20,12 +20,6 @@ OUTCOMES, CUBE, SUMMARY = "offer_outcomes", "takeup_cube", "takeup_monthly_summa
 CUSTOMER_CUBE = "takeup_customer_cube"
 
 
-def _scored_request(tables: Marts, as_of: date) -> dict:
-    """A table that holds scores is out of date once the score table has been replaced."""
-    scores = tables.last_built(SCORES)
-    return {"as_of": as_of, "scores": scores and scores.path}
-
-
 def _outcomes(tables: Marts, offers: Callable[[date], DataFrame], as_of: date, **request) -> DataFrame:
     """The outcomes of the completed months: those that a refresh has stored, or else those of ``offers``."""
     matched = tables.stored_or(
@@ -38,11 +32,17 @@ def _scored_outcomes(tables: Marts, as_of: date) -> DataFrame:
     def scored_offers(day: date) -> DataFrame:
         return with_propensity(tables.attributed_offers(day), tables.scores())
 
-    return _outcomes(tables, scored_offers, **_scored_request(tables, as_of))
+    return _outcomes(tables, scored_offers, **tables.scored_request(as_of))
 
 
 def takeup_dashboard_refresh(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    resume: bool = True,
+    keep_fresh: bool = False,
 ) -> DataFrame:
     """Rebuild all of the dashboard's tables from the raw ones and return the take-up cube.
 
@@ -50,10 +50,12 @@ def takeup_dashboard_refresh(
     ``takeup_cube`` and ``takeup_monthly_summary``. A stopped refresh resumes after its last finished table.
     Scores come from the validated table of ``propensity_score_consolidation`` if ``output`` holds one, or
     from its feeds if more have been delivered since. Customers come from the ``person_bridge`` in the same way.
+    With ``keep_fresh`` the refresh starts at the first table whose raw tables or scores have changed.
     """
     tables = Marts(spark, data_dir, output, output=output)
-    with tables.run("takeup_dashboard", resume=resume, **_scored_request(tables, as_of)) as run:
+    with tables.run("takeup_dashboard", resume=resume, keep_fresh=keep_fresh, as_of=as_of) as run:
         offers = stages.store_offer_stages(run, tables, as_of).campaign
+        run.depend_on(**tables.scored_request(as_of))
         matched = run.stage(
             OUTCOMES,
             lambda: cube.offer_outcomes(with_propensity(offers, tables.scores()), tables.warehouse.loans),
@@ -89,7 +91,7 @@ def takeup_measure_rollup(
     """The dashboard's measures over the cube, by month, source and campaign, with every subtotal."""
     tables = Marts(spark, data_dir, marts)
     cells = tables.stored_or(
-        CUBE, lambda: takeup_by(_scored_outcomes(tables, as_of), CUBE_DIMENSIONS), **_scored_request(tables, as_of)
+        CUBE, lambda: takeup_by(_scored_outcomes(tables, as_of), CUBE_DIMENSIONS), **tables.scored_request(as_of)
     )
     return measures.roll_up(cells, SUMMARY_DIMENSIONS)
 
@@ -108,7 +110,7 @@ def takeup_any_grain_rollup(
     if ``output`` has none that is up to date, from the outcomes of a dashboard refresh if it has those.
     """
     tables = Marts(spark, data_dir, output, output=output)
-    request = _scored_request(tables, as_of)
+    request = tables.scored_request(as_of)
 
     def build() -> DataFrame:
         return tables.publish(CUSTOMER_CUBE, customer_cube.build_cells(_scored_outcomes(tables, as_of)), request)
