@@ -33,6 +33,14 @@ def materialise_only_result(build: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def freeing_intermediates(write: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``write`` stores by itself, after which those that it materialised on its way are removed."""
+    stored, made = _tracking_tables(write)
+    for folder in made:
+        folder.remove()
+    return stored
+
+
 def materialise_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply each step to the written result of the one before, which is removed once the next is written."""
     previous: list[TemporaryFolder] = []
