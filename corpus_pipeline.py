@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from lendloom.llm import line_dedup, minhash_dedup, mixing, packing, toxicity
 from lendloom.llm.queries import MIX_SETTINGS, PACKING_SETTINGS, TOXICITY_THRESHOLD, toxicity_model
 from lendloom.llm.tables import read_table
-from lendloom.operators.lineage import materialise_in_turn
+from lendloom.operators.lineage import freeing_intermediates, materialise_in_turn
+from lendloom.plans.runs import Run
+from lendloom.sources.store import TableStore
+from lendloom.sources.warehouse import Warehouse
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +78,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences of the ``documents`` table. Each stage is written out and read back by the next."""
     steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     return materialise_in_turn(read_table(spark, sf_dir, "documents"), steps)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str, *, resume: bool = True) -> DataFrame:
+    """The same sequences, with each stage stored and counted under ``output``, in a table of the stage's name.
+
+    After a stop the next call continues behind the last finished stage, unless files of ``documents`` or ``labels``
+    have changed in between. ``resume=False`` starts again in any case, for use after changing a stage.
+    """
+    corpus = Warehouse(spark, sf_dir)
+    for table in ("documents", "labels"):
+        corpus.fingerprint(table)
+    docs = read_table(spark, sf_dir, "documents")
+    with Run(TableStore(spark, output), "corpus_pipeline", corpus, resume=resume, data_dir=corpus.root) as job:
+        for name, stage in STAGES:
+            docs = freeing_intermediates(partial(job.stage, name, partial(stage, spark, docs, sf_dir)))
+    return docs
