@@ -7,6 +7,8 @@
 4. Pages made from one template crowd a bucket without being near copies, and would all become centres. There a
    document's shingles that occur in other components are counted first. That bounds its similarity to all of
    them at once, and only documents that can still reach the threshold are compared.
+5. Pages put together from common parts alone pass that bound. They leave their bands for the small buckets of
+   ``crowds.prefix_buckets``, which are made once for all bands and part no similar pair.
 
 Comparisons run in tiles of bounded size, and return only the links that join two components.
 """
@@ -14,6 +16,7 @@ Comparisons run in tiles of bounded size, and return only the links that join tw
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.llm import crowds
 from lendloom.llm.batches import bounded_batches, bounds_of, segment_sums, ship_library
 from lendloom.llm.expressions import whole_text
 from lendloom.llm.shingles import OnePermutationHasher, shingle_sets
 from lendloom.llm.tiles import TILE, in_tiles
 from lendloom.operators.components import connected_components, star_edges
 from lendloom.operators.joins import broadcast_if_small, lookup
-from lendloom.operators.lineage import materialise
+from lendloom.operators.lineage import materialise, materialise_only_result
 from lendloom.operators.ranking import first_per_key
 from lendloom.operators.reshape import stack
 
@@ -71,12 +75,12 @@ def find_near_duplicates(
 
     copies = star_edges(linkable.select(F.col("doc_id").alias("node"), F.col("set_digest").alias("token")))
     components = connected_components(copies.union(confirmed(_hub_stars(buckets))))
-    tips = buckets.where(F.col("doc_id") != F.col("hub")).withColumn("component_id", F.col("doc_id"))
-    undecided = materialise(_split_buckets(_relabelled(tips, components))).withColumn("shared", F.col("n_shingles"))
-    is_crowded = F.col("strays") > few_strays
-    if not (crowded := undecided.where(is_crowded)).isEmpty():
-        counted = materialise(_with_shared_shingles(crowded.drop("shared"), texts, shingle_words))
-        undecided = undecided.where(~is_crowded).unionByName(counted)
+    tips = buckets.where(F.col("doc_id") != F.col("hub")).drop("hub").withColumn("component_id", F.col("doc_id"))
+    undecided = materialise(crowds.with_strays(_relabelled(tips, components))).withColumns(
+        {"shared": F.col("n_shingles"), "side": F.col("component_id")}
+    )
+    if not undecided.where(F.col("strays") > few_strays).isEmpty():
+        undecided = materialise_only_result(partial(_thinned, undecided, texts, shingle_words, threshold, few_strays))
     merged = connected_components(confirmed(_stray_stars(undecided, threshold)))
 
     labelled = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -137,54 +141,58 @@ def _hub_stars(buckets: DataFrame) -> DataFrame:
     return stars.distinct().withColumn("component_id", F.col("doc_id"))
 
 
-def _split_buckets(tips: DataFrame) -> DataFrame:
-    """The tips of each bucket that spans several components, with its number of ``strays`` outside the largest."""
-    parts = tips.groupBy("bucket", "component_id").count()
-    split = parts.groupBy("bucket").agg((F.sum("count") - F.max("count")).alias("strays")).where("strays > 0")
-    return lookup(tips.drop("hub"), split, ["bucket"], "inner")
-
+def _thinned(tips: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, few_strays: int) -> DataFrame:
+    """For the tips of crowded buckets, count how many shingles are ``shared`` with such tips of other components.
 
-def _with_shared_shingles(tips: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Add how many of a document's shingles are ``shared`` with tips of other components."""
+    They move to prefix buckets, unless the buckets of their bands are less work. Prefix buckets decide all pairs of
+    the crowd, so in the small buckets that remain the whole crowd is on one ``side``, which is null.
+    """
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             sets = list(shingle_sets(batch["text"], shingle_words))
-            owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-            rows = batch.select(["doc_id", "component_id"]).take(owners)
+            sizes = pa.array(map(len, sets), pa.int64())
+            owners = np.repeat(np.arange(len(sets)), sizes)
+            rows = batch.select(["entry", "doc_id", "component_id"]).append_column("n_shingles", sizes).take(owners)
             yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    members = lookup(texts, broadcast_if_small(tips.select("doc_id", "component_id").distinct()), ["doc_id"], "inner")
-    shingles = members.mapInArrow(spell_out, "doc_id long, component_id long, shingle long")
-    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-    shared = lookup(shingles, broadcast_if_small(spread.where("is_shared").select("shingle")), ["shingle"], "left_semi")
-    counted = lookup(tips, shared.groupBy("doc_id").count(), ["doc_id"], "inner")
-    # Texts under one id are counted together, which only loosens the bound.
-    return counted.withColumn("shared", F.least("count", "n_shingles")).drop("count")
+    crowded, small = tips.where(F.col("strays") > few_strays), tips.where(F.col("strays") <= few_strays)
+    crowd = broadcast_if_small(crowded.select("doc_id", "component_id").distinct())
+    entries = lookup(texts, crowd, ["doc_id"], "inner").withColumn("entry", F.xxhash64("doc_id", "text"))
+    schema = "entry long, doc_id long, component_id long, n_shingles long, shingle long"
+    blocks = crowds.shared_blocks(entries.mapInArrow(spell_out, schema))
+    divided = crowds.prefix_buckets(blocks, threshold, few_strays).withColumn("side", F.col("component_id"))
+    if crowds.work(divided) < crowds.work(crowded):
+        marked = lookup(small, crowd.select("doc_id", F.lit(True).alias("in_crowd")), ["doc_id"])
+        side = F.when(F.col("in_crowd").isNull(), F.col("side"))
+        return marked.withColumn("side", side).drop("in_crowd").unionByName(divided)
+    # An id with several texts takes the count of the one that shares most, which only loosens the bound.
+    counted = lookup(crowded, blocks.groupBy("doc_id").agg(F.max("shared").alias("most")), ["doc_id"], "inner")
+    return small.unionByName(counted.withColumn("shared", F.least("most", "n_shingles")).drop("most"))
 
 
 def _stray_stars(tips: DataFrame, threshold: float) -> DataFrame:
-    """Stars that hold every pair of a bucket's tips that could still join two components.
+    """Stars that hold every pair of a bucket's tips that differ in ``side`` and could still reach the threshold.
 
     A document has at most ``shared`` shingles in common with its partner, and the rest are its own. Of a linked
     pair, the one with fewer of its own is *close*: it would reach the threshold with twice as many. So close strays
-    face the whole bucket, and the other strays face only the close tips of the bucket's main component.
+    face the whole bucket, and the other strays face only the close tips of the bucket's main side.
     """
     needed = Fraction(str(threshold))
     shared, own = F.col("shared"), F.col("n_shingles") - F.col("shared")
     in_reach, is_close = (shared * needed.denominator >= (shared + times * own) * needed.numerator for times in (1, 2))
     tips = tips.where(in_reach)
 
-    parts = tips.groupBy("bucket", "component_id").agg(
+    parts = tips.groupBy("bucket", "side").agg(
         F.count_if(is_close).alias("close"), F.count_if(~is_close).alias("far")
     )
-    main = F.max(F.struct("close", "far", "component_id"))
+    main = F.max(F.struct("close", "far", "side"))
     buckets = parts.groupBy("bucket").agg(
-        main["component_id"].alias("main"),
+        main["side"].alias("main"),
         (F.sum("close") > main["close"]).alias("close_star"),
         ((F.sum("far") > main["far"]) & (main["close"] > 0)).alias("far_star"),
     )
-    close_star, far_star, is_stray = F.col("close_star"), F.col("far_star"), F.col("component_id") != F.col("main")
+    close_star, far_star, is_stray = F.col("close_star"), F.col("far_star"), ~F.col("side").eqNullSafe(F.col("main"))
     roles = stack(
         [
             {"star": F.col("bucket"), "is_probe": True, "applies": is_stray & is_close},

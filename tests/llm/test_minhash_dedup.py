@@ -1,14 +1,15 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from lendloom.llm import minhash_dedup
+from lendloom.llm import crowds, minhash_dedup
 from lendloom.llm.minhash_dedup import banding, drop_near_duplicates, find_near_duplicates
 from lendloom.llm.shingles import OnePermutationHasher
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, smallest_reachable, words
+from tests.tables import frame
 
 
 def brute_force(texts: list, percent: int) -> Counter:
@@ -63,7 +64,9 @@ def test_ruling_out_strays_by_their_shared_shingles_loses_no_link(spark, texts):
     assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(pages + texts, 85)
 
 
-def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+@pytest.fixture
+def pairs(monkeypatch) -> list[int]:
+    """Fills with the number of comparisons that each star is given."""
     pairs, in_tiles = [], minhash_dedup.in_tiles
 
     def counting_tiles(stars, *arguments):
@@ -72,6 +75,10 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
         return in_tiles(stars, *arguments)
 
     monkeypatch.setattr(minhash_dedup, "in_tiles", counting_tiles)
+    return pairs
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, pairs):
     template, crowd = prose(random.Random(17), 174), 1500
     pages = [from_template(template, page, own) for page, own in enumerate([*[20] * crowd, 15, 15])]
     found = find_near_duplicates(documents(spark, enumerate(pages)), 0.85)
@@ -80,6 +87,60 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     assert sum(pairs) < 3 * bands * crowd
 
 
+def slot_pages(count: int, options: int, seed: int) -> list[str]:
+    """Pages of one template with twelve slots, so that no page has a shingle of its own."""
+    draw = random.Random(seed)
+    fixed = [" ".join(f"part{slot}word{place}" for place in range(16)) for slot in range(12)]
+    return [
+        " ".join(f"{part} slot{slot}option{draw.randrange(options)}" for slot, part in enumerate(fixed))
+        for _ in range(count)
+    ]
+
+
+def test_comparisons_of_slot_filled_pages_grow_about_as_the_pages_do(spark, pairs):
+    def comparisons(count: int) -> int:
+        pages = slot_pages(count, options=12, seed=18)
+        near_copy = pages[-1].replace("slot3option", "slot3choice")
+        pairs.clear()
+        found = find_near_duplicates(documents(spark, enumerate([*pages, near_copy])), 0.85)
+        assert (count, count - 1) in bag(found.where("not kept"), "doc_id", "component_id")
+        return sum(pairs)
+
+    assert comparisons(4000) < 6 * comparisons(1000)
+
+
+@pytest.mark.parametrize("work", [(0, 1), (1, 0)], ids=["prefix buckets", "bands"])
+def test_either_way_through_a_crowd_gives_the_components_of_brute_force(spark, monkeypatch, work):
+    answers = iter(work)
+    monkeypatch.setattr(crowds, "work", lambda _: next(answers))
+    pages = slot_pages(400, options=4, seed=19)
+    found = find_near_duplicates(documents(spark, enumerate(pages)), 0.85, few_strays=5)
+    expected = brute_force(pages, 85)
+    assert 20 < sum(kept for *_, kept in expected) < 480
+    assert bag(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+
+
+def test_every_similar_pair_shares_a_prefix_bucket_however_deep_they_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "PLACING_COST", 0)
+    monkeypatch.setattr(crowds, "WORTHWHILE_SHARE", 1)
+    draw = random.Random(20)
+    # A slot's options hold 0 to 3 shingles, so sets differ in size, and some contain or equal others.
+    choices = [[draw.randrange(4) for _ in range(5)] for _ in range(300)]
+    slots = [{100 * slot + 10 * size + at for slot, size in enumerate(own, 1) for at in range(size)} for own in choices]
+    sets = [own | set(range(8)) for own in slots]
+    rows = [(doc_id, doc_id, len(own), shingle) for doc_id, own in enumerate(sets) for shingle in own]
+    shingles = frame(spark, "doc_id long, component_id long, n_shingles long, shingle long", rows)
+    blocks = crowds.shared_blocks(shingles.selectExpr("*", "xxhash64(doc_id) AS entry"))
+
+    buckets = defaultdict(set)
+    for row in crowds.prefix_buckets(blocks, 0.8, few_strays=3).collect():
+        buckets[row.doc_id].add(row.bucket)
+    every = list(combinations(range(len(sets)), 2))
+    similar = {(one, two) for one, two in every if 5 * len(sets[one] & sets[two]) >= 4 * len(sets[one] | sets[two])}
+    together = {(one, two) for one, two in every if buckets[one] & buckets[two]}
+    assert len(similar) > 100 and similar <= together and len(together) < len(every) / 10
+
+
 def test_a_link_at_the_threshold_between_two_tips_of_a_star_is_found(spark, monkeypatch):
     # A single band of one row puts all four into one bucket, whose hub resembles none of the others enough.
     monkeypatch.setattr(minhash_dedup, "banding", lambda *_: (1, 1))
