@@ -1,32 +1,33 @@
 """Near-duplicate embeddings through a product-quantised index of all of them.
 
-Identical vectors are indexed once. Every vector is a member of one inverted list and probes those close by.
-Within a list, table look-ups on the members' codes pick the candidates and the exact cosine decides. A member
-stays a candidate up to its own coding error beyond the threshold, so the codes themselves lose no link.
+Identical vectors are indexed once. Every vector is a member of one inverted list and probes those close by. The
+vector itself goes only to its own list, and its short code to those that it probes. There, table look-ups between
+codes and members shortlist whatever has a candidate. A pair stays a candidate up to the code's own error beyond the
+threshold, so the codes lose no link. Only shortlisted vectors are then fetched for the exact cosine.
 
 Pairs never leave a task: each tile of a list returns, per vector, a count of links and one edge.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendloom.llm.batches import bounds_of, raw_bytes, ship_library
-from lendloom.llm.fitting import bounded_sample
-from lendloom.llm.quantiser import ProductQuantiser, unit_vectors
+from lendloom.llm.batches import raw_bytes, ship_library
+from lendloom.llm.quantiser import ProductQuantiser, row_blocks, unit_vectors
 from lendloom.llm.tiles import TILE, in_tiles
+from lendloom.llm.vector_index import CENTROID_BYTES, as_matrix, encoded, fit_quantiser
 from lendloom.operators.components import connected_components
-from lendloom.operators.joins import lookup
-from lendloom.operators.lineage import materialise
+from lendloom.operators.joins import lookup, prefilter
+from lendloom.operators.lineage import materialise, materialise_only_result
 
 TILE_VECTORS = 1500
-_SAMPLE_PER_LIST = 16
+# Codes are light, so a tile takes this many times more of them than of vectors.
+_CODES_PER_VECTOR = 8
 
 
 def find_near_duplicates(
@@ -35,14 +36,16 @@ def find_near_duplicates(
     *,
     recall: float = 0.999,
     sample_size: int = 30_000,
+    centroid_bytes: int = CENTROID_BYTES,
     tile_vectors: int = TILE_VECTORS,
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id reachable) and ``kept``.
 
     Rows are linked if the cosine of their ``embedding`` is at least ``threshold`` in double precision. The
-    quantiser is fitted on at most ``sample_size`` distinct vectors. It has as many lists as the square root of
-    all distinct vectors, up to one per 16 of the sample, and they are probed widely enough to find ``recall`` of
-    the pairs that lie exactly at the threshold. A ``recall`` of 1 finds every pair for certain.
+    quantiser is fitted on samples of ``sample_size`` distinct vectors. It has as many lists as the square root of
+    all distinct vectors; once their broadcast centroids fill ``centroid_bytes``, lists grow longer instead. They are
+    probed widely enough to find ``recall`` of the pairs that lie exactly at the threshold. A ``recall`` of 1 finds
+    every pair for certain.
 
     Vectors that are null, empty or zero or hold a null or non-finite component link with nothing, nor do rows
     without an id or vectors of different lengths. Repeated rows link with each other, and rows that share an id
@@ -56,10 +59,14 @@ def find_near_duplicates(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
         .withColumns({"entry": F.monotonically_increasing_id(), "length": F.size("vector")})
     )
-    quantiser, margin = _fit(distinct, _radius(threshold), recall, sample_size)
+    quantiser, margin = fit_quantiser(distinct, _radius(threshold), recall, sample_size, centroid_bytes)
     shared = embeddings.sparkSession.sparkContext.broadcast(quantiser)
-    index = materialise(_encoded(distinct.drop("digest"), shared, margin))
-    found = materialise(_search(index, shared, threshold, tile_vectors))
+
+    def search() -> DataFrame:
+        index = materialise(encoded(distinct.drop("digest"), shared, margin))
+        return _rerank(index, materialise(_shortlist(index, shared, threshold, tile_vectors)), threshold, tile_vectors)
+
+    found = materialise_only_result(search)
 
     totals = lookup(distinct.drop("vector"), found.groupBy("entry").agg(F.sum("links").alias("links")), ["entry"])
     n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
@@ -83,72 +90,65 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _radius(threshold: float) -> float:
     """The distance of unit vectors at this cosine, with room for rounding in single precision."""
     return min(math.sqrt(2 - 2 * threshold) + 0.01, 2)
 
 
-def _fit(distinct: DataFrame, radius: float, recall: float, sample_size: int) -> tuple[ProductQuantiser, float]:
-    """The quantiser for the most common length of vector, and the margin within which to probe."""
-    total = distinct.count()
-    if not total:
-        return ProductQuantiser.fit(np.ones((1, 1)), 1, radius), 0.0
-    drawn = bounded_sample(distinct.select("digest", "length", "vector"), "digest", sample_size, total).toArrow()
-    drawn = drawn.filter(pc.equal(drawn["length"], pc.mode(drawn["length"])[0]["mode"])).sort_by("digest")
-    sample = unit_vectors(_matrix(drawn["vector"]))
-    unseen, seen = np.split(sample, [len(sample) // 5])
-    quantiser = ProductQuantiser.fit(seen, max(1, min(math.isqrt(total), len(sample) // _SAMPLE_PER_LIST)), radius)
-    return quantiser, quantiser.sufficient_margin(unseen, radius, recall)
-
-
-def _encoded(distinct: DataFrame, quantiser: Broadcast, margin: float) -> DataFrame:
-    """Add a vector's ``home`` list, all ``lists`` that it probes, its ``code`` and the code's ``error``."""
-
-    def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = unit_vectors(_matrix(rows["vector"]))
-        homes, distances = quantiser.value.locate(vectors)
-        probed = distances <= margin
-        lists = pa.ListArray.from_arrays(bounds_of(probed.sum(axis=1)), probed.nonzero()[1].astype(np.int32))
-        codes, errors = quantiser.value.encode(vectors, homes)
-        return (
-            rows.append_column("home", pa.array(homes, pa.int32()))
-            .append_column("lists", lists)
-            .append_column("code", pa.array(map(bytes, codes), pa.binary()))
-            .append_column("error", pa.array(errors, pa.float32()))
-        )
-
-    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length in batch["length"].unique():
-                rows = batch.filter(pc.equal(batch["length"], length))
-                yield from (encode(rows[begin : begin + TILE_VECTORS]) for begin in range(0, len(rows), TILE_VECTORS))
-
-    schema = f"{distinct.schema.toDDL()}, home int, lists array<int>, code binary, error float"
-    return distinct.mapInArrow(encode_all, schema)
-
-
-def _search(index: DataFrame, quantiser: Broadcast, threshold: float, tile_vectors: int) -> DataFrame:
-    members = index.withColumns({"list": F.col("home"), "is_probe": F.lit(False)})
-    probes = index.withColumn("list", F.explode("lists")).withColumn("is_probe", F.lit(True))
-    rows = members.unionByName(probes.drop("lists", "code", "error"), allowMissingColumns=True)
-    tiles = in_tiles(rows, ["list", "length"], "entry", F.lit(1), tile_vectors).groupBy("list", "length", *TILE)
-    return tiles.applyInArrow(
-        lambda tile: _search_tile(tile, quantiser.value, threshold), "entry long, links long, node long, other long"
+def _tiles(rows: DataFrame, weight: Column, tile_vectors: int) -> GroupedData:
+    return in_tiles(rows, ["list", "length"], "entry", weight, tile_vectors).groupBy("list", "length", *TILE)
+
+
+def _members_first(tile: pa.Table) -> tuple[pa.Table, int]:
+    """The tile with its members before its probes, and the number of members."""
+    return tile.sort_by("is_probe"), len(tile) - int(tile["is_probe"].to_numpy().sum())
+
+
+def _shortlist(index: DataFrame, quantiser: Broadcast, threshold: float, tile_vectors: int) -> DataFrame:
+    """Each ``entry`` that has a candidate, with its ``meetings``: the lists where it has one, and on which side."""
+    members = index.select("entry", "length", F.col("home").alias("list"), "vector")
+    probes = index.select("entry", "length", F.explode("lists").alias("list"), "home", "code", "error")
+    rows = members.withColumn("is_probe", F.lit(False)).unionByName(
+        probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True
+    )
+    tiles = _tiles(rows, F.when(F.col("is_probe"), 1 / _CODES_PER_VECTOR).otherwise(1), tile_vectors)
+    screened = tiles.applyInArrow(
+        lambda tile: _screen_tile(tile, quantiser.value, threshold), "entry long, list int, is_probe boolean"
     )
+    return screened.groupBy("entry").agg(F.collect_set(F.struct("list", "is_probe")).alias("meetings"))
 
 
-def _search_tile(tile: pa.Table, quantiser: ProductQuantiser, threshold: float) -> pa.Table:
+def _screen_tile(tile: pa.Table, quantiser: ProductQuantiser, threshold: float) -> pa.Table:
+    """The rows of a tile that may, by the codes, be within the threshold of a row on the other side."""
+    tile, split = _members_first(tile)
+    has_candidate = np.zeros(len(tile), bool)
+    if 0 < split < len(tile):
+        members, probes = tile[:split], tile[split:]
+        queries, member_entry = unit_vectors(as_matrix(members["vector"])), members["entry"].to_numpy()
+        codes = raw_bytes(probes["code"].combine_chunks())[0].reshape(len(probes), -1)
+        entry, home, error = (probes[name].to_numpy() for name in ("entry", "home", "error"))
+        for block in row_blocks(len(probes), len(members)):
+            distances = quantiser.asymmetric_distances(codes[block], queries, home[block])
+            candidate = (distances <= _radius(threshold) + error[block, None]) & (entry[block, None] != member_entry)
+            has_candidate[:split] |= candidate.any(axis=0)
+            has_candidate[split:][block] = candidate.any(axis=1)
+    return tile.select(["entry", "list", "is_probe"]).filter(has_candidate)
+
+
+def _rerank(index: DataFrame, shortlist: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    wanted = prefilter(index.drop("code", "error"), "entry", shortlist.select("entry"))
+    fetched = materialise(lookup(wanted, shortlist, ["entry"], "inner"))
+    tiles = _tiles(fetched.select("*", F.inline("meetings")).drop("meetings"), F.lit(1), tile_vectors)
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "entry long, links long, node long, other long")
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a tile: the rows that it links with, and the smallest ``other`` node it reaches."""
-    tile = tile.sort_by("is_probe")
-    split = len(tile) - int(tile["is_probe"].to_numpy().sum())
+    tile, split = _members_first(tile)
     entry, node, copies = (tile[name].to_numpy() for name in ("entry", "node", "copies"))
     ends = np.empty((2, 0), np.intp)
     if 0 < split < len(tile):
-        member, probe = _linked_pairs(tile[:split], tile[split:], quantiser, threshold)
+        member, probe = _linked_pairs(tile[:split], tile[split:], threshold)
         ends = np.stack([member, probe + split])
     links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
 
@@ -158,25 +158,17 @@ def _search_tile(tile: pa.Table, quantiser: ProductQuantiser, threshold: float)
     return pa.table({"entry": entry, "links": links, "node": node, "other": other}).filter(links > 0)
 
 
-def _linked_pairs(
-    members: pa.Table, probes: pa.Table, quantiser: ProductQuantiser, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _linked_pairs(members: pa.Table, probes: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The positions of linked members and probes, leaving out pairs that another list accounts for."""
-    queries = unit_vectors(_matrix(probes["vector"]))
-    codes = raw_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
-    reach = _radius(threshold) + members["error"].to_numpy()
-    candidate = quantiser.asymmetric_distances(codes, queries, members["list"][0].as_py()) <= reach[:, None]
     member_entry, probe_entry = members["entry"].to_numpy(), probes["entry"].to_numpy()
-    candidate &= member_entry[:, None] != probe_entry
-
-    rows, columns = np.flatnonzero(candidate.any(axis=1)), np.flatnonzero(candidate.any(axis=0))
-    cosines = unit_vectors(_matrix(members["vector"]))[rows] @ queries[columns].T
-    row, column = np.nonzero(candidate[np.ix_(rows, columns)] & (cosines >= threshold))
-    member, probe = rows[row], columns[column]
+    cosines = unit_vectors(as_matrix(members["vector"])) @ unit_vectors(as_matrix(probes["vector"])).T
+    member, probe = np.nonzero((cosines >= threshold) & (member_entry[:, None] != probe_entry))
 
     # Where the member probes the probe's own list too, the pair meets twice and counts in one order only.
-    probed_by_member = np.zeros((len(members), len(quantiser.centroids)), bool)
-    probed_by_member[pc.list_parent_indices(members["lists"]), pc.list_flatten(members["lists"])] = True
-    twice = probed_by_member[member, probes["home"].to_numpy()[probe]]
-    counts_here = ~twice | (member_entry[member] < probe_entry[probe])
+    homes, home_of_probe = np.unique(probes["home"].to_numpy(), return_inverse=True)
+    prober, probed = pc.list_parent_indices(members["lists"]).to_numpy(), pc.list_flatten(members["lists"]).to_numpy()
+    is_home = np.isin(probed, homes)
+    probed_by_member = np.zeros((len(members), len(homes)), bool)
+    probed_by_member[prober[is_home], np.searchsorted(homes, probed[is_home])] = True
+    counts_here = ~probed_by_member[member, home_of_probe[probe]] | (member_entry[member] < probe_entry[probe])
     return member[counts_here], probe[counts_here]

@@ -10,6 +10,7 @@ CODEWORDS = 256
 _POINTS_PER_CODEWORD = 24
 _CALIBRATION_PAIRS = 4000
 _FEWEST_TO_CALIBRATE = 200
+_BLOCK_ROWS, _BLOCK_CELLS = 2048, 1 << 22
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -18,6 +19,25 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def row_blocks(rows: int, columns: int) -> list[slice]:
+    """Runs of rows whose distances from so many columns take bounded memory."""
+    step = max(1, min(_BLOCK_ROWS, _BLOCK_CELLS // columns))
+    return [slice(begin, begin + step) for begin in range(0, rows, step)]
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    points, blocks = _resized(vectors, centres.shape[1]), row_blocks(len(vectors), len(centres))
+    return np.concatenate([_squared_distances(points[block], centres).argmin(axis=1) for block in blocks])
+
+
+def fit_centroids(sample: np.ndarray, lists: int, spacing: float) -> np.ndarray:
+    """At most ``lists`` centroids that start ``spacing`` apart, so that a crowd of near copies takes only one."""
+    points = _resized(sample, _padded_length(sample.shape[1]))
+    seeds = points[: 2 * lists]
+    crowded = np.tril(_squared_distances(seeds, seeds) < spacing**2, -1).any(axis=1)
+    return _k_means(points, seeds[~crowded][:lists])
+
+
 @dataclass(frozen=True)
 class ProductQuantiser:
     """Coarse ``centroids``, one per list, and for each subspace of the residuals a codebook."""
@@ -27,15 +47,18 @@ class ProductQuantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, spacing: float) -> "ProductQuantiser":
-        """At most ``lists`` centroids that start ``spacing`` apart, so that a crowd of near copies takes only one."""
-        subspaces = math.ceil(sample.shape[1] / SUBSPACE_DIMENSIONS)
-        points = _resized(sample, subspaces * SUBSPACE_DIMENSIONS)
-        seeds = points[: 2 * lists]
-        crowded = np.tril(_squared_distances(seeds, seeds) < spacing**2, -1).any(axis=1)
-        centroids = _k_means(points, seeds[~crowded][:lists])
-        points = points[-CODEWORDS * _POINTS_PER_CODEWORD :]
-        residuals = points - centroids[_squared_distances(points, centroids).argmin(axis=1)]
-        return cls(centroids, np.stack([_k_means(part, part[:CODEWORDS]) for part in np.hsplit(residuals, subspaces)]))
+        return cls.around(fit_centroids(sample, lists, spacing), sample)
+
+    @classmethod
+    def around(cls, centroids: np.ndarray, sample: np.ndarray) -> "ProductQuantiser":
+        """Codebooks for the residuals that given centroids leave of a sample."""
+        points = _resized(sample[-CODEWORDS * _POINTS_PER_CODEWORD :], centroids.shape[1])
+        parts = np.hsplit(points - centroids[nearest(points, centroids)], centroids.shape[1] // SUBSPACE_DIMENSIONS)
+        return cls(centroids, np.stack([_k_means(part, part[:CODEWORDS]) for part in parts]))
+
+    @staticmethod
+    def centroid_bytes(length: int) -> int:
+        return _padded_length(length) * np.dtype(np.float32).itemsize
 
     def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and its distance from the plane that divides that list from each other one."""
@@ -57,9 +80,15 @@ class ProductQuantiser:
         across = towards - middle * (towards * middle).sum(axis=1, keepdims=True)
         across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
         along, aside = middle * math.sqrt(1 - radius**2 / 4), across * radius / 2
-        (first_home, of_first), (second_home, of_second) = self.locate(along + aside), self.locate(along - aside)
-        pairs = np.arange(_CALIBRATION_PAIRS)
-        return float(np.quantile(np.minimum(of_first[pairs, second_home], of_second[pairs, first_home]), recall))
+
+        def needed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            (first_home, of_first), (second_home, of_second) = self.locate(first), self.locate(second)
+            pairs = np.arange(len(first))
+            return np.minimum(of_first[pairs, second_home], of_second[pairs, first_home])
+
+        blocks = row_blocks(_CALIBRATION_PAIRS, len(self.centroids))
+        margins = [needed(along[block] + aside[block], along[block] - aside[block]) for block in blocks]
+        return float(np.quantile(np.concatenate(margins), recall))
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace of each vector's residual, and how far the vector is from what they decode to."""
@@ -67,17 +96,30 @@ class ProductQuantiser:
         codes, errors = zip(*[(table.argmin(axis=1), table.min(axis=1)) for table in distances])
         return np.stack(codes, axis=1).astype(np.uint8), np.sqrt(np.maximum(sum(errors), 0))
 
-    def asymmetric_distances(self, codes: np.ndarray, queries: np.ndarray, list_id: int) -> np.ndarray:
-        """Distances from the coded members of one list (rows) to exact queries (columns), by table look-up."""
-        squared = np.zeros((len(codes), len(queries)), np.float32)
-        for part, codebook, column in zip(self._residuals(queries, list_id), self.codebooks, codes.T):
-            squared += _squared_distances(codebook, part)[column]
+    def asymmetric_distances(self, codes: np.ndarray, queries: np.ndarray, homes: np.ndarray | int) -> np.ndarray:
+        """Distances from coded vectors (rows), each of its list in ``homes``, to exact queries (columns).
+
+        A query's product with a coded vector is one look-up for the centroid and one per subspace. The tables of
+        the subspaces do not depend on the list, so codes from any number of lists share them.
+        """
+        points = _resized(queries, self.centroids.shape[1])
+        lists, places = np.unique(np.broadcast_to(homes, len(codes)), return_inverse=True)
+        centroids = self.centroids[lists]
+        decoded = centroids[places] + np.hstack([codebook[column] for codebook, column in zip(self.codebooks, codes.T)])
+        squared = ((points * points).sum(axis=1) - 2 * centroids @ points.T)[places]
+        squared += (decoded * decoded).sum(axis=1)[:, None]
+        for part, codebook, column in zip(np.hsplit(-2 * points, len(self.codebooks)), self.codebooks, codes.T):
+            squared += (codebook @ part.T)[column]
         return np.sqrt(np.maximum(squared, 0))
 
-    def _residuals(self, vectors: np.ndarray, lists: np.ndarray | int) -> list[np.ndarray]:
+    def _residuals(self, vectors: np.ndarray, lists: np.ndarray) -> list[np.ndarray]:
         return np.hsplit(_resized(vectors, self.centroids.shape[1]) - self.centroids[lists], len(self.codebooks))
 
 
+def _padded_length(length: int) -> int:
+    return math.ceil(length / SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS
+
+
 def _resized(vectors: np.ndarray, dimensions: int) -> np.ndarray:
     """Cut or padded with zeros. Neither moves two vectors apart, so no close pair is lost by it."""
     kept = vectors[:, :dimensions].astype(np.float32)
@@ -94,9 +136,8 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, seeds: np.ndarray, iterations: int = 8) -> np.ndarray:
     centres = seeds.copy()
     for _ in range(iterations):
-        blocks = np.array_split(points, math.ceil(len(points) / 2048))
-        nearest = np.concatenate([_squared_distances(block, centres).argmin(axis=1) for block in blocks])
-        counts = np.bincount(nearest, minlength=len(centres))
-        sums = np.stack([np.bincount(nearest, column, len(centres)) for column in points.T], axis=1)
+        homes = nearest(points, centres)
+        counts = np.bincount(homes, minlength=len(centres))
+        sums = np.stack([np.bincount(homes, column, len(centres)) for column in points.T], axis=1)
         centres[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
     return centres

@@ -3,8 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from lendloom.llm import embedding_dedup
+from lendloom.llm.batches import ship_library
 from lendloom.llm.embedding_dedup import find_near_duplicates
 from lendloom.llm.quantiser import ProductQuantiser, unit_vectors
+from lendloom.llm.vector_index import fit_quantiser
 from tests.llm.corpora import bag, smallest_reachable, with_clashing_columns
 from tests.tables import frame, values
 
@@ -59,6 +62,54 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
     assert (np.abs(quantiser.asymmetric_distances(codes, vectors, 3) - exact) <= errors[:, None] + 1e-3).all()
 
 
+def test_codes_of_many_lists_share_their_tables():
+    vectors = unit_vectors(np.random.default_rng(12).normal(size=(600, 24)))
+    quantiser = ProductQuantiser.fit(vectors, 20, spacing=0.3)
+    homes, _ = quantiser.locate(vectors)
+    codes, _ = quantiser.encode(vectors, homes)
+    residuals = [np.concatenate([book[word] for book, word in zip(quantiser.codebooks, code)]) for code in codes]
+    exact = np.linalg.norm((quantiser.centroids[homes] + residuals)[:, None] - vectors[:50], axis=2)
+    assert np.allclose(quantiser.asymmetric_distances(codes, vectors[:50], homes), exact, atol=2e-3)
+
+
+def test_lists_outgrow_the_sample_until_their_centroids_fill_the_limit(spark):
+    ship_library(spark)
+    vectors = np.random.default_rng(13).normal(size=(10_000, 14)).tolist()
+    rows = [(f"{place:05}", 14, vector) for place, vector in enumerate(vectors)]
+    table = frame(spark, "digest string, length int, vector array<float>", rows)
+    # The sample alone bears 10 lists, and the table wants 100.
+    centroids = fit_quantiser(table, 0.3, 1, sample_size=160)[0].centroids
+    assert 85 <= len(centroids) <= 100
+    assert np.array_equal(fit_quantiser(table.repartition(5), 0.3, 1, sample_size=160)[0].centroids, centroids)
+    limited, _ = fit_quantiser(table, 0.3, 1, sample_size=160, centroid_bytes=2560)
+    assert 2000 < limited.centroids.nbytes <= 2560
+
+
+def test_lists_fitted_by_region_lose_no_link_when_a_crowd_fills_one_region(spark):
+    draw = np.random.default_rng(14)
+    plain = unit_vectors(draw.normal(size=(700, 24)))
+    near = at_cosine(draw, plain[[0] * 600 + list(range(500))], draw.uniform(0.94, 1, 1100))
+    vectors = draw.permutation(np.vstack([plain, near]).astype(np.float32))
+    found = find_near_duplicates(embeddings(spark, enumerate(vectors.tolist())), recall=1, sample_size=80)
+    assert values(found, "vec_id", "n_links") == list(enumerate(true_links(vectors).sum(axis=1)))
+
+
+def test_only_vectors_with_a_candidate_are_fetched_for_the_exact_cosine(spark, monkeypatch):
+    draw = np.random.default_rng(15)
+    plain = unit_vectors(draw.normal(size=(3000, 64)))
+    vectors = np.vstack([plain, at_cosine(draw, plain[:50], np.full(50, 0.97))]).astype(np.float32)
+    rerank, fetched = embedding_dedup._rerank, []
+
+    def counting(index, shortlist, *settings):
+        fetched.append(shortlist.count())
+        return rerank(index, shortlist, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_rerank", counting)
+    found = find_near_duplicates(embeddings(spark, enumerate(vectors.tolist())), recall=1)
+    assert found.where("n_links = 1").count() == 100
+    assert 100 <= fetched[0] < 150
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(2 * unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1e30]), (22, [1e-44, 0.0])]
