@@ -19,6 +19,10 @@ class TrailingWindows:
         self.lengths = lengths
         self.first_day = month_end(self.ends[0], -max(lengths)) + timedelta(days=1)
 
+    def months_behind(self, end: date) -> list[date]:
+        """The first day of each month in the longest window that has this end."""
+        return [month_end(end, -earlier).replace(day=1) for earlier in range(max(self.lengths))]
+
     def cover_day(self, day: str) -> Column:
         """Whether a date lies between the earliest start and the latest end, in a way that reaches the scan."""
         return F.col(day).between(self.first_day, self.ends[-1])

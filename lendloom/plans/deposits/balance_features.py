@@ -6,21 +6,30 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import is_month_end, previous_month_end
+from lendloom.functions.dates import is_month_end, month_of, previous_month_end
 from lendloom.functions.measures import MONEY, mean, ratio
 from lendloom.operators.trailing import TrailingWindows, window_holds
 from lendloom.plans.deposits.ledgers import core_accounts
+from lendloom.plans.feature_tables import FeatureTable
 
 WINDOW_MONTHS = (3, 6, 12)
 SERIES = ["customer_id", "all_types", "account_type"]
 
 
+def _counted(balances: DataFrame) -> DataFrame:
+    return core_accounts(balances).where(is_month_end("full_date")).dropna(subset=["customer_id", "total_balance"])
+
+
+def _inputs(balances: DataFrame) -> DataFrame:
+    month = month_of("full_date").alias("month")
+    return _counted(balances).select(month, "customer_id", "account_type", "total_balance")
+
+
 def _month_end_balances(balances: DataFrame, windows: TrailingWindows) -> DataFrame:
     """The ``balance`` of each series per month-end: of each account type, and of ``all_types`` together."""
     return (
-        core_accounts(balances)
-        .where(windows.cover_day("full_date") & is_month_end("full_date"))
-        .dropna(subset=["customer_id", "total_balance"])
+        _counted(balances)
+        .where(windows.cover_day("full_date"))
         .groupBy("customer_id", "account_type", "full_date")
         .agg(F.sum("total_balance").alias("balance"))
         # However many accounts a customer has, one row per type and month is left, and no later step shuffles.
@@ -66,3 +75,6 @@ def balance_features(balances: DataFrame, months: Sequence[date], lengths: Seque
         )
         .withColumn("share_of_all", ratio("balance_avg", of_all_types))
     )
+
+
+TABLE = FeatureTable("balance_features", "account_balances", WINDOW_MONTHS, _inputs, balance_features)

@@ -12,6 +12,7 @@ from lendloom.operators.cumulative import with_running_totals
 from lendloom.operators.joins import broadcast_if_small, lookup
 from lendloom.operators.trailing import TrailingWindows
 from lendloom.plans.deposits.ledgers import succeeded
+from lendloom.plans.feature_tables import FeatureTable
 
 WINDOW_MONTHS = (1, 3, 6, 12)
 
@@ -23,10 +24,19 @@ QUARTERS = {"amount_pct25": 1, "amount_pct75": 3}
 LONGEST_SERIES = 50_000
 
 
+def _counted(transactions: DataFrame) -> DataFrame:
+    return transactions.where(succeeded() & F.col("customer_id").isNotNull())
+
+
+def _inputs(transactions: DataFrame) -> DataFrame:
+    day = day_of("transaction_datetime")
+    return _counted(transactions).select(month_of(day).alias("month"), day.alias("day"), *SERIES, "transaction_amount")
+
+
 def payments_in(transactions: DataFrame, windows: TrailingWindows) -> DataFrame:
     """The ``SERIES``, ``day`` and ``amount`` of the customers' successful transactions that the windows cover."""
     time = "transaction_datetime"
-    covered = transactions.where(succeeded() & F.col("customer_id").isNotNull() & windows.cover_time(time))
+    covered = _counted(transactions).where(windows.cover_time(time))
     return covered.select(*SERIES, day_of(time).alias("day"), F.col("transaction_amount").alias("amount"))
 
 
@@ -103,3 +113,6 @@ def _ranked_quartiles(payments: DataFrame, windows: TrailingWindows) -> DataFram
         for name, quarters in QUARTERS.items()
     ]
     return with_running_totals(tallies, FEATURE_KEY, "amount", ["values"]).groupBy(*FEATURE_KEY).agg(*quartiles)
+
+
+TABLE = FeatureTable("transaction_features", "bank_transactions", WINDOW_MONTHS, _inputs, transaction_features)

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.defaults import AS_OF, FEATURE_MONTHS, REVIEW_DATE
-from lendloom.plans.deposits import exchange, features, products, transactions
-from lendloom.plans.deposits.balance_features import balance_features
-from lendloom.plans.refresh import refresh_recent_days, replace_feature_months
+from lendloom.plans.deposits import balance_features, exchange, features, products, transactions
+from lendloom.plans.refresh import refresh_recent_days
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -68,22 +67,32 @@ def daily_transaction_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_feature_table(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = FEATURE_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    months: Sequence[date] = FEATURE_MONTHS,
+    keep_fresh: bool = False,
 ) -> DataFrame:
     """Model features from each customer's transactions per category, over the last 1, 3, 6 and 12 months.
 
-    They are stored by month in ``transaction_features``. A rerun replaces its own ``months`` and no others.
+    They are stored by month in ``transaction_features``. A rerun replaces its own ``months`` and no others; with
+    ``keep_fresh``, only those of them whose windows hold a changed transaction.
     """
-    rows = features.transaction_features(Warehouse(spark, data_dir).transactions, months)
-    return replace_feature_months(TableStore(spark, output), "transaction_features", rows, months)
+    return features.TABLE.refresh(TableStore(spark, output), Warehouse(spark, data_dir), months, keep_fresh)
 
 
 def balance_feature_table(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = FEATURE_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    months: Sequence[date] = FEATURE_MONTHS,
+    keep_fresh: bool = False,
 ) -> DataFrame:
     """Model features from each customer's balances per deposit product, over the last 3, 6 and 12 month-ends.
 
-    They are stored by month in ``balance_features``. A rerun replaces its own ``months`` and no others.
+    They are stored by month in ``balance_features``. A rerun replaces its own ``months`` and no others; with
+    ``keep_fresh``, only those of them whose windows hold a changed balance.
     """
-    rows = balance_features(Warehouse(spark, data_dir).balances, months)
-    return replace_feature_months(TableStore(spark, output), "balance_features", rows, months)
+    return balance_features.TABLE.refresh(TableStore(spark, output), Warehouse(spark, data_dir), months, keep_fresh)

@@ -14,6 +14,7 @@ from lendloom.functions.dates import day_of, epoch_seconds, month_of
 from lendloom.functions.measures import any_row, mean, ratio, total
 from lendloom.operators.reshape import stack
 from lendloom.operators.trailing import TrailingWindows, window_holds
+from lendloom.plans.feature_tables import FeatureTable
 
 WINDOW_MONTHS = (1, 3, 6)
 FEATURE_KEY = ["feature_date", "customer_id", "window_months"]
@@ -23,10 +24,18 @@ SAVINGS_POCKET = "pocket"
 MAKE, VERSION = "make", "app_version"
 
 
+def _counted(events: DataFrame) -> DataFrame:
+    return events.where(F.col("customer_id").isNotNull() & F.col("session_id").isNotNull())
+
+
+def _inputs(events: DataFrame) -> DataFrame:
+    columns = ["event_time", "customer_id", "session_id", "event_name", f"device.{MAKE}", f"device.{VERSION}"]
+    return _counted(events).select(month_of("event_time").alias("month"), *columns)
+
+
 def session_events(events: DataFrame, windows: TrailingWindows) -> DataFrame:
     """The events of logged-in sessions that the windows cover."""
-    in_session = F.col("customer_id").isNotNull() & F.col("session_id").isNotNull()
-    return events.where(in_session & windows.cover_time("event_time"))
+    return _counted(events).where(windows.cover_time("event_time"))
 
 
 def activity_features(events: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -130,3 +139,6 @@ def _device_features(events: DataFrame, windows: TrailingWindows) -> DataFrame:
             F.max(F.when(is_make, F.col("last")))["value"].alias("latest_make"),
         )
     )
+
+
+TABLE = FeatureTable("app_activity_features", "app_events", WINDOW_MONTHS, _inputs, activity_features)

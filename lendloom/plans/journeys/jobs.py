@@ -11,7 +11,6 @@ from lendloom.operators.lineage import materialise
 from lendloom.plans.eligibility.panel import PANEL_KEY
 from lendloom.plans.journeys import activity, applications, marketing, sessions, stages
 from lendloom.plans.marts import Marts
-from lendloom.plans.refresh import replace_feature_months
 from lendloom.sources.store import TableStore
 from lendloom.sources.warehouse import Warehouse
 
@@ -107,12 +106,16 @@ def offer_application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_activity_feature_table(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, months: Sequence[date] = FEATURE_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    months: Sequence[date] = FEATURE_MONTHS,
+    keep_fresh: bool = False,
 ) -> DataFrame:
     """Model features from each customer's app use, sessions and devices, over the last 1, 3 and 6 months.
 
     They are stored by month in ``app_activity_features``. A rerun of some ``months`` takes in their late events and
-    leaves the others alone.
+    leaves the others alone. With ``keep_fresh`` it finds out by itself which of them have any.
     """
-    rows = activity.activity_features(Warehouse(spark, data_dir).app_events, months)
-    return replace_feature_months(TableStore(spark, output), "app_activity_features", rows, months)
+    return activity.TABLE.refresh(TableStore(spark, output), Warehouse(spark, data_dir), months, keep_fresh)

@@ -1,16 +1,19 @@
 """Refreshing a stored table of dated rows without computing all of history again."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import is_any_of, month_end
 from lendloom.sources.store import TableStore
 
 
+def source_digest(source: object) -> str:
+    return hashlib.sha256(repr(source).encode()).hexdigest()[:16]
+
+
 def refresh_changed_dates(
     store: TableStore,
     table: str,
@@ -26,7 +29,7 @@ def refresh_changed_dates(
     it lacks, wherever an earlier run stopped. ``build`` returns the rows of some dates. A date that has lost its
     sources is dropped, and if nothing has changed, nothing is written.
     """
-    wanted = {day: hashlib.sha256(repr(source).encode()).hexdigest()[:16] for day, source in sources.items()}
+    wanted = {day: source_digest(source) for day, source in sources.items()}
     stored = store.current(table)
     if rebuild or stored is None or "sources" not in stored.notes:
         due, replaced = list(wanted), None
@@ -60,10 +63,3 @@ def refresh_recent_days(
         start = min(as_of, first_run_due) - timedelta(days=days - 1)
         refreshed = store.read_version(previous).where(F.col(day) < start).unionByName(aggregate_from(start))
     return store.publish(table, refreshed, notes={"as_of": as_of.isoformat()})
-
-
-def replace_feature_months(store: TableStore, table: str, rows: DataFrame, months: Iterable[date]) -> DataFrame:
-    """Store the features of some months in place of those stored for them, and return them. Other months stay."""
-    month_ends = set(map(month_end, months))
-    stored = store.publish(table, rows, partition_by=["feature_date"], only_dates=month_ends)
-    return stored.where(is_any_of("feature_date", month_ends))
