@@ -1,13 +1,18 @@
 """Trailing windows of whole calendar months, for features that are built from monthly partial results."""
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import ColumnLike, as_column
 from lendloom.functions.dates import midnight, month_end, month_number, months_apart
 
+# The features of so many raw rows take a few hundred megabytes while they are sorted for writing.
+ROWS_PER_TASK = 200_000
+
 
 class TrailingWindows:
     """For the month of each given day and each of the ``lengths``, the window of so many months that ends with it."""
@@ -47,6 +52,52 @@ class TrailingWindows:
         own_windows = F.get(F.expr(f"array({', '.join(by_month)})"), months_apart(F.lit(self.first_day), day))
         return rows.select("*", F.inline(own_windows))
 
+    def cut(self, series: DataFrame) -> DataFrame:
+        """Each row once per window that holds some of its ``history``, with those entries as ``held``.
+
+        A window runs for ``window_months`` from ``window_start`` through ``feature_date``. Its features follow from
+        that one row, so unlike after ``spread`` nothing has to be grouped once the rows have multiplied.
+        """
+        bounds = [
+            f"named_struct('feature_date', DATE '{end}', 'window_months', {length}, "
+            f"'window_start', DATE '{month_end(end, -length) + timedelta(days=1)}')"
+            for end in self.ends
+            for length in self.lengths
+        ]
+
+        def with_entries(window: Column) -> Column:
+            start, end = window["window_start"], window["feature_date"]
+            held = F.filter("history", lambda entry: entry["day"].between(start, end)).alias("held")
+            months = window["window_months"].alias("window_months")
+            return F.struct(end.alias("feature_date"), months, start.alias("window_start"), held)
+
+        windows = F.transform(F.expr(f"array({', '.join(bounds)})"), with_entries)
+        return series.select("*", F.inline(windows)).drop("history").where(F.size("held") > 0)
+
+
+def history_tasks(rows: DataFrame) -> int:
+    """Among how many tasks to divide the series of these raw rows, which are counted for it.
+
+    Adaptive execution sizes a task by the bytes that it reads, and cannot know that they turn into many windows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / ROWS_PER_TASK / cores))
+
+
+def history_of(day: ColumnLike, *fields: ColumnLike) -> Column:
+    """An aggregate: a series' monthly results as entries with a ``day`` and the ``fields``, oldest first."""
+    return F.sort_array(F.collect_list(F.struct(as_column(day).alias("day"), *fields)))
+
+
+def in_window(day: Column) -> Column:
+    """On a row of ``cut``: whether its window holds a date. Null without that date."""
+    return day.between(F.col("window_start"), F.col("feature_date"))
+
+
+def sum_of(values: ColumnLike, kind: str = "bigint") -> Column:
+    """The sum of an array without nulls, in the type ``kind``."""
+    return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: (so_far + value).cast(kind))
+
 
 def window_holds(earlier_day: str) -> Column:
     """On a row of ``spread``: whether its window reaches back to another date too. Null without that date."""

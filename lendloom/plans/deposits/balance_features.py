@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import is_month_end, month_of, previous_month_end
-from lendloom.functions.measures import MONEY, mean, ratio
-from lendloom.operators.trailing import TrailingWindows, window_holds
+from lendloom.functions.measures import MONEY, ratio
+from lendloom.operators.trailing import TrailingWindows, history_of, history_tasks, in_window, sum_of
 from lendloom.plans.deposits.ledgers import core_accounts
 from lendloom.plans.feature_tables import FeatureTable
 
@@ -27,13 +27,12 @@ def _inputs(balances: DataFrame) -> DataFrame:
 
 def _month_end_balances(balances: DataFrame, windows: TrailingWindows) -> DataFrame:
     """The ``balance`` of each series per month-end: of each account type, and of ``all_types`` together."""
+    covered = _counted(balances).where(windows.cover_day("full_date"))
     return (
-        _counted(balances)
-        .where(windows.cover_day("full_date"))
-        .groupBy("customer_id", "account_type", "full_date")
+        covered.groupBy("customer_id", "account_type", "full_date")
         .agg(F.sum("total_balance").alias("balance"))
         # However many accounts a customer has, one row per type and month is left, and no later step shuffles.
-        .repartition("customer_id")
+        .repartition(history_tasks(covered), "customer_id")
         .withColumn("all_types", F.explode(F.lit([False, True])))
         .withColumn("account_type", F.when(~F.col("all_types"), F.col("account_type")))
         .groupBy(*SERIES, "full_date")
@@ -49,32 +48,62 @@ def balance_features(balances: DataFrame, months: Sequence[date], lengths: Seque
     windows, balance, day = TrailingWindows(months, lengths), F.col("balance"), F.col("full_date")
     by_date = Window.partitionBy(*SERIES).orderBy(day)
     follows_on = F.lag(day).over(by_date) == F.col("day_before")
+    before = F.when(F.col("before") > 0, F.col("before"))
+    history = history_of(
+        day,
+        balance,
+        balance.cast("double").alias("level"),
+        F.when(4 * balance >= 5 * before, F.col("day_before")).alias("rose_since"),
+        F.when(4 * balance <= 3 * before, F.col("day_before")).alias("fell_since"),
+    )
+    of_all_types = F.first(F.when(F.col("all_types"), F.col("history")), ignorenulls=True)
     series = (
         _month_end_balances(balances, windows)
         .withColumn("day_before", previous_month_end(day))
         .withColumn("before", F.when(follows_on, F.lag(balance).over(by_date)))
+        .groupBy(*SERIES)
+        .agg(history.alias("history"))
+        .withColumn("overall", of_all_types.over(Window.partitionBy("customer_id")))
     )
-    before = F.when(window_holds("day_before") & (F.col("before") > 0), F.col("before"))
-    latest = F.max(F.when(day == F.col("feature_date"), balance))
-    of_customer = Window.partitionBy("customer_id", "feature_date", "window_months")
-    of_all_types = F.max(F.when(F.col("all_types"), F.col("balance_avg"))).over(of_customer)
+    first, last = F.element_at("held", 1), F.element_at("held", -1)
     return (
-        windows.spread(series, "full_date")
-        .groupBy("feature_date", *SERIES, "window_months")
-        .agg(
-            F.count("*").alias("months"),
-            latest.alias("balance_latest"),
-            F.min(balance).alias("balance_min"),
-            F.max(balance).alias("balance_max"),
-            mean(balance).alias("balance_avg"),
-            F.stddev_samp(balance).alias("balance_stdev"),
-            ratio(latest, mean(balance)).alias("latest_over_avg"),
-            (F.max_by(balance, day) - F.min_by(balance, day)).cast(MONEY).alias("balance_diff"),
-            F.count_if(4 * balance >= 5 * before).alias("rises_25pct"),
-            F.count_if(4 * balance <= 3 * before).alias("falls_25pct"),
+        windows.cut(series)
+        .withColumn("balances", F.col("held.balance"))
+        .withColumn("overall", F.filter("overall", lambda entry: in_window(entry["day"])))
+        .withColumn("balance_latest", F.when(last["day"] == F.col("feature_date"), last["balance"]))
+        .withColumn("balance_avg", ratio(sum_of("balances", MONEY), F.size("held")))
+        .select(
+            "feature_date",
+            *SERIES,
+            "window_months",
+            F.size("held").cast("bigint").alias("months"),
+            "balance_latest",
+            F.array_min("balances").alias("balance_min"),
+            F.array_max("balances").alias("balance_max"),
+            "balance_avg",
+            _sample_stdev("held.level").alias("balance_stdev"),
+            ratio("balance_latest", "balance_avg").alias("latest_over_avg"),
+            (last["balance"] - first["balance"]).cast(MONEY).alias("balance_diff"),
+            F.size(F.filter("held.rose_since", in_window)).cast("bigint").alias("rises_25pct"),
+            F.size(F.filter("held.fell_since", in_window)).cast("bigint").alias("falls_25pct"),
+            ratio("balance_avg", ratio(sum_of("overall.balance", MONEY), F.size("overall"))).alias("share_of_all"),
         )
-        .withColumn("share_of_all", ratio("balance_avg", of_all_types))
     )
 
 
+def _sample_stdev(values: str) -> Column:
+    """Of an array of doubles, by Welford's method, which gives exactly 0 for equal values. Null for a single one."""
+
+    def moments(count: Column, mean: Column, squares: Column) -> Column:
+        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
+
+    def add(so_far: Column, value: Column) -> Column:
+        count, distance = so_far["count"] + 1, value - so_far["mean"]
+        shift = distance / count
+        return moments(count, so_far["mean"] + shift, so_far["squares"] + distance * (distance - shift))
+
+    start = moments(F.lit(0.0), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(values, start, add, lambda whole: F.sqrt(ratio(whole["squares"], whole["count"] - 1)))
+
+
 TABLE = FeatureTable("balance_features", "account_balances", WINDOW_MONTHS, _inputs, balance_features)
