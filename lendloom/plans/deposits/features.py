@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import day_of, month_of
-from lendloom.functions.measures import money_total, ratio
+from lendloom.functions.measures import MONEY, money_total, ratio
 from lendloom.operators.cumulative import with_running_totals
 from lendloom.operators.joins import broadcast_if_small, lookup
-from lendloom.operators.trailing import TrailingWindows
+from lendloom.operators.trailing import TrailingWindows, history_of, history_tasks, sum_of
 from lendloom.plans.deposits.ledgers import succeeded
 from lendloom.plans.feature_tables import FeatureTable
 
@@ -45,16 +45,16 @@ def transaction_features(
 ) -> DataFrame:
     """Counts, recency, amounts and their exact quartiles, per ``FEATURE_KEY`` that has a successful transaction.
 
-    A month lies in up to 22 windows. Its totals are repeated for them after the only shuffle of an ordinary series.
+    A month lies in up to 22 windows. They are cut from one row per series, so its amounts are not grouped per window.
     """
     windows = TrailingWindows(months, WINDOW_MONTHS)
     payments = payments_in(transactions, windows)
     hot = broadcast_if_small(payments.groupBy(*SERIES).count().where(F.col("count") > longest_series).drop("count"))
 
-    ordinary = lookup(payments, hot, SERIES, "left_anti", match_nulls=True).repartition(*SERIES)
+    ordinary = lookup(payments, hot, SERIES, "left_anti", match_nulls=True)
     places = {name: F.ceil(F.size("amounts") * quarters / 4).cast("int") for name, quarters in QUARTERS.items()}
     features = (
-        _totals(ordinary, windows, listed=F.col("amount"))
+        _totals(ordinary.repartition(history_tasks(payments), *SERIES), windows, listed=F.col("amount"))
         .withColumns({name: F.get("amounts", place - 1) for name, place in places.items()})
         .drop("amounts")
     )
@@ -67,8 +67,8 @@ def transaction_features(
 
 def _totals(payments: DataFrame, windows: TrailingWindows, listed: Column) -> DataFrame:
     """All features but the quartiles, from days by way of months, and the sorted ``amounts`` that are ``listed``."""
-    amounts = F.flatten(F.collect_list("amounts"))
-    monthly = (
+    totals = ["transactions", "values", "amount_sum", "active_days", "daily_max", "amounts"]
+    series = (
         payments.groupBy(*SERIES, "day")
         .agg(
             F.count("*").alias("transactions"),
@@ -78,24 +78,28 @@ def _totals(payments: DataFrame, windows: TrailingWindows, listed: Column) -> Da
         )
         .groupBy(*SERIES, month_of("day").alias("month"))
         .agg(
-            *[F.sum(name).alias(name) for name in ("transactions", "values", "amount_sum")],
+            *[F.sum(name).alias(name) for name in ("transactions", "values")],
+            money_total("amount_sum").alias("amount_sum"),
             F.count("*").alias("active_days"),
             F.max("transactions").alias("daily_max"),
             F.max("day").alias("latest_day"),
-            amounts.alias("amounts"),
+            F.flatten(F.collect_list("amounts")).alias("amounts"),
         )
+        .groupBy(*SERIES)
+        .agg(history_of("latest_day", *totals).alias("history"))
     )
     return (
-        windows.spread(monthly, "month")
-        .groupBy(*FEATURE_KEY)
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.sum("active_days").alias("active_days"),
-            F.max("daily_max").alias("daily_max"),
-            F.datediff("feature_date", F.max("latest_day")).alias("days_since_latest"),
-            money_total("amount_sum").alias("amount_sum"),
-            ratio(F.sum("amount_sum"), F.sum("values")).alias("amount_avg"),
-            F.sort_array(amounts).alias("amounts"),
+        windows.cut(series)
+        .withColumn("amount_sum", sum_of("held.amount_sum", MONEY))
+        .select(
+            *FEATURE_KEY,
+            sum_of("held.transactions").alias("transactions"),
+            sum_of("held.active_days").alias("active_days"),
+            F.array_max("held.daily_max").alias("daily_max"),
+            F.datediff("feature_date", F.array_max("held.day")).alias("days_since_latest"),
+            "amount_sum",
+            ratio("amount_sum", sum_of("held.values")).alias("amount_avg"),
+            F.sort_array(F.flatten("held.amounts")).alias("amounts"),
         )
     )
 

@@ -7,6 +7,7 @@ import pytest
 
 from lendloom.operators import trailing
 from lendloom.plans.deposits.balance_features import balance_features
+from lendloom.plans.deposits.features import transaction_features
 from tests.probes import physical_plan
 from tests.tables import frame
 
@@ -15,6 +16,10 @@ MARCH = date(2025, 3, 31)
 # For each raw table: what builds its features, and a row that counts.
 CASES = {
     "account_balances": (balance_features, {"source_table": "CORE", "full_date": "2025-03-31", "total_balance": 1}),
+    "bank_transactions": (
+        transaction_features,
+        {"transaction_status": "SUCCEED", "transaction_datetime": "2025-03-01", "transaction_amount": 1},
+    ),
 }
 
 
