@@ -97,8 +97,3 @@ def in_window(day: Column) -> Column:
 def sum_of(values: ColumnLike, kind: str = "bigint") -> Column:
     """The sum of an array without nulls, in the type ``kind``."""
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: (so_far + value).cast(kind))
-
-
-def window_holds(earlier_day: str) -> Column:
-    """On a row of ``spread``: whether its window reaches back to another date too. Null without that date."""
-    return months_apart(earlier_day, "feature_date") < F.col("window_months")

@@ -7,13 +7,13 @@ task never sees more of one customer than those totals or the distinct events of
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import day_of, epoch_seconds, month_of
-from lendloom.functions.measures import any_row, mean, ratio, total
+from lendloom.functions.dates import day_of, epoch_seconds, month_of, months_apart
+from lendloom.functions.measures import any_row, holds, ratio
 from lendloom.operators.reshape import stack
-from lendloom.operators.trailing import TrailingWindows, window_holds
+from lendloom.operators.trailing import TrailingWindows, history_of, history_tasks, in_window, sum_of
 from lendloom.plans.feature_tables import FeatureTable
 
 WINDOW_MONTHS = (1, 3, 6)
@@ -42,15 +42,32 @@ def activity_features(events: DataFrame, months: Sequence[date]) -> DataFrame:
     """Volume, night use, sessions and device changes, per ``FEATURE_KEY`` with an event."""
     windows = TrailingWindows(months, WINDOW_MONTHS)
     events = session_events(events, windows)
+    tasks = history_tasks(events)
+    customers = (
+        _volume_history(events, tasks)
+        .join(_session_history(events, windows, tasks).withColumnRenamed("history", "stretches"), "customer_id")
+        .join(_device_history(events, tasks).withColumnRenamed("history", "devices"), "customer_id", "left")
+    )
     return (
-        _volumes(events, windows)
-        .join(session_features(events, windows), FEATURE_KEY)
-        .join(_device_features(events, windows), FEATURE_KEY, "left")
-        .fillna(0, ["device_changes", "version_changes"])
+        windows.cut(customers)
+        .withColumn("stretches", F.filter("stretches", _fills_window))
+        .withColumns({"makes": _trait_entries(MAKE), "versions": _trait_entries(VERSION)})
+        .select(
+            *FEATURE_KEY,
+            sum_of("held.events").alias("events"),
+            sum_of("held.active_days").alias("active_days"),
+            F.array_max("held.daily_max").alias("daily_max"),
+            sum_of("held.night_days").alias("night_days"),
+            ratio(sum_of("held.pocket_events"), sum_of("held.events")).alias("pocket_share"),
+            *_session_measures(),
+            _changes("makes").alias("device_changes"),
+            _changes("versions").alias("version_changes"),
+            F.array_max("makes.last")["value"].alias("latest_make"),
+        )
     )
 
 
-def _volumes(events: DataFrame, windows: TrailingWindows) -> DataFrame:
+def _volume_history(events: DataFrame, tasks: int) -> DataFrame:
     at_night = ~F.hour("event_time").between(NIGHT_ENDS, NIGHT_STARTS - 1)
     monthly = (
         events.groupBy("customer_id", day_of("event_time").alias("day"))
@@ -59,6 +76,7 @@ def _volumes(events: DataFrame, windows: TrailingWindows) -> DataFrame:
             F.count_if(F.col("event_name").contains(SAVINGS_POCKET)).alias("pocket_events"),
             any_row(at_night).alias("at_night"),
         )
+        .repartition(tasks, "customer_id")
         .groupBy("customer_id", month_of("day").alias("month"))
         .agg(
             *[F.sum(name).alias(name) for name in ("events", "pocket_events")],
@@ -67,39 +85,57 @@ def _volumes(events: DataFrame, windows: TrailingWindows) -> DataFrame:
             F.count_if("at_night").alias("night_days"),
         )
     )
-    return (
-        windows.spread(monthly, "month")
-        .groupBy(*FEATURE_KEY)
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("active_days").alias("active_days"),
-            F.max("daily_max").alias("daily_max"),
-            F.sum("night_days").alias("night_days"),
-            ratio(F.sum("pocket_events"), F.sum("events")).alias("pocket_share"),
-        )
-    )
+    history = history_of("month", "events", "pocket_events", "active_days", "daily_max", "night_days")
+    return monthly.groupBy("customer_id").agg(history.alias("history"))
 
 
 def session_features(events: DataFrame, windows: TrailingWindows) -> DataFrame:
     """The number and length of sessions. One that crosses a window's edge counts with the part inside it."""
-    second = epoch_seconds("event_time")
-    monthly = events.groupBy("customer_id", "session_id", month_of("event_time").alias("month")).agg(
-        F.min(second).alias("first"), F.max(second).alias("last")
-    )
+    held = windows.cut(_session_history(events, windows, history_tasks(events)))
+    return held.withColumn("stretches", F.filter("held", _fills_window)).select(*FEATURE_KEY, *_session_measures())
+
+
+def _session_history(events: DataFrame, windows: TrailingWindows, tasks: int) -> DataFrame:
+    """Each customer's stretches of sessions, added up by the months that they span and that adjoin them.
+
+    A stretch runs from one of a session's months through the same or a later one, so most sessions have just one.
+    """
+    second, seconds = epoch_seconds("event_time"), F.col("last") - F.col("first")
+    by_month = Window.partitionBy("customer_id", "session_id").orderBy("month")
+    start = F.struct(F.col("month").alias("first_month"), "month_before", "first")
+    months = ["month", "first_month", "month_before", "month_after"]
     return (
-        windows.spread(monthly.repartition("customer_id", "session_id"), "month")
-        .groupBy(*FEATURE_KEY, "session_id")
-        .agg((F.max("last") - F.min("first")).alias("seconds"))
-        .groupBy(*FEATURE_KEY)
-        .agg(
-            F.count("*").alias("sessions"),
-            mean("seconds").alias("session_seconds_avg"),
-            F.max("seconds").cast("double").alias("session_seconds_max"),
-        )
+        events.groupBy("customer_id", "session_id", month_of("event_time").alias("month"))
+        .agg(F.min(second).alias("first"), F.max(second).alias("last"))
+        .repartition(tasks, "customer_id", "session_id")
+        .withColumns({"month_before": F.lag("month").over(by_month), "month_after": F.lead("month").over(by_month)})
+        .withColumn("starts", F.collect_list(start).over(by_month))
+        .select("customer_id", "month", "month_after", "last", F.inline("starts"))
+        .where(months_apart("first_month", "month") < max(windows.lengths))
+        .groupBy("customer_id", *months)
+        .agg(F.count("*").alias("sessions"), F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest"))
+        .repartition(tasks, "customer_id")
+        .groupBy("customer_id")
+        .agg(history_of(*months, "sessions", "seconds", "longest").alias("history"))
     )
 
 
-def _hourly_changes(events: DataFrame) -> DataFrame:
+def _fills_window(stretch: Column) -> Column:
+    """Whether a stretch is exactly the part of its sessions that lies in the row's window."""
+    goes_on = holds(in_window(stretch["month_before"]) | in_window(stretch["month_after"]))
+    return in_window(stretch["day"]) & in_window(stretch["first_month"]) & ~goes_on
+
+
+def _session_measures() -> list[Column]:
+    sessions = sum_of("stretches.sessions")
+    return [
+        sessions.alias("sessions"),
+        ratio(sum_of("stretches.seconds", "decimal(38,6)"), sessions).alias("session_seconds_avg"),
+        F.array_max("stretches.longest").cast("double").alias("session_seconds_max"),
+    ]
+
+
+def _hourly_changes(events: DataFrame, tasks: int) -> DataFrame:
     """Per customer, ``trait`` of the device and hour: the ``first`` and ``last`` value, and the ``changes`` between."""
     hour = ["customer_id", "day", "hour"]
     traits = stack({"trait": trait, "value": F.col(trait)} for trait in (MAKE, VERSION))
@@ -109,7 +145,7 @@ def _hourly_changes(events: DataFrame) -> DataFrame:
         events.select("customer_id", "event_time", f"device.{MAKE}", f"device.{VERSION}")
         .distinct()
         .withColumns({"day": day_of("event_time"), "hour": F.hour("event_time")})
-        .repartition(*hour)
+        .repartition(tasks, *hour)
         .select(*hour, "event_time", traits)
         .where(F.col("value").isNotNull())
         .withColumn("is_change", F.col("value") != F.lag("value").over(in_hour))
@@ -118,27 +154,30 @@ def _hourly_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def _device_features(events: DataFrame, windows: TrailingWindows) -> DataFrame:
+def _device_history(events: DataFrame, tasks: int) -> DataFrame:
     """A change from one hour to the next counts in the windows that hold both, which may lie months apart."""
     by_hour = Window.partitionBy("customer_id", "trait").orderBy("day", "hour")
     monthly = (
-        _hourly_changes(events)
+        _hourly_changes(events, tasks)
+        .repartition(tasks, "customer_id")
         .withColumn("differs", F.col("first.value") != F.lag("last.value").over(by_hour))
         .withColumn("month_before", month_of(F.lag("day").over(by_hour)))
         .groupBy("customer_id", "trait", month_of("day").alias("month"), "month_before")
         .agg(F.sum("changes").alias("within"), F.count_if("differs").alias("across"), F.max("last").alias("last"))
     )
-    changes = F.col("within") + F.when(window_holds("month_before"), F.col("across")).otherwise(0)
-    is_make = F.col("trait") == MAKE
-    return (
-        windows.spread(monthly, "month")
-        .groupBy(*FEATURE_KEY)
-        .agg(
-            total(changes, is_make).alias("device_changes"),
-            total(changes, ~is_make).alias("version_changes"),
-            F.max(F.when(is_make, F.col("last")))["value"].alias("latest_make"),
-        )
-    )
+    history = history_of("month", "trait", "month_before", "within", "across", "last")
+    return monthly.groupBy("customer_id").agg(history.alias("history"))
+
+
+def _trait_entries(trait: str) -> Column:
+    return F.filter("devices", lambda entry: in_window(entry["day"]) & (entry["trait"] == trait))
+
+
+def _changes(entries: str) -> Column:
+    def counted(entry: Column) -> Column:
+        return entry["within"] + F.when(in_window(entry["month_before"]), entry["across"]).otherwise(0)
+
+    return F.zeroifnull(sum_of(F.transform(entries, counted)))
 
 
 TABLE = FeatureTable("app_activity_features", "app_events", WINDOW_MONTHS, _inputs, activity_features)

@@ -8,6 +8,7 @@ import pytest
 from lendloom.operators import trailing
 from lendloom.plans.deposits.balance_features import balance_features
 from lendloom.plans.deposits.features import transaction_features
+from lendloom.plans.journeys.activity import activity_features
 from tests.probes import physical_plan
 from tests.tables import frame
 
@@ -20,6 +21,7 @@ CASES = {
         transaction_features,
         {"transaction_status": "SUCCEED", "transaction_datetime": "2025-03-01", "transaction_amount": 1},
     ),
+    "app_events": (activity_features, {"event_time": "2025-03-01", "session_id": 1}),
 }
 
 

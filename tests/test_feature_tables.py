@@ -45,6 +45,16 @@ def test_only_a_windows_own_events_count_for_sessions_and_device_changes(spark,
     ]
 
 
+def test_a_session_over_many_months_counts_once_with_the_part_in_each_window(spark, raw):
+    events = [event(f"2025-{month}-01", 1) for month in ("01", "03", "04", "06")] + [event("2025-06-02", 2)]
+    features = app_activity_feature_table(spark, deliver(raw, app_events=events), months=[MARCH, JUNE])
+    day = 86_400
+    assert values(features, "feature_date", "window_months", "sessions", "session_seconds_max") == [
+        (MARCH, 1, 1, 0), (MARCH, 3, 1, 59 * day), (MARCH, 6, 1, 59 * day),
+        (JUNE, 1, 2, 0), (JUNE, 3, 2, 61 * day), (JUNE, 6, 2, 151 * day),
+    ]
+
+
 def test_a_rerun_of_a_month_takes_in_its_late_events(spark, raw, output, store):
     for months in ([JANUARY, MARCH], [MARCH]):
         deliver(raw, app_events=[event("2025-01-10 04:59:59", 1)])
