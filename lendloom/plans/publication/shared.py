@@ -5,10 +5,13 @@ same rebuild. One refresh after each delivery pays for it once, and writes nothi
 """
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 from functools import partial
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.plans.collection.jobs import collection_feature_mart
@@ -54,19 +57,44 @@ def inspect_table(tables: Marts, store: TableStore, table: str, request: Mapping
 def refresh_shared_tables(
     spark: SparkSession, data_dir: str, store: TableStore, as_of: date, period: Period, dry_run: bool = False
 ) -> DataFrame:
-    """Run each job of which a table is not fresh, after those that it reads, and report on every table."""
+    """Run each job of which a table is not fresh, after those that it reads, and report on every table.
+
+    Jobs that do not read each other run side by side, so one's tasks fill the cores while another plans, commits files
+    or waits for its last task. A job that fails holds up only those that read it, and its error is raised at the end.
+    """
     output = store.folder.path
-    tables, report = Marts(spark, data_dir, output), []
-    # Scores come late, so that a delivery which fails their validation holds up only the dashboard.
-    for describe in (_bridge, _panel, partial(_study, period), partial(_scores, as_of), partial(_dashboard, as_of)):
+    tables = Marts(spark, data_dir, output)
+
+    def refresh(describe: Callable[[Marts], Producer], *needed: Future) -> list[tuple]:
+        for earlier in needed:
+            earlier.result()
         job, options, requests = describe(tables)
         findings = {table: inspect_table(tables, store, table, request) for table, request in requests.items()}
         if not dry_run and any(found.state != FRESH for found in findings.values()):
             job(spark, data_dir, output=output, **options)
+        report = []
         for table, (before, state, changed) in findings.items():
             after = store.current(table)
             report.append((table, job.__name__, state, changed, after != before, after and _row_count(store, after)))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        return report
+
+    with ThreadPoolExecutor() as pool:
+
+        def start(describe: Callable[[Marts], Producer], *needed: Future) -> Future:
+            return pool.submit(copy_context().run, _as_caller(spark, refresh), describe, *needed)
+
+        bridge, scores = start(_bridge), start(partial(_scores, as_of))
+        panel, study = start(_panel, bridge), start(partial(_study, period))
+        dashboard = start(partial(_dashboard, as_of), bridge, scores)
+    rows = [row for finished in (bridge, panel, study, scores, dashboard) for row in finished.result()]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def _as_caller(spark: SparkSession, work: Callable) -> Callable:
+    """The ``work`` for another thread, under this thread's job group, scheduler pool and tags."""
+    inherit = inheritable_thread_target(spark)
+    # Where Python's threads are not pinned to the JVM's, PySpark hands its argument back.
+    return work if inherit is spark else inherit(work)
 
 
 def _bridge(tables: Marts) -> Producer:

@@ -1,6 +1,7 @@
 """After a delivery, one refresh rebuilds the shared tables that depend on it and no others."""
 
 from datetime import date
+from threading import Barrier
 
 import pytest
 
@@ -8,12 +9,13 @@ from lendloom.operators.checks import DataQualityError
 from lendloom.plans.collection.study import FEATURE_MART
 from lendloom.plans.eligibility.jobs import person_bridge
 from lendloom.plans.marts import BRIDGE, CAMPAIGNS, DEMOGRAPHICS, PANEL, SCORES, SNAPSHOT, Marts
+from lendloom.plans.publication import shared
 from lendloom.plans.publication.jobs import shared_table_refresh
 from lendloom.plans.runs import Run
 from lendloom.plans.takeup.jobs import CUBE, OUTCOMES, SUMMARY, takeup_dashboard_refresh
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement, connect
-from tests.probes import writes
+from tests.probes import jobs_started_by, writes
 from tests.tables import deliver, values
 
 TABLES = awkward_tables(seed=3)
@@ -62,6 +64,27 @@ def test_settings_outlive_a_rebuild_and_bad_scores_hold_up_only_the_dashboard(sp
     assert store.current(BRIDGE).buckets.count == 3
 
 
+def test_jobs_run_side_by_side_but_after_those_that_they_read(spark, raw, output, monkeypatch):
+    finished = []
+
+    def stand_in(name: str, together: Barrier, *needed: str) -> None:
+        def job(*_, **__) -> None:
+            assert set(needed) <= set(finished)
+            together.wait(timeout=60)
+            spark.range(1).collect()
+            finished.append(name)
+
+        monkeypatch.setattr(shared, name, job)
+
+    first, second = Barrier(3), Barrier(2)
+    for name in ("person_bridge", "collection_feature_mart", "propensity_score_consolidation"):
+        stand_in(name, first)
+    stand_in("eligible_offer_panel", second, "person_bridge")
+    stand_in("takeup_dashboard_refresh", second, "person_bridge", "propensity_score_consolidation")
+    assert jobs_started_by(spark, lambda: shared_table_refresh(spark, raw, output=output)) == 5
+    assert len(finished) == 5
+
+
 def test_a_parameter_invalidates_only_the_stages_after_it_is_declared(spark, store):
     def built_by(day: int, rate: int, **options) -> list[str]:
         built = []
