@@ -19,6 +19,7 @@ def lookup(
     *,
     where: Column | None = None,
     match_nulls: bool = False,
+    shuffle_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, so that Spark can split hot keys.
 
@@ -29,13 +30,20 @@ def lookup(
     gives the (already reduced) table a shuffle of its own, which makes the split possible again.
 
     ``where`` is a further join condition. With ``match_nulls``, null is a key like any other.
+
+    ``shuffle_by`` names the only keys to partition on, so that consecutive lookups share one shuffle of ``rows``.
+    The other keys are compared pair by pair and must have few values for each of these, such as a customer's months.
     """
+
+    def same(key: str, copy: Column) -> Column:
+        if match_nulls:
+            return F.col(key).eqNullSafe(copy)
+        # Spark partitions on every equality of a join, but not on a range.
+        return F.col(key) == copy if key in (shuffle_by or keys) else F.col(key).between(copy, copy)
+
     copies = {key: f"_lookup_{key}" for key in keys}
     rekeyed = table.withColumns({copy: F.greatest(key, key) for key, copy in copies.items()}).drop(*keys)
-    conditions = [
-        F.col(key).eqNullSafe(F.col(copy)) if match_nulls else F.col(key) == F.col(copy)
-        for key, copy in copies.items()
-    ]
+    conditions = [same(key, F.col(copy)) for key, copy in copies.items()]
     if where is not None:
         conditions.append(where)
     return rows.join(rekeyed, conditions, how).drop(*copies.values())

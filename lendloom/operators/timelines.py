@@ -41,12 +41,17 @@ def as_of_join(
 
 
 def with_timeline(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], slot: str, prefer: Sequence[ColumnLike]
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    slot: str,
+    prefer: Sequence[ColumnLike],
+    shuffle_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the column ``TIMELINE``: the key's history in the order of ``slot``, or null without any.
 
     ``slot`` is a date column with few values per key. Of several history rows in one slot, the first in
-    ``prefer`` order stays.
+    ``prefer`` order stays. ``shuffle_by`` is that of ``lookup``.
     """
     values = [column for column in history.columns if column not in (*keys, slot)]
     timelines = (
@@ -54,7 +59,7 @@ def with_timeline(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(slot, *values))).alias(TIMELINE))
     )
-    return lookup(rows, timelines, keys)
+    return lookup(rows, timelines, keys, shuffle_by=shuffle_by)
 
 
 def earliest_entry(condition: Callable[[Column], Column]) -> Column:

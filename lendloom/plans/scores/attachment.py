@@ -23,8 +23,9 @@ def with_propensity(offers: DataFrame, scores: DataFrame) -> DataFrame:
     values = ["propensity_score", "propensity_score_bin", "model_iteration"]
     order = [F.desc("period"), F.desc("propensity_score"), F.desc("propensity_score_bin"), "model_iteration"]
     chosen = first_per_key(scores.withColumn("month", month_of("period")), MATCH, order)
+    dated = offers.withColumn("month", month_of("business_date"))
     return (
-        lookup(offers.withColumn("month", month_of("business_date")), chosen.select(*MATCH, *values), MATCH)
+        lookup(dated, chosen.select(*MATCH, *values), MATCH, shuffle_by=["customer_id"])
         .withColumn("propensity_tier", propensity_tier())
         .drop("month")
     )

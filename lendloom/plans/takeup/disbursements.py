@@ -36,7 +36,7 @@ def with_disbursement(offers: DataFrame, drawn: DataFrame) -> DataFrame:
     history = drawn.withColumn("month", month_of("facility_start_date")).repartition(*customer_month)
     dated = offers.withColumn("month", month_of("key_date"))
     return (
-        with_timeline(dated, history, customer_month, "facility_start_date", prefer=["deal_type"])
+        with_timeline(dated, history, customer_month, "facility_start_date", ["deal_type"], shuffle_by=["customer_id"])
         .withColumn("match", earliest_entry(lambda entry: entry["facility_start_date"] > F.col("key_date")))
         .select(
             *offers.columns,
