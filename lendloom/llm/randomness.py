secret_findings: do less work per character and per token

Symptom: The secret scan used 566 CPU seconds a GB, nearly all in the JVM.
Evidence: Timed one by one, the token and assignment patterns were the costly scans. Half of the shuffled tokens were words too short ever to be tested, and the randomness tests recomputed constants for every symbol.
Fix: Character classes list their symbols, credential names are sought only in texts with a long assigned value, short one-case words are dropped at the scan, and each alphabet carries its constants. The spans found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 519 -> 389 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 50 -> 42 MB; at 6 GB of input CPU 3394 -> 2387 s, shuffle 0.66 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.32 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 67 -> 51 MB; with hot keys, at 0.6 GB of input CPU 245 -> 235 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 34 MB.

@@ -40,13 +40,15 @@ _SMALLEST_P = 1e-300
 def inferred_encoding(token: Column) -> Column:
     """The smallest encoding that holds the token, or null.
 
-    It has a ``name``, its ``alphabet`` class by class, the places of the ``classes`` there, and its ``sorted`` symbols.
+    It has a ``name``, its ``alphabet`` class by class, its ``sorted`` symbols, the ``middle`` place of either, and
+    its ``classes``, each as its first and last place from that middle.
     """
 
     def described(name: str, alphabet: str) -> Column:
-        places = pairwise(accumulate(map(len, CLASSES[name]), initial=0))
-        classes = F.array(*[F.lit([start + 1, end]) for start, end in places])
-        parts = {"name": name, "alphabet": alphabet, "classes": classes, "sorted": "".join(sorted(alphabet))}
+        places, middle = pairwise(accumulate(map(len, CLASSES[name]), initial=0)), (len(alphabet) + 1) / 2
+        classes = F.array(*[F.lit([start + 1 - middle, end - middle]) for start, end in places])
+        ordered = "".join(sorted(alphabet))
+        parts = {"name": name, "alphabet": alphabet, "sorted": ordered, "middle": middle, "classes": classes}
         return F.struct(*[F.lit(value).alias(part) for part, value in parts.items()])
 
     return F.coalesce(
@@ -62,7 +64,7 @@ def battery(token: Column, encoding: Column) -> Column:
     size = F.octet_length(encoding["alphabet"]).cast("double")
 
     def centred(alphabet: Column) -> Column:
-        return F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (size + 1) / 2)
+        return F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - encoding["middle"])
 
     return let(
         centred(encoding["alphabet"]),
@@ -105,7 +107,7 @@ def _class_uniformity(values: Column, classes: Column, size: Column) -> Column:
     """Symbols pooled into their classes, which has power on short tokens too."""
 
     def term(places: Column) -> Column:
-        first, last = places[0] - (size + 1) / 2, places[1] - (size + 1) / 2
+        first, last = places[0], places[1]
         expected = (last - first + 1) / size * F.size(values)
         return F.pow(F.size(F.filter(values, lambda value: value.between(first, last))) - expected, 2) / expected
 

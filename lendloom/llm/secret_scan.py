@@ -8,6 +8,7 @@ corpus, to keep the estimated share of false discoveries within a bound.
 
 import math
 from collections.abc import Mapping, Sequence
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,16 @@ from lendloom.operators.reshape import union_all
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNED_VALUE = r"""[:=]\x20*["']?([A-Za-z0-9+/_.=-]{%d,})"""
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*""" + ASSIGNED_VALUE % 1
 SHORTEST_ASSIGNED_VALUE = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
-HEX_KEY = "[0-9a-f]{16,}"
+
+# Classes that are tried all along a text list their symbols: Java looks those up in a table, but tests ranges in turn.
+HEX_KEY = f"[{digits}abcdef]{{16,}}"
 
 # The symbols of a whole token, of a segment of its path, and of a part between any separators.
-TOKEN_SYMBOLS = ("[A-Za-z0-9+/_-]", "[A-Za-z0-9+_-]", "[A-Za-z0-9]")
+TOKEN_SYMBOLS = tuple(f"[{ascii_letters}{digits}{separators}]" for separators in ("+/_-", "+_-", ""))
 
 # The p-values that a stratum may demand, from the most lenient to the strictest.
 CUTOFFS = tuple(2.0**-power for power in range(10, 0, -1))
@@ -59,8 +63,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_bits:
 
 def pattern_spans(text: Column) -> Column:
     """Assignments to a credential's name, cloud access keys and long hexadecimal strings."""
+    # Looking for a long value is far cheaper than trying every name at every place, and few texts have one.
+    with_long_value = F.when(text.rlike(ASSIGNED_VALUE % SHORTEST_ASSIGNED_VALUE), text).otherwise("")
     assignments = F.filter(
-        regexp_spans(text, ASSIGNMENT),
+        regexp_spans(with_long_value, ASSIGNMENT),
         lambda match: F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED_VALUE,
     )
     return F.concat(
@@ -131,11 +137,15 @@ def random_spans(text: Column, cutoffs: Mapping[tuple[str, int], float], min_bit
 
 
 def _token_patterns(min_bits: int, shortest_word: int) -> list[str]:
-    """For each kind of token: a whole run of its symbols that is long enough, as a word if it has only letters."""
-    shortest = max(2, math.ceil(min_bits / 6))
+    """For each kind of token: a whole run of its symbols that is long enough, as a word if it has only letters.
+
+    A word in one case needs more letters to hold ``min_bits``, so it is left out before it is copied and shuffled.
+    """
+    shortest, in_one_case = max(2, math.ceil(min_bits / 6)), math.ceil(min_bits / math.log2(26))
+    words = {ascii_lowercase: in_one_case, ascii_letters: shortest_word, ascii_uppercase: in_one_case}
+    short_word = "|".join(f"[{letters}]{{0,{length - 1}}}+" for letters, length in words.items())
     return [
-        f"(?<!{symbol})(?={symbol}{{{shortest}}})(?![A-Za-z]{{0,{shortest_word - 1}}}+(?!{symbol})){symbol}++"
-        for symbol in TOKEN_SYMBOLS
+        f"(?<!{symbol})(?={symbol}{{{shortest}}})(?!(?:{short_word})(?!{symbol})){symbol}++" for symbol in TOKEN_SYMBOLS
     ]
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendloom.llm import randomness, spans
+from lendloom.llm import randomness, secret_scan, spans
 from lendloom.llm.secret_scan import CUTOFFS, PLAIN_ENCODINGS, discovery_cutoffs, find_secrets
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.tables import frame, values
@@ -43,6 +43,29 @@ def test_pattern_spans_match_plain_regular_expressions(spark):
     assert Counter((doc_id, tuple(map(tuple, marked))) for doc_id, marked in found.collect()) == expected
 
 
+def test_assigned_values_count_from_twelve_symbols_on_odd_rows_too(spark):
+    signs = ["=", ":", "' :  '", '"="', "==", ":\n"]
+    texts = [f"url: x Token{sign}{'v.' * 7:.{size}}" for sign in signs for size in (11, 12)] + [None, "", ":"]
+    rows = [*enumerate(texts), (None, texts[1]), (1, texts[1])]
+    found = find_secrets(documents(spark, rows)).select("doc_id", spans.of_kinds(F.col("spans"), ["assign"]))
+    expected = Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
+    assert Counter((doc_id, tuple(map(tuple, marked))) for doc_id, marked in found.collect()) == expected
+
+
+def test_words_too_short_for_their_alphabet_are_never_gathered(spark, monkeypatch):
+    gathered = []
+
+    def record(tested):
+        gathered.extend(values(tested, "token"))
+        return tested
+
+    monkeypatch.setattr(secret_scan, "materialise", record)
+    long_enough = ["Wonderful", "comfortable", "COMFORTABLE", "wonderfu1", "remarkable2"]
+    too_short = ["Together", "wonderful", "remarkable", "REMARKABLE"]
+    secret_scan.tested_tokens(documents(spark, [(1, " ".join(too_short + long_enough)), (2, None)]), min_bits=48)
+    assert sorted(gathered) == sorted(long_enough)
+
+
 def test_unannounced_keys_are_found_and_made_text_is_not(spark):
     draw = random.Random(4)
     mixed = [alphabet for name, alphabet in randomness.ENCODINGS.items() if name not in PLAIN_ENCODINGS]
