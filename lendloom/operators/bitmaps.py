takeup_any_grain_rollup: number customers without joining them back

Symptom: The rollup shuffled 204 MB for 30 MB of input.
Evidence: Numbering customers, joining the numbers back and merging nearly empty partial bitmaps took five shuffles and 44 MB.
Fix: A customer's cells travel with them through one range shuffle, sized by the number of customers, so one task fills each bitmap. The rollup gets four times the partitions so that large blocks seldom share a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1112 -> 1098 s, shuffle 2.17 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1960 -> 1620 MB; at 6 GB of input CPU 3204 -> 3098 s, shuffle 12.02 -> 8.32 GB, spill 2.25 -> 0.34 GB, read 2.05 -> 1.87 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 3951 -> 2297 MB; with hot keys, at 1 GB of input CPU 1004 -> 1029 s, shuffle 1.98 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 1926 -> 1553 MB.

@@ -5,19 +5,22 @@ aggregate grows with the size of a cell. Blocks share no members: bitmaps are me
 their counts are added across blocks.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.operators.joins import lookup
 from lendloom.operators.lineage import materialise
 from lendloom.session import shuffle_partitions
 
 BLOCK = "member_block"
 WHOLE_CUBE = "all"
 
+# A little under two blocks, since ranges drawn from a sample are not quite even.
+MEMBERS_PER_TASK = 60_000
+
 
 @dataclass(frozen=True)
 class BitmapCube:
@@ -32,16 +35,14 @@ class BitmapCube:
 
         A null member is in no set. The numbers are valid in this build only, so cells of two builds do not mix.
         """
-        memberships = materialise(
-            rows.groupBy(*self.dimensions, member).agg(
-                *[F.bool_or(measures[name]).alias(name) for name in self.sets],
-                *[F.sum(measures[name]).alias(name) for name in self.sums],
-            )
+        memberships = rows.groupBy(*self.dimensions, member).agg(
+            *[F.bool_or(measures[name]).alias(name) for name in self.sets],
+            *[F.sum(measures[name]).alias(name) for name in self.sums],
         )
         number = F.col("_number")
         position = F.bitmap_bit_position(number)
         return (
-            lookup(memberships, self._numbers(memberships, member), [member])
+            self._numbers(memberships, member)
             .groupBy(*self.dimensions, F.bitmap_bucket_number(number).alias(BLOCK))
             .agg(
                 *[_unless_empty(F.bitmap_construct_agg(F.when(F.col(name), position)), name) for name in self.sets],
@@ -63,19 +64,29 @@ class BitmapCube:
         keys = ["grain", *self.dimensions]
         cells = _with_and_without(cells.withColumn("grain", F.lit(None).cast("string")), first)
         # Bitmaps compress so well that adaptive execution would leave all of them to one task.
-        cells = self._merged(cells.repartition(shuffle_partitions(cells.sparkSession), BLOCK, first), keys)
+        # The groups are few and large, so spare partitions make it rarer that two of them meet in one.
+        cells = self._merged(cells.repartition(4 * shuffle_partitions(cells.sparkSession), BLOCK, first), keys)
         for dimension in others:
             cells = self._merged(_with_and_without(cells, dimension), keys)
         return self._counted(cells, keys).fillna(WHOLE_CUBE, "grain")
 
     def _numbers(self, memberships: DataFrame, member: str) -> DataFrame:
-        """Number members in the order of their first cell, so that a cell's members crowd into few blocks.
+        """The memberships with a ``_number`` for each member, in the order of their first cell.
 
-        Each partition counts on its own from the start of a block. The numbers are written, so retries agree.
+        So a cell's members crowd into few blocks. A member travels with its memberships, at most one per cell, which
+        spares a join and lets one task fill each bitmap. Each partition counts on its own from the start of a
+        block, and its order has no ties, so retries agree.
         """
-        first_cells = memberships.groupBy(member).agg(F.min(F.struct(*self.dimensions)).alias("_first_cell"))
-        ordered = first_cells.orderBy("_first_cell", member)
-        return materialise(ordered.select(member, (F.monotonically_increasing_id() + 1).alias("_number")))
+        cells = F.collect_list(F.struct(*self.dimensions, *self.sets, *self.sums))
+        members = materialise(memberships.groupBy(member).agg(F.sort_array(cells).alias("_cells")))
+        order = [*[F.col("_cells")[0][name] for name in self.dimensions], member]
+        tasks = max(1, math.ceil(members.count() / MEMBERS_PER_TASK))
+        return (
+            members.repartitionByRange(tasks, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_number", F.monotonically_increasing_id() + 1)
+            .select(F.when(F.col(member).isNotNull(), F.col("_number")).alias("_number"), F.inline("_cells"))
+        )
 
     def _merged(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         unions = [_unless_empty(F.bitmap_or_agg(name), name) for name in self.sets]

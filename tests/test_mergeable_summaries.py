@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendloom.defaults import AS_OF
+from lendloom.operators import bitmaps
 from lendloom.operators.bitmaps import BLOCK, BitmapCube
 from lendloom.operators.sketches import merged_quantiles, sketch_values
 from lendloom.plans.scores import ranges
@@ -60,6 +61,18 @@ def test_large_cells_span_blocks_and_bitmaps_are_shuffled_once(spark, store):
     assert values(everything.where("grain = 'all'"), "everyone", "buyers") == [(100_000, 10_000)]
 
 
+def test_members_are_numbered_without_a_join_and_each_block_is_filled_by_one_task(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "MEMBERS_PER_TASK", 100)
+    rows = spark.range(6000).selectExpr(
+        "id % 7 AS a", "nullif(id % 3, 0) AS b", "0 AS c", "string(nullif(id % 400, 0)) AS member", "1 AS amount"
+    )
+    cells = cells_of(rows.union(rows))
+    assert "Join" not in physical_plan(cells, "simple")
+    assert cells.where(F.col(BLOCK).isNotNull()).select(BLOCK).distinct().count() == 4
+    assert values(LAYOUT.at_grain(cells, ["c"])) == [(0, 399, 399, 12_000)]
+    assert values(LAYOUT.at_grain(cells.where(F.col(BLOCK).isNull()), ["c"])) == [(0, 0, 0, 30)]
+
+
 def test_the_rollup_reads_only_the_stored_cube(spark, awkward_dir, output, store, monkeypatch):
     takeup_dashboard_refresh(spark, awkward_dir, output=output)
     monkeypatch.setattr(Warehouse, "table", stop)
